@@ -89,7 +89,7 @@ def item_pairs(numbered: DataFrame) -> DataFrame:
     )
     shares_it = [F.col("cart") == lesser_cart, F.col("item_url") == other_item]
     n_shared = F.col("n_found") + F.col("cart").isNotNull().cast("int")
-    lift = n_shared.cast("double") * sizes.n_rows / F.col("a.n_carts") / F.col("b.n_carts")
+    lift = n_shared.cast("double") * sizes.table.count() / F.col("a.n_carts") / F.col("b.n_carts")
     return (
         found.join(contents, shares_it, "left")
         .where(n_shared >= 2)

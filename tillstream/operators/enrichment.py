@@ -8,9 +8,10 @@ from tillstream.functions.privacy import SecretKey
 from tillstream.functions.times import HOUR, period_start
 from tillstream.operators.joins import Lookup
 from tillstream.operators.ordered import Latest, running, stack, time_block
+from tillstream.operators.payloads import decode
 from tillstream.operators.privacy import redact
 from tillstream.operators.profiles import profile_states
-from tillstream.sources.schemas import PROFILE_FIELDS
+from tillstream.sources.schemas import EVENT_FIELDS, PROFILE_FIELDS
 from tillstream.workspace import materialize
 
 # The members of a published event, in order.
@@ -19,18 +20,25 @@ ENRICHED_FIELDS = ("user_id", *PROFILE_FIELDS, "event_name", "page", "order_emai
 # What can become of a record in enrichment.
 OUTCOMES = ("unreadable", "no_user", "unmatched", "enriched")
 
+# The share of records that is parsed a second time, to learn which users' joins need spreading.
+_SCOUTED_SHARE = 0.02
+
 
 def snapshot_users(users: DataFrame) -> Lookup:
     """Freeze the user table, so that it is read once however many batches join to it."""
     return Lookup(users.select("id", *PROFILE_FIELDS, F.lit(True).alias("matched")), "id")
 
 
-def match_users(events: DataFrame, snapshot: Lookup, keep_unmatched: bool = False) -> DataFrame:
-    """Add the account ``id`` and profile of each event's user; ``matched`` is null without one."""
-    keyed = events.withColumn("id", account_id())
-    if keep_unmatched:
-        return snapshot.join(keyed, "left")
-    return snapshot.join(keyed.where(F.col("id").isNotNull()))
+def match_users(records: DataFrame, snapshot: Lookup, keep_unmatched: bool = False) -> DataFrame:
+    """Decode raw records and add each user's profile; ``matched`` is null where there is none."""
+
+    def keyed(some: DataFrame) -> DataFrame:
+        events = decode(some, EVENT_FIELDS).withColumn("id", account_id())
+        events = events.select("seq", "ts", "arrived_at", "readable", "id", *EVENT_FIELDS)
+        return events if keep_unmatched else events.where(F.col("id").isNotNull())
+
+    how = "left" if keep_unmatched else "inner"
+    return snapshot.join(keyed(records), how, like=keyed(records.sample(_SCOUTED_SHARE, seed=0)))
 
 
 def enriched(matched: DataFrame) -> DataFrame:

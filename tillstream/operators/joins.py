@@ -1,24 +1,30 @@
 """Joins that stay balanced when a single key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from tillstream.session import broadcast_limit
-from tillstream.workspace import materialize, measure
+from tillstream.session import broadcast_threshold
+from tillstream.workspace import materialize, measure, stored_bytes
 
 # A key with this share of the rows is hot. The search returns at most 1 / _HOT_SHARE keys.
 _HOT_SHARE = 0.002
 
+# Spark holds its broadcast threshold against compressed files. Rows in memory, which are measured
+# here, may take this many times as much, but never more than the cap.
+_MEMORY_PER_FILE_BYTE = 8
+_MAX_BROADCAST_BYTES = 256 * 2**20
+
 _WORD_BYTES = 8
 
 
 class Lookup:
     """A table with one or a few rows per key, frozen so that many rows can be joined to it.
 
-    The table is written to the shared folder and measured on the way. If it is no larger than
+    The table is written to the shared folder and measured. If it is small by the standard of
     ``spark.sql.autoBroadcastJoinThreshold``, it is broadcast and the other side is not shuffled.
     Otherwise both are shuffled, with the rows of hot keys dealt out over all partitions and the
     table's rows for those keys copied to each.
@@ -27,33 +33,45 @@ class Lookup:
     def __init__(self, table: DataFrame, *keys: str):
         self.keys = keys
         self.table = materialize(table)
-        row_bytes = _bytes_in_memory(F.struct(*table.columns), table.schema)
-        size = measure(self.table, n_rows=F.count("*"), n_bytes=F.sum(row_bytes))
-        self.n_rows: int = size.n_rows
-        self._fits = (size.n_bytes or 0) <= broadcast_limit(table.sparkSession)
 
-    def join(self, rows: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
+    @cached_property
+    def is_small(self) -> bool:
+        threshold = broadcast_threshold(self.table.sparkSession)
+        limit = min(threshold * _MEMORY_PER_FILE_BYTE, _MAX_BROADCAST_BYTES)
+        if stored_bytes(self.table) > limit:
+            return False
+        row_bytes = _bytes_in_memory(F.struct(*self.table.columns), self.table.schema)
+        return (measure(self.table.coalesce(1), n_bytes=F.sum(row_bytes)).n_bytes or 0) <= limit
+
+    def join(
+        self,
+        rows: DataFrame,
+        how: str = "inner",
+        where: Column | None = None,
+        like: DataFrame | None = None,
+    ) -> DataFrame:
         """Add the table's columns to the ``rows`` with equal keys; null equals null.
 
         ``how`` is inner, left, left_semi or left_anti, and ``where`` a further join condition.
+        Finding the hot keys takes a pass over the rows' keys, or over those of ``like`` if that is
+        cheaper to compute. Which keys count as hot never changes the result.
         """
         aliases = {key: f"_table_{key}" for key in self.keys}
         matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
         if where is not None:
             matches.append(where)
-        if self._fits:
+        if self.is_small:
             table = F.broadcast(self.table)
         else:
-            rows, table = self._salted(rows)
+            rows, table = self._salted(rows, rows if like is None else like)
             matches.append(F.col("_salt") == F.col("_table_salt"))
         joined = rows.join(table.withColumnsRenamed(aliases), matches, how)
         return joined.drop(*aliases.values(), "_salt", "_table_salt")
 
-    def _salted(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    def _salted(self, rows: DataFrame, like: DataFrame) -> tuple[DataFrame, DataFrame]:
         key_hash = F.xxhash64(*self.keys)
-        hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
-        n_salts = F.when(key_hash.isin(hot_hashes), ways).otherwise(1)
+        hot_hashes = like.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
+        n_salts = F.when(key_hash.isin(hot_hashes), _shuffle_partitions(rows)).otherwise(1)
         # The salt depends on the row alone, so a repeated task sends each row to the same place.
         hashable = (field.name for field in rows.schema if not isinstance(field.dataType, MapType))
         salt = F.pmod(F.hash(*hashable), n_salts)
@@ -61,6 +79,10 @@ class Lookup:
         return rows.withColumn("_salt", salt), self.table.withColumn("_table_salt", every_salt)
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _bytes_in_memory(value: Column, kind: DataType) -> Column:
     """About what a value takes in one of Spark's rows. Files can be many times smaller."""
     size = F.lit(_WORD_BYTES).cast("bigint")
@@ -85,7 +107,7 @@ def tiled_join(
     """
     sizes = left.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("_n_tiles"))
     crowded = Lookup(sizes.where(F.col("_n_tiles") > 1), *keys)
-    if not crowded.n_rows:
+    if crowded.table.isEmpty():
         return left.join(right, list(keys)).where(where)
     n_tiles = F.coalesce("_n_tiles", F.lit(1))
     own_tile = F.pmod(F.xxhash64(*left.columns), n_tiles)
@@ -93,6 +115,5 @@ def tiled_join(
     tiles = crowded.join(left, "left").withColumn("_tile", own_tile).drop("_n_tiles")
     copies = crowded.join(right, "left").withColumn("_tile", every_tile).drop("_n_tiles")
     # A stated number of partitions keeps Spark from merging tiles because they look small.
-    ways = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = tiles.repartition(ways, *keys, "_tile")
+    spread = tiles.repartition(_shuffle_partitions(left), *keys, "_tile")
     return spread.join(copies, [*keys, "_tile"]).where(where).drop("_tile")

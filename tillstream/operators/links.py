@@ -94,7 +94,7 @@ def distances_from(sources: DataFrame, links: DataFrame) -> DataFrame:
     nearest = F.min("nearest_source").alias("nearest_source")
     start = sources.select("user_id", F.col("user_id").alias("nearest_source"))
     levels = [Lookup(start, "user_id")]
-    while levels[-1].n_rows:
+    while not levels[-1].table.isEmpty():
         addresses = Lookup(levels[-1].join(links).groupBy("address").agg(nearest), "address")
         reached = addresses.join(links).groupBy("user_id").agg(nearest)
         seen = stack(*(level.table for level in levels[-2:]))

@@ -5,13 +5,22 @@ in view, and the count falls again when the item leaves the look-back without ha
 again. The running sum of those steps is the distinct count, at the cost of a sort.
 """
 
+import math
 from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import MICROSECOND, MINUTE, interval, period_no, shifted, within
+from tillstream.functions.times import (
+    MICROSECOND,
+    MINUTE,
+    interval,
+    period_no,
+    period_start,
+    shifted,
+    within,
+)
 from tillstream.operators.ordered import Total, running, stack, time_block
 
 # Look-backs up to this length are counted within slices of time, in a single shuffle.
@@ -109,23 +118,26 @@ def _count_across_blocks(rows: DataFrame, adds: DataFrame, name: str, span: time
     return counted.where(is_row).drop("_change")
 
 
-def sliding_item_counts(adds: DataFrame, length: timedelta, slide: timedelta) -> DataFrame:
-    """Distinct items and adds per user and sliding window, on a batch or a stream.
+def count_in_sliding_windows(sliced: DataFrame, length: timedelta, slide: timedelta) -> DataFrame:
+    """Distinct items and adds per user and sliding window, from ``overlapping_slices(length)``.
 
-    Two chained aggregations take the place of a distinct count, which streams do not have, and of
-    a collected set, which would grow with the user's pace.
+    A window is counted in the last slice that starts no later, which holds all of its adds.
     """
-    window = F.window("ts", interval(length), interval(slide))
     return (
-        adds.groupBy(window, "user_id", "item_url")
-        .agg(F.count("*").alias("n_adds"))
-        .groupBy("window", "user_id")
-        .agg(F.count("*").alias("n_items"), F.sum("n_adds").alias("n_adds"))
-        .select(
-            "user_id",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "n_items",
-            "n_adds",
-        )
+        sliced.withColumnRenamed("window", "slice")
+        .repartition("user_id", "slice")
+        .withColumn("window_start", F.explode(_window_starts(length, slide)))
+        .withColumn("window_end", shifted("window_start", length))
+        .where(F.col("ts") < F.col("window_end"))
+        .where(F.col("window_start") >= F.col("slice.start"))
+        .where(F.col("window_end") < F.col("slice.end"))
+        .groupBy("user_id", "slice", "window_start", "window_end")
+        .agg(F.count_distinct("item_url").alias("n_items"), F.count("*").alias("n_adds"))
+        .drop("slice")
     )
+
+
+def _window_starts(length: timedelta, slide: timedelta) -> Column:
+    """Unlike ``F.window``, exploding these keeps the partitioning, so no copy is shuffled."""
+    newest = period_start("ts", slide)
+    return F.array(*(shifted(newest, -back * slide) for back in range(math.ceil(length / slide))))

@@ -24,9 +24,8 @@ _PUBLISHED_FIELDS = ("user_id", "event_name", "page")
 def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event of a known user, with that user's profile and without the e-mail address."""
     shop = Shop(spark, data_dir)
-    events = parse_events(shop.records(), _PUBLISHED_FIELDS)
     snapshot = enrichment.snapshot_users(shop.users())
-    return enrichment.enriched(enrichment.match_users(events, snapshot))
+    return enrichment.enriched(enrichment.match_users(shop.records(), snapshot))
 
 
 def enrich_republish_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,6 @@ from tillstream.sources.schemas import FRAUD_FIELDS
 from tillstream.sources.shop import Shop
 from tillstream.streaming import fraud as jobs
 from tillstream.streaming.replay import Replay
-from tillstream.streaming.shopping import start_sliding_cart_windows
 from tillstream.workspace import materialize, new_folder
 
 _ALERT = "seq bigint, ts timestamp, user_id string, n_items bigint"
@@ -84,7 +83,7 @@ def sliding_cart_windows_stream(spark: SparkSession, data_dir: str, min_items: i
     """Publish the five-second windows, one starting each second, in which a user broke the rule."""
     replay = Replay(spark, Shop(spark, data_dir).archive)
     windows = replay.table("cart-windows")
-    replay.play(lambda app: start_sliding_cart_windows(app, windows, CartRule(min_items)))
+    replay.play(lambda app: jobs.start_sliding_cart_windows(app, windows, CartRule(min_items)))
     return windows.read(
         "user_id string, window_start timestamp, window_end timestamp, n_items bigint, n_adds bigint"
     )

@@ -5,15 +5,24 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Streaming jobs build and run the same plans for every batch. These keep their compiled code,
+    # and spare each column expression a search for its line in the Python source.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     name: str = "tillstream", master: str | None = None, conf: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session in UTC. Sizing and connector packages are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName(name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={"spark.ui.enabled": "false", **(conf or {})}).getOrCreate()
+    return builder.config(map={**_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
 @contextmanager
@@ -32,6 +41,6 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
-def broadcast_limit(spark: SparkSession) -> int:
+def broadcast_threshold(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative where broadcasts are off."""
     return spark._jconf.autoBroadcastJoinThreshold()

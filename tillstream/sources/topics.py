@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tillstream import files
 from tillstream.sources.schemas import RECORDS
 
-# A Kafka record's number holds its partition in the low 16 bits and its offset above them.
-_MAX_PARTITIONS = 2**16
+# A Kafka record's number holds its offset in the low 47 bits and its partition above them.
+_OFFSETS_PER_PARTITION = 2**47
 
 
 class Start(StrEnum):
@@ -86,7 +86,7 @@ def records_from_kafka(rows: DataFrame, arrived_at: Column) -> DataFrame:
     the arrival. ``seq`` is unique in the topic and rises with the offset in each partition.
     """
     return rows.select(
-        (F.col("offset") * _MAX_PARTITIONS + F.col("partition")).alias("seq"),
+        (F.col("partition") * _OFFSETS_PER_PARTITION + F.col("offset")).alias("seq"),
         F.col("partition").cast("bigint").alias("partition_id"),
         F.col("offset").alias("record_offset"),
         F.col("timestamp").alias("ts"),

@@ -14,7 +14,7 @@ from tillstream.functions.times import DAY, HOUR, interval
 from tillstream.session import settings
 from tillstream.sinks import Sink
 from tillstream.sources.topics import Topic
-from tillstream.workspace import scratch_scope
+from tillstream.workspace import materialize, scratch_scope
 
 # The name under which each batch's progress tells what was read from the topic.
 INPUT_METRICS = "input"
@@ -104,25 +104,30 @@ class StreamApp:
         deliver: Callable[[Batch], None],
         *,
         mode: str = "append",
-        cache: bool = True,
+        single_pass: bool = False,
     ) -> StreamingQuery:
         """Run ``deliver`` on each batch of the stream ``rows``.
 
-        With ``cache``, a batch is computed once, in full, before it is delivered, and skipped if it
-        is empty. Stateful streams need that, as they save their state only when read to the end.
+        A batch is first written to the shared folder, and skipped if it is empty. ``deliver`` can
+        then read it again and again, whichever executors are lost. If it makes a ``single_pass``
+        over the rows, it gets them directly.
         """
+        # A stream saves its state only when a batch is read to the end. The first batch after a
+        # restart may be one that the sink has already, and would not read.
+        may_be_replay = files.exists(self.spark, f"{self.folder(job)}/state")
 
         def on_batch(batch_rows: DataFrame, number: int) -> None:
+            nonlocal may_be_replay
+            must_stage, may_be_replay = may_be_replay or not single_pass, False
             stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            try:
-                if cache and not batch_rows.persist().count():
-                    return
+            with scratch_scope(self.spark):
+                if must_stage:
+                    batch_rows = materialize(batch_rows)
+                    if batch_rows.isEmpty():
+                        return
                 # Spark plans a stream without adaptive execution, but a delivery is a batch query.
-                adaptive = settings(batch_rows.sparkSession, {"spark.sql.adaptive.enabled": "true"})
-                with adaptive, scratch_scope(self.spark):
+                with settings(batch_rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                     deliver(Batch(batch_rows, number, f"{stream_id}-{number}"))
-            finally:
-                batch_rows.unpersist()
 
         trigger = {"availableNow": True} if self.once else {"processingTime": interval(self.every)}
         writer = (
@@ -138,6 +143,10 @@ class StreamApp:
         with settings(self.spark, state):
             return writer.start()
 
+    def forward(self, job: str, rows: DataFrame, sink: Sink) -> StreamingQuery:
+        """Send each batch of the stream ``rows`` to a sink as it is."""
+        return self.start(job, rows, lambda batch: batch.send(batch.rows, sink), single_pass=True)
+
     @property
     def _signals(self) -> str:
         return f"{self.checkpoint}/signals"

@@ -14,9 +14,7 @@ from tillstream.operators.enrichment import (
     outcome_counts,
     snapshot_users,
 )
-from tillstream.operators.payloads import decode, parse_events
 from tillstream.sinks import Sink
-from tillstream.sources.schemas import EVENT_FIELDS
 from tillstream.streaming.app import Batch, StreamApp
 from tillstream.workspace import materialize, measure
 
@@ -32,17 +30,18 @@ def start_enrichment(
     also reports how many of its records were enriched and why the others were not.
     """
     snapshot = snapshot_users(users)
-    events = decode(app.records(), EVENT_FIELDS).select(
-        "seq", "ts", "arrived_at", "readable", "user_id", "event_name", "page"
-    )
 
-    def deliver(batch: Batch) -> None:
+    def publish(batch: Batch) -> None:
         batch.send(enriched_messages(match_users(batch.rows, snapshot)), target)
-        if counters is not None:
-            senders = batch.rows.select("seq", "arrived_at", "readable", "user_id")
-            _report(batch, outcome_counts(match_users(senders, snapshot, True)), counters)
 
-    return app.start("enrich", events, deliver, cache=counters is not None)
+    def publish_and_count(batch: Batch) -> None:
+        everything = match_users(batch.rows, snapshot, keep_unmatched=True)
+        events = materialize(everything.drop("item_url", "order_email", "channel"))
+        batch.send(enriched_messages(events.where("matched")), target)
+        _report(batch, outcome_counts(events), counters)
+
+    deliver = publish if counters is None else publish_and_count
+    return app.start("enrich", app.records(), deliver, single_pass=True)
 
 
 def _report(batch: Batch, counts: DataFrame, counters: Sink) -> None:
@@ -62,4 +61,4 @@ def start_encrypted_enrichment(
     def deliver(batch: Batch) -> None:
         batch.send(encrypted_messages(match_users(batch.rows, snapshot), secret), target)
 
-    return app.start("encrypt", parse_events(app.records(), EVENT_FIELDS), deliver, cache=False)
+    return app.start("encrypt", app.records(), deliver, single_pass=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.events import ADD_TO_CART, ORDER_CONFIRMED, is_order
-from tillstream.functions.times import MINUTE, within
+from tillstream.functions.times import MINUTE, SECOND, within
 from tillstream.operators.carts import is_cart_step
 from tillstream.operators.fraud import (
     CartRule,
@@ -20,7 +20,12 @@ from tillstream.operators.fraud import (
 from tillstream.operators.ordered import Total, running, stack, time_block
 from tillstream.operators.payloads import parse_events
 from tillstream.operators.spacing import spaced
-from tillstream.operators.velocity import count_in_slices, is_context, overlapping_slices
+from tillstream.operators.velocity import (
+    count_in_slices,
+    count_in_sliding_windows,
+    is_context,
+    overlapping_slices,
+)
 from tillstream.sinks import Sink
 from tillstream.sources.schemas import FRAUD_FIELDS
 from tillstream.streaming.app import Batch, StreamApp
@@ -48,10 +53,12 @@ def start_fraud_alerts(app: StreamApp, target: Sink, rule: CartRule) -> Streamin
     An add waits in the state store until its slice of time is complete, and is forgotten as soon
     as no other add can look back at it.
     """
+
+    def deliver(batch: Batch) -> None:
+        batch.send(alert_messages(_alerts(batch.rows, rule)), target)
+
     slices = _settled_slices(app, parse_cart_adds(app.records()), rule)
-    return app.start(
-        "fraud", slices, lambda batch: batch.send(alert_messages(_alerts(batch.rows, rule)), target)
-    )
+    return app.start("fraud", slices, deliver, single_pass=True)
 
 
 def start_fraud_alerts_with_cooldown(
@@ -103,6 +110,19 @@ def start_fraud_alerts_for_timely_adds(
     return app.start("fraud-timely", stack(slices, adds.where(~is_timely)), deliver)
 
 
+def start_sliding_cart_windows(
+    app: StreamApp, target: Sink, rule: CartRule, slide: timedelta = SECOND
+) -> StreamingQuery:
+    """Publish, once, each sliding window in which a user broke the rule; then forget it."""
+
+    def deliver(batch: Batch) -> None:
+        windows = count_in_sliding_windows(batch.rows, rule.lookback, slide)
+        batch.send(windows.where(rule.is_broken()), target)
+
+    slices = _settled_slices(app, parse_cart_adds(app.records()), rule)
+    return app.start("cart-windows", slices, deliver, single_pass=True)
+
+
 def start_holding_orders(
     app: StreamApp, review: Sink, rule: CartRule, span: timedelta = 30 * MINUTE
 ) -> StreamingQuery:

@@ -20,7 +20,7 @@ def start_landing(app: StreamApp, table: Sink, redact_email: bool = False) -> St
     events = parse_events(app.records(), EVENT_FIELDS)
     if redact_email:
         events = redact(events)
-    return app.start("land", events, lambda batch: batch.send(batch.rows, table), cache=False)
+    return app.forward("land", events, table)
 
 
 def start_dropping_resent(app: StreamApp, target: Sink, forget: bool = False) -> StreamingQuery:
@@ -45,4 +45,4 @@ def start_dropping_resent(app: StreamApp, target: Sink, forget: bool = False) ->
     if forget:
         thinned = thinned.withWatermark("ts", interval(app.lateness))
     firsts = thinned.dropDuplicates(["ts", "digest"]).drop("digest")
-    return app.start("drop-resent", firsts, lambda batch: batch.send(batch.rows, target))
+    return app.forward("drop-resent", firsts, target)

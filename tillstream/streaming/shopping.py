@@ -1,4 +1,4 @@
-"""Jobs that follow what shoppers do: sessions, cart bursts, abandoned carts and daily leaders."""
+"""Jobs that follow what shoppers do: sessions, abandoned carts and daily leaders."""
 
 import math
 from datetime import timedelta
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.events import ADD_TO_CART, ORDER_CONFIRMED, is_cart_add, present
-from tillstream.functions.times import DAY, SECOND, interval, utc_date, within
+from tillstream.functions.times import DAY, interval, utc_date, within
 from tillstream.operators.browsing import SESSION_GAP, sessions
 from tillstream.operators.carts import (
     CART,
@@ -18,10 +18,9 @@ from tillstream.operators.carts import (
     unordered_carts,
     with_cart_no,
 )
-from tillstream.operators.fraud import CartRule, parse_cart_adds
+from tillstream.operators.fraud import parse_cart_adds
 from tillstream.operators.ordered import stack
 from tillstream.operators.payloads import may_be_named, parse_events
-from tillstream.operators.velocity import sliding_item_counts
 from tillstream.sinks import Sink
 from tillstream.sinks.folders import KeyedTable
 from tillstream.sources.schemas import FRAUD_FIELDS
@@ -34,16 +33,7 @@ def start_sessions(app: StreamApp, table: Sink, gap: timedelta = SESSION_GAP) ->
     """Store each session of a known user once no late event can extend it."""
     events = parse_events(app.records(), ("user_id", "event_name", "channel"))
     closed = sessions(app.in_event_time(events.where(present("user_id"))), gap)
-    return app.start("sessions", closed, lambda batch: batch.send(batch.rows, table))
-
-
-def start_sliding_cart_windows(
-    app: StreamApp, target: Sink, rule: CartRule, slide: timedelta = SECOND
-) -> StreamingQuery:
-    """Publish, once, each sliding window in which a user broke the rule; then forget it."""
-    adds = app.in_event_time(parse_cart_adds(app.records()))
-    bursts = sliding_item_counts(adds, rule.lookback, slide).where(rule.is_broken())
-    return app.start("cart-windows", bursts, lambda batch: batch.send(batch.rows, target))
+    return app.forward("sessions", closed, table)
 
 
 def start_abandoned_carts(app: StreamApp, target: Sink, gap: timedelta = CART_GAP) -> StreamingQuery:

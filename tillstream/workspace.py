@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -63,6 +64,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """The size of a materialized table's files."""
+    folders = {path.rpartition("/")[0] for path in table.inputFiles()}
+    return sum(files.total_bytes(table.sparkSession, unquote(folder)) for folder in folders)
+
+
 def measure(rows: DataFrame, /, **aggregates: Column) -> Row:
     """The values of some aggregates over all rows."""
     return rows.agg(*(value.alias(name) for name, value in aggregates.items())).collect()[0]
