@@ -126,7 +126,7 @@ def _run(args: argparse.Namespace) -> None:
 
 def _list(args: argparse.Namespace) -> None:
     """List the streaming jobs and the plans."""
-    print("Streaming jobs:", *JOBS, sep="\n  ")
-    print("Plans:")
-    for name, plan in PLANS.items():
-        print(f"  {name:33}{inspect.getdoc(plan).splitlines()[0]}")
+    for title, entries in (("Streaming jobs", JOBS), ("Plans", PLANS)):
+        print(f"{title}:")
+        for name, function in entries.items():
+            print(f"  {name:33}{inspect.getdoc(function).splitlines()[0]}")

@@ -98,16 +98,16 @@ class Deployment:
         if "folder" in source:
             return FolderTopic(source["folder"], start, source.get("batch_bytes"))
         kafka = self._root.section("kafka")
-        return KafkaTopic(kafka["servers"], source["topic"], start, kafka.options() | source.options())
+        options = kafka.options() | source.options()
+        return KafkaTopic(kafka["servers"], source["topic"], start, options)
 
     def users(self) -> DataFrame:
         users = self._root.section("users")
         if "folder" in users:
             return self.spark.read.schema(schemas.USERS).parquet(users["folder"])
-        database = self._database(users)
-        return read_database_users(
-            self.spark, database["url"], options=database.options(), **users.given("table", "connections")
-        )
+        database, layout = self._database(users), users.given("table", "connections")
+        url, options = database["url"], database.options()
+        return read_database_users(self.spark, url, options=options, **layout)
 
     def history(self) -> DataFrame | None:
         """Stored events to learn first visits from, if any are named."""
@@ -126,7 +126,8 @@ class Deployment:
         if "database" in place:
             database = self._database(place)
             layout = table_defaults | place.given("key", "columns", "column_types", "connections")
-            return DatabaseTable(database["url"], place["table"], options=database.options(), **layout)
+            url, options = database["url"], database.options()
+            return DatabaseTable(url, place["table"], options=options, **layout)
         return FolderTable(self.spark, place["folder"])
 
     def optional_sink(self, output: str, **table_defaults) -> Sink | None:

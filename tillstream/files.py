@@ -5,43 +5,58 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
-def locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path as a Hadoop object."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = locate(spark, path)
+    system, location = _locate(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    system, location = locate(spark, path)
+    system, location = _locate(spark, path)
     return system.isFile(location)
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether the path lies on a disk or a network mount, and not on HDFS or an object store."""
+    system, _ = _locate(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
-    system, location = locate(spark, path)
+    system, location = _locate(spark, path)
     system.mkdirs(location)
 
 
+def remove_own_folder(spark: SparkSession, path: str, at_exit: bool = False) -> None:
+    """Remove a folder that the caller made in this run: now, or when the application ends."""
+    system, location = _locate(spark, path)
+    if at_exit:
+        system.deleteOnExit(location)
+    else:
+        system.delete(location, True)
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything below a folder."""
-    system, location = locate(spark, path)
+    system, location = _locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
-    system, location = locate(spark, pattern)
+    system, location = _locate(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file. It appears under its name only when it is complete."""
-    system, location = locate(spark, path)
-    _, draft = locate(spark, f"{location.getParent().toString()}/.{uuid4().hex}")
+    system, location = _locate(spark, path)
+    _, draft = _locate(spark, f"{location.getParent().toString()}/.{uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
@@ -52,7 +67,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    system, location = locate(spark, path)
+    system, location = _locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

@@ -1,4 +1,4 @@
-"""Time arithmetic on microseconds since the epoch, so that no result depends on the session zone."""
+"""Time arithmetic on microseconds since the epoch, which no session time zone can change."""
 
 from datetime import timedelta
 

@@ -20,7 +20,8 @@ def with_pace(events: DataFrame) -> DataFrame:
     busy one spread over tasks. The first event of a block has none.
     """
     in_block = Window.partitionBy("user_id", time_block()).orderBy("ts", "seq")
-    return events.withColumn("log_pause", F.log1p(seconds_between(F.lag("ts").over(in_block), "ts")))
+    pause = seconds_between(F.lag("ts").over(in_block), "ts")
+    return events.withColumn("log_pause", F.log1p(pause))
 
 
 def account_behavior(events: DataFrame) -> DataFrame:

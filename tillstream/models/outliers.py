@@ -6,6 +6,8 @@ that nine accounts in ten stay within. Medians and quantiles keep the very accou
 looked for, and any very busy one, from defining what is normal.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,14 +50,16 @@ def unusual_accounts(events: DataFrame, users: DataFrame) -> DataFrame:
     observed = materialize(stack(_habits(known), _rarities(known, users)))
 
     def quantile_in_trait(value: Column, share: float) -> Column:
-        quantiles = {name: F.percentile_approx(F.when(trait == name, value), share) for name in names}
+        quantiles = {
+            name: F.percentile_approx(F.when(trait == name, value), share) for name in names
+        }
         numbers = (F.lit(number).cast("double") for number in measure(observed, **quantiles))
         return F.map_from_arrays(F.lit(names), F.array(*numbers))[trait]
 
     departure = F.abs(total - n * quantile_in_trait(total / n, 0.5)) / (n + _DOUBT)
     distance = departure / F.greatest(quantile_in_trait(departure, 0.9), F.lit(_LEAST_UNIT))
 
-    def score(traits: list[str] | tuple[str, ...]) -> Column:
+    def score(traits: Sequence[str]) -> Column:
         squares = F.sum(F.when(trait.isin(*traits), distance**2).otherwise(0.0))
         return F.round(F.sqrt(squares / len(traits)), 6)
 
@@ -96,11 +100,11 @@ def _rarities(events: DataFrame, users: DataFrame) -> DataFrame:
         events.select("user_id", account_id().alias("id"))
         .distinct()
         .join(users, "id")
-        .select("user_id", F.lit("agent_rarity").alias("trait"), F.col("web_user_agent").alias("choice"))
-    )
-    uses = materialize(
-        stack(made, agents).where(F.col("choice").isNotNull()).groupBy("user_id", "trait", "choice").count()
+        .select("user_id", F.lit("agent_rarity"), "web_user_agent")
+        .toDF("user_id", "trait", "choice")
     )
+    chosen = stack(made, agents).where(F.col("choice").isNotNull())
+    uses = materialize(chosen.groupBy("user_id", "trait", "choice").count())
     rarity = uses.groupBy("trait", "choice").agg((-F.log(F.count("*"))).alias("rarity"))
     return (
         Lookup(rarity, "trait", "choice")

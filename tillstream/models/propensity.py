@@ -60,5 +60,6 @@ def _users_at(events: DataFrame, cut: datetime, horizon: timedelta) -> DataFrame
 
 def _features() -> list[Column]:
     amounts = ("n_events", "n_visits", "n_adds", "n_orders", "n_days", "idle_days")
-    channel_mix = (F.col("visits_by_slot")[n] / (F.col("n_visits") + 2) for n in range(_CHANNEL_SLOTS))
+    visits, n_visits = F.col("visits_by_slot"), F.col("n_visits")
+    channel_mix = (visits[slot] / (n_visits + 2) for slot in range(_CHANNEL_SLOTS))
     return [*map(F.log1p, amounts), *channel_mix]

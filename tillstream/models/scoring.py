@@ -24,7 +24,8 @@ _PRIOR_WEIGHT = 1e-3
 
 def feature_vector(features: Sequence[Column]) -> Column:
     """The features as one vector, with 0 for any that is null."""
-    return array_to_vector(F.array(*(F.coalesce(one.cast("double"), F.lit(0.0)) for one in features)))
+    numbers = (F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features)
+    return array_to_vector(F.array(*numbers))
 
 
 def fit(examples: DataFrame, features: Sequence[Column], label: Column) -> LogisticRegressionModel:

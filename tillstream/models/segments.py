@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.events import ADD_TO_CART, is_named, is_order, is_visit, present
 from tillstream.models.scoring import feature_vector
-from tillstream.workspace import materialize
+from tillstream.workspace import has_rows, materialize
 
 _COUNTS = ("n_visits", "n_adds", "n_orders", "n_other")
 
@@ -26,7 +26,7 @@ def segment_shoppers(events: DataFrame, n_segments: int = 5, seed: int = 0) -> D
     )
     point = feature_vector([F.log1p(name) for name in _COUNTS])
     points = materialize(users.groupBy(*_COUNTS).count())
-    if points.isEmpty():
+    if not has_rows(points):
         return users.withColumn("segment", F.lit(0))
 
     learner = KMeans(

@@ -23,7 +23,7 @@ from tillstream.functions.events import (
 )
 from tillstream.functions.times import WEEK, floor_to, within
 from tillstream.operators.joins import Lookup
-from tillstream.operators.ordered import Latest, running_by_user
+from tillstream.operators.ordered import Latest, Lowest, running_by_user
 from tillstream.operators.payloads import parse_events
 from tillstream.sinks.folders import KeyedTable
 from tillstream.sources.schemas import ATTRIBUTION_FIELDS
@@ -88,14 +88,18 @@ def with_first_channel(events: DataFrame, visits: DataFrame) -> DataFrame:
     return joined.withColumn("known_channel", _channel_by_then())
 
 
-def attribute_orders(events: DataFrame) -> DataFrame:
-    """Each order with the channel of its user's first visit, or organic if that came later."""
-    orders = with_first_channel(events.where(is_order()), first_visits(events))
+def attribute_orders(events: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each order among ``events`` with the channel of its user's row of ``first_visits``.
+
+    An order is organic if its user has no visit, or if the first came only after it.
+    """
+    orders = with_first_channel(events.where(is_order()), visits)
     credited = orders.withColumn("marketing_channel", or_organic("known_channel"))
     return credited.select("seq", "ts", *STORED_FIELDS)
 
 
 def attribute_to_own_channel(events: DataFrame) -> DataFrame:
+    """Each event with the channel that it names itself, or organic."""
     credited = events.withColumn("marketing_channel", own_channel())
     return credited.select("seq", "ts", *STORED_FIELDS)
 
@@ -118,17 +122,18 @@ def compare_with_arrival_order(visits: DataFrame, orders: DataFrame) -> DataFram
 
 def first_and_last_touch(events: DataFrame, lookback: timedelta = WEEK) -> DataFrame:
     """Each order's first-visit channel, and the last marketing visit in the look-back before it."""
-    is_marketing = is_visit() & (own_channel() != ORGANIC)
+    visit = F.when(is_visit(), F.struct("ts", "seq", own_channel().alias("channel")))
     timeline = running_by_user(
-        events.where(is_marketing | is_order()),
-        touch=Latest(F.when(is_marketing, F.struct("ts", "seq", "channel"))),
+        events.where(is_visit() | is_order()),
+        first=Lowest(visit),
+        touch=Latest(F.when(own_channel() != ORGANIC, visit)),
     )
     touch = F.when(within("touch.ts", "ts", lookback), F.col("touch"))
-    return with_first_channel(timeline.where(is_order()), first_visits(events)).select(
+    return timeline.where(is_order()).select(
         "seq",
         "user_id",
         "order_id",
-        or_organic("known_channel").alias("first_channel"),
+        or_organic("first.channel").alias("first_channel"),
         or_organic(touch["channel"]).alias("last_channel"),
         touch["seq"].alias("last_seq"),
     )

@@ -101,7 +101,8 @@ def _users_sketch() -> Column:
 
 def active_users(events: DataFrame, spans_in_days: Sequence[int] = (1, 7, 28)) -> DataFrame:
     """Estimated distinct users in the spans ending with each day, from one sketch per day."""
-    days = events.where(present("user_id")).groupBy(utc_date("ts").alias("day")).agg(_users_sketch())
+    known = events.where(present("user_id"))
+    days = known.groupBy(utc_date("ts").alias("day")).agg(_users_sketch())
     age = F.col("age")
 
     def users_in(span: int) -> Column:

@@ -50,9 +50,10 @@ def page_moves(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     # Every view counts as an exit, and takes back the exit of the view that it follows.
     came_from = F.when(within("before.ts", "ts", gap), F.col("before.path"))
     here, nowhere = F.col("path"), F.lit(None).cast("string")
+    bookings = ((here, nowhere, 1), (came_from, nowhere, -1), (came_from, here, 1))
     entries = (
         F.struct(source.alias("from_page"), target.alias("to_page"), F.lit(n).alias("n"))
-        for source, target, n in ((here, nowhere, 1), (came_from, nowhere, -1), (came_from, here, 1))
+        for source, target, n in bookings
     )
     moves = materialize(
         linked.select(F.inline(F.array(*entries)))

@@ -36,12 +36,15 @@ def with_cart_no(steps: DataFrame, gap: timedelta = CART_GAP) -> DataFrame:
     return numbered.where(F.col("seq").isNotNull())
 
 
-def unordered_carts(numbered: DataFrame) -> DataFrame:
+def cart_lines(numbered: DataFrame) -> DataFrame:
+    """One row for each item of a cart and for its order, with the position of the ``last`` step."""
+    return numbered.groupBy(*CART, "item_url").agg(F.max(F.struct("ts", "seq")).alias("last"))
+
+
+def unordered_carts(lines: DataFrame) -> DataFrame:
     """The carts that no order ended, with their last add and their number of items."""
     return (
-        numbered.groupBy(*CART, "item_url")
-        .agg(F.max(F.struct("ts", "seq")).alias("last"))
-        .groupBy(*CART)
+        lines.groupBy(*CART)
         .agg(
             F.max("last").alias("last"),
             F.count("item_url").alias("n_items"),

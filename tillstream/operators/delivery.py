@@ -46,10 +46,10 @@ def delivery_counts(records: DataFrame, batches: DataFrame) -> DataFrame:
         .agg(F.sum("change").alias("change"))
     )
     # A record is counted one past its offset and before any step there, which has a job name.
-    past_records = records.select("partition_id", (F.col("record_offset") + 1).alias("record_offset"))
+    one_past = (F.col("record_offset") + 1).alias("record_offset")
     is_record = F.col("job_name").isNull()
     measured = running(
-        stack(steps, past_records),
+        stack(steps, records.select("partition_id", one_past)),
         ["partition_id"],
         ["record_offset", "job_name"],
         offset_block(),

@@ -17,8 +17,9 @@ from tillstream.workspace import materialize
 # The members of a published event, in order.
 ENRICHED_FIELDS = ("user_id", *PROFILE_FIELDS, "event_name", "page", "order_email")
 
-# What can become of a record in enrichment.
+# What can become of a record in enrichment, and the counters of all records and of each outcome.
 OUTCOMES = ("unreadable", "no_user", "unmatched", "enriched")
+COUNTERS = ("n_records", *(f"n_{outcome}" for outcome in OUTCOMES))
 
 # The share of records that is parsed a second time, to learn which users' joins need spreading.
 _SCOUTED_SHARE = 0.02

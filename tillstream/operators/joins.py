@@ -1,25 +1,22 @@
 """Joins that stay balanced when a single key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import MapType
 
-from tillstream.session import broadcast_threshold
-from tillstream.workspace import materialize, measure, stored_bytes
+from tillstream.session import broadcast_threshold, shuffle_partitions
+from tillstream.workspace import has_rows, materialize_with_size
 
 # A key with this share of the rows is hot. The search returns at most 1 / _HOT_SHARE keys.
 _HOT_SHARE = 0.002
 
-# Spark holds its broadcast threshold against compressed files. Rows in memory, which are measured
-# here, may take this many times as much, but never more than the cap.
-_MEMORY_PER_FILE_BYTE = 8
+# Spark holds its broadcast threshold against compressed files. Uncompressed rows, which are
+# measured here, may take this many times as much, but never more than the cap.
+_COMPRESSION_RATIO = 8
 _MAX_BROADCAST_BYTES = 256 * 2**20
 
-_WORD_BYTES = 8
-
 
 class Lookup:
     """A table with one or a few rows per key, frozen so that many rows can be joined to it.
@@ -32,16 +29,9 @@ class Lookup:
 
     def __init__(self, table: DataFrame, *keys: str):
         self.keys = keys
-        self.table = materialize(table)
-
-    @cached_property
-    def is_small(self) -> bool:
-        threshold = broadcast_threshold(self.table.sparkSession)
-        limit = min(threshold * _MEMORY_PER_FILE_BYTE, _MAX_BROADCAST_BYTES)
-        if stored_bytes(self.table) > limit:
-            return False
-        row_bytes = _bytes_in_memory(F.struct(*self.table.columns), self.table.schema)
-        return (measure(self.table.coalesce(1), n_bytes=F.sum(row_bytes)).n_bytes or 0) <= limit
+        self.table, n_bytes = materialize_with_size(table)
+        threshold = broadcast_threshold(table.sparkSession)
+        self.is_small = n_bytes <= min(threshold * _COMPRESSION_RATIO, _MAX_BROADCAST_BYTES)
 
     def join(
         self,
@@ -71,7 +61,8 @@ class Lookup:
     def _salted(self, rows: DataFrame, like: DataFrame) -> tuple[DataFrame, DataFrame]:
         key_hash = F.xxhash64(*self.keys)
         hot_hashes = like.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
-        n_salts = F.when(key_hash.isin(hot_hashes), _shuffle_partitions(rows)).otherwise(1)
+        n_partitions = shuffle_partitions(rows.sparkSession)
+        n_salts = F.when(key_hash.isin(hot_hashes), n_partitions).otherwise(1)
         # The salt depends on the row alone, so a repeated task sends each row to the same place.
         hashable = (field.name for field in rows.schema if not isinstance(field.dataType, MapType))
         salt = F.pmod(F.hash(*hashable), n_salts)
@@ -79,23 +70,6 @@ class Lookup:
         return rows.withColumn("_salt", salt), self.table.withColumn("_table_salt", every_salt)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _bytes_in_memory(value: Column, kind: DataType) -> Column:
-    """About what a value takes in one of Spark's rows. Files can be many times smaller."""
-    size = F.lit(_WORD_BYTES).cast("bigint")
-    if isinstance(kind, StructType):
-        return sum((_bytes_in_memory(value[field.name], field.dataType) for field in kind), size)
-    if isinstance(kind, ArrayType):
-        total = F.aggregate(value, size, lambda n, one: n + _bytes_in_memory(one, kind.elementType))
-        return F.coalesce(total, size)
-    if isinstance(kind, StringType | BinaryType):
-        return size + F.coalesce(F.octet_length(value) + _WORD_BYTES, F.lit(0))
-    return size
-
-
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], where: Column, tile_rows: int = 1000
 ) -> DataFrame:
@@ -107,7 +81,7 @@ def tiled_join(
     """
     sizes = left.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("_n_tiles"))
     crowded = Lookup(sizes.where(F.col("_n_tiles") > 1), *keys)
-    if crowded.table.isEmpty():
+    if not has_rows(crowded.table):
         return left.join(right, list(keys)).where(where)
     n_tiles = F.coalesce("_n_tiles", F.lit(1))
     own_tile = F.pmod(F.xxhash64(*left.columns), n_tiles)
@@ -115,5 +89,5 @@ def tiled_join(
     tiles = crowded.join(left, "left").withColumn("_tile", own_tile).drop("_n_tiles")
     copies = crowded.join(right, "left").withColumn("_tile", every_tile).drop("_n_tiles")
     # A stated number of partitions keeps Spark from merging tiles because they look small.
-    spread = tiles.repartition(_shuffle_partitions(left), *keys, "_tile")
+    spread = tiles.repartition(shuffle_partitions(left.sparkSession), *keys, "_tile")
     return spread.join(copies, [*keys, "_tile"]).where(where).drop("_tile")

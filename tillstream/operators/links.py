@@ -7,13 +7,13 @@ run until nothing changes.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.events import is_order, normalized_email, present
 from tillstream.operators.joins import Lookup
 from tillstream.operators.ordered import stack
-from tillstream.workspace import materialize
+from tillstream.workspace import has_rows, materialize
 
 
 def address_links(events: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes: list[Lookup] = []
     for pass_no in count():
         edges = materialize(_both_ways(edges))
-        if edges.isEmpty():
+        if not has_rows(edges):
             break
         # A hash serves two passes: a hub takes its least neighbor's name, and then all follow it.
         choices = Lookup(_least_neighbors(edges, seed=pass_no // 2), "node")
@@ -77,7 +77,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbors(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(name: str):
+    def ranked(name: str) -> Column:
         return F.struct(F.xxhash64(name, F.lit(seed)).alias("rank"), F.col(name).alias("name"))
 
     least = F.min(F.least(ranked("node"), ranked("other")))
@@ -94,7 +94,7 @@ def distances_from(sources: DataFrame, links: DataFrame) -> DataFrame:
     nearest = F.min("nearest_source").alias("nearest_source")
     start = sources.select("user_id", F.col("user_id").alias("nearest_source"))
     levels = [Lookup(start, "user_id")]
-    while not levels[-1].table.isEmpty():
+    while has_rows(levels[-1].table):
         addresses = Lookup(levels[-1].join(links).groupBy("address").agg(nearest), "address")
         reached = addresses.join(links).groupBy("user_id").agg(nearest)
         seen = stack(*(level.table for level in levels[-2:]))

@@ -33,7 +33,8 @@ def backfill(
 
 def land_missed(records: DataFrame, batches: DataFrame, table: FolderTable) -> None:
     """Append the records that the landing job never read and that the table still lacks."""
-    missed = undelivered(records, batches, "land").join(table.read("seq bigint"), "seq", "left_anti")
+    landed = table.read("seq bigint")
+    missed = undelivered(records, batches, "land").join(landed, "seq", "left_anti")
     table.write(parse_events(missed, EVENT_FIELDS, keep=["cause"]), f"repair-{uuid4().hex}")
 
 
@@ -58,7 +59,7 @@ def split_by_validity(records: DataFrame, target: str) -> tuple[DataFrame, DataF
 
 
 def remove_replays(history: DataFrame, target: str) -> DataFrame:
-    """Write each stored event once, by day and with its ``n_copies``, and check that none is lost."""
+    """Write each stored event once, by day and with its ``n_copies``; check that none is lost."""
     events = (
         history.groupBy("seq", "ts", *ALL_FIELDS)
         .agg(F.count("*").alias("n_copies"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.ordered import stack
-from tillstream.workspace import materialize, measure
+from tillstream.workspace import has_rows, materialize, measure
 
 # The two states that are not channels. Every channel's state starts with the prefix instead.
 _START = "start"
@@ -89,7 +89,7 @@ def _stays_by_inversion(chances: DataFrame) -> DataFrame:
 def _stays_by_squaring(chances: DataFrame) -> DataFrame:
     """The same for any number of states: each pass doubles the length of the walks summed up."""
     walks = longest = materialize(chances)
-    while not longest.isEmpty():
+    while has_rows(longest):
         walks = materialize(_summed(stack(walks, _products(longest, walks))))
         squared = _summed(_products(longest, longest))
         longest = materialize(squared.where(F.col("weight") >= _LEAST_CHANCE))

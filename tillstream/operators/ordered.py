@@ -20,7 +20,7 @@ from tillstream.functions.times import MINUTE, period_no, within
 # summaries of a key to fit in one task.
 TIME_BLOCK = 10 * MINUTE
 
-_OFFSET_BLOCK_BITS = 16
+_OFFSET_BLOCK_BITS = 13
 
 
 def stack(*parts: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def time_block(ts: Column | str = "ts") -> Column:
 
 
 def offset_block(offset: Column | str = "record_offset") -> Column:
-    """The first offset of the block of 65,536 that holds ``offset``."""
+    """The first offset of the block of 8,192 that holds ``offset``."""
     return F.shiftleft(F.shiftright(offset, _OFFSET_BLOCK_BITS), _OFFSET_BLOCK_BITS)
 
 
@@ -76,6 +76,16 @@ class Highest(Tally):
         return F.max(values)
 
 
+class Lowest(Tally):
+    """The least value."""
+
+    def over(self, values: Column, frame: WindowSpec) -> Column:
+        return F.min(values).over(frame)
+
+    def summarize(self, values: Column, position: Column) -> Column:
+        return F.min(values)
+
+
 class Latest(Tally):
     """The last value in order."""
 

@@ -34,17 +34,20 @@ def decode(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     schema = text_columns(*fields, "_unread")
     parsed = F.from_json(F.col("value").cast("string"), schema, _STRICT_JSON)
     # Filters stay above a generator. Below it, each of their terms would parse the payload again.
-    rows = records.withColumn("_payload", F.explode(F.array(parsed)))
+    rows = records.withColumn("_parsed", parsed).withColumn(
+        "_payload", F.explode(F.array("_parsed"))
+    )
     payload = F.col("_payload")
     readable = payload.isNotNull() & payload["_unread"].isNull()
     members = {field: F.when(readable, payload[field]) for field in fields}
-    return rows.withColumns({**members, "readable": readable}).drop("_payload")
+    return rows.withColumns({**members, "readable": readable}).drop("_parsed", "_payload")
 
 
 def may_be_named(event_names: Sequence[str]) -> Column:
     """A byte search that rules out most other events before they cost a JSON parse.
 
-    A payload can hold a name only by spelling it out or by using a Unicode escape.
+    A payload can hold a name made of letters, digits and underscores only by spelling it out or by
+    using a Unicode escape.
     """
     text = F.col("value").cast("string")
     return reduce(operator.or_, (text.contains(part) for part in (*event_names, "\\u")))

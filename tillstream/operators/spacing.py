@@ -1,33 +1,67 @@
-"""Keep an event, ignore its user for a while, keep the next: cool-downs and expiring memories."""
+"""Keep an event, ignore its user for a while, keep the next: cool-downs and expiring memories.
+
+Every choice depends on the one before it. For an ordinary user that is a short scan. A very busy
+user's events must not meet in one task, so their chain of choices is found by pointer doubling.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import MICROSECOND, shifted
+from tillstream.functions.times import MICROSECOND, shifted, within
+from tillstream.operators.joins import Lookup
 from tillstream.operators.ordered import Latest, bursts, running, stack, time_block
-from tillstream.workspace import materialize
+from tillstream.workspace import has_rows, materialize
 
 
-def spaced(events: DataFrame, pause: timedelta) -> DataFrame:
+def spaced(events: DataFrame, pause: timedelta, max_scanned: int = 10_000) -> DataFrame:
     """Each user's first event, and then each one at least ``pause`` after the last one kept.
 
-    Every choice depends on the one before, yet no task scans a whole user. Each instant points to
-    the one that would be kept after it, and an instant after a silence of ``pause`` is kept for
-    sure. Every pass follows the pointers of the kept instants and doubles the reach of all
-    pointers, so a run of n kept events takes log2(n) passes. ``events`` is read several times.
+    Events are taken in the order of ``ts`` and ``seq``, and are read several times. Users with over
+    ``max_scanned`` of them count as busy, which changes the plan but not the result.
     """
-    others = [name for name in events.columns if name not in ("user_id", "ts")]
-    firsts = events.groupBy("user_id", "ts").agg(F.min_by(F.struct(*others), "seq").alias("_event"))
+    counts = events.groupBy("user_id").count()
+    busy = Lookup(counts.where(F.col("count") > max_scanned).drop("count"), "user_id")
+    if not has_rows(busy.table):
+        return _by_scanning(events, pause)
+    return stack(
+        _by_scanning(busy.join(events, "left_anti"), pause),
+        _by_doubling(busy.join(events, "left_semi"), pause),
+    )
+
+
+def _event(events: DataFrame) -> Column:
+    """A row without its user, as a value that sorts by time."""
+    others = (name for name in events.columns if name not in ("user_id", "ts", "seq"))
+    return F.struct("ts", "seq", *others)
+
 
-    instants = materialize(_pointers(firsts.select("user_id", "ts"), pause))
-    while not instants.where(F.col("kept") & F.col("next_ts").isNotNull()).isEmpty():
+def _by_scanning(events: DataFrame, pause: timedelta) -> DataFrame:
+    def keep_if_due(kept: Column, event: Column) -> Column:
+        last = F.try_element_at(kept, F.lit(-1))
+        is_paused = within(last["ts"], event["ts"], pause - MICROSECOND)
+        return F.when(is_paused, kept).otherwise(F.array_append(kept, event))
+
+    timeline = F.sort_array(F.collect_list(_event(events))).alias("timeline")
+    kept = F.aggregate("timeline", F.slice("timeline", 1, 0), keep_if_due)
+    users = events.groupBy("user_id").agg(timeline)
+    return users.select("user_id", F.inline(kept)).select(*events.columns)
+
+
+def _by_doubling(events: DataFrame, pause: timedelta) -> DataFrame:
+    """Each instant points to the one that would be kept after it, and an instant after a silence
+    of ``pause`` is kept for sure. Every pass follows the pointers of the kept instants and doubles
+    the reach of all pointers, so a run of n kept events takes log2(n) passes.
+    """
+    firsts = materialize(events.groupBy("user_id", "ts").agg(F.min(_event(events)).alias("first")))
+    instants = materialize(_pointers(firsts.drop("first"), pause))
+    while has_rows(instants.where(F.col("kept") & F.col("next_ts").isNotNull())):
         instants = materialize(_follow_and_double(instants))
 
-    kept = instants.where("kept").select(F.struct("user_id", "ts").alias("_instant"))
-    chosen = firsts.join(kept, F.struct("user_id", "ts") == F.col("_instant"), "left_semi")
-    return chosen.select("user_id", "ts", "_event.*").select(*events.columns)
+    kept = instants.where("kept").select(F.struct("user_id", "ts").alias("instant"))
+    chosen = firsts.join(kept, F.struct("user_id", "ts") == F.col("instant"), "left_semi")
+    return chosen.select("user_id", "first.*").select(*events.columns)
 
 
 def _pointers(instants: DataFrame, pause: timedelta) -> DataFrame:

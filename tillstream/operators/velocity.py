@@ -88,7 +88,7 @@ def count_in_slices(sliced: DataFrame, lookbacks: Mapping[str, timedelta]) -> Da
 
 
 def _count_across_blocks(rows: DataFrame, adds: DataFrame, name: str, span: timedelta) -> DataFrame:
-    """Add to ``rows`` the count for a look-back too long for a busy user's slice to fit one task."""
+    """Add to ``rows`` the count for a look-back whose slices would be too large for one task."""
     # An item stays in view between its adds of one period, so only the first and last matter.
     spells = adds.groupBy("user_id", "item_url", period_no("ts", span).alias("period")).agg(
         F.min(F.struct("ts", "seq")).alias("first"), F.max("ts").alias("last_ts")

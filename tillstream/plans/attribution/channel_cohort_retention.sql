@@ -7,7 +7,8 @@ WITH entries AS (
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY ts, seq) = 1
 ),
 cohorts AS (
-    SELECT *, count(*) OVER (PARTITION BY marketing_channel, cohort_week) AS cohort_size FROM entries
+    SELECT *, count(*) OVER (PARTITION BY marketing_channel, cohort_week) AS cohort_size
+    FROM entries
 )
 SELECT
     marketing_channel, cohort_week,

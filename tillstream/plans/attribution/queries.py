@@ -1,11 +1,15 @@
-"""First-visit attribution as streams and batches, other models beside it, and channel reports."""
+"""First-visit attribution as streams and batches, other models beside it, and channel reports.
+
+An order is credited to the channel of its user's first visit, if that visit came before it. Where
+there is no such visit, or it names no channel, the order is 'organic'.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.events import is_order, own_channel
 from tillstream.operators import attribution, audience, fraud, journeys
-from tillstream.operators.attribution import STORED_FIELDS
+from tillstream.operators.attribution import STORED_FIELDS, first_visits, parse_orders, parse_visits
 from tillstream.operators.markov import removal_effects
 from tillstream.operators.order_book import OrderBook
 from tillstream.operators.ordered import stack
@@ -15,7 +19,7 @@ from tillstream.sources.schemas import ATTRIBUTION_FIELDS, FRAUD_FIELDS, text_co
 from tillstream.sources.shop import Shop
 from tillstream.streaming import attribution as jobs
 from tillstream.streaming.replay import Replay
-from tillstream.workspace import materialize, new_folder
+from tillstream.workspace import new_folder
 
 _STORED = f"seq bigint, {text_columns(*STORED_FIELDS)}"
 _VISIT_FIELDS = ("user_id", "event_name", "channel")
@@ -29,18 +33,31 @@ def _replay_attribution(shop: Shop, columns: str, **options) -> tuple[DataFrame,
     return table.read(columns), rejects.read(columns)
 
 
-def _journey_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return journeys.journey_steps(Shop(spark, data_dir).history(*_VISIT_FIELDS))
+def _stored_orders(shop: Shop) -> DataFrame:
+    visits = first_visits(shop.raw_history())
+    return attribution.attribute_orders(shop.history(*ATTRIBUTION_FIELDS), visits)
+
+
+def _journey_steps(shop: Shop) -> DataFrame:
+    return journeys.journey_steps(shop.history(*_VISIT_FIELDS))
 
 
 def attribution_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic and store each order with the channel that first brought its user."""
+    """Stream the topic and store each order with the channel that first brought its user.
+
+    This is the table from which marketing learns which channels win customers. Orders with a value
+    too wide for it go to a table of rejects, and are not returned.
+    """
     stored, _ = _replay_attribution(Shop(spark, data_dir), _STORED)
     return stored
 
 
 def attribution_all_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a channel for every record, and tell whether its row fitted the table."""
+    """Store a channel for every record, and tell whether its row fitted the table.
+
+    Orders take their user's first channel and all other records their own, so traffic and orders
+    can be compared in one table. A row that was not ``stored`` lies among the rejects, uncut.
+    """
     stored, rejected = _replay_attribution(Shop(spark, data_dir), _STORED, all_events=True)
     return stack(
         stored.withColumn("stored", F.lit(True)), rejected.withColumn("stored", F.lit(False))
@@ -48,14 +65,22 @@ def attribution_all_events_stream(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def attribution_seeded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attribute streamed orders, knowing from the start the first visits in stored events."""
+    """Attribute streamed orders, knowing from the start the first visits in stored events.
+
+    A job that starts from nothing takes every returning user for a new one. ``origin`` tells
+    whether an order's visit came from the 'history', from the 'topic', or there was 'none'.
+    """
     shop = Shop(spark, data_dir)
     columns = f"{_STORED}, origin string"
     return stack(*_replay_attribution(shop, columns, history=shop.raw_history()))
 
 
 def attribution_expiry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attribute streamed orders to a first visit that is remembered for seven days."""
+    """Attribute streamed orders to a first visit that is remembered for seven days.
+
+    The job then holds only the users of the last week, and a channel is not credited forever. The
+    first visit after those days starts anew; ``touch_seq`` names the visit that was credited.
+    """
     replay = Replay(spark, Shop(spark, data_dir).archive)
     table = replay.table("attributions")
     replay.play(lambda app: jobs.start_expiring_attribution(app, table))
@@ -63,7 +88,11 @@ def attribution_expiry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_touch_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a table of first visits from stored events, and merge the topic's visits into it."""
+    """Fill a table of first visits from stored events, and merge the topic's visits into it.
+
+    Other jobs can then look up a user's channel without scanning events. A visit that arrives late
+    still takes its place if it is the earliest.
+    """
     shop = Shop(spark, data_dir)
     replay = Replay(spark, shop.archive)
     table = attribution.first_visit_table(spark, replay.path("first-visits"))
@@ -72,7 +101,11 @@ def first_touch_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_daily_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of each day's orders and buyers by first-visit channel as the topic streams."""
+    """Keep a table of each day's orders and buyers by first-visit channel as the topic streams.
+
+    It is small enough for a dashboard. An order that is confirmed twice counts twice among the
+    confirmations and once among the orders.
+    """
     replay = Replay(spark, Shop(spark, data_dir).archive)
     summary = jobs.daily_channel_table(spark, replay.path("daily-orders"))
     replay.play(lambda app: jobs.start_daily_channel_counts(app, summary))
@@ -80,19 +113,28 @@ def channel_daily_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def attributed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The channel that the stream owes each record, worked out as a batch to audit or refill it."""
-    events = materialize(parse_events(Shop(spark, data_dir).records(), ATTRIBUTION_FIELDS))
-    others = attribution.attribute_to_own_channel(events.where(~is_order()))
+    """The channel that the stream owes each record, worked out as a batch.
+
+    For auditing the stream, and for filling in the orders that came beyond its lateness.
+    """
+    records = Shop(spark, data_dir).records()
+    visits = first_visits(parse_visits(records))
+    orders = attribution.attribute_orders(parse_orders(records), visits)
+    others = parse_events(records, ATTRIBUTION_FIELDS).where(~is_order())
     return stack(
-        attribution.attribute_orders(events).withColumn("is_order", F.lit(True)),
-        others.withColumn("is_order", F.lit(False)),
+        orders.withColumn("is_order", F.lit(True)),
+        attribution.attribute_to_own_channel(others).withColumn("is_order", F.lit(False)),
     )
 
 
 def order_attribution_upsert(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Keep one row per order through weekly loads, corrected as late records come in."""
+    """Keep one row per order through weekly loads, corrected as late records come in.
+
+    Unlike the stream, this waits for nothing and has no limit on lateness. An order is stored at
+    once, and rewritten if an earlier visit or confirmation turns up in a later load.
+    """
     book = OrderBook(spark, target or new_folder(spark, "order-book"))
     for week, records in weekly_loads(Shop(spark, data_dir).records(), "arrived_at"):
         book.merge(records, week)
@@ -100,24 +142,33 @@ def order_attribution_upsert(
 
 
 def attribution_arrival_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's channel with events taken as they happened, and as they arrived."""
+    """Each order's channel with events taken as they happened, and as they arrived.
+
+    The orders where the two differ are what waiting for late records is worth.
+    """
     records = Shop(spark, data_dir).records()
     return attribution.compare_with_arrival_order(
-        attribution.parse_visits(records, keep=["arrived_at"]),
-        attribution.parse_orders(records, keep=["arrived_at"]),
+        parse_visits(records, keep=["arrived_at"]), parse_orders(records, keep=["arrived_at"])
     )
 
 
 def first_touch_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The channel and time of each user's first stored visit, and their number of visits."""
-    visits = attribution.first_visits(Shop(spark, data_dir).history(*_VISIT_FIELDS))
+    """The channel and time of each user's first stored visit, and their number of visits.
+
+    A first visit without a channel makes its user organic for good. All visits without a user
+    count as those of one.
+    """
+    visits = first_visits(Shop(spark, data_dir).history(*_VISIT_FIELDS))
     return visits.withColumnRenamed("first_channel", "marketing_channel")
 
 
 def running_first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored event with its own channel, and its user's first as far as known by then."""
+    """Each stored event with its own channel, and its user's first as far as known by then.
+
+    Any behavior can then be split by the channel that won the user, without looking ahead in time.
+    """
     shop = Shop(spark, data_dir)
-    visits = attribution.first_visits(shop.raw_history())
+    visits = first_visits(shop.raw_history())
     return attribution.with_first_channel(shop.history(*_VISIT_FIELDS), visits).select(
         "seq",
         "user_id",
@@ -128,51 +179,78 @@ def running_first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored order's first-visit channel beside its last marketing visit of the week before."""
+    """Each stored order's first-visit channel beside its last marketing visit of the week before.
+
+    The first visit favors the channels that find customers, the last those that close sales.
+    """
     return attribution.first_and_last_touch(Shop(spark, data_dir).history(*ATTRIBUTION_FIELDS))
 
 
 def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders per channel when each is shared among its visits: evenly, by position and by age."""
-    return journeys.shared_credit(_journey_steps(spark, data_dir))
+    """Orders per channel when each is shared among its visits: evenly, by position and by age.
+
+    An order's visits are those since its user's last order. By position, the first and the last
+    get two fifths each; by age, a visit's weight halves with every week before the order.
+    """
+    return journeys.shared_credit(_journey_steps(Shop(spark, data_dir)))
 
 
 def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's worth as the share of first orders that would be lost without it."""
-    return removal_effects(_journey_steps(spark, data_dir))
+    """Each channel's worth as the share of first orders that would be lost without it.
+
+    Unlike a fixed rule for sharing credit, this also learns from the users who never ordered.
+    """
+    return removal_effects(_journey_steps(Shop(spark, data_dir)))
 
 
 def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sequences of channels that led to orders, with their orders and users."""
-    return journeys.channel_paths(_journey_steps(spark, data_dir))
+    """The sequences of channels that led to orders, with their orders and users.
+
+    Shows which channels work together. A path is never shortened, but repeats of a channel merge.
+    """
+    return journeys.channel_paths(_journey_steps(Shop(spark, data_dir)))
 
 
 def attribution_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attributed orders and buyers by channel, country and decade of birth, with subtotals."""
+    """Attributed orders and buyers by channel, country and decade of birth, with subtotals.
+
+    Shows whom each channel reaches. ``depth`` says how many of the three a row is grouped by, and
+    so tells a subtotal from the orders of users without a profile.
+    """
     shop = Shop(spark, data_dir)
-    orders = attribution.attribute_orders(shop.history(*ATTRIBUTION_FIELDS))
-    return attribution.orders_by_demographics(orders, shop.users())
+    return attribution.orders_by_demographics(_stored_orders(shop), shop.users())
 
 
 def channel_orders_net_of_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's orders, split by whether their user ever added five items in five seconds."""
+    """Each channel's orders, split by whether their user ever added five items in five seconds.
+
+    A channel that is paid by the order should not be paid for scripts.
+    """
     shop = Shop(spark, data_dir)
-    orders = attribution.attribute_orders(shop.history(*ATTRIBUTION_FIELDS))
     adds = fraud.cart_adds(shop.history(*FRAUD_FIELDS))
     alerts = fraud.find_alerts(adds, fraud.CartRule(min_items=5))
-    return attribution.orders_net_of_suspects(orders, alerts)
+    return attribution.orders_net_of_suspects(_stored_orders(shop), alerts)
 
 
 def channel_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per first channel, how many users went on to a cart and to an order, and how fast."""
+    """Per first channel, how many users went on to a cart and to an order, and how fast.
+
+    Shows at which step a channel's users give up. A step counts only after the one before it.
+    """
     return audience.funnel(Shop(spark, data_dir).raw_history())
 
 
 def channel_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Of the users that a channel won in a week, how many were back and buying in later weeks."""
+    """Of the users that a channel won in a week, how many were back and buying in later weeks.
+
+    Tells the channels that bring lasting customers from those that bring one visit.
+    """
     return audience.cohort_retention(Shop(spark, data_dir).raw_history())
 
 
 def channel_overlap_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the joint and the common audience of every two channels."""
+    """Estimates of the joint and the common audience of every two channels.
+
+    Two channels that reach the same users are paid twice for them.
+    """
     return audience.channel_overlap(Shop(spark, data_dir).raw_history())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators import enrichment, profiles
-from tillstream.operators.enrichment import ENRICHED_FIELDS, OUTCOMES
+from tillstream.operators.enrichment import COUNTERS, ENRICHED_FIELDS
 from tillstream.operators.payloads import parse_events
 from tillstream.plans.loads import weekly_loads
 from tillstream.sinks import Labeled
@@ -22,14 +22,21 @@ _PUBLISHED_FIELDS = ("user_id", "event_name", "page")
 
 
 def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event of a known user, with that user's profile and without the e-mail address."""
+    """Each event of a known user, with that user's profile and without the e-mail address.
+
+    What the enrichment stream publishes, as columns and as a batch, to audit or refill it.
+    """
     shop = Shop(spark, data_dir)
     snapshot = enrichment.snapshot_users(shop.users())
     return enrichment.enriched(enrichment.match_users(shop.records(), snapshot))
 
 
 def enrich_republish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic through enrichment, and return the JSON messages that it published."""
+    """Stream the topic through enrichment, and return the JSON messages that it published.
+
+    Consumers get each event with its user's profile, and need access neither to the user table nor
+    to e-mail addresses. Events of guests and of unknown users are not published.
+    """
     shop = Shop(spark, data_dir)
     replay = Replay(spark, shop.archive)
     messages = replay.table("processed-events")
@@ -40,7 +47,11 @@ def enrich_republish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_restart_new_snapshot(
     spark: SparkSession, data_dir: str, restart: datetime = datetime(2024, 2, 26, tzinfo=UTC)
 ) -> DataFrame:
-    """Rehearse a restart of enrichment that picks up the user table as it was at that moment."""
+    """Rehearse a restart of enrichment that picks up the user table as it was at that moment.
+
+    A run never rereads the user table, so restarting is how it is refreshed. Records that arrived
+    before ``restart`` keep the old profiles; ``run_no`` tells which run published an event.
+    """
     shop = Shop(spark, data_dir)
     replay = Replay(spark, shop.archive)
     messages = replay.table("processed-events")
@@ -60,19 +71,27 @@ def enrich_restart_new_snapshot(
 
 
 def quality_counters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run enrichment with its counters on: per hour, the records enriched and those lost, by cause."""
+    """Run enrichment with its counters on: per hour of arrival, what became of the records.
+
+    The join drops records without a sound, so a broken sender or a stale user table shows only
+    here: as a rise in the unreadable, the anonymous or the unmatched.
+    """
     shop = Shop(spark, data_dir)
     replay = Replay(spark, shop.archive)
     messages, counters = replay.table("processed-events"), replay.table("counters")
     replay.play(lambda app: start_enrichment(app, shop.users(), messages, counters))
 
-    names = ["n_records", *(f"n_{outcome}" for outcome in OUTCOMES)]
-    per_batch = counters.read(", ".join(["arrival_hour timestamp", *(f"{n} bigint" for n in names)]))
-    return per_batch.groupBy("arrival_hour").agg(*(F.sum(name).alias(name) for name in names))
+    numbers = ", ".join(f"{name} bigint" for name in COUNTERS)
+    per_batch = counters.read(f"arrival_hour timestamp, {numbers}")
+    return per_batch.groupBy("arrival_hour").agg(*(F.sum(name).alias(name) for name in COUNTERS))
 
 
 def enrich_as_of_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event with the profile that its user had at that time, by the change feed."""
+    """Each event with the profile that its user had at that time, by the change feed.
+
+    Unlike a frozen snapshot, this finds users who signed up later, follows those who moved, and
+    leaves out what was sent after an account was closed.
+    """
     shop = Shop(spark, data_dir)
     events = parse_events(shop.records(), _PUBLISHED_FIELDS)
     matched = enrichment.match_users_as_of(events, shop.users(), shop.user_changes())
@@ -80,14 +99,22 @@ def enrich_as_of_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrichment_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The senders whose events enrichment drops, why, and how many records and orders that costs."""
+    """The senders whose events enrichment drops, why, and how many records and orders that costs.
+
+    The reason says what would help: 'stale_snapshot' a restart, 'not_an_id' and 'no_user' a fix in
+    the sender, 'unknown' a look at the user table.
+    """
     shop = Shop(spark, data_dir)
     events = parse_events(shop.records(), ("user_id", "event_name"))
     return enrichment.unmatched_users(events, shop.users(), shop.user_changes())
 
 
 def users_apply_changes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the user snapshot, and merge the change feed into it a week at a time."""
+    """Store the user snapshot, and merge the change feed into it a week at a time.
+
+    This keeps a current user table for enrichment without querying the shop's database. Changes
+    may come twice or out of order; the latest one of each id decides.
+    """
     shop = Shop(spark, data_dir)
     table = profiles.UserTable(spark, target or new_folder(spark, "users"))
     table.load_snapshot(shop.users())
@@ -99,7 +126,11 @@ def users_apply_changes(spark: SparkSession, data_dir: str, target: str | None =
 def user_profile_versions(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Store every profile that each user has had, with the period in which it was valid."""
+    """Store every profile that each user has had, with the period in which it was valid.
+
+    For reports that must see a user as they were. A change that alters nothing opens no version,
+    a deletion closes the open one, and null stands for an open end.
+    """
     shop = Shop(spark, data_dir)
     versions = profiles.profile_versions(shop.users(), shop.user_changes())
     return write_table(versions, target or new_folder(spark, "profile-versions"))

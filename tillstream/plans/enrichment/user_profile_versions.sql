@@ -1,10 +1,14 @@
 WITH states AS (
-    SELECT id, NULL::TIMESTAMP AS since, struct_pack(birthdate, country_code, web_user_agent) AS profile
+    SELECT
+        id, NULL::TIMESTAMP AS since,
+        struct_pack(birthdate, country_code, web_user_agent) AS profile
     FROM shop_users
     UNION ALL
     SELECT
         id, changed_at,
-        CASE WHEN change_kind <> 'delete' THEN struct_pack(birthdate, country_code, web_user_agent) END
+        CASE
+            WHEN change_kind <> 'delete' THEN struct_pack(birthdate, country_code, web_user_agent)
+        END
     FROM changes
     QUALIFY change_id = max(change_id) OVER (PARTITION BY id, changed_at)
 ),

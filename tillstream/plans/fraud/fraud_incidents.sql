@@ -1,5 +1,6 @@
 WITH alerts AS (
-    SELECT *, ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts, seq) + INTERVAL 60 SECONDS AS opens
+    SELECT
+        *, ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts, seq) + INTERVAL 60 SECONDS AS opens
     FROM history_velocity
     WHERE n_items >= 2
 ),

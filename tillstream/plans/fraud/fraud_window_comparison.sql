@@ -9,6 +9,7 @@ SELECT
     max(n_items) AS peak_sliding,
     peak_trailing
 FROM windows
-JOIN (SELECT user_id, max(n_items) AS peak_trailing FROM history_velocity GROUP BY ALL) USING (user_id)
+JOIN (SELECT user_id, max(n_items) AS peak_trailing FROM history_velocity GROUP BY ALL)
+    USING (user_id)
 WHERE peak_trailing >= 2
 GROUP BY ALL

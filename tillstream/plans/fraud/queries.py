@@ -1,4 +1,8 @@
-"""Cart alerts and their tuning, rings of accounts, and learned scores."""
+"""Cart alerts and their tuning, rings of accounts, and learned scores.
+
+The cart rule counts, at each add, the different items that its user added in the last five seconds.
+The add raises an alert if that count, ``n_items``, reaches ``min_items``.
+"""
 
 from datetime import UTC, datetime
 
@@ -32,7 +36,11 @@ def _stored_links(shop: Shop) -> DataFrame:
 
 
 def fraud_alert_stream(spark: SparkSession, data_dir: str, min_items: int = 2) -> DataFrame:
-    """Publish an alert for each add that makes two different items within five seconds."""
+    """Publish an alert for each add that makes two different items within five seconds.
+
+    Scripts fill carts faster than people do. Adds are judged in the order in which they happened,
+    so the alerts do not depend on batching, delays or restarts.
+    """
     replay = Replay(spark, Shop(spark, data_dir).archive)
     alerts = replay.table("fraud-detection")
     replay.play(lambda app: jobs.start_fraud_alerts(app, alerts, CartRule(min_items)))
@@ -40,13 +48,22 @@ def fraud_alert_stream(spark: SparkSession, data_dir: str, min_items: int = 2) -
 
 
 def fraud_alerts(spark: SparkSession, data_dir: str, min_items: int = 2) -> DataFrame:
-    """The alerts that the stream owes for the topic, worked out as a batch to audit or refill it."""
+    """The alerts that the stream owes for the topic, worked out as a batch.
+
+    For auditing the stream, and for finding the alerts it missed on records beyond its lateness.
+    """
     adds = fraud.parse_cart_adds(Shop(spark, data_dir).records())
     return fraud.alert_messages(fraud.find_alerts(adds, CartRule(min_items)))
 
 
-def fraud_alert_cooldown_stream(spark: SparkSession, data_dir: str, min_items: int = 2) -> DataFrame:
-    """Publish cart alerts, but no more than one for a user in any ten minutes."""
+def fraud_alert_cooldown_stream(
+    spark: SparkSession, data_dir: str, min_items: int = 2
+) -> DataFrame:
+    """Publish cart alerts, but no more than one for a user in any ten minutes.
+
+    One script would otherwise page an analyst at every add. The pause runs from the last alert
+    sent; the ones held back do not prolong it.
+    """
     replay = Replay(spark, Shop(spark, data_dir).archive)
     alerts = replay.table("fraud-detection")
     replay.play(lambda app: jobs.start_fraud_alerts_with_cooldown(app, alerts, CartRule(min_items)))
@@ -54,7 +71,11 @@ def fraud_alert_cooldown_stream(spark: SparkSession, data_dir: str, min_items: i
 
 
 def fraud_late_records_stream(spark: SparkSession, data_dir: str, min_items: int = 2) -> DataFrame:
-    """Judge the adds that arrived within ten minutes, set the others aside, and tell each one's fate."""
+    """Judge the adds that arrived within ten minutes, and set the later ones aside.
+
+    This is the trade for alerts that come in time to act on. No add is lost to it: each has the
+    ``status`` 'alert', 'clear' or 'late', and late adds count for nothing.
+    """
     replay = Replay(spark, Shop(spark, data_dir).archive)
     outputs = {status: replay.table(status) for status in ("alert", "late", "clear")}
     replay.play(
@@ -71,7 +92,8 @@ def fraud_late_records_stream(spark: SparkSession, data_dir: str, min_items: int
 def fraud_wall_clock_stream(spark: SparkSession, data_dir: str, min_items: int = 2) -> DataFrame:
     """Publish cart alerts by the job's own clock, each with the time its batch was processed.
 
-    A replay is one great backlog, so this shows the most that such a job would alert after a stop.
+    The quickest variant, as nothing waits for late records. A replay is one great backlog whose
+    adds all seem to happen at once, so this shows the most that the job would alert after a stop.
     """
     replay = Replay(spark, Shop(spark, data_dir).archive)
     alerts = replay.table("fraud-detection")
@@ -79,18 +101,29 @@ def fraud_wall_clock_stream(spark: SparkSession, data_dir: str, min_items: int =
     return alerts.read(f"{_ALERT}, processed_at timestamp, value string")
 
 
-def sliding_cart_windows_stream(spark: SparkSession, data_dir: str, min_items: int = 2) -> DataFrame:
-    """Publish the five-second windows, one starting each second, in which a user broke the rule."""
+def sliding_cart_windows_stream(
+    spark: SparkSession, data_dir: str, min_items: int = 2
+) -> DataFrame:
+    """Publish the five-second windows, one starting each second, in which a user broke the rule.
+
+    Overlapping windows see a burst that fixed intervals would cut in two, and give one message per
+    second of it where the rule gives one per add.
+    """
     replay = Replay(spark, Shop(spark, data_dir).archive)
     windows = replay.table("cart-windows")
     replay.play(lambda app: jobs.start_sliding_cart_windows(app, windows, CartRule(min_items)))
     return windows.read(
-        "user_id string, window_start timestamp, window_end timestamp, n_items bigint, n_adds bigint"
+        "user_id string, window_start timestamp, window_end timestamp, "
+        "n_items bigint, n_adds bigint"
     )
 
 
 def orders_after_alert_stream(spark: SparkSession, data_dir: str, min_items: int = 2) -> DataFrame:
-    """Hold the orders that follow an alert on their user within half an hour."""
+    """Hold the orders that follow an alert on their user within half an hour.
+
+    An alert costs the shop nothing until its cart is ordered. Each held order comes with the
+    number of those alerts and the time of the last.
+    """
     replay = Replay(spark, Shop(spark, data_dir).archive)
     held = replay.table("held-orders")
     replay.play(lambda app: jobs.start_holding_orders(app, held, CartRule(min_items)))
@@ -100,20 +133,30 @@ def orders_after_alert_stream(spark: SparkSession, data_dir: str, min_items: int
 
 
 def cart_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each add in the topic, its user's different items in the last five seconds and day."""
+    """For each add in the topic, its user's different items in the last five seconds and day.
+
+    The figures behind the rule before any threshold, for choosing one or as features for a model.
+    """
     adds = materialize(fraud.parse_cart_adds(Shop(spark, data_dir).records()))
     return with_item_counts(adds, n_items=LOOKBACK, n_items_24h=DAY).drop("item_url")
 
 
 def cart_tracker_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hour, the most users and items that a tracker swept every five seconds must hold."""
+    """Per hour, the most users and items that a tracker swept every five seconds must hold.
+
+    For sizing the state of an alert job that does not wait for late records.
+    """
     return fraud.tracker_sizes(fraud.parse_cart_adds(Shop(spark, data_dir).records()))
 
 
 def fraud_backfill_five_items(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Write the alerts for five items in five seconds over all stored events, replacing the last."""
+    """Write the alerts for five items in five seconds over all stored events.
+
+    This applies the strict rule to the time before the stream ran. Running it again replaces the
+    earlier alerts as a whole.
+    """
     alerts = fraud.find_alerts(_stored_adds(Shop(spark, data_dir)), CartRule(min_items=5))
     table = SnapshotTable(spark, target or new_folder(spark, "fraud-backfill"))
     table.replace(fraud.alert_messages(alerts))
@@ -122,47 +165,75 @@ def fraud_backfill_five_items(
 
 
 def fraud_incidents(spark: SparkSession, data_dir: str, min_items: int = 2) -> DataFrame:
-    """Stored alerts merged into incidents, each ended by a minute without an alert."""
+    """Alerts on stored events merged into incidents, each ended by a minute without an alert.
+
+    An analyst reviews a burst once, by its length and its peak, and not each of its alerts.
+    """
     adds = _stored_adds(Shop(spark, data_dir))
     return fraud.incidents(fraud.find_alerts(adds, CartRule(min_items)))
 
 
 def fraud_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catches, false alarms and misses of sixteen variants of the cart rule."""
+    """Catches, false alarms and misses of sixteen variants of the cart rule.
+
+    For choosing the look-back and the threshold. Each account is judged by the last verdict that
+    analysts reached on it.
+    """
     shop = Shop(spark, data_dir)
     rules = [CartRule(items, span * SECOND) for span in (2, 5, 10, 60) for items in (2, 3, 4, 5)]
     return fraud.backtest(_stored_adds(shop), shop.fraud_reviews(), rules)
 
 
 def fraud_window_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each user with a cart burst, its size as three kinds of five-second window see it."""
+    """For each user with a cart burst, its size as three kinds of five-second window see it.
+
+    Shows what the cheaper kinds would miss: fixed intervals see least, windows that slide by a
+    second more, and a look-back from each add sees all.
+    """
     peaks = fraud.peaks_by_window_kind(_stored_adds(Shop(spark, data_dir)))
     return peaks.where(F.col("peak_trailing") >= 2)
 
 
 def fraud_by_country_and_agent(spark: SparkSession, data_dir: str, min_items: int = 2) -> DataFrame:
-    """Cart adds, alerts and the accounts behind them, by country and browser family."""
+    """Cart adds, alerts and the accounts behind them, by country and browser family.
+
+    Shows where alerts cluster, and whether the rule falls unfairly on some group of users.
+    """
     shop = Shop(spark, data_dir)
     return fraud.alerts_by_profile(_stored_adds(shop), shop.users(), CartRule(min_items))
 
 
 def coordinated_cart_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of accounts that added three or more of the same items within seconds of each other."""
+    """Pairs of accounts that added three or more of the same items within seconds of each other.
+
+    A script that spreads its work over many accounts keeps each of them under the cart rule, but
+    moves them in step.
+    """
     return rings.coordinated_pairs(_stored_adds(Shop(spark, data_dir)))
 
 
 def similar_cart_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of accounts that added nearly the same items, at whatever time."""
-    return rings.similar_pairs(_stored_adds(Shop(spark, data_dir)))
+    """Pairs of accounts that added nearly the same items, at whatever time.
+
+    Accounts that work through one list end up alike even if they take turns. Each has five items
+    or more, and at least three quarters of all their items are common to both.
+    """
+    return rings.similar_pairs(fraud.cart_adds(Shop(spark, data_dir).raw_history()))
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of accounts and guests that chains of shared order e-mails tie together."""
+    """Groups of accounts and guests that chains of shared order e-mails tie together.
+
+    A group is most likely one buyer, a household or a ring, and is best reviewed as a whole.
+    """
     return links.account_groups(_stored_links(Shop(spark, data_dir)))
 
 
 def fraud_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many shared order e-mails lie between each account and the nearest confirmed fraud."""
+    """How many shared order e-mails lie between each account and the nearest confirmed fraud.
+
+    This orders the review queue: the nearest accounts first. Those with no chain are left out.
+    """
     shop = Shop(spark, data_dir)
     confirmed = fraud.verdicts(shop.fraud_reviews()).where("verdict")
     return links.distances_from(confirmed, _stored_links(shop))
@@ -176,7 +247,8 @@ def fraud_classifier(
 ) -> DataFrame:
     """Learn from the earlier verdicts, score all accounts, and test on the later verdicts.
 
-    The model, the scores and the test result are saved in ``target``.
+    The score also finds scripts that are too slow for the cart rule. The model, the scores and the
+    test result are saved in ``target``.
     """
     shop = Shop(spark, data_dir)
     target = target or new_folder(spark, "fraud-model")
@@ -193,6 +265,10 @@ def fraud_classifier(
 
 
 def unusual_behavior_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each account's timing, items, channels and browser are from the ordinary."""
+    """How far each account's timing, items, channels and browser are from the ordinary.
+
+    For kinds of fraud that no rule or verdict describes yet. ``unusual_score`` is about 1 at the
+    edge of the ordinary, and ``oddest_trait`` says where to look first.
+    """
     shop = Shop(spark, data_dir)
     return unusual_accounts(shop.history(*FRAUD_FIELDS, "channel"), shop.users())

@@ -21,12 +21,19 @@ _EVENT_COLUMNS = text_columns(*EVENT_FIELDS)
 
 
 def parsed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the topic with all the declared fields of its payload."""
+    """Every record of the topic with all the declared fields of its payload.
+
+    The place to start looking at raw traffic. A record that cannot be read is a row of nulls.
+    """
     return parse_events(Shop(spark, data_dir).records())
 
 
 def land_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all records into the events table, with their six fields as they were sent."""
+    """Stream all records into the events table, with their six fields as they were sent.
+
+    The topic forgets, so analysts need their own copy. Nothing is trimmed, filled in or left out:
+    the table has one row for each record, whether it was resent, late or unreadable.
+    """
     replay = Replay(spark, Shop(spark, data_dir).archive)
     table = replay.table("events")
     replay.play(lambda app: start_landing(app, table))
@@ -41,7 +48,9 @@ def land_from_latest_stream(
 ) -> DataFrame:
     """Rehearse a landing job that joins the topic at its newest record, stops and starts again.
 
-    What arrived before the first start is skipped; what arrived during the stop is not.
+    Starting at the newest record must skip the backlog once only. What arrived before
+    ``first_start`` is left out; what arrived from ``stop`` on is landed by the second run, which
+    goes on from saved progress. ``run_no`` tells which run landed a row.
     """
     shop = Shop(spark, data_dir)
     replay = Replay(spark, shop.archive)
@@ -60,7 +69,11 @@ def land_from_latest_stream(
 
 
 def drop_resent_records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Republish the topic with one record for each event, however often its sender retried."""
+    """Republish the topic with one record for each event, however often its sender retried.
+
+    Retries inflate every count downstream. Records with the same time and the same bytes are one
+    event, in whatever partition and however far apart they arrive.
+    """
     replay = Replay(spark, Shop(spark, data_dir).archive)
     target = replay.table("unique-events")
     replay.play(lambda app: start_dropping_resent(app, target))
@@ -74,13 +87,22 @@ def backfill_redacted_events(
     first_day: date | None = None,
     last_day: date | None = None,
 ) -> DataFrame:
-    """Load the topic, or some days of it, into a table stored by day, without order e-mails."""
+    """Load the topic, or some days of it, into a table stored by day, without order e-mails.
+
+    For filling a new table or redoing bad days. A record belongs to the UTC day on which it
+    happened, and running again replaces only the days asked for.
+    """
     records = Shop(spark, data_dir).records()
     return maintenance.backfill(records, target or new_folder(spark, "events"), first_day, last_day)
 
 
 def land_missed_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Add to the events table the records that the landing job skipped or has not reached."""
+    """Add to the events table the records that the landing job skipped or has not reached.
+
+    A job that ran without saved progress left holes at each restart. They are found from its log
+    of offset ranges; ``cause`` tells a hole ('skipped') from the unread end ('pending'). Records
+    that the table has by now are not added again.
+    """
     shop = Shop(spark, data_dir)
     table = FolderTable(spark, target or new_folder(spark, "events"))
     maintenance.land_missed(shop.records(), shop.job_batches(), table)
@@ -91,7 +113,11 @@ def land_missed_records(spark: SparkSession, data_dir: str, target: str | None =
 def validate_and_quarantine(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Store the sound records as events and set the others aside; return those, with reasons."""
+    """Store the sound records as events and set the others aside; return those, with reasons.
+
+    A quarantined record keeps its bytes and its place in the topic, so that its sender can be
+    found and the record can be mended and sent again.
+    """
     records = Shop(spark, data_dir).records()
     _, faulty = maintenance.split_by_validity(records, target or new_folder(spark, "validated"))
     return faulty.select("seq", "partition_id", "record_offset", "reason", "value")
@@ -100,6 +126,10 @@ def validate_and_quarantine(
 def history_remove_replays(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Rewrite the stored events by day, without the copies that replayed batches left."""
+    """Rewrite the stored events by day, without the copies that replayed batches left.
+
+    Rows with one ``seq`` become one, with their number in ``n_copies``. The job fails if the new
+    table lacks any event, so the old one can be retired safely after it.
+    """
     history = Shop(spark, data_dir).raw_history()
     return maintenance.remove_replays(history, target or new_folder(spark, "history"))

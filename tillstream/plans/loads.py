@@ -16,4 +16,5 @@ def weekly_loads(rows: DataFrame, clock: str) -> Iterator[tuple[str, DataFrame]]
     """
     for (monday,) in sorted(rows.select(utc_week(clock)).distinct().collect()):
         start = datetime.combine(monday, time(), UTC)
-        yield monday.isoformat(), rows.where((F.col(clock) >= start) & (F.col(clock) < start + WEEK))
+        in_week = (F.col(clock) >= start) & (F.col(clock) < start + WEEK)
+        yield monday.isoformat(), rows.where(in_week)

@@ -13,7 +13,8 @@ SELECT
         ELSE lower(kind)
     END AS json_type,
     count(*) AS n_records, min(ts) AS first_seen, max(ts) AS last_seen,
-    field_name IN ('user_id', 'event_name', 'page', 'item_url', 'order_email', 'channel', 'order_id')
+    field_name
+        IN ('user_id', 'event_name', 'page', 'item_url', 'order_email', 'channel', 'order_id')
         AS declared
 FROM members
 GROUP BY ALL

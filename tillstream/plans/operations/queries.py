@@ -23,7 +23,11 @@ from tillstream.workspace import materialize
 
 
 def all_jobs_together_stream(spark: SparkSession, data_dir: str, min_items: int = 2) -> DataFrame:
-    """Run the four core jobs as one application, and count per day what each one wrote."""
+    """Run the four core jobs as one application, and count per day what each one wrote.
+
+    The counts come from the outputs themselves, so they show whether landing, enrichment, alerts
+    and attribution all delivered the same days.
+    """
     shop = Shop(spark, data_dir)
     replay = Replay(spark, shop.archive)
     counted_as = {
@@ -48,7 +52,10 @@ def all_jobs_together_stream(spark: SparkSession, data_dir: str, min_items: int
 
 
 def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch landing, fraud alerts and attribution: each batch's speed, backlog, state and status."""
+    """Watch landing, fraud alerts and attribution: each batch's speed, backlog and state.
+
+    ``status`` marks a batch that was slow or dropped late records, and a job that has stalled.
+    """
     replay = Replay(spark, Shop(spark, data_dir).archive)
     report = replay.table("progress-report")
 
@@ -66,7 +73,11 @@ def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heavy_users_approx_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot, from estimated counts, the users who sent about a hundredth of a day's records or more."""
+    """Spot the users who sent about a hundredth of a day's records or more.
+
+    Such accounts are terminals, crawlers or loops, and distort every report. The counts are
+    estimates, so that the job's memory does not grow with the number of users.
+    """
     replay = Replay(spark, Shop(spark, data_dir).archive)
     table = shopping.heavy_user_table(spark, replay.path("heavy-users"))
     replay.play(lambda app: shopping.start_heavy_users(app, table))
@@ -74,29 +85,44 @@ def heavy_users_approx_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def job_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many offsets each job was behind in each partition whenever it finished a batch."""
+    """How many offsets each job was behind in each partition whenever it finished a batch.
+
+    A lag that keeps growing means that the job needs more executors.
+    """
     shop = Shop(spark, data_dir)
     return delivery.lag_at_each_batch(shop.records(), shop.job_batches())
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per job and partition, the records delivered once, repeated, skipped and still to come."""
+    """Per job and partition, the records delivered once, repeated, skipped and still to come.
+
+    Worked out from the jobs' logs of offset ranges, this shows what restarts lost or doubled.
+    """
     shop = Shop(spark, data_dir)
     return delivery.delivery_counts(shop.records(), shop.job_batches())
 
 
 def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each partition's daily load, unused offsets and longest wait between two records."""
+    """Each partition's daily load, unused offsets and longest wait between two records.
+
+    Shows uneven partitioning, and the days on which a partition stalled.
+    """
     return topic_health.partition_days(Shop(spark, data_dir).records())
 
 
 def arrival_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's typical and extreme delays from an event to its arrival in the topic."""
+    """Each day's typical and extreme delays from an event to its arrival in the topic.
+
+    The quantiles are estimates, in seconds. A negative delay is a sender's clock running ahead.
+    """
     return topic_health.arrival_delays(Shop(spark, data_dir).records())
 
 
 def lateness_allowance_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a stream would lose if it allowed from no disorder at all up to a day of it."""
+    """What a stream would lose if it allowed from no disorder at all up to a day of it.
+
+    For choosing a job's lateness, which delays all of its results in order to save these records.
+    """
     records = Shop(spark, data_dir).records()
     events = parse_events(records, ["event_name"], keep=["partition_id", "record_offset"])
     allowances = [seconds * SECOND for seconds in (0, 5, 60, 600, 3600, 86400)]
@@ -104,11 +130,17 @@ def lateness_allowance_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The members and JSON types that senders really use, and whether a schema declares them."""
+    """The members and JSON types that senders really use, and whether a schema declares them.
+
+    The jobs ignore what they do not declare, so a renamed or new member shows only here.
+    """
     return field_census(Shop(spark, data_dir).records())
 
 
 def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly visits, adds and orders, marked where they halve or double against the week before."""
+    """Hourly visits, adds and orders, marked where they halve or double against the week before.
+
+    Hours without any event are there too, since an outage sends nothing.
+    """
     events = parse_events(Shop(spark, data_dir).records(), ["event_name"])
     return topic_health.hourly_anomalies(events, [VISIT, ADD_TO_CART, ORDER_CONFIRMED])

@@ -10,8 +10,9 @@ texts AS (
         *,
         (SELECT inner_pad FROM pads) AS inner_pad,
         (SELECT outer_pad FROM pads) AS outer_pad,
-        translate(trim(order_email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-            AS email
+        translate(
+            trim(order_email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+        ) AS email
     FROM history
 )
 SELECT

@@ -1,5 +1,7 @@
 """Encrypted and pseudonymous exports, erasure, deeper redaction and re-identification risk."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +15,28 @@ from tillstream.streaming.enrichment import start_encrypted_enrichment
 from tillstream.streaming.replay import Replay
 from tillstream.workspace import new_folder
 
-# The bytes 0 to 31: a key for trying the jobs out, which protects nothing. The command line never
-# falls back on it.
+log = logging.getLogger(__name__)
+
+# The bytes 0 to 31: a key for trying the plans out. The command line never falls back on it.
 EXAMPLE_KEY = bytes(range(32))
 
 
+def _given_or_example(key: bytes | None) -> bytes:
+    if key is None:
+        log.warning("no key was given; using the example key, which protects nothing")
+    return EXAMPLE_KEY if key is None else key
+
+
 def encrypted_republish_stream(
-    spark: SparkSession, data_dir: str, key: bytes = EXAMPLE_KEY
+    spark: SparkSession, data_dir: str, key: bytes | None = None
 ) -> DataFrame:
-    """Publish enriched events whose personal fields only holders of the key can read."""
+    """Publish enriched events whose personal fields only holders of the key can read.
+
+    For consumers who need the e-mail address, birthdate or browser on a topic that others can read
+    too. Each value is sealed with AES-256-GCM under a fresh nonce, so equal values look different.
+    """
     shop = Shop(spark, data_dir)
+    key = _given_or_example(key)
     replay = Replay(spark, shop.archive)
     messages = replay.table("encrypted-events")
     replay.play(lambda app: start_encrypted_enrichment(app, shop.users(), messages, key))
@@ -35,30 +49,47 @@ def encrypted_republish_stream(
 
 
 def pseudonymized_events(
-    spark: SparkSession, data_dir: str, key: bytes = EXAMPLE_KEY, target: str | None = None
+    spark: SparkSession, data_dir: str, key: bytes | None = None, target: str | None = None
 ) -> DataFrame:
-    """Export stored events with keyed tokens in place of user ids and order e-mails."""
+    """Export stored events with keyed tokens in place of user ids and order e-mails.
+
+    Equal values give equal tokens, so analysts can still count and join. Without the key, nobody
+    can test a guess against a token, as they could against a plain hash.
+    """
     events = Shop(spark, data_dir).history("event_name", "channel", "user_id", "order_email")
-    export = privacy.pseudonymize(events, SecretKey(spark, key))
+    export = privacy.pseudonymize(events, SecretKey(spark, _given_or_example(key)))
     return write_table(export, target or new_folder(spark, "pseudonymized-events"))
 
 
 def erase_deleted_users(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the stored events anew without those of deleted accounts, and a log of the removals."""
+    """Write the stored events anew without those of deleted accounts, and a log of the removals.
+
+    An account's events go however they spell its id; an account that came back keeps them. The
+    log has a row for every deleted id, as proof that its request was carried out.
+    """
     shop = Shop(spark, data_dir)
     target = target or new_folder(spark, "erasure")
-    remaining, log = privacy.erase_accounts(shop.history(*ALL_FIELDS), deleted_ids(shop.user_changes()))
+    ids = deleted_ids(shop.user_changes())
+    remaining, removals = privacy.erase_accounts(shop.history(*ALL_FIELDS), ids)
     events = write_table(remaining, f"{target}/events")
-    write_table(log, f"{target}/log")
+    write_table(removals, f"{target}/log")
     return events
 
 
 def redact_emails_in_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored events without the e-mail addresses that leaked into page and item addresses."""
+    """Stored events without the e-mail addresses that leaked into page and item addresses.
+
+    Newsletter links carry addresses, plain or percent-encoded, past the redaction of the e-mail
+    column. ``n_redacted`` shows where they come from.
+    """
     events = privacy.redact_addresses(Shop(spark, data_dir).history("page", "item_url"))
     return privacy.redact(events).select("seq", "page", "item_url", "order_email", "n_redacted")
 
 
 def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many users the published profile singles out, and how many a coarser one would."""
+    """How many users the published profile singles out, and how many a coarser one would.
+
+    Users are grouped by all three profile fields, then without the browser, then by year of birth
+    and country. A user in a group of one can be recognized without any id.
+    """
     return privacy.anonymity_groups(Shop(spark, data_dir).users())

@@ -113,8 +113,9 @@ touches AS (
 addresses AS (
     SELECT DISTINCT
         user_id,
-        translate(trim(order_email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-            AS address
+        translate(
+            trim(order_email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+        ) AS address
     FROM history
     WHERE event_name = 'order_confirmed' AND user_id <> '' AND contains(order_email, '@')
 ),

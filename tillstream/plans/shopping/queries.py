@@ -23,7 +23,11 @@ _CUT = datetime(2024, 1, 29, tzinfo=UTC)
 
 
 def user_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into sessions that end after half an hour of silence."""
+    """Stream the topic into sessions that end after half an hour of silence.
+
+    One row per stay on the site, with the channel it came through and its adds and orders, is what
+    most reports on behavior start from.
+    """
     replay = Replay(spark, Shop(spark, data_dir).archive)
     table = replay.table("sessions")
     replay.play(lambda app: jobs.start_sessions(app, table))
@@ -34,7 +38,10 @@ def user_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def abandoned_carts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a notice for each cart that saw neither an add nor an order for an hour."""
+    """Publish a notice for each cart that saw neither an add nor an order for an hour.
+
+    The notices trigger reminders. A cart whose hour has not passed when the topic ends gets none.
+    """
     replay = Replay(spark, Shop(spark, data_dir).archive)
     notices = replay.table("abandoned-carts")
     replay.play(lambda app: jobs.start_abandoned_carts(app, notices))
@@ -42,7 +49,10 @@ def abandoned_carts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_cart_items_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each day's ten items that the most users added, as the topic streams."""
+    """Keep each day's ten items that the most users added, as the topic streams.
+
+    Ranking by users keeps one busy account from making a best-seller.
+    """
     replay = Replay(spark, Shop(spark, data_dir).archive)
     table = jobs.top_item_table(spark, replay.path("top-items"))
     replay.play(lambda app: jobs.start_top_items(app, table))
@@ -50,28 +60,44 @@ def top_cart_items_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where users go next from each page, and how often they leave instead."""
+    """Where users go next from each page, and how often they leave instead.
+
+    Shows the pages that lose visitors. Queries and fragments are ignored, and a null ``to_page``
+    stands for half an hour without another page.
+    """
     return browsing.page_moves(Shop(spark, data_dir).history("user_id", "page"))
 
 
 def items_carted_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of items that met in two or more carts, and how much more often than by chance."""
+    """Pairs of items that met in two or more carts, and how much more often than by chance.
+
+    A ``lift`` well above 1 suggests a bundle. An order or an hour without an add ends a cart.
+    """
     steps = carts.cart_steps(Shop(spark, data_dir).history(*FRAUD_FIELDS))
     return carts.item_pairs(carts.with_cart_no(steps))
 
 
 def active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of each day's users, and of those of the 7 and 28 days that end with it."""
+    """Estimates of each day's users, and of those of the 7 and 28 days that end with it.
+
+    Exact counts would shuffle each user 28 times; these take one pass and are within a few percent.
+    """
     return audience.active_users(Shop(spark, data_dir).raw_history())
 
 
 def shopper_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five segments of users who visit, browse, add and order in similar amounts."""
+    """Five segments of users who visit, browse, add and order in similar amounts.
+
+    For addressing one-time visitors, browsers and regular buyers differently.
+    """
     return segment_shoppers(Shop(spark, data_dir).history("user_id", "event_name"))
 
 
 def item_recommendations(spark: SparkSession, data_dir: str, cut: datetime = _CUT) -> DataFrame:
-    """Ten new items for each user, learned from the cart adds before ``cut``."""
+    """Ten new items for each user, learned from the cart adds before ``cut``.
+
+    Offers follow what each user has added, and fall back on the most popular items.
+    """
     return recommend(cart_adds(Shop(spark, data_dir).raw_history()).where(F.col("ts") < cut))
 
 
@@ -80,7 +106,7 @@ def order_propensity_model(
 ) -> DataFrame:
     """Score each user's chance of ordering in the two weeks from ``cut``, beside what happened.
 
-    The scores and how well they did are saved in ``target``.
+    For aiming campaigns. The scores and how well they did are saved in ``target``.
     """
     target = target or new_folder(spark, "order-propensity")
     events = Shop(spark, data_dir).history("user_id", "event_name", "channel")

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts, seq) + INTERVAL 30 MINUTES AS opens
+    SELECT
+        *, ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts, seq) + INTERVAL 30 MINUTES AS opens
     FROM topic
     WHERE user_id <> ''
 ),

@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.workspace import has_rows
+
 _LOAD_COLUMN_TYPE = {"load_name": "VARCHAR(100)"}
 
 
@@ -39,7 +41,7 @@ class DatabaseTable:
         named = rows.withColumn("load_name", F.lit(load))
         self._create_if_missing(named)
         stored = self.read(rows.sparkSession).where(F.col("load_name") == load).select(*self.key)
-        self._append(named if stored.isEmpty() else named.join(stored, list(self.key), "left_anti"))
+        self._append(named.join(stored, list(self.key), "left_anti") if has_rows(stored) else named)
 
     def _create_if_missing(self, rows: DataFrame) -> None:
         self._append(rows.where(F.lit(False)))

@@ -61,8 +61,7 @@ class FolderTable:
     def discard_before(self, load: str) -> None:
         """Remove the loads with lesser names that this very object wrote. All others stay."""
         for name in [name for name in self._written_here if name < load]:
-            system, location = files.locate(self.spark, self._written_here.pop(name))
-            system.delete(location, True)
+            files.remove_own_folder(self.spark, self._written_here.pop(name))
 
     def _folders(self, pattern: str = "*") -> dict[str, str]:
         markers = files.matching(self.spark, f"{self.path}/load={pattern}/attempt=*/_SUCCESS")
@@ -152,8 +151,10 @@ class KeyedTable:
             rows = rows.join(wanted, F.struct(*self._keys) == F.col("_wanted"), "left_semi")
         if len(live) <= 1:
             return rows.select(*self._columns)
-        kept = self._pick(F.struct(*self._columns), F.struct(*self._order))
-        return rows.groupBy(*self._keys).agg(kept.alias("_kept")).select("_kept.*")
+        values = (name for name in self._columns if name not in self._keys)
+        kept = self._pick(F.struct(*values), F.struct(*self._order)).alias("_kept")
+        resolved = rows.groupBy(*self._keys).agg(kept).select(*self._keys, "_kept.*")
+        return resolved.select(*self._columns)
 
     def _live_loads(self) -> list[str]:
         """The newest whole copy and the changes after it."""

@@ -14,7 +14,7 @@ from tillstream.functions.times import DAY, HOUR, interval
 from tillstream.session import settings
 from tillstream.sinks import Sink
 from tillstream.sources.topics import Topic
-from tillstream.workspace import materialize, scratch_scope
+from tillstream.workspace import has_rows, materialize, scratch_scope
 
 # The name under which each batch's progress tells what was read from the topic.
 INPUT_METRICS = "input"
@@ -34,6 +34,14 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# On a mounted folder, Spark's default way to rename a checkpoint file starts several processes.
+_MOUNTED_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -123,7 +131,7 @@ class StreamApp:
             with scratch_scope(self.spark):
                 if must_stage:
                     batch_rows = materialize(batch_rows)
-                    if batch_rows.isEmpty():
+                    if not has_rows(batch_rows):
                         return
                 # Spark plans a stream without adaptive execution, but a delivery is a batch query.
                 with settings(batch_rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
@@ -137,16 +145,21 @@ class StreamApp:
             .trigger(**trigger)
             .foreachBatch(on_batch)
         )
-        state = dict(_STATE_SETTINGS)
-        if self.state_partitions:
-            state["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        with settings(self.spark, state):
+        with settings(self.spark, self._stream_settings()):
             return writer.start()
 
     def forward(self, job: str, rows: DataFrame, sink: Sink) -> StreamingQuery:
         """Send each batch of the stream ``rows`` to a sink as it is."""
         return self.start(job, rows, lambda batch: batch.send(batch.rows, sink), single_pass=True)
 
+    def _stream_settings(self) -> dict[str, str]:
+        values = dict(_STATE_SETTINGS)
+        if self.state_partitions:
+            values["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        if files.is_mounted(self.spark, self.checkpoint):
+            values.update(_MOUNTED_CHECKPOINT_SETTINGS)
+        return values
+
     @property
     def _signals(self) -> str:
         return f"{self.checkpoint}/signals"

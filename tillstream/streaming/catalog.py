@@ -1,4 +1,7 @@
-"""The streaming jobs by the names that the command line knows, wired to a deployment."""
+"""The streaming jobs by the names that the command line knows, wired to a deployment.
+
+Each takes the application, the deployment and its own section of the settings.
+"""
 
 from collections.abc import Callable
 
@@ -11,85 +14,146 @@ from tillstream.operators.fraud import CartRule
 from tillstream.streaming import attribution, enrichment, fraud, landing, shopping
 from tillstream.streaming.app import StreamApp
 
-CORE_JOBS = ("land", "enrich", "fraud", "attribution")
-
-_ATTRIBUTION_TYPES = {field: f"VARCHAR({MAX_STORED_LENGTH})" for field in STORED_FIELDS}
-
 
 def _rule(job: Section) -> CartRule:
     return CartRule(job["min_items"], **job.given("lookback"))
 
 
-JOBS: dict[str, Callable[[StreamApp, Deployment, Section], StreamingQuery]] = {
-    "land": lambda app, site, job: landing.start_landing(
-        app, site.sink("events"), **job.given("redact_email")
-    ),
-    "drop-resent": lambda app, site, job: landing.start_dropping_resent(
-        app, site.sink("unique_records"), **job.given("forget")
-    ),
-    "enrich": lambda app, site, job: enrichment.start_enrichment(
-        app,
-        site.users(),
-        site.sink("processed_events"),
-        site.optional_sink("quality_counters", key=["arrival_hour"]),
-    ),
-    "encrypt": lambda app, site, job: enrichment.start_encrypted_enrichment(
-        app, site.users(), site.sink("encrypted_events"), secret_key()
-    ),
-    "fraud": lambda app, site, job: fraud.start_fraud_alerts(app, site.sink("alerts"), _rule(job)),
-    "fraud-cooldown": lambda app, site, job: fraud.start_fraud_alerts_with_cooldown(
-        app, site.sink("alerts"), _rule(job), **job.given("cooldown")
-    ),
-    "fraud-timely": lambda app, site, job: fraud.start_fraud_alerts_for_timely_adds(
-        app,
-        site.sink("alerts"),
-        _rule(job),
-        site.sink("late_adds"),
-        site.optional_sink("cleared_adds"),
-        **job.given("allowance"),
-    ),
-    "fraud-wall-clock": lambda app, site, job: fraud.start_fraud_alerts_by_wall_clock(
-        app, site.sink("alerts"), _rule(job)
-    ),
-    "hold-orders": lambda app, site, job: fraud.start_holding_orders(
-        app, site.sink("held_orders"), _rule(job), **job.given("span")
-    ),
-    "cart-windows": lambda app, site, job: fraud.start_sliding_cart_windows(
-        app,
-        site.sink("cart_windows", key=["user_id", "window_start"]),
-        _rule(job),
-        **job.given("slide"),
-    ),
-    "attribution": lambda app, site, job: attribution.start_attribution(
+def _land(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
+    """Append every record, parsed, to the events table."""
+    return landing.start_landing(app, site.sink("events"), **job.given("redact_email"))
+
+
+def _drop_resent(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
+    """Republish the topic without the copies that senders' retries made."""
+    return landing.start_dropping_resent(app, site.sink("unique_records"), **job.given("forget"))
+
+
+def _enrich(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
+    """Republish events with their user's profile and without the e-mail address."""
+    counters = site.optional_sink("quality_counters", key=["arrival_hour"])
+    return enrichment.start_enrichment(app, site.users(), site.sink("processed_events"), counters)
+
+
+def _encrypt(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
+    """Republish enriched events with the personal fields encrypted."""
+    target = site.sink("encrypted_events")
+    return enrichment.start_encrypted_enrichment(app, site.users(), target, secret_key())
+
+
+def _fraud(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
+    """Alert on every add that breaks the cart rule, judged in event time."""
+    return fraud.start_fraud_alerts(app, site.sink("alerts"), _rule(job))
+
+
+def _fraud_cooldown(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
+    """Alert on the cart rule, then stay quiet about that user for a while."""
+    target = site.sink("alerts")
+    return fraud.start_fraud_alerts_with_cooldown(app, target, _rule(job), **job.given("cooldown"))
+
+
+def _fraud_timely(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
+    """Alert after a short wait, and set aside the adds that came too late for it."""
+    alerts, late = site.sink("alerts"), site.sink("late_adds")
+    return fraud.start_fraud_alerts_for_timely_adds(
+        app, alerts, _rule(job), late, site.optional_sink("cleared_adds"), **job.given("allowance")
+    )
+
+
+def _fraud_wall_clock(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
+    """Alert without any wait, by the job's own clock."""
+    return fraud.start_fraud_alerts_by_wall_clock(app, site.sink("alerts"), _rule(job))
+
+
+def _hold_orders(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
+    """Hold for review the orders that follow an alert on their user."""
+    review = site.sink("held_orders")
+    return fraud.start_holding_orders(app, review, _rule(job), **job.given("span"))
+
+
+def _cart_windows(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
+    """Publish the sliding windows in which a user broke the cart rule."""
+    target = site.sink("cart_windows", key=["user_id", "window_start"])
+    return fraud.start_sliding_cart_windows(app, target, _rule(job), **job.given("slide"))
+
+
+def _attribution(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
+    """Store each order with the channel of its user's first visit."""
+    widths = {field: f"VARCHAR({MAX_STORED_LENGTH})" for field in STORED_FIELDS}
+    return attribution.start_attribution(
         app,
-        site.sink("attributions", column_types=_ATTRIBUTION_TYPES),
+        site.sink("attributions", column_types=widths),
         site.sink("rejected_attributions"),
         history=site.history(),
-        **job.given("all_events"),
-    ),
-    "attribution-expiry": lambda app, site, job: attribution.start_expiring_attribution(
-        app, site.sink("expiring_attributions"), **job.given("memory")
-    ),
-    "first-visits": lambda app, site, job: attribution.start_first_visit_upserts(
-        app, first_visit_table(app.spark, site.folder("first_visits")), site.history()
-    ),
-    "channel-counts": lambda app, site, job: attribution.start_daily_channel_counts(
-        app, attribution.daily_channel_table(app.spark, site.folder("channel_counts"))
-    ),
-    "sessions": lambda app, site, job: shopping.start_sessions(
-        app, site.sink("sessions", key=["user_id", "started_at"]), **job.given("gap")
-    ),
-    "abandoned-carts": lambda app, site, job: shopping.start_abandoned_carts(
-        app, site.sink("abandoned_carts", key=["last_seq"]), **job.given("gap")
-    ),
-    "top-items": lambda app, site, job: shopping.start_top_items(
-        app, shopping.top_item_table(app.spark, site.folder("top_items")), **job.given("places")
-    ),
-    "heavy-users": lambda app, site, job: shopping.start_heavy_users(
-        app, shopping.heavy_user_table(app.spark, site.folder("heavy_users")), **job.given("share")
-    ),
+        **job.given("all_events", "visit_name"),
+    )
+
+
+def _attribution_expiry(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
+    """Attribute orders to a first visit that is remembered only for a while."""
+    table = site.sink("expiring_attributions")
+    return attribution.start_expiring_attribution(app, table, **job.given("memory"))
+
+
+def _first_visits(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
+    """Keep a table of each user's first visit."""
+    table = first_visit_table(app.spark, site.folder("first_visits"))
+    return attribution.start_first_visit_upserts(app, table, site.history())
+
+
+def _channel_counts(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
+    """Keep a table of each day's orders and buyers by first-visit channel."""
+    summary = attribution.daily_channel_table(app.spark, site.folder("channel_counts"))
+    return attribution.start_daily_channel_counts(app, summary)
+
+
+def _sessions(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
+    """Store each user's sessions."""
+    table = site.sink("sessions", key=["user_id", "started_at"])
+    return shopping.start_sessions(app, table, **job.given("gap"))
+
+
+def _abandoned_carts(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
+    """Publish a notice for each cart that its user has left."""
+    target = site.sink("abandoned_carts", key=["last_seq"])
+    return shopping.start_abandoned_carts(app, target, **job.given("gap"))
+
+
+def _top_items(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
+    """Keep a table of each day's most added items."""
+    table = shopping.top_item_table(app.spark, site.folder("top_items"))
+    return shopping.start_top_items(app, table, **job.given("places"))
+
+
+def _heavy_users(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
+    """Keep a table of the accounts that flood the topic each day."""
+    table = shopping.heavy_user_table(app.spark, site.folder("heavy_users"))
+    return shopping.start_heavy_users(app, table, **job.given("share"))
+
+
+JOBS: dict[str, Callable[[StreamApp, Deployment, Section], StreamingQuery]] = {
+    "land": _land,
+    "drop-resent": _drop_resent,
+    "enrich": _enrich,
+    "encrypt": _encrypt,
+    "fraud": _fraud,
+    "fraud-cooldown": _fraud_cooldown,
+    "fraud-timely": _fraud_timely,
+    "fraud-wall-clock": _fraud_wall_clock,
+    "hold-orders": _hold_orders,
+    "cart-windows": _cart_windows,
+    "attribution": _attribution,
+    "attribution-expiry": _attribution_expiry,
+    "first-visits": _first_visits,
+    "channel-counts": _channel_counts,
+    "sessions": _sessions,
+    "abandoned-carts": _abandoned_carts,
+    "top-items": _top_items,
+    "heavy-users": _heavy_users,
 }
 
+CORE_JOBS = ("land", "enrich", "fraud", "attribution")
+
 
 def start_job(site: Deployment, name: str, once: bool) -> StreamingQuery:
     return JOBS[name](site.app(name, once), site, site.job(name))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.privacy import SecretKey
 from tillstream.operators.enrichment import (
+    COUNTERS,
     encrypted_messages,
     enriched_messages,
     match_users,
@@ -45,16 +46,16 @@ def start_enrichment(
 
 
 def _report(batch: Batch, counts: DataFrame, counters: Sink) -> None:
-    sums = {name: F.sum(name) for name in counts.columns if name != "arrival_hour"}
     counts = materialize(counts)
     batch.send(counts.withColumn("batch_no", F.lit(batch.number).cast("bigint")), counters)
-    log.info("enrichment batch %d: %s", batch.number, measure(counts, **sums).asDict())
+    totals = measure(counts, **{name: F.sum(name) for name in COUNTERS})
+    log.info("enrichment batch %d: %s", batch.number, totals.asDict())
 
 
 def start_encrypted_enrichment(
     app: StreamApp, users: DataFrame, target: Sink, key: bytes
 ) -> StreamingQuery:
-    """Like enrichment, but with the e-mail address, birthdate and browser encrypted under ``key``."""
+    """Like enrichment, with the e-mail address, birthdate and browser encrypted under ``key``."""
     secret = SecretKey(app.spark, key)
     snapshot = snapshot_users(users)
 

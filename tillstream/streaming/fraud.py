@@ -30,7 +30,7 @@ from tillstream.sinks import Sink
 from tillstream.sources.schemas import FRAUD_FIELDS
 from tillstream.streaming.app import Batch, StreamApp
 from tillstream.streaming.event_time import Carry, frontier, settled
-from tillstream.workspace import materialize
+from tillstream.workspace import has_rows, materialize
 
 
 def _settled_slices(app: StreamApp, events: DataFrame, rule: CartRule) -> DataFrame:
@@ -99,9 +99,9 @@ def start_fraud_alerts_for_timely_adds(
     def deliver(batch: Batch) -> None:
         was_held = F.col("window").isNotNull()
         overdue, timely = batch.rows.where(~was_held), batch.rows.where(was_held)
-        if not overdue.isEmpty():
+        if has_rows(overdue):
             batch.send(overdue.drop("window"), late)
-        if not timely.isEmpty():
+        if has_rows(timely):
             counted = materialize(_counted(timely, rule))
             batch.send(alert_messages(counted.where(rule.is_broken())), target)
             if cleared is not None:
@@ -145,7 +145,9 @@ def start_holding_orders(
     return app.start(job, _settled_slices(app, events.where(is_cart_step()), rule), deliver)
 
 
-def start_fraud_alerts_by_wall_clock(app: StreamApp, target: Sink, rule: CartRule) -> StreamingQuery:
+def start_fraud_alerts_by_wall_clock(
+    app: StreamApp, target: Sink, rule: CartRule
+) -> StreamingQuery:
     """Alert in the very batch that reads an add, taking the start of that batch as the add's time.
 
     Nothing waits for late records, but the result depends on batching: all the adds of a backlog

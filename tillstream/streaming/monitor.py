@@ -54,7 +54,8 @@ class ProgressMonitor:
         for row in rows:
             log.log(logging.INFO if row["status"] == "ok" else logging.WARNING, "%s", row)
         if rows and self._report is not None:
-            self._report.write(self._app.spark.createDataFrame(rows, PROGRESS).coalesce(1), uuid4().hex)
+            news = self._app.spark.createDataFrame(rows, PROGRESS)
+            self._report.write(news.coalesce(1), uuid4().hex)
 
     def _news(self, query: StreamingQuery) -> Iterator[dict]:
         for progress in query.recentProgress:

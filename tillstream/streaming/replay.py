@@ -12,8 +12,8 @@ from tillstream.functions.times import SECOND, micros_between
 from tillstream.operators.ordered import Highest, running, time_block
 from tillstream.sinks.folders import FolderTable
 from tillstream.sources.topics import FolderTopic, Start
-from tillstream.streaming.app import StreamApp, await_all
-from tillstream.workspace import new_folder
+from tillstream.streaming.app import DEFAULT_LATENESS, StreamApp, await_all
+from tillstream.workspace import measure, new_folder
 
 # The session setting that limits how many bytes of files go into one batch of a replay.
 BATCH_BYTES_SETTING = "spark.tillstream.replay.batchBytes"
@@ -71,9 +71,15 @@ class Replay:
         files.make_folder(self.spark, self.path("topic"))
         return self._app(FolderTopic(self.path("topic"), start, self._batch_bytes))
 
-    def _app(self, topic: FolderTopic, **more) -> StreamApp:
-        progress = self.path("progress")
-        return StreamApp(self.spark, topic, progress, once=True, state_partitions=self._cores, **more)
+    def _app(self, topic: FolderTopic, lateness: timedelta = DEFAULT_LATENESS) -> StreamApp:
+        return StreamApp(
+            self.spark,
+            topic,
+            checkpoint=self.path("progress"),
+            lateness=lateness,
+            once=True,
+            state_partitions=self._cores,
+        )
 
 
 def disorder_of_files(records: DataFrame) -> timedelta:
@@ -81,7 +87,8 @@ def disorder_of_files(records: DataFrame) -> timedelta:
     written = F.col("_metadata.file_modification_time").alias("written")
     spans = records.groupBy(written).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
     seen = running(spans, [], ["written"], time_block("written"), newest=Highest(F.col("last")))
-    return timedelta(microseconds=seen.agg(F.max(micros_between("first", "newest"))).first()[0] or 0)
+    worst = measure(seen, lag=F.max(micros_between("first", "newest")))
+    return timedelta(microseconds=worst.lag or 0)
 
 
 def _require_no_loss(queries: list[StreamingQuery]) -> None:

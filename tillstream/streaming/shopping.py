@@ -13,12 +13,14 @@ from tillstream.operators.browsing import SESSION_GAP, sessions
 from tillstream.operators.carts import (
     CART,
     CART_GAP,
+    cart_lines,
     is_cart_step,
     top_items,
     unordered_carts,
     with_cart_no,
 )
 from tillstream.operators.fraud import parse_cart_adds
+from tillstream.operators.joins import Lookup
 from tillstream.operators.ordered import stack
 from tillstream.operators.payloads import may_be_named, parse_events
 from tillstream.sinks import Sink
@@ -36,7 +38,9 @@ def start_sessions(app: StreamApp, table: Sink, gap: timedelta = SESSION_GAP) ->
     return app.forward("sessions", closed, table)
 
 
-def start_abandoned_carts(app: StreamApp, target: Sink, gap: timedelta = CART_GAP) -> StreamingQuery:
+def start_abandoned_carts(
+    app: StreamApp, target: Sink, gap: timedelta = CART_GAP
+) -> StreamingQuery:
     """Publish a notice for each cart whose user has neither added nor ordered for ``gap``.
 
     Any record moves the clock, so the notice does not wait for that user to return.
@@ -46,7 +50,8 @@ def start_abandoned_carts(app: StreamApp, target: Sink, gap: timedelta = CART_GA
 
     # Other records keep only their time, and so take one row of state per minute between them.
     of_interest = F.when(may_be_named([ADD_TO_CART, ORDER_CONFIRMED]), F.col("value"))
-    steps_and_ticks = parse_events(app.records().withColumn("value", of_interest), FRAUD_FIELDS).select(
+    events = parse_events(app.records().withColumn("value", of_interest), FRAUD_FIELDS)
+    steps_and_ticks = events.select(
         "ts",
         F.when(is_cart_step(), F.col("seq")).alias("seq"),
         F.when(is_cart_step(), F.col("user_id")).alias("user_id"),
@@ -55,13 +60,14 @@ def start_abandoned_carts(app: StreamApp, target: Sink, gap: timedelta = CART_GA
 
     def deliver(batch: Batch) -> None:
         steps = batch.rows.where(F.col("seq").isNotNull()).drop("window")
-        numbered = materialize(with_cart_no(stack(steps, open_carts.read(batch)), gap))
-        carts = unordered_carts(numbered)
+        lines = materialize(cart_lines(with_cart_no(stack(steps, open_carts.read(batch)), gap)))
+        carts = unordered_carts(lines)
         is_open = within("last_ts", frontier(batch.rows), gap)
-        batch.send(carts.where(~is_open).select("last_seq", "user_id", "last_ts", "n_items"), target)
+        notices = carts.where(~is_open).select("last_seq", "user_id", "last_ts", "n_items")
+        batch.send(notices, target)
 
         # An open cart is carried as one row per item, all placed at its last add.
-        items = numbered.select(*CART, "item_url").distinct().join(carts.where(is_open), list(CART))
+        items = Lookup(carts.where(is_open), *CART).join(lines)
         last_add = (F.col("last_seq").alias("seq"), F.col("last_ts").alias("ts"))
         open_carts.write(batch, items.select(*last_add, "user_id", "item_url"))
 

@@ -8,13 +8,16 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream import files
 
+# Parquet without compression and dictionaries: a file is about as large as its rows in memory.
+_PLAIN_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -48,28 +51,36 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope_folder.reset(token)
-        system, location = files.locate(spark, folder)
-        system.delete(location, True)
+        files.remove_own_folder(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, and return them as a scan of a written table."""
+    return rows.sparkSession.read.schema(rows.schema).parquet(_write_scratch(rows))
+
+
+def materialize_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``materialize``, and also about how many bytes the rows would take in memory."""
+    spark = rows.sparkSession
+    folder = _write_scratch(rows, **_PLAIN_PARQUET)
+    return spark.read.schema(rows.schema).parquet(folder), files.total_bytes(spark, folder)
+
+
+def _write_scratch(rows: DataFrame, **options: str) -> str:
     spark = rows.sparkSession
     scope = _scope_folder.get()
     folder = f"{scope}/{uuid4().hex}" if scope else new_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     if not scope:
-        system, location = files.locate(spark, folder)
-        system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(folder)
+        files.remove_own_folder(spark, folder, at_exit=True)
+    return folder
 
 
-def stored_bytes(table: DataFrame) -> int:
-    """The size of a materialized table's files."""
-    folders = {path.rpartition("/")[0] for path in table.inputFiles()}
-    return sum(files.total_bytes(table.sparkSession, unquote(folder)) for folder in folders)
+def has_rows(rows: DataFrame) -> bool:
+    """Stops at the first partition with a row, where ``isEmpty`` starts a task for each."""
+    return bool(rows.select(F.lit(True)).take(1))
 
 
 def measure(rows: DataFrame, /, **aggregates: Column) -> Row:
     """The values of some aggregates over all rows."""
-    return rows.agg(*(value.alias(name) for name, value in aggregates.items())).collect()[0]
+    return rows.agg(*(value.alias(name) for name, value in aggregates.items())).first()
