@@ -1,14 +1,28 @@
 import os
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
+from pyspark.sql import SparkSession
 
+from tests.live import LiveTopic
 from tests.odd_shop import write_odd_shop
 from tests.tapes import write_shop
 from tillstream.session import build_session, settings
 
+# Nothing is small enough to broadcast or to merge into one task, and the zone is not UTC.
+LIKE_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
+    derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
     session = build_session(
         "tillstream-tests",
         "local[*]",
@@ -16,6 +30,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "2",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={derby_log}",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -28,6 +43,11 @@ def sample_shop() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_shop() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_shop(tmp_path_factory) -> str:
     return write_odd_shop(tmp_path_factory.mktemp("odd-shop"), seed=1)
@@ -40,14 +60,35 @@ def empty_shop(tmp_path_factory) -> str:
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Nothing is small enough to broadcast or to merge into one task, and the zone is not UTC."""
-    with settings(
-        spark,
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "3",
-            "spark.sql.session.timeZone": "America/St_Johns",
-        },
-    ):
+    with settings(spark, LIKE_A_CLUSTER):
         yield
+
+
+@pytest.fixture
+def live(spark, tmp_path) -> LiveTopic:
+    return LiveTopic(spark, tmp_path)
+
+
+@pytest.fixture(scope="class")
+def side_by_side(request, spark):
+    """Starts a check for the ``name`` of every selected test of a class, several at a time.
+
+    A Spark job on a small table mostly waits, so this makes the class several times faster.
+    """
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    tests = (test for test in request.session.items if test.cls is request.cls)
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(os.cpu_count())
+
+    def start(
+        check: Callable[[SparkSession, str], None], conf: Mapping[str, str] | None = None
+    ) -> dict[str, Future]:
+        def in_own_session(name: str) -> None:
+            session = spark.newSession()
+            with settings(session, conf or {}):
+                check(session, name)
+
+        return {name: pool.submit(in_own_session, name) for name in names}
+
+    yield start
+    pool.shutdown(cancel_futures=True)

@@ -22,14 +22,22 @@ _USERS = [
     *(None, "", " ", "2", "3", "4", "5", "6", " 1 ", "01", "+2", "-7", "1.0", "\t1", "1\n"),
     *("9" * 20, "guest-1", "u" * 51, "￮", "\U0001f6d2"),
 ]
-_NAMES = ["visit"] * 6 + ["add_to_cart"] * 12 + ["order_confirmed"] * 3 + ["Visit", "search", "", None]
+_NAMES = [
+    *["visit"] * 6,
+    *["add_to_cart"] * 12,
+    *["order_confirmed"] * 3,
+    *("Visit", "search", "", None),
+]
 _CHANNELS = [None, "", " ", "organic", "ads", "ADS", "email", "start", "\U0001f6d2" * 50, "c" * 51]
 _ITEMS = [None, "", " ", "￮", "\U0001f6d2", *(f"/{s}/{n}" for s in "ab" for n in range(5))]
 _PAGES = [
     *(None, "", "?only", "/", "/a", "/a?x#y", "/a#y?x", '/q?"\\\t\n\x01é'),
     *("/u?m=ann%40shop.example&n=a@b.c_d@e.f", "/x%40y@z.example.", "/no@dot"),
 ]
-_EMAILS = [None, "", "n/a", " ", "É@shop.example", "é@shop.example", " A@Shop.example ", "a@shop.example"]
+_EMAILS = [
+    *(None, "", "n/a", " "),
+    *("É@shop.example", "é@shop.example", " A@Shop.example ", "a@shop.example"),
+]
 _UNREADABLE = [
     *(None, b"", b" ", b"null", b"12", b'"visit"', b"visit", b"\xff\xfe{"),
     *(b'[{"event_name":"visit"}]', b'{"event_name":"visit"', b'{"event_name":"visit","page":{"a":'),
@@ -108,7 +116,8 @@ def _with_copies(rng: random.Random, rows: list) -> list:
 def _history(rng: random.Random) -> list[dict]:
     events = [*_events(rng, HISTORY_START), (HISTORY_START, {})]
     rng.shuffle(events)
-    return _with_copies(rng, [{"seq": n, "ts": ts, **event} for n, (ts, event) in enumerate(events)])
+    rows = [{"seq": seq, "ts": ts, **event} for seq, (ts, event) in enumerate(events)]
+    return _with_copies(rng, rows)
 
 
 def _topic(rng: random.Random) -> list[dict]:
@@ -190,4 +199,5 @@ def _reviews(rng: random.Random) -> list[dict]:
         }
         for review_id in range(1, 50)
     ]
-    return [{"review_id": 0, "user_id": "ring-0", "reviewed_at": TOPIC_START, "is_fraud": True}, *reviews]
+    ring = {"review_id": 0, "user_id": "ring-0", "reviewed_at": TOPIC_START, "is_fraud": True}
+    return [ring, *reviews]

@@ -34,7 +34,7 @@ class CrashingApp(StreamApp):
 
 
 def play_roughly(replay: Replay, start, watch=None) -> None:
-    """Stands in for ``Replay.play``: one file at a time, with a fresh start for each and a crash."""
+    """Stands in for ``Replay.play``: a file at a time, with a restart for each and a crash."""
     topic = Path(replay.path("topic").removeprefix("file:"))
     app = CrashingApp(
         replay.spark,

@@ -57,6 +57,11 @@ def order(user: str | None, order_id: str | None = None, **more) -> dict:
     return {"user_id": user, "event_name": "order_confirmed", "order_id": order_id, **more}
 
 
+def change(change_id: int, kind: str, account: int, seconds: float = 0, **profile) -> dict:
+    placed = {"change_id": change_id, "changed_at": at(seconds)}
+    return {**placed, "change_kind": kind, "id": account, **profile}
+
+
 def records(tape: Iterable[tuple[float, dict | bytes | None]], first_seq: int = 1) -> list[dict]:
     """Raw records that arrive the moment they happen, from pairs of seconds and payload."""
     return [
@@ -73,7 +78,8 @@ def records(tape: Iterable[tuple[float, dict | bytes | None]], first_seq: int =
 
 
 def history(tape: Iterable[tuple[float, dict]]) -> list[dict]:
-    return [{"seq": seq, "ts": at(seconds), **event} for seq, (seconds, event) in enumerate(tape, 1)]
+    numbered = enumerate(tape, 1)
+    return [{"seq": seq, "ts": at(seconds), **event} for seq, (seconds, event) in numbered]
 
 
 def table(name: str, rows: Sequence[dict]) -> pa.Table:
@@ -92,10 +98,12 @@ def publish(folder: Path, rows: Sequence[dict]) -> None:
     """Add one file of records to a folder topic, newer than those before it."""
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.glob("*.parquet")))
-    path = folder / f"{number}.parquet"
-    pq.write_table(table("event_records", rows), path)
+    # Written under a hidden name first, so that a running job never sees half a file.
+    draft = folder / ".draft"
+    pq.write_table(table("event_records", rows), draft)
     written = START.timestamp() + number
-    os.utime(path, (written, written))
+    os.utime(draft, (written, written))
+    draft.rename(folder / f"{number}.parquet")
 
 
 def write_shop(folder: Path, topic_files: int = 1, **tables: Sequence[dict]) -> str:

@@ -3,6 +3,7 @@
 import pytest
 
 from tests.comparing import assert_same, run_sql
+from tests.conftest import LIKE_A_CLUSTER
 from tests.rough_replay import play_roughly
 from tillstream.plans.catalog import PLANS
 from tillstream.plans.definitions import sql_definitions
@@ -11,27 +12,53 @@ from tillstream.streaming.replay import Replay
 DEFINITIONS = sql_definitions()
 
 
-def check(spark, name: str, data_dir: str) -> int:
+def compare(spark, name: str, data_dir: str, may_be_empty: bool = False) -> None:
     expected = run_sql(data_dir, DEFINITIONS[name])
     assert_same(PLANS[name](spark, data_dir), expected)
-    return expected.num_rows
+    assert may_be_empty or expected.num_rows > 0
 
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_the_sample_shop(spark, sample_shop, name):
-    assert check(spark, name, sample_shop) > 0
+def test_every_definition_has_its_plan():
+    assert DEFINITIONS.keys() <= PLANS.keys()
 
 
-@pytest.mark.usefixtures("like_a_cluster")
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_edge_cases_with_restarts_and_a_crash(spark, odd_shop, monkeypatch, name):
-    monkeypatch.setattr(Replay, "play", play_roughly)
-    assert check(spark, name, odd_shop) > 0
+class TestOnTheSampleShop:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, side_by_side, sample_shop):
+        return side_by_side(lambda spark, name: compare(spark, name, sample_shop))
 
+    @pytest.mark.parametrize("name", DEFINITIONS)
+    def test_plan(self, checks, name):
+        checks[name].result()
 
-@pytest.mark.parametrize("name", PLANS)
-def test_on_empty_tables(spark, empty_shop, name):
-    if name in DEFINITIONS:
-        check(spark, name, empty_shop)
-    else:
-        assert PLANS[name](spark, empty_shop).isEmpty() == (name != "stream_progress_report")
+
+class TestOnEdgeCasesWithRestartsAndACrash:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, side_by_side, odd_shop):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(Replay, "play", play_roughly)
+            yield side_by_side(lambda spark, name: compare(spark, name, odd_shop), LIKE_A_CLUSTER)
+
+    @pytest.mark.parametrize("name", DEFINITIONS)
+    def test_plan(self, checks, name):
+        checks[name].result()
+
+
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, side_by_side, empty_shop):
+        def check(spark, name: str) -> None:
+            if name in DEFINITIONS:
+                compare(spark, name, empty_shop, may_be_empty=True)
+            else:
+                reports_batches = name == "stream_progress_report"
+                assert PLANS[name](spark, empty_shop).isEmpty() != reports_batches
+
+        return side_by_side(check)
+
+    @pytest.mark.parametrize("name", PLANS)
+    def test_plan(self, checks, name):
+        checks[name].result()
