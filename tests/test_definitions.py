@@ -46,6 +46,33 @@ class TestOnEdgeCasesWithRestartsAndACrash:
         checks[name].result()
 
 
+class TestWhenFewRowsCountAsAFlood:
+    """The plans that take another way for a storm of retries or a restless account."""
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, side_by_side, odd_shop):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr("tillstream.operators.ordered.FLOOD_ROWS", 2)
+            patch.setattr("tillstream.operators.enrichment.MAX_SCANNED_STATES", 8)
+            yield side_by_side(lambda spark, name: compare(spark, name, odd_shop))
+
+    @pytest.mark.parametrize(
+        "name",
+        [
+            "cart_velocity",
+            "enrich_as_of_event_time",
+            "fraud_alert_stream",
+            "fraud_late_records_stream",
+            "fraud_rule_backtest",
+            "fraud_window_comparison",
+            "orders_after_alert_stream",
+        ],
+    )
+    def test_plan(self, checks, name):
+        checks[name].result()
+
+
 class TestOnEmptyTables:
     @pytest.fixture(scope="class")
     @classmethod

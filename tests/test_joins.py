@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import rows_of
+from tests.comparing import largest_share, rows_of
 from tillstream.operators.joins import Lookup, tiled_join
 from tillstream.session import broadcast_threshold, settings
 
@@ -19,11 +19,6 @@ def skewed(spark, n_rows: int):
     return spark.range(n_rows).select(key.alias("key"), number.alias("row_no"))
 
 
-def largest_share(rows) -> float:
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize("threshold", ["10MB", "-1"])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_equals_a_plain_join(spark, how, threshold):

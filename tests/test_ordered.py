@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import tapes
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, largest_share, rows_of
 from tests.tapes import add
 from tillstream.functions.times import HOUR, MINUTE, SECOND
 from tillstream.operators.ordered import (
@@ -19,6 +19,7 @@ from tillstream.operators.ordered import (
     Total,
     bursts,
     exact_median,
+    flooded_blocks,
     running_by_user,
 )
 from tillstream.operators.spacing import spaced
@@ -81,7 +82,11 @@ def test_bursts(events, timelines, gap):
     assert_rows(rows_of(bursts(events, ["user_id"], gap, n=Total(F.lit(1)))), expected)
 
 
-def test_item_counts_for_short_and_long_lookbacks(events, timelines):
+@pytest.mark.parametrize("flood_rows", [1000, 4], ids=["no flood", "floods"])
+def test_item_counts_for_short_and_long_lookbacks(events, timelines, monkeypatch, flood_rows):
+    monkeypatch.setattr("tillstream.operators.ordered.FLOOD_ROWS", flood_rows)
+    with_copies = events.union(events.where("seq % 3 = 0"))
+    assert bool(flooded_blocks(with_copies)) == (flood_rows == 4)
     lookbacks = {"short": 5 * SECOND, "minute": MINUTE, "long": 10 * MINUTE}
 
     def n_items(so_far: list[dict], lookback: timedelta) -> int:
@@ -92,7 +97,22 @@ def test_item_counts_for_short_and_long_lookbacks(events, timelines):
         for timeline in timelines.values()
         for place, event in enumerate(timeline, 1)
     ]
-    assert_rows(rows_of(with_item_counts(events, **lookbacks).select("seq", *lookbacks)), expected)
+    counted = with_item_counts(with_copies, **lookbacks)
+    assert_rows(rows_of(counted.select("seq", *lookbacks)), expected)
+
+
+def test_a_storm_of_retries_is_counted_exactly_and_by_all_tasks(spark):
+    seq = F.col("id")
+    storm = spark.range(200_000).select(
+        seq.alias("seq"),
+        F.lit(tapes.START).alias("ts"),
+        F.lit("1").alias("user_id"),
+        F.when(seq == 150_000, "other").otherwise("resent").alias("item_url"),
+    )
+    counted = with_item_counts(storm, n_items=5 * SECOND)
+    ranges = counted.groupBy("n_items").agg(F.min("seq"), F.max("seq"), F.count("*"))
+    assert rows_of(ranges) == [(1, 0, 149_999, 150_000), (2, 150_000, 199_999, 50_000)]
+    assert largest_share(counted) < 0.6
 
 
 @pytest.mark.parametrize(

@@ -47,7 +47,9 @@ def test_forgetting_resent_records_bounds_the_state(live):
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-def test_by_the_wall_clock_a_backlog_happens_at_once(spark, odd_shop):
+@pytest.mark.parametrize("flood_rows", [1000, 2], ids=["no flood", "floods"])
+def test_by_the_wall_clock_a_backlog_happens_at_once(spark, odd_shop, monkeypatch, flood_rows):
+    monkeypatch.setattr("tillstream.operators.ordered.FLOOD_ROWS", flood_rows)
     carts, expected = defaultdict(set), []
     for _, seq, user, item in ask(odd_shop, "SELECT ts, seq, user_id, item_url FROM topic_adds"):
         carts[user].add(item)

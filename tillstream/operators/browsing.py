@@ -16,7 +16,7 @@ from tillstream.functions.events import (
 )
 from tillstream.functions.times import MINUTE, interval, within
 from tillstream.operators.joins import Lookup
-from tillstream.operators.ordered import Latest, running_by_user
+from tillstream.operators.ordered import Latest, running, time_block
 from tillstream.workspace import materialize
 
 # A longer silence than this ends a session.
@@ -45,22 +45,19 @@ def page_moves(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     views = events.select("user_id", "ts", "seq", url_path("page").alias("path")).where(
         present("user_id") & present("path")
     )
-    linked = running_by_user(views, before=Latest(F.struct("ts", "path"), before=True))
-
-    # Every view counts as an exit, and takes back the exit of the view that it follows.
-    came_from = F.when(within("before.ts", "ts", gap), F.col("before.path"))
-    here, nowhere = F.col("path"), F.lit(None).cast("string")
-    bookings = ((here, nowhere, 1), (came_from, nowhere, -1), (came_from, here, 1))
-    entries = (
-        F.struct(source.alias("from_page"), target.alias("to_page"), F.lit(n).alias("n"))
-        for source, target, n in bookings
+    # Going back in time, the view before each one is the view that followed it.
+    linked = running(
+        views,
+        ["user_id"],
+        [-F.unix_micros("ts"), F.bitwise_not("seq")],
+        -time_block(),
+        following=Latest(F.struct("ts", "path"), before=True),
     )
+    to_page = F.when(within("ts", "following.ts", gap), F.col("following.path"))
     moves = materialize(
-        linked.select(F.inline(F.array(*entries)))
-        .where(F.col("from_page").isNotNull())
-        .groupBy("from_page", "to_page")
-        .agg(F.sum("n").alias("n_moves"))
-        .where(F.col("n_moves") > 0)
+        linked.groupBy(F.col("path").alias("from_page"), to_page.alias("to_page")).agg(
+            F.count("*").alias("n_moves")
+        )
     )
     n_views = Lookup(moves.groupBy("from_page").agg(F.sum("n_moves").alias("n_views")), "from_page")
     share = F.col("n_moves") / F.col("n_views")

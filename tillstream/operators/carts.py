@@ -6,16 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.events import is_cart_add, is_order, present
-from tillstream.functions.times import HOUR
+from tillstream.functions.times import HOUR, period_no
 from tillstream.operators.joins import Lookup, tiled_join
-from tillstream.operators.ordered import Total, bursts, running_by_user, stack
+from tillstream.operators.ordered import Highest, Total, bursts, running_by_user, stack
 from tillstream.workspace import materialize
 
 # A longer silence than this between two adds starts a new cart.
 CART_GAP = HOUR
 
-CART = ("user_id", "cart_no")
-
 
 def is_cart_step() -> Column:
     return is_cart_add() | (is_order() & present("user_id"))
@@ -36,25 +34,24 @@ def with_cart_no(steps: DataFrame, gap: timedelta = CART_GAP) -> DataFrame:
     return numbered.where(F.col("seq").isNotNull())
 
 
-def cart_lines(numbered: DataFrame) -> DataFrame:
-    """One row for each item of a cart and for its order, with the position of the ``last`` step."""
-    return numbered.groupBy(*CART, "item_url").agg(F.max(F.struct("ts", "seq")).alias("last"))
-
+def unordered_items(steps: DataFrame, gap: timedelta = CART_GAP) -> DataFrame:
+    """The items of each cart that no order ended, all with the ``ts`` and ``seq`` of its last add.
 
-def unordered_carts(lines: DataFrame) -> DataFrame:
-    """The carts that no order ended, with their last add and their number of items."""
-    return (
-        lines.groupBy(*CART)
-        .agg(
-            F.max("last").alias("last"),
-            F.count("item_url").alias("n_items"),
-            F.max(F.col("item_url").isNull()).alias("ordered"),
-        )
-        .where(~F.col("ordered"))
-        .select(
-            *CART, F.col("last.seq").alias("last_seq"), F.col("last.ts").alias("last_ts"), "n_items"
-        )
+    Such a cart is the end of a stay without any long silence: all that was added after the stay's
+    last order. No two stays of a user share a period of length ``gap``, so that is the join key.
+    """
+    position, is_add = F.struct("ts", "seq"), F.col("item_url").isNotNull()
+    stays = bursts(
+        steps, ["user_id"], gap, last=Highest(position), order=Highest(F.when(~is_add, position))
+    )
+    periods = F.explode(F.sequence(period_no("started_at", gap), period_no("ended_at", gap)))
+    unordered = stays.where(~F.col("last").eqNullSafe(F.col("order"))).select(
+        "user_id", periods.alias("period"), "last", "order"
     )
+    adds = steps.where(is_add).withColumn("period", period_no("ts", gap))
+    since_order = F.col("order").isNull() | (position > F.col("order"))
+    left = Lookup(unordered, "user_id", "period").join(adds, where=since_order)
+    return left.select("last.seq", "last.ts", "user_id", "item_url").distinct()
 
 
 def item_pairs(numbered: DataFrame) -> DataFrame:
@@ -64,7 +61,7 @@ def item_pairs(numbered: DataFrame) -> DataFrame:
     is the largest of neither item, so every pair is still found, while a huge cart is never taken
     apart into pairs. The one set-aside cart that two items can share is then looked up.
     """
-    cart = F.struct(*CART).alias("cart")
+    cart = F.struct("user_id", "cart_no").alias("cart")
     contents = materialize(numbered.where(present("item_url")).select(cart, "item_url").distinct())
     sizes = Lookup(contents.groupBy("cart").agg(F.count("*").alias("size")), "cart")
     items = Lookup(

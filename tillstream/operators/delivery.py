@@ -45,47 +45,46 @@ def delivery_counts(records: DataFrame, batches: DataFrame) -> DataFrame:
         .groupBy(*job, "record_offset")
         .agg(F.sum("change").alias("change"))
     )
-    # A record is counted one past its offset and before any step there, which has a job name.
-    one_past = (F.col("record_offset") + 1).alias("record_offset")
-    is_record = F.col("job_name").isNull()
-    measured = running(
-        stack(steps, records.select("partition_id", one_past)),
-        ["partition_id"],
-        ["record_offset", "job_name"],
-        offset_block(),
-        n_below=Total(is_record.cast("int")),
+    # The steps cut a job's offsets into stretches. Each step closes one, whose ``depth`` is the
+    # number of ranges that cover it.
+    stretches = _along_offsets(
+        materialize(_with_records_below(steps, records)),
+        job,
+        depth=Total(F.col("change"), before=True),
+        n_below_start=Highest(F.col("n_below"), before=True),
     )
-    covered = _along_offsets(
-        materialize(measured.where(~is_record)), job, depth=Total(F.col("change"))
-    )
-
-    def records_covered(times: int) -> Column:
-        """Records below where the cover falls under ``times``, less those below where it rises."""
-        after, before = F.col("depth"), F.col("depth") - F.col("change")
-        direction = (before >= times).cast("int") - (after >= times).cast("int")
-        return F.sum(F.col("n_below") * direction)
-
-    counts = covered.groupBy(*job).agg(
-        records_covered(1).alias("n_covered"),
-        records_covered(2).alias("n_repeated"),
-        F.max("n_below").alias("n_reached"),
+    depth, size = F.col("depth"), F.col("n_below") - F.coalesce("n_below_start", F.lit(0))
+    reached = stretches.groupBy(*job).agg(
+        F.sum(F.when(depth == 1, size)).alias("n_once"),
+        F.sum(F.when(depth > 1, size)).alias("n_repeated"),
+        F.sum(F.when(depth == 0, size)).alias("n_skipped"),
+        F.sum(size).alias("n_reached"),
     )
+    # There are only a few jobs, and each owes every partition, also one that it has never read.
     job_names = batches.agg(F.collect_set("job_name")).scalar()
+    n_pending = (F.col("n_records") - F.col("n_reached")).alias("n_pending")
     return (
         records.groupBy("partition_id")
         .agg(F.count("*").alias("n_records"))
         .withColumn("job_names", job_names)
         .withColumn("job_name", F.explode("job_names"))
-        .join(counts, list(job), "left")
+        .join(reached, list(job), "left")
         .fillna(0)
-        .select(
-            *job,
-            (F.col("n_covered") - F.col("n_repeated")).alias("n_once"),
-            "n_repeated",
-            (F.col("n_reached") - F.col("n_covered")).alias("n_skipped"),
-            (F.col("n_records") - F.col("n_reached")).alias("n_pending"),
-        )
+        .select(*job, "n_once", "n_repeated", "n_skipped", n_pending)
+    )
+
+
+def _with_records_below(steps: DataFrame, records: DataFrame) -> DataFrame:
+    """Add to each step ``n_below``: the number of its partition's records at lower offsets."""
+    is_record = F.col("job_name").isNull()
+    counted = running(
+        stack(steps, records.select("partition_id", "record_offset")),
+        ["partition_id"],
+        ["record_offset", is_record],
+        offset_block(),
+        n_below=Total(is_record.cast("int")),
     )
+    return counted.where(~is_record)
 
 
 def undelivered(records: DataFrame, batches: DataFrame, job_name: str) -> DataFrame:

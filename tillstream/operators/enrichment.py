@@ -1,13 +1,13 @@
 """Joining events to user profiles, and accounting for the events that find none."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.events import account_id, is_order, json_message, present
 from tillstream.functions.privacy import SecretKey
 from tillstream.functions.times import HOUR, period_start
-from tillstream.operators.joins import Lookup
-from tillstream.operators.ordered import Latest, running, stack, time_block
+from tillstream.operators.joins import Lookup, keys_with_over
+from tillstream.operators.ordered import Latest, event_block, flooded_blocks, running, stack
 from tillstream.operators.payloads import decode
 from tillstream.operators.privacy import redact
 from tillstream.operators.profiles import profile_states
@@ -24,6 +24,9 @@ COUNTERS = ("n_records", *(f"n_{outcome}" for outcome in OUTCOMES))
 # The share of records that is parsed a second time, to learn which users' joins need spreading.
 _SCOUTED_SHARE = 0.02
 
+# An account whose profile has been in more states than this is restless.
+MAX_SCANNED_STATES = 100
+
 
 def snapshot_users(users: DataFrame) -> Lookup:
     """Freeze the user table, so that it is read once however many batches join to it."""
@@ -32,14 +35,23 @@ def snapshot_users(users: DataFrame) -> Lookup:
 
 def match_users(records: DataFrame, snapshot: Lookup, keep_unmatched: bool = False) -> DataFrame:
     """Decode raw records and add each user's profile; ``matched`` is null where there is none."""
+    if keep_unmatched:
+        return snapshot.join(_events(records), "left", like=_scouted(records))
+    return snapshot.join(_events_of_accounts(records), like=_scouted(records))
+
+
+def _events(records: DataFrame) -> DataFrame:
+    events = decode(records, EVENT_FIELDS).withColumn("id", account_id())
+    return events.select("seq", "ts", "arrived_at", "readable", "id", *EVENT_FIELDS)
+
+
+def _events_of_accounts(records: DataFrame) -> DataFrame:
+    return _events(records).where(F.col("id").isNotNull())
 
-    def keyed(some: DataFrame) -> DataFrame:
-        events = decode(some, EVENT_FIELDS).withColumn("id", account_id())
-        events = events.select("seq", "ts", "arrived_at", "readable", "id", *EVENT_FIELDS)
-        return events if keep_unmatched else events.where(F.col("id").isNotNull())
 
-    how = "left" if keep_unmatched else "inner"
-    return snapshot.join(keyed(records), how, like=keyed(records.sample(_SCOUTED_SHARE, seed=0)))
+def _scouted(records: DataFrame) -> DataFrame:
+    """Enough events to learn which accounts are hot. They steer a join and never enter it."""
+    return _events(records.sample(_SCOUTED_SHARE, seed=0))
 
 
 def enriched(matched: DataFrame) -> DataFrame:
@@ -79,23 +91,45 @@ def outcome_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def match_users_as_of(events: DataFrame, users: DataFrame, changes: DataFrame) -> DataFrame:
-    """The events whose user had a profile at the time of the event, with that profile.
+def match_users_as_of(records: DataFrame, users: DataFrame, changes: DataFrame) -> DataFrame:
+    """Decode raw records, and keep those whose user had a profile at the time, with that profile.
 
-    Profile states and events are merged on one timeline, so the work is a sort however many
-    changes and events an account has.
+    An event looks through all the states that its account has been in. A restless account has its
+    states and events merged on one timeline instead, at the cost of a sort.
     """
-    keyed = materialize(events.withColumn("id", account_id()).where(F.col("id").isNotNull()))
-    states = profile_states(users, changes).withColumnRenamed("changed_at", "ts")
+    states = materialize(profile_states(users, changes))
+    restless = keys_with_over(MAX_SCANNED_STATES, states, "id")
+    if restless is None:
+        matched = _state_by_lookup(records, states)
+    else:
+        events = restless.join(_events_of_accounts(records), "left_semi", like=_scouted(records))
+        matched = stack(
+            _state_by_lookup(records, restless.join(states, "left_anti")),
+            _state_by_timeline(materialize(events), restless.join(states, "left_semi")),
+        )
+    profile = (f"state.{name}" for name in PROFILE_FIELDS)
+    return matched.where("state.exists").select("seq", "ts", *EVENT_FIELDS, *profile)
+
+
+def _state_by_lookup(records: DataFrame, states: DataFrame) -> DataFrame:
+    until = F.lead("changed_at").over(Window.partitionBy("id").orderBy("changed_at"))
+    periods = Lookup(states.withColumn("until", until), "id")
+    has_begun = F.col("changed_at").isNull() | (F.col("changed_at") <= F.col("ts"))
+    has_ended = F.col("until").isNotNull() & (F.col("until") <= F.col("ts"))
+    events = _events_of_accounts(records)
+    return periods.join(events, where=has_begun & ~has_ended, like=_scouted(records))
+
+
+def _state_by_timeline(events: DataFrame, states: DataFrame) -> DataFrame:
+    # Having no ``seq``, a state sorts before the events of its instant.
     timeline = running(
-        stack(keyed, states),
+        stack(events, states.withColumnRenamed("changed_at", "ts")),
         ["id"],
         ["ts", "seq"],
-        time_block(),
+        event_block(flooded_blocks(events)),
         state=Latest(F.col("state")),
     )
-    current = timeline.where(F.col("seq").isNotNull() & F.col("state.exists"))
-    return current.select(*events.columns, *(f"state.{name}" for name in PROFILE_FIELDS))
+    return timeline.where(F.col("seq").isNotNull())
 
 
 def unmatched_users(events: DataFrame, users: DataFrame, changes: DataFrame) -> DataFrame:

@@ -15,7 +15,15 @@ from tillstream.functions.events import (
     present,
 )
 from tillstream.functions.times import HOUR, MICROSECOND, MINUTE, SECOND, period_start, shifted
-from tillstream.operators.ordered import Highest, Total, bursts, running_by_user, stack
+from tillstream.operators.ordered import (
+    Highest,
+    Total,
+    bursts,
+    event_block,
+    flooded_blocks,
+    running,
+    stack,
+)
 from tillstream.operators.payloads import parse_events
 from tillstream.operators.velocity import with_item_counts
 from tillstream.sources.schemas import FRAUD_FIELDS
@@ -69,14 +77,18 @@ def incidents(alerts: DataFrame, gap: timedelta = MINUTE) -> DataFrame:
 def orders_after_alerts(orders: DataFrame, alerts: DataFrame, span: timedelta) -> DataFrame:
     """The orders placed at most ``span`` after an alert on their user, with those alerts' count.
 
-    Alerts enter and leave a running count; a join would pair each of a busy user's orders with
-    each of their alerts. Having no ``seq``, these steps sort before an order of the same instant.
+    ``alerts`` holds each user's ``n_alerts`` per instant. They enter and leave a running count; a
+    join would pair each of a busy user's orders with each of their alerts. Having no ``seq``, these
+    steps sort before an order of the same instant.
     """
-    raised = F.struct("ts", F.lit(1).alias("change"))
-    lapsed = F.struct(shifted("ts", span + MICROSECOND).alias("ts"), F.lit(-1).alias("change"))
-    steps = alerts.select("user_id", F.inline(F.array(raised, lapsed)))
-    timeline = running_by_user(
-        stack(orders, steps),
+    n = F.col("n_alerts")
+    raised = F.struct("ts", n.alias("change"))
+    lapsed = F.struct(shifted("ts", span + MICROSECOND).alias("ts"), (-n).alias("change"))
+    timeline = running(
+        stack(orders, alerts.select("user_id", F.inline(F.array(raised, lapsed)))),
+        ["user_id"],
+        ["ts", "seq"],
+        event_block(flooded_blocks(orders)),
         n_alerts=Total(F.col("change")),
         last_alert_ts=Highest(F.when(F.col("change") > 0, F.col("ts"))),
     )

@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
+from tillstream.operators.skew import frequent_values
 from tillstream.session import broadcast_threshold, shuffle_partitions
 from tillstream.workspace import has_rows, materialize_with_size
 
-# A key with this share of the rows is hot. The search returns at most 1 / _HOT_SHARE keys.
-_HOT_SHARE = 0.002
+# A key with fewer rows is not worth spreading, whatever its share.
+_LEAST_HOT_ROWS = 100
+
+# Salts fall on partitions at random, so an even spread takes several for each.
+_SALTS_PER_PARTITION = 4
 
 # Spark holds its broadcast threshold against compressed files. Uncompressed rows, which are
 # measured here, may take this many times as much, but never more than the cap.
@@ -60,9 +64,9 @@ class Lookup:
 
     def _salted(self, rows: DataFrame, like: DataFrame) -> tuple[DataFrame, DataFrame]:
         key_hash = F.xxhash64(*self.keys)
-        hot_hashes = like.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
-        n_partitions = shuffle_partitions(rows.sparkSession)
-        n_salts = F.when(key_hash.isin(hot_hashes), n_partitions).otherwise(1)
+        is_hot = key_hash.isin(frequent_values(like, key_hash, _LEAST_HOT_ROWS))
+        n_hot_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        n_salts = F.when(is_hot, n_hot_salts).otherwise(1)
         # The salt depends on the row alone, so a repeated task sends each row to the same place.
         hashable = (field.name for field in rows.schema if not isinstance(field.dataType, MapType))
         salt = F.pmod(F.hash(*hashable), n_salts)
@@ -70,6 +74,13 @@ class Lookup:
         return rows.withColumn("_salt", salt), self.table.withColumn("_table_salt", every_salt)
 
 
+def keys_with_over(limit: int, rows: DataFrame, *keys: str) -> Lookup | None:
+    """The keys that have more than ``limit`` rows, with their ``n_rows``, or else None."""
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+    crowded = Lookup(counts.where(F.col("n_rows") > limit), *keys)
+    return crowded if has_rows(crowded.table) else None
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], where: Column, tile_rows: int = 1000
 ) -> DataFrame:
@@ -79,15 +90,14 @@ def tiled_join(
     larger. Here a key with over ``tile_rows`` left rows is cut into tiles of about that many, and
     each tile meets its own copy of the key's right rows.
     """
-    sizes = left.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("_n_tiles"))
-    crowded = Lookup(sizes.where(F.col("_n_tiles") > 1), *keys)
-    if not has_rows(crowded.table):
+    crowded = keys_with_over(tile_rows, left, *keys)
+    if crowded is None:
         return left.join(right, list(keys)).where(where)
-    n_tiles = F.coalesce("_n_tiles", F.lit(1))
+    n_tiles = F.coalesce(F.ceil(F.col("n_rows") / tile_rows), F.lit(1))
     own_tile = F.pmod(F.xxhash64(*left.columns), n_tiles)
     every_tile = F.explode(F.sequence(F.lit(0), n_tiles - 1))
-    tiles = crowded.join(left, "left").withColumn("_tile", own_tile).drop("_n_tiles")
-    copies = crowded.join(right, "left").withColumn("_tile", every_tile).drop("_n_tiles")
+    tiles = crowded.join(left, "left").withColumn("_tile", own_tile).drop("n_rows")
+    copies = crowded.join(right, "left").withColumn("_tile", every_tile).drop("n_rows")
     # A stated number of partitions keeps Spark from merging tiles because they look small.
     spread = tiles.repartition(shuffle_partitions(left.sparkSession), *keys, "_tile")
     return spread.join(copies, [*keys, "_tile"]).where(where).drop("_tile")

@@ -15,12 +15,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import MINUTE, period_no, within
+from tillstream.operators.skew import frequent_values
 
 # A year has some 50,000 such blocks: enough to spread one key over a cluster, few enough for the
 # summaries of a key to fit in one task.
 TIME_BLOCK = 10 * MINUTE
 
-_OFFSET_BLOCK_BITS = 13
+# Offsets and record numbers go into blocks of 8,192.
+_NUMBER_BLOCK_BITS = 13
+
+# This many events of one user at one instant are a flood, such as a storm of retries makes.
+FLOOD_ROWS = 10_000
 
 
 def stack(*parts: DataFrame) -> DataFrame:
@@ -33,8 +38,23 @@ def time_block(ts: Column | str = "ts") -> Column:
 
 
 def offset_block(offset: Column | str = "record_offset") -> Column:
-    """The first offset of the block of 8,192 that holds ``offset``."""
-    return F.shiftleft(F.shiftright(offset, _OFFSET_BLOCK_BITS), _OFFSET_BLOCK_BITS)
+    """The first offset of the block that holds ``offset``."""
+    return F.shiftleft(F.shiftright(offset, _NUMBER_BLOCK_BITS), _NUMBER_BLOCK_BITS)
+
+
+def flooded_blocks(events: DataFrame) -> list[int]:
+    """The time blocks that hold a flood, which no cutting by time could share among tasks."""
+    # One number stands for a user's instant: its block in the upper half, a hash in the lower.
+    instant = F.shiftleft(time_block(), 32) + F.pmod(F.xxhash64("user_id", "ts"), F.lit(2**32))
+    return sorted({number >> 32 for number in frequent_values(events, instant, FLOOD_ROWS)})
+
+
+def event_block(floods: Sequence[int]) -> Column:
+    """``time_block``, with the ``flooded_blocks`` cut further by instant and by ``seq``."""
+    if not floods:
+        return time_block()
+    finer = F.struct("ts", offset_block("seq").alias("seq"))
+    return F.struct(time_block(), F.when(time_block().isin(*floods), finer))
 
 
 @dataclass(frozen=True)
@@ -172,8 +192,9 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """
     number = F.col(value)
     counts = rows.where(number.isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_n"))
-    # Sorting first, a row with minus half the key's count makes the running count cross zero at
-    # the median. Counts are doubled to keep them whole.
+    # Each key gets a row without a value, which sorts first and starts its running count at minus
+    # half the total. The middle values are then those whose step reaches or leaves zero. All counts
+    # are doubled, to keep that half whole.
     halves = counts.groupBy(*keys).agg((-F.sum("_n")).alias("_step"))
     steps = stack(counts.withColumn("_step", 2 * F.col("_n")), halves)
     block = F.floor(F.signum(number) * F.log1p(F.abs(number)) * 1000)

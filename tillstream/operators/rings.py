@@ -60,7 +60,8 @@ def _nearby_periods() -> Column:
 
 def _adds_in_company(adds: DataFrame, tolerance: timedelta) -> DataFrame:
     """The adds with another user on the same item in the same or a neighboring period."""
-    timed = adds.select("user_id", "item_url", "ts", period_no("ts", tolerance).alias("period"))
+    moments = adds.select("user_id", "item_url", "ts").distinct()
+    timed = moments.withColumn("period", period_no("ts", tolerance))
     busy = (
         timed.withColumn("period", _nearby_periods())
         .groupBy("item_url", "period")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import MICROSECOND, shifted, within
-from tillstream.operators.joins import Lookup
+from tillstream.operators.joins import keys_with_over
 from tillstream.operators.ordered import Latest, bursts, running, stack, time_block
 from tillstream.workspace import has_rows, materialize
 
@@ -21,9 +21,8 @@ def spaced(events: DataFrame, pause: timedelta, max_scanned: int = 10_000) -> Da
     Events are taken in the order of ``ts`` and ``seq``, and are read several times. Users with over
     ``max_scanned`` of them count as busy, which changes the plan but not the result.
     """
-    counts = events.groupBy("user_id").count()
-    busy = Lookup(counts.where(F.col("count") > max_scanned).drop("count"), "user_id")
-    if not has_rows(busy.table):
+    busy = keys_with_over(max_scanned, events, "user_id")
+    if busy is None:
         return _by_scanning(events, pause)
     return stack(
         _by_scanning(busy.join(events, "left_anti"), pause),
@@ -50,9 +49,11 @@ def _by_scanning(events: DataFrame, pause: timedelta) -> DataFrame:
 
 
 def _by_doubling(events: DataFrame, pause: timedelta) -> DataFrame:
-    """Each instant points to the one that would be kept after it, and an instant after a silence
-    of ``pause`` is kept for sure. Every pass follows the pointers of the kept instants and doubles
-    the reach of all pointers, so a run of n kept events takes log2(n) passes.
+    """The same choice without any task that sees a whole user.
+
+    Each instant points to the one that would be kept after it, and an instant after a silence of
+    ``pause`` is kept for sure. Every pass follows the pointers of the kept instants and doubles the
+    reach of all pointers, so a run of n kept events takes log2(n) passes.
     """
     firsts = materialize(events.groupBy("user_id", "ts").agg(F.min(_event(events)).alias("first")))
     instants = materialize(_pointers(firsts.drop("first"), pause))

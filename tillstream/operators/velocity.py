@@ -3,6 +3,10 @@
 No set of items is ever built. An add raises its user's count by one unless the same item is still
 in view, and the count falls again when the item leaves the look-back without having been added
 again. The running sum of those steps is the distinct count, at the cost of a sort.
+
+A short look-back is counted within overlapping slices of time, in a single shuffle. A long one, or
+a flood of adds at one instant, would make a slice too large for a task. Then each item's adds are
+first reduced to its steps, and the sum is carried from block to block.
 """
 
 import math
@@ -21,9 +25,8 @@ from tillstream.functions.times import (
     shifted,
     within,
 )
-from tillstream.operators.ordered import Total, running, stack, time_block
+from tillstream.operators.ordered import Total, event_block, flooded_blocks, running, stack
 
-# Look-backs up to this length are counted within slices of time, in a single shuffle.
 _LONGEST_SLICED = MINUTE
 
 # A slice is this many look-backs long, so one add in this many is copied into the next slice.
@@ -33,16 +36,19 @@ _LOOKBACKS_PER_SLICE = 6
 def with_item_counts(adds: DataFrame, **lookbacks: timedelta) -> DataFrame:
     """Add a column for each look-back: the user's distinct items in it, up to this add.
 
-    An add exactly one look-back older counts. Adds at the same time count in ``seq`` order.
+    An add exactly one look-back older counts. Adds at the same time count in ``seq`` order, and
+    rows with the same ``seq`` become one. ``adds`` is read more than once.
     """
+    floods = flooded_blocks(adds)
     short = {name: span for name, span in lookbacks.items() if span <= _LONGEST_SLICED}
-    counted = adds
-    if short:
+    if floods or not short:
+        counted, remaining = adds.distinct(), lookbacks
+    else:
         sliced = adds.withColumn("window", overlapping_slices(max(short.values())))
-        counted = count_in_slices(sliced, short)
-    for name, span in lookbacks.items():
-        if name not in short:
-            counted = _count_across_blocks(counted, adds, name, span)
+        counted = _count_in_slices(sliced, short)
+        remaining = {name: span for name, span in lookbacks.items() if name not in short}
+    if remaining:
+        counted = _count_across_blocks(counted, adds, remaining, floods)
     return counted.select(*adds.columns, *lookbacks)
 
 
@@ -57,11 +63,24 @@ def is_context(lookback: timedelta) -> Column:
     return F.col("ts") < shifted("window.start", lookback)
 
 
-def count_in_slices(sliced: DataFrame, lookbacks: Mapping[str, timedelta]) -> DataFrame:
-    """Count items for adds that carry the ``window`` of ``overlapping_slices``; one row per add."""
+def count_sliced_adds(sliced: DataFrame, lookback: timedelta) -> DataFrame:
+    """``n_items`` for adds that a stream has already cut into ``overlapping_slices``."""
+    lookbacks = {"n_items": lookback}
+    floods = flooded_blocks(sliced)
+    if not floods and lookback <= _LONGEST_SLICED:
+        return _count_in_slices(sliced, lookbacks)
+    own = sliced.where(~is_context(lookback)).drop("window")
+    return _count_across_blocks(own, sliced, lookbacks, floods)
+
+
+def _count_in_slices(sliced: DataFrame, lookbacks: Mapping[str, timedelta]) -> DataFrame:
     same_item = Window.partitionBy("user_id", "window", "item_url").orderBy("ts", "seq")
     neighbors = sliced.repartition("user_id", "window").withColumns(
-        {"_before": F.lag("ts").over(same_item), "_after": F.lead("ts").over(same_item)}
+        {
+            "_before": F.lag("ts").over(same_item),
+            "_after": F.lead("ts").over(same_item),
+            "_is_copy": F.lag("seq").over(same_item).eqNullSafe(F.col("seq")),
+        }
     )
 
     def step(at: Column, is_add: bool, changes: Mapping[str, Column]) -> Column:
@@ -80,15 +99,31 @@ def count_in_slices(sliced: DataFrame, lookbacks: Mapping[str, timedelta]) -> Da
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        neighbors.select(*sliced.columns, F.inline(F.array(*steps)))
+        neighbors.select(*sliced.columns, "_is_copy", F.inline(F.array(*steps)))
         .withColumns({name: F.sum(name).over(so_far) for name in lookbacks})
-        .where(F.col("_is_add") & ~is_context(max(lookbacks.values())))
-        .drop("window", "_at", "_is_add")
+        .where(F.col("_is_add") & ~F.col("_is_copy") & ~is_context(max(lookbacks.values())))
+        .drop("window", "_at", "_is_add", "_is_copy")
     )
 
 
-def _count_across_blocks(rows: DataFrame, adds: DataFrame, name: str, span: timedelta) -> DataFrame:
-    """Add to ``rows`` the count for a look-back whose slices would be too large for one task."""
+def _count_across_blocks(
+    rows: DataFrame, adds: DataFrame, lookbacks: Mapping[str, timedelta], floods: list[int]
+) -> DataFrame:
+    """Add to ``rows``, which are some or all of the ``adds``, a count for each look-back."""
+    steps = (_steps(adds, span).withColumnRenamed("step", name) for name, span in lookbacks.items())
+    # A departure has no ``seq`` and sorts before its instant; an entry sorts just before its add.
+    counted = running(
+        stack(rows.withColumn("_is_add", F.lit(True)), *steps),
+        ["user_id"],
+        ["ts", "seq", "_is_add"],
+        event_block(floods),
+        **{name: Total(F.col(name)) for name in lookbacks},
+    )
+    return counted.where("_is_add").drop("_is_add")
+
+
+def _steps(adds: DataFrame, span: timedelta) -> DataFrame:
+    """A ``step`` of 1 where an item enters its user's look-back, and of -1 where it leaves."""
     # An item stays in view between its adds of one period, so only the first and last matter.
     spells = adds.groupBy("user_id", "item_url", period_no("ts", span).alias("period")).agg(
         F.min(F.struct("ts", "seq")).alias("first"), F.max("ts").alias("last_ts")
@@ -96,35 +131,28 @@ def _count_across_blocks(rows: DataFrame, adds: DataFrame, name: str, span: time
     same_item = Window.partitionBy("user_id", "item_url").orderBy("period")
     enters = ~within(F.lag("last_ts").over(same_item), "first.ts", span)
     leaves = ~within("last_ts", F.lead("first.ts").over(same_item), span)
-    entry = F.struct("first.ts", "first.seq", F.col("enters").cast("int").alias("_change"))
+    entry = F.struct("first.ts", "first.seq", F.col("enters").cast("int").alias("step"))
     departure = F.struct(
         shifted("last_ts", span + MICROSECOND).alias("ts"),
         F.lit(None).cast("bigint").alias("seq"),
-        (-F.col("leaves").cast("int")).alias("_change"),
+        (-F.col("leaves").cast("int")).alias("step"),
     )
-    steps = (
+    return (
         spells.withColumns({"enters": enters, "leaves": leaves})
         .select("user_id", F.inline(F.array(entry, departure)))
-        .where(F.col("_change") != 0)
-    )
-    is_row = F.col("_change").isNull()
-    counted = running(
-        stack(rows, steps),
-        ["user_id"],
-        ["ts", "seq", is_row],
-        time_block(),
-        **{name: Total(F.col("_change"))},
+        .where(F.col("step") != 0)
     )
-    return counted.where(is_row).drop("_change")
 
 
 def count_in_sliding_windows(sliced: DataFrame, length: timedelta, slide: timedelta) -> DataFrame:
     """Distinct items and adds per user and sliding window, from ``overlapping_slices(length)``.
 
-    A window is counted in the last slice that starts no later, which holds all of its adds.
+    A window is counted in the last slice that starts no later, which holds all of its adds. Resent
+    copies are merged first, so that a flood of them is one row in its slice.
     """
     return (
-        sliced.withColumnRenamed("window", "slice")
+        sliced.groupBy("user_id", F.col("window").alias("slice"), "ts", "item_url")
+        .agg(F.count("*").alias("n_copies"))
         .repartition("user_id", "slice")
         .withColumn("window_start", F.explode(_window_starts(length, slide)))
         .withColumn("window_end", shifted("window_start", length))
@@ -132,7 +160,7 @@ def count_in_sliding_windows(sliced: DataFrame, length: timedelta, slide: timede
         .where(F.col("window_start") >= F.col("slice.start"))
         .where(F.col("window_end") < F.col("slice.end"))
         .groupBy("user_id", "slice", "window_start", "window_end")
-        .agg(F.count_distinct("item_url").alias("n_items"), F.count("*").alias("n_adds"))
+        .agg(F.count_distinct("item_url").alias("n_items"), F.sum("n_copies").alias("n_adds"))
         .drop("slice")
     )
 

@@ -15,7 +15,7 @@ from tillstream.operators.order_book import OrderBook
 from tillstream.operators.ordered import stack
 from tillstream.operators.payloads import parse_events
 from tillstream.plans.loads import weekly_loads
-from tillstream.sources.schemas import ATTRIBUTION_FIELDS, FRAUD_FIELDS, text_columns
+from tillstream.sources.schemas import ATTRIBUTION_FIELDS, text_columns
 from tillstream.sources.shop import Shop
 from tillstream.streaming import attribution as jobs
 from tillstream.streaming.replay import Replay
@@ -227,8 +227,7 @@ def channel_orders_net_of_fraud(spark: SparkSession, data_dir: str) -> DataFrame
     A channel that is paid by the order should not be paid for scripts.
     """
     shop = Shop(spark, data_dir)
-    adds = fraud.cart_adds(shop.history(*FRAUD_FIELDS))
-    alerts = fraud.find_alerts(adds, fraud.CartRule(min_items=5))
+    alerts = fraud.find_alerts(fraud.cart_adds(shop.raw_history()), fraud.CartRule(min_items=5))
     return attribution.orders_net_of_suspects(_stored_orders(shop), alerts)
 
 

@@ -93,8 +93,7 @@ def enrich_as_of_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     leaves out what was sent after an account was closed.
     """
     shop = Shop(spark, data_dir)
-    events = parse_events(shop.records(), _PUBLISHED_FIELDS)
-    matched = enrichment.match_users_as_of(events, shop.users(), shop.user_changes())
+    matched = enrichment.match_users_as_of(shop.records(), shop.users(), shop.user_changes())
     return enrichment.enriched(matched).drop("ts")
 
 

@@ -28,7 +28,8 @@ _ALERT = "seq bigint, ts timestamp, user_id string, n_items bigint"
 
 
 def _stored_adds(shop: Shop) -> DataFrame:
-    return fraud.cart_adds(shop.history(*FRAUD_FIELDS))
+    """With their replayed copies, which every operator here merges or ignores."""
+    return fraud.cart_adds(shop.raw_history())
 
 
 def _stored_links(shop: Shop) -> DataFrame:
@@ -52,7 +53,7 @@ def fraud_alerts(spark: SparkSession, data_dir: str, min_items: int = 2) -> Data
 
     For auditing the stream, and for finding the alerts it missed on records beyond its lateness.
     """
-    adds = fraud.parse_cart_adds(Shop(spark, data_dir).records())
+    adds = materialize(fraud.parse_cart_adds(Shop(spark, data_dir).records()))
     return fraud.alert_messages(fraud.find_alerts(adds, CartRule(min_items)))
 
 
@@ -218,7 +219,7 @@ def similar_cart_users(spark: SparkSession, data_dir: str) -> DataFrame:
     Accounts that work through one list end up alike even if they take turns. Each has five items
     or more, and at least three quarters of all their items are common to both.
     """
-    return rings.similar_pairs(fraud.cart_adds(Shop(spark, data_dir).raw_history()))
+    return rings.similar_pairs(_stored_adds(Shop(spark, data_dir)))
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

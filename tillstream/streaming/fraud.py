@@ -17,12 +17,12 @@ from tillstream.operators.fraud import (
     orders_after_alerts,
     parse_cart_adds,
 )
-from tillstream.operators.ordered import Total, running, stack, time_block
+from tillstream.operators.ordered import Total, event_block, flooded_blocks, running, stack
 from tillstream.operators.payloads import parse_events
 from tillstream.operators.spacing import spaced
 from tillstream.operators.velocity import (
-    count_in_slices,
     count_in_sliding_windows,
+    count_sliced_adds,
     is_context,
     overlapping_slices,
 )
@@ -38,9 +38,7 @@ def _settled_slices(app: StreamApp, events: DataFrame, rule: CartRule) -> DataFr
 
 
 def _counted(slices: DataFrame, rule: CartRule) -> DataFrame:
-    return count_in_slices(slices, {"n_items": rule.lookback}).select(
-        "seq", "ts", "user_id", "n_items"
-    )
+    return count_sliced_adds(slices, rule.lookback).select("seq", "ts", "user_id", "n_items")
 
 
 def _alerts(slices: DataFrame, rule: CartRule) -> DataFrame:
@@ -57,8 +55,7 @@ def start_fraud_alerts(app: StreamApp, target: Sink, rule: CartRule) -> Streamin
     def deliver(batch: Batch) -> None:
         batch.send(alert_messages(_alerts(batch.rows, rule)), target)
 
-    slices = _settled_slices(app, parse_cart_adds(app.records()), rule)
-    return app.start("fraud", slices, deliver, single_pass=True)
+    return app.start("fraud", _settled_slices(app, parse_cart_adds(app.records()), rule), deliver)
 
 
 def start_fraud_alerts_with_cooldown(
@@ -128,14 +125,15 @@ def start_holding_orders(
 ) -> StreamingQuery:
     """Send to ``review`` each order placed at most ``span`` after an alert on its user."""
     job = "hold-orders"
-    recent = Carry(app, job, "user_id string, ts timestamp")
+    recent = Carry(app, job, "user_id string, ts timestamp, n_alerts bigint")
     events = parse_events(
         app.records(), (*FRAUD_FIELDS, "order_id"), named=[ADD_TO_CART, ORDER_CONFIRMED]
     )
 
     def deliver(batch: Batch) -> None:
-        raised = _alerts(cart_adds(batch.rows, keep=["window"]), rule).select("user_id", "ts")
-        alerts = materialize(stack(raised, recent.read(batch)))
+        raised = _alerts(cart_adds(batch.rows, keep=["window"]), rule)
+        per_instant = raised.groupBy("user_id", "ts").agg(F.count("*").alias("n_alerts"))
+        alerts = materialize(stack(per_instant, recent.read(batch)))
         orders = batch.rows.where(is_order() & ~is_context(rule.lookback)).select(
             "seq", "ts", "user_id", "order_id"
         )
@@ -171,7 +169,7 @@ def start_fraud_alerts_by_wall_clock(
             stack(batch.rows, items.select("user_id", "first.*", F.lit(1).alias("new_item"))),
             ["user_id"],
             ["ts", "seq", is_add],
-            time_block(),
+            event_block(flooded_blocks(batch.rows)),
             n_items=Total(F.col("new_item")),
         )
         alerts = alert_messages(counted.where(is_add & rule.is_broken()))

@@ -1,9 +1,5 @@
 """Jobs that move records on: into the events table, or into a topic without resent copies."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +9,7 @@ from tillstream.operators.privacy import redact
 from tillstream.sinks import Sink
 from tillstream.sources.schemas import EVENT_FIELDS
 from tillstream.streaming.app import StreamApp
+from tillstream.streaming.thinning import thinned
 
 
 def start_landing(app: StreamApp, table: Sink, redact_email: bool = False) -> StreamingQuery:
@@ -29,20 +26,11 @@ def start_dropping_resent(app: StreamApp, target: Sink, forget: bool = False) ->
     The state holds a SHA-256 digest for every event ever seen. With ``forget``, it holds only those
     within the application's lateness, and older records are dropped as late.
     """
-
-    def first_of_each(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            digests = chunk.column("digest")
-            yield chunk.take(pc.index_in(pc.unique(digests), value_set=digests))
-
     # The length tells a null payload, which has none, from an empty one.
     header = F.concat_ws(" ", F.unix_micros("ts"), F.octet_length("value"), F.lit(":"))
     identity = F.concat(header.cast("binary"), F.coalesce("value", F.lit(b"")))
-    records = app.records().withColumn("digest", F.unhex(F.sha2(identity, 256)))
-
-    # Spark shuffles every row to its state, so a storm of retries is thinned where it is read.
-    thinned = records.mapInArrow(first_of_each, records.schema)
+    records = thinned(app.records().withColumn("digest", F.unhex(F.sha2(identity, 256))), "digest")
     if forget:
-        thinned = thinned.withWatermark("ts", interval(app.lateness))
-    firsts = thinned.dropDuplicates(["ts", "digest"]).drop("digest")
+        records = records.withWatermark("ts", interval(app.lateness))
+    firsts = records.dropDuplicates(["ts", "digest"]).drop("digest")
     return app.forward("drop-resent", firsts, target)

@@ -10,24 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions.events import ADD_TO_CART, ORDER_CONFIRMED, is_cart_add, present
 from tillstream.functions.times import DAY, interval, utc_date, within
 from tillstream.operators.browsing import SESSION_GAP, sessions
-from tillstream.operators.carts import (
-    CART,
-    CART_GAP,
-    cart_lines,
-    is_cart_step,
-    top_items,
-    unordered_carts,
-    with_cart_no,
-)
+from tillstream.operators.carts import CART_GAP, is_cart_step, top_items, unordered_items
 from tillstream.operators.fraud import parse_cart_adds
-from tillstream.operators.joins import Lookup
 from tillstream.operators.ordered import stack
 from tillstream.operators.payloads import may_be_named, parse_events
+from tillstream.operators.skew import leaders
 from tillstream.sinks import Sink
 from tillstream.sinks.folders import KeyedTable
 from tillstream.sources.schemas import FRAUD_FIELDS
 from tillstream.streaming.app import Batch, StreamApp
 from tillstream.streaming.event_time import Carry, frontier, settled
+from tillstream.streaming.thinning import thinned
 from tillstream.workspace import materialize
 
 
@@ -60,16 +53,15 @@ def start_abandoned_carts(
 
     def deliver(batch: Batch) -> None:
         steps = batch.rows.where(F.col("seq").isNotNull()).drop("window")
-        lines = materialize(cart_lines(with_cart_no(stack(steps, open_carts.read(batch)), gap)))
-        carts = unordered_carts(lines)
-        is_open = within("last_ts", frontier(batch.rows), gap)
-        notices = carts.where(~is_open).select("last_seq", "user_id", "last_ts", "n_items")
+        items = materialize(unordered_items(stack(steps, open_carts.read(batch)), gap))
+        is_open = within("ts", frontier(batch.rows), gap)
+        notices = (
+            items.where(~is_open)
+            .groupBy(F.col("seq").alias("last_seq"), "user_id", F.col("ts").alias("last_ts"))
+            .agg(F.count("*").alias("n_items"))
+        )
         batch.send(notices, target)
-
-        # An open cart is carried as one row per item, all placed at its last add.
-        items = Lookup(carts.where(is_open), *CART).join(lines)
-        last_add = (F.col("last_seq").alias("seq"), F.col("last_ts").alias("ts"))
-        open_carts.write(batch, items.select(*last_add, "user_id", "item_url"))
+        open_carts.write(batch, items.where(is_open))
 
     return app.start(job, settled(app, steps_and_ticks), deliver)
 
@@ -88,14 +80,15 @@ def start_top_items(app: StreamApp, table: KeyedTable, places: int = 10) -> Stre
 
     Counts only grow, so the new leaders are among the old ones and the items that just changed.
     """
-    adds = (
-        parse_cart_adds(app.records())
-        .withWatermark("ts", interval(app.lateness))
-        .select(_day(), "item_url", "user_id")
-    )
-    newcomers = adds.dropDuplicates().withColumn("is_first", F.lit(True))
+
+    def by_day(rows: DataFrame) -> DataFrame:
+        timed = rows.withWatermark("ts", interval(app.lateness))
+        return timed.select(_day(), "item_url", "user_id")
+
+    adds = parse_cart_adds(app.records()).drop("seq")
+    distinct_adds = by_day(thinned(adds, "ts", "item_url", "user_id")).dropDuplicates()
     counts = (
-        stack(newcomers, adds)
+        stack(distinct_adds.withColumn("is_first", F.lit(True)), by_day(adds))
         .groupBy("window", "item_url")
         .agg(
             F.count("is_first").alias("n_users"),
@@ -133,15 +126,14 @@ def start_heavy_users(app: StreamApp, table: KeyedTable, share: float = 0.01) ->
     Each day's state is one frequent-items sketch of fixed size, whose counts are off by less than
     a fifth of ``share``. So no such user is missed, and none with under half that share is listed.
     """
-    n_listed, n_tracked = math.ceil(2 / share), math.ceil(20 / share)
-    leaders = F.call_function("approx_top_k", F.col("user_id"), F.lit(n_listed), F.lit(n_tracked))
+    busiest = leaders(F.col("user_id"), math.ceil(2 / share), math.ceil(20 / share))
     heavy = F.filter("users", lambda user: user["count"] >= 0.75 * share * F.col("n_day"))
     days = (
         parse_events(app.records(), ["user_id"])
         .where(present("user_id"))
         .withWatermark("ts", interval(app.lateness))
         .groupBy(_day())
-        .agg(F.count("*").alias("n_day"), leaders.alias("users"))
+        .agg(F.count("*").alias("n_day"), busiest.alias("users"))
         .select(utc_date("window.start").alias("event_date"), "n_day", heavy.alias("users"))
     )
     return app.start("heavy-users", days, lambda batch: table.upsert(batch.rows), mode="update")

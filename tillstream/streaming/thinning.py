@@ -1,0 +1,23 @@
+"""Dropping repeats where they are read, ahead of a stream's ``dropDuplicates``.
+
+That operator shuffles every row to its state, so a storm of retries would all go to one task.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def thinned(rows: DataFrame, *keys: str) -> DataFrame:
+    """Keep one row for each value of the ``keys`` in each chunk of some thousand rows."""
+
+    def first_of_each(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            places = pa.array(np.arange(chunk.num_rows))
+            numbered = pa.table(chunk.select(keys)).append_column("place", places)
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("place", "min")])
+            yield chunk.take(firsts["place_min"].to_numpy())
+
+    return rows.mapInArrow(first_of_each, rows.schema)
