@@ -19,6 +19,9 @@ LIKE_A_CLUSTER = {
     "spark.sql.session.timeZone": "America/St_Johns",
 }
 
+# Jobs on small tables end before the JVM's optimizing compiler has paid for itself.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -30,7 +33,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "2",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={derby_log}",
+            "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.stream.error.file={derby_log}",
             "spark.ui.showConsoleProgress": "false",
         },
     )

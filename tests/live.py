@@ -36,9 +36,14 @@ class LiveTopic:
     def configure(self, **changes) -> None:
         self.app = replace(self.app, **changes)
 
-    def send(self, tape: Sequence[tuple[float, dict | bytes | None]]) -> None:
-        """Add records, numbered on from 1."""
-        tapes.publish(self.topic, tapes.records(tape, first_seq=self._n_sent + 1))
+    def send(
+        self, tape: Sequence[tuple[float, dict | bytes | None]], arrival: float | None = None
+    ) -> None:
+        """Add records, numbered on from 1. They arrive as they happen, or all at ``arrival``."""
+        rows = tapes.records(tape, first_seq=self._n_sent + 1)
+        if arrival is not None:
+            rows = [{**row, "arrived_at": tapes.at(arrival)} for row in rows]
+        tapes.publish(self.topic, rows)
         self._n_sent += len(tape)
 
     def run(self, start: Starter) -> list[StreamingQuery]:

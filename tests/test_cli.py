@@ -60,6 +60,12 @@ def test_the_core_jobs_run_stop_and_drain(spark, config, tmp_path):
     assert {name for (name,) in rows_of(report)} == set(CORE_JOBS)
 
 
+def test_the_prompt_jobs_hold_nothing_back(spark, config, tmp_path):
+    main(["stream", "prompt", "--config", config, "--once"])
+    outputs = ("events", "processed_events", "alerts", "attributions")
+    assert [n_rows(spark, tmp_path / name) for name in outputs] == [24, 14, 8, 5]
+
+
 def test_all_other_jobs_run_with_the_example_settings(spark, config, tmp_path):
     others = [job for job in JOBS if job not in CORE_JOBS]
     main(["stream", *others, "--config", config, "--drain"])

@@ -73,6 +73,21 @@ def test_upserts_outlast_compaction(spark, tmp_path, keeping, kept):
     assert len(FolderTable(spark, str(tmp_path)).loads()) <= 5
 
 
+def test_a_large_table_is_rewritten_only_for_large_changes(spark, tmp_path):
+    def rows(n_rows: int):
+        return spark.range(n_rows).select("id", F.xxhash64("id", F.lit(n_rows)).alias("n"))
+
+    def n_whole_copies() -> int:
+        return sum(load.endswith("whole") for load in FolderTable(spark, str(tmp_path)).loads())
+
+    table = KeyedTable(spark, str(tmp_path), "id bigint, n bigint", ["id"], compact_every=2)
+    for n_rows in (100_000, 1, 2, 3):
+        table.upsert(rows(n_rows))
+    assert n_whole_copies() == 1
+    table.upsert(rows(50_000))
+    assert (n_whole_copies(), table.read().count()) == (2, 100_000)
+
+
 def test_a_load_tried_again_adds_only_its_missing_rows_to_a_database(spark, database):
     table = DatabaseTable(database, "events")
     table.write(numbers(spark, 1), "first")

@@ -155,6 +155,19 @@ def test_alerts_wait_for_late_adds_and_then_forget_them(live):
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_a_clock_that_is_years_ahead_makes_nobody_late(live):
+    def start(app):
+        return start_fraud_alerts(app, live.table("alerts"), CartRule(min_items=2))
+
+    live.send([(1e8, add("hasty", "a")), (1e8, add("hasty", "b"))], arrival=0)
+    live.run(start)
+    live.send([(10, add("1", "a")), (11, add("1", "b")), (610, add("2", "a"))])
+    live.run(start)
+    assert live.rows("alerts", "user_id string") == [("1",)]
+    live.finish(start)
+    assert live.rows("alerts", "user_id string") == [("1",), ("hasty",)]
+
+
 def test_every_record_can_get_a_channel(live):
     live.send(CORE_TAPE)
     stored, rejects = live.table("stored"), live.table("rejects")

@@ -47,7 +47,7 @@ class TestOnEdgeCasesWithRestartsAndACrash:
 
 
 class TestWhenFewRowsCountAsAFlood:
-    """The plans that take another way for a storm of retries or a restless account."""
+    """The plans that take another way for a flood of events or a restless account."""
 
     @pytest.fixture(scope="class")
     @classmethod
@@ -61,12 +61,18 @@ class TestWhenFewRowsCountAsAFlood:
         "name",
         [
             "cart_velocity",
+            "conversion_paths",
             "enrich_as_of_event_time",
             "fraud_alert_stream",
             "fraud_late_records_stream",
             "fraud_rule_backtest",
             "fraud_window_comparison",
+            "items_carted_together",
+            "last_touch_attribution",
+            "multi_touch_attribution",
             "orders_after_alert_stream",
+            "page_transitions",
+            "sliding_cart_windows_stream",
         ],
     )
     def test_plan(self, checks, name):

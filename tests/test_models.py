@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import tapes
-from tests.comparing import ask, rows_of
+from tests.comparing import ask, assert_rows, rows_of
 from tests.tapes import add, visit
 from tillstream.models.fraud import FraudModel, account_behavior
 from tillstream.models.outliers import unusual_accounts
@@ -55,6 +55,13 @@ def test_the_fraud_score_ranks_held_out_verdicts_and_can_be_reloaded(spark, larg
     assert rescored == pytest.approx({user: score for user, _, _, score in scores}, abs=1e-5)
 
 
+def test_a_flood_changes_the_plan_and_not_the_features(spark, odd_shop, monkeypatch):
+    shop = Shop(spark, odd_shop)
+    expected = rows_of(account_behavior(shop.history("user_id", "event_name", "item_url")))
+    monkeypatch.setattr("tillstream.operators.ordered.FLOOD_ROWS", 2)
+    assert_rows(rows_of(account_behavior(shop.raw_history())), expected)
+
+
 def test_every_account_is_scored_and_test_verdicts_have_no_say(spark, odd_shop, tmp_path):
     scores = rows_of(fraud_classifier(spark, odd_shop))
     assert [row[:3] for row in scores] == ask(

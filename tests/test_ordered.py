@@ -19,7 +19,7 @@ from tillstream.operators.ordered import (
     Total,
     bursts,
     exact_median,
-    flooded_blocks,
+    is_flooded,
     running_by_user,
 )
 from tillstream.operators.spacing import spaced
@@ -86,7 +86,7 @@ def test_bursts(events, timelines, gap):
 def test_item_counts_for_short_and_long_lookbacks(events, timelines, monkeypatch, flood_rows):
     monkeypatch.setattr("tillstream.operators.ordered.FLOOD_ROWS", flood_rows)
     with_copies = events.union(events.where("seq % 3 = 0"))
-    assert bool(flooded_blocks(with_copies)) == (flood_rows == 4)
+    assert is_flooded(with_copies) == (flood_rows == 4)
     lookbacks = {"short": 5 * SECOND, "minute": MINUTE, "long": 10 * MINUTE}
 
     def n_items(so_far: list[dict], lookback: timedelta) -> int:
@@ -101,11 +101,12 @@ def test_item_counts_for_short_and_long_lookbacks(events, timelines, monkeypatch
     assert_rows(rows_of(counted.select("seq", *lookbacks)), expected)
 
 
-def test_a_storm_of_retries_is_counted_exactly_and_by_all_tasks(spark):
+@pytest.mark.parametrize("micros_apart", [0, 1], ids=["retries", "a burst"])
+def test_a_flood_is_counted_exactly_and_by_all_tasks(spark, micros_apart):
     seq = F.col("id")
     storm = spark.range(200_000).select(
         seq.alias("seq"),
-        F.lit(tapes.START).alias("ts"),
+        F.timestamp_micros(F.unix_micros(F.lit(tapes.START)) + seq * micros_apart).alias("ts"),
         F.lit("1").alias("user_id"),
         F.when(seq == 150_000, "other").otherwise("resent").alias("item_url"),
     )

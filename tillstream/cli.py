@@ -12,7 +12,7 @@ from tillstream.operators.maintenance import backfill
 from tillstream.plans.catalog import PLANS
 from tillstream.session import build_session
 from tillstream.streaming.app import start_all
-from tillstream.streaming.catalog import CORE_JOBS, JOBS, start_job
+from tillstream.streaming.catalog import JOB_GROUPS, JOBS, start_job
 from tillstream.streaming.monitor import ProgressMonitor
 
 
@@ -57,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument(f"--{name.replace('_', '-')}", type=kind, help=purpose, **more)
 
     stream = command("stream", _stream)
-    stream.add_argument("jobs", nargs="+", choices=["core", *JOBS], metavar="JOB")
+    stream.add_argument("jobs", nargs="+", choices=[*JOB_GROUPS, *JOBS], metavar="JOB")
     stream.add_argument("--config", required=True, help="a TOML file like examples/shop.toml")
     stream.add_argument("--once", action="store_true", help="stop at the topic's present end")
     stream.add_argument(
@@ -84,9 +84,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _stream(args: argparse.Namespace) -> None:
-    """Run streaming jobs as one application. 'core' is land, enrich, fraud and attribution."""
+    """Run streaming jobs as one application. 'core' and 'prompt' each stand for four of them."""
     site = Deployment(build_session(), args.config)
-    chosen = (name for job in args.jobs for name in (CORE_JOBS if job == "core" else [job]))
+    chosen = (name for job in args.jobs for name in JOB_GROUPS.get(job, [job]))
     names = list(dict.fromkeys(chosen))
     once = args.once or args.drain
     app = site.app(names[0], once)

@@ -10,25 +10,31 @@ from tillstream.functions.events import ADD_TO_CART, is_named, is_order, is_visi
 from tillstream.functions.times import seconds_between
 from tillstream.models import scoring
 from tillstream.operators.fraud import verdicts
-from tillstream.operators.ordered import time_block
+from tillstream.operators.ordered import Latest, is_flooded, running, time_block
+from tillstream.sources.schemas import FRAUD_FIELDS
 
 
 def with_pace(events: DataFrame) -> DataFrame:
     """Add ``log_pause``: the logarithm of 1 plus the seconds since the user's event before.
 
     Pauses are taken within blocks of time, which measures the pace of an active user and keeps a
-    busy one spread over tasks. The first event of a block has none.
+    busy one spread over tasks. The first event of a block has none. Copies of an event become one.
     """
-    in_block = Window.partitionBy("user_id", time_block()).orderBy("ts", "seq")
-    pause = seconds_between(F.lag("ts").over(in_block), "ts")
-    return events.withColumn("log_pause", F.log1p(pause))
+    once, order = events.distinct(), ["ts", "seq"]
+    if is_flooded(events):
+        linked = running(once, ["user_id"], order, None, last_ts=Latest(F.col("ts"), before=True))
+    else:
+        in_block = Window.partitionBy("user_id", time_block()).orderBy(*order)
+        linked = once.withColumn("last_ts", F.lag("ts").over(in_block))
+    pause = F.when(time_block("last_ts") == time_block(), seconds_between("last_ts", "ts"))
+    return linked.withColumn("log_pause", F.log1p(pause)).drop("last_ts")
 
 
 def account_behavior(events: DataFrame) -> DataFrame:
     """One row per known user: how much they did of what, and at what pace."""
     is_add = is_named(ADD_TO_CART)
     return (
-        with_pace(events.where(present("user_id")))
+        with_pace(events.where(present("user_id")).select("seq", "ts", *FRAUD_FIELDS))
         .groupBy("user_id")
         .agg(
             F.count("*").alias("n_events"),

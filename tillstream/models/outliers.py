@@ -25,6 +25,7 @@ from tillstream.functions.times import HOUR, period_no
 from tillstream.models.fraud import with_pace
 from tillstream.operators.joins import Lookup
 from tillstream.operators.ordered import stack
+from tillstream.sources.schemas import FRAUD_FIELDS
 from tillstream.workspace import materialize, measure
 
 TRAITS = {
@@ -43,11 +44,11 @@ _LEAST_UNIT = 0.02
 
 def unusual_accounts(events: DataFrame, users: DataFrame) -> DataFrame:
     """Each known user's score for each group of traits and overall, and their oddest trait."""
-    known = events.where(present("user_id"))
+    known = events.where(present("user_id")).select("seq", "ts", *FRAUD_FIELDS, "channel")
     names = [name for group in TRAITS.values() for name in group]
     trait, total, n = F.col("trait"), F.col("total"), F.col("n")
 
-    observed = materialize(stack(_habits(known), _rarities(known, users)))
+    observed = materialize(stack(_habits(known), _rarities(known.distinct(), users)))
 
     def quantile_in_trait(value: Column, share: float) -> Column:
         quantiles = {
@@ -81,7 +82,8 @@ def _habits(events: DataFrame) -> DataFrame:
         F.struct(F.lit(name).alias("trait"), F.sum(value).alias("total"), F.count(value).alias("n"))
         for name, value in values.items()
     )
-    accounts = with_pace(events).groupBy("user_id").agg(F.array(*sums).alias("traits"))
+    paced = with_pace(events.select("seq", "ts", "user_id", "event_name"))
+    accounts = paced.groupBy("user_id").agg(F.array(*sums).alias("traits"))
     return accounts.select("user_id", F.inline("traits")).where(F.col("n") > 0)
 
 

@@ -44,13 +44,12 @@ def parse_orders(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return parse_events(records, ATTRIBUTION_FIELDS, named=[ORDER_CONFIRMED], keep=keep)
 
 
-def _earliest_visit(clock: str) -> Column:
-    return F.min(
-        F.struct(
-            F.col(clock).alias("first_ts"),
-            F.col("seq").alias("first_seq"),
-            own_channel().alias("first_channel"),
-        )
+def as_first_visit(clock: str = "ts") -> Column:
+    """A visit as ``first_ts``, ``first_seq`` and ``first_channel``. The least is the earliest."""
+    return F.struct(
+        F.col(clock).alias("first_ts"),
+        F.col("seq").alias("first_seq"),
+        own_channel().alias("first_channel"),
     )
 
 
@@ -66,7 +65,7 @@ def first_visits(events: DataFrame, visit_name: str = VISIT) -> DataFrame:
     return (
         events.where(is_named(visit_name))
         .groupBy("user_id")
-        .agg(_earliest_visit("ts").alias("visit"), F.count("*").alias("n_visits"))
+        .agg(F.min(as_first_visit()).alias("visit"), F.count("*").alias("n_visits"))
         .select("user_id", "visit.first_channel", "visit.first_ts", "visit.first_seq", "n_visits")
     )
 
@@ -82,9 +81,14 @@ def first_visit_table(spark: SparkSession, path: str, history_wins: bool = False
     return KeyedTable(spark, path, FIRST_VISITS, ["user_id"], least=least)
 
 
-def with_first_channel(events: DataFrame, visits: DataFrame) -> DataFrame:
-    """Add the user's row of ``visits``, and as ``known_channel`` its channel if it has happened."""
-    joined = Lookup(visits.drop("n_visits"), "user_id").join(events, "left")
+def with_first_channel(
+    events: DataFrame, visits: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
+    """Add the user's row of ``visits``, and as ``known_channel`` its channel if it has happened.
+
+    If ``events`` is costly to compute, name cheaper rows ``like`` it to find the busy users in.
+    """
+    joined = Lookup(visits.drop("n_visits"), "user_id").join(events, "left", like=like)
     return joined.withColumn("known_channel", _channel_by_then())
 
 
@@ -107,7 +111,7 @@ def attribute_to_own_channel(events: DataFrame) -> DataFrame:
 def compare_with_arrival_order(visits: DataFrame, orders: DataFrame) -> DataFrame:
     """Each order's channel by event time and by ``arrived_at``, and whether the two differ."""
     firsts = visits.groupBy("user_id").agg(
-        _earliest_visit("ts").alias("sent"), _earliest_visit("arrived_at").alias("arrived")
+        F.min(as_first_visit()).alias("sent"), F.min(as_first_visit("arrived_at")).alias("arrived")
     )
     joined = Lookup(firsts, "user_id").join(orders, "left")
     channels = joined.select(
@@ -124,7 +128,7 @@ def first_and_last_touch(events: DataFrame, lookback: timedelta = WEEK) -> DataF
     """Each order's first-visit channel, and the last marketing visit in the look-back before it."""
     visit = F.when(is_visit(), F.struct("ts", "seq", own_channel().alias("channel")))
     timeline = running_by_user(
-        events.where(is_visit() | is_order()),
+        events.where(is_visit() | is_order()).select("seq", "ts", *ATTRIBUTION_FIELDS),
         first=Lowest(visit),
         touch=Latest(F.when(own_channel() != ORGANIC, visit)),
     )

@@ -16,7 +16,7 @@ from tillstream.functions.events import (
 )
 from tillstream.functions.times import MINUTE, interval, within
 from tillstream.operators.joins import Lookup
-from tillstream.operators.ordered import Latest, running, time_block
+from tillstream.operators.ordered import Latest, event_block, running
 from tillstream.workspace import materialize
 
 # A longer silence than this ends a session.
@@ -41,16 +41,19 @@ def sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 
 
 def page_moves(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Moves from path to path with their share of the first path's views; null is an exit."""
+    """Moves from path to path with their share of the first path's views; null is an exit.
+
+    Copies of an event count once.
+    """
     views = events.select("user_id", "ts", "seq", url_path("page").alias("path")).where(
         present("user_id") & present("path")
     )
     # Going back in time, the view before each one is the view that followed it.
     linked = running(
-        views,
+        views.distinct(),
         ["user_id"],
         [-F.unix_micros("ts"), F.bitwise_not("seq")],
-        -time_block(),
+        event_block(views, backwards=True),
         following=Latest(F.struct("ts", "path"), before=True),
     )
     to_page = F.when(within("ts", "following.ts", gap), F.col("following.path"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.events import is_cart_add, is_order, present
 from tillstream.functions.times import HOUR, period_no
 from tillstream.operators.joins import Lookup, tiled_join
-from tillstream.operators.ordered import Highest, Total, bursts, running_by_user, stack
+from tillstream.operators.ordered import Highest, Total, bursts, event_block, running, stack
 from tillstream.workspace import materialize
 
 # A longer silence than this between two adds starts a new cart.
@@ -26,11 +26,21 @@ def cart_steps(events: DataFrame) -> DataFrame:
 
 
 def with_cart_no(steps: DataFrame, gap: timedelta = CART_GAP) -> DataFrame:
-    """Number each user's carts. An order is the last step of the cart that it follows in time."""
+    """Number each user's carts. An order is the last step of the cart that it follows in time.
+
+    Copies of a step need no shuffle of their own to remove them: they only leave numbers unused.
+    """
     returns = bursts(steps, ["user_id"], gap).select("user_id", F.col("started_at").alias("ts"))
     # Neither an order nor a return after a silence has an item, and each opens the next cart.
     opens_next = F.col("item_url").isNull().cast("int")
-    numbered = running_by_user(stack(steps, returns), cart_no=Total(opens_next, before=True))
+    block = event_block(steps)
+    numbered = running(
+        stack(steps.distinct() if block is None else steps, returns),
+        ["user_id"],
+        ["ts", "seq"],
+        block,
+        cart_no=Total(opens_next, before=True),
+    )
     return numbered.where(F.col("seq").isNotNull())
 
 

@@ -7,7 +7,7 @@ from tillstream.functions.events import account_id, is_order, json_message, pres
 from tillstream.functions.privacy import SecretKey
 from tillstream.functions.times import HOUR, period_start
 from tillstream.operators.joins import Lookup, keys_with_over
-from tillstream.operators.ordered import Latest, event_block, flooded_blocks, running, stack
+from tillstream.operators.ordered import Latest, event_block, running, stack
 from tillstream.operators.payloads import decode
 from tillstream.operators.privacy import redact
 from tillstream.operators.profiles import profile_states
@@ -126,7 +126,7 @@ def _state_by_timeline(events: DataFrame, states: DataFrame) -> DataFrame:
         stack(events, states.withColumnRenamed("changed_at", "ts")),
         ["id"],
         ["ts", "seq"],
-        event_block(flooded_blocks(events)),
+        event_block(events),
         state=Latest(F.col("state")),
     )
     return timeline.where(F.col("seq").isNotNull())

@@ -15,15 +15,7 @@ from tillstream.functions.events import (
     present,
 )
 from tillstream.functions.times import HOUR, MICROSECOND, MINUTE, SECOND, period_start, shifted
-from tillstream.operators.ordered import (
-    Highest,
-    Total,
-    bursts,
-    event_block,
-    flooded_blocks,
-    running,
-    stack,
-)
+from tillstream.operators.ordered import Highest, Total, bursts, event_block, running, stack
 from tillstream.operators.payloads import parse_events
 from tillstream.operators.velocity import with_item_counts
 from tillstream.sources.schemas import FRAUD_FIELDS
@@ -88,7 +80,7 @@ def orders_after_alerts(orders: DataFrame, alerts: DataFrame, span: timedelta) -
         stack(orders, alerts.select("user_id", F.inline(F.array(raised, lapsed)))),
         ["user_id"],
         ["ts", "seq"],
-        event_block(flooded_blocks(orders)),
+        event_block(orders),
         n_alerts=Total(F.col("change")),
         last_alert_ts=Highest(F.when(F.col("change") > 0, F.col("ts"))),
     )

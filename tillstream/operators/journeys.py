@@ -22,6 +22,7 @@ def journey_steps(events: DataFrame) -> DataFrame:
 
     ``journey_no`` counts a user's journeys from 0; the last may lack its order. ``channel`` is null
     on an order, and ``previous``, the channel of the step before, is null where a journey starts.
+    Copies of an event count once.
     """
     steps = events.where(present("user_id") & (is_visit() | is_order())).select(
         "user_id", "ts", "seq", F.when(is_visit(), own_channel()).alias("channel")

@@ -3,16 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.events import or_organic, present
-from tillstream.operators.attribution import (
-    first_visit_table,
-    first_visits,
-    parse_orders,
-    parse_visits,
-    with_first_channel,
-)
+from tillstream.functions.events import ORDER_CONFIRMED, VISIT, is_order, or_organic, present
+from tillstream.operators.attribution import first_visit_table, first_visits, with_first_channel
+from tillstream.operators.payloads import parse_events
 from tillstream.sinks.folders import KeyedTable
-from tillstream.workspace import scratch_scope
+from tillstream.sources.schemas import ATTRIBUTION_FIELDS
+from tillstream.workspace import materialize, scratch_scope
 
 _ORDERS = (
     "order_id string, ts timestamp, seq bigint, user_id string, marketing_channel string, "
@@ -33,10 +29,11 @@ class OrderBook:
 
     def merge(self, records: DataFrame, load: str) -> None:
         """Merge a load of raw records, writing only the orders that it adds or changes."""
-        visits = first_visits(parse_visits(records))
-        self._visits.upsert(visits.withColumn("origin", F.lit("topic")))
-        orders = self._with_load(parse_orders(records), load)
         with scratch_scope(records.sparkSession):
+            named = [VISIT, ORDER_CONFIRMED]
+            events = materialize(parse_events(records, ATTRIBUTION_FIELDS, named=named))
+            self._visits.upsert(first_visits(events).withColumn("origin", F.lit("topic")))
+            orders = self._with_load(events.where(is_order()), load)
             joined = with_first_channel(orders, self._visits.read())
             credited = joined.withColumn("marketing_channel", or_organic("known_channel"))
             self._orders.upsert(credited.where(~F.col("stored_as").eqNullSafe(_fingerprint())))

@@ -2,7 +2,8 @@
 
 ``Window.partitionBy("user_id")`` would send a third of the data to one task if one account sent a
 third of the events. The operators here cut each key's rows into blocks of time or offsets, and
-pass only one summary row per block through a window over the whole key.
+pass only one summary row per block through a window over the whole key. Where one key floods a
+single block of time, the rows are sorted across the cluster and cut into blocks of equal size.
 """
 
 from abc import ABC, abstractmethod
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import MINUTE, period_no, within
 from tillstream.operators.skew import frequent_values
+from tillstream.workspace import materialize
 
 # A year has some 50,000 such blocks: enough to spread one key over a cluster, few enough for the
 # summaries of a key to fit in one task.
@@ -24,7 +26,8 @@ TIME_BLOCK = 10 * MINUTE
 # Offsets and record numbers go into blocks of 8,192.
 _NUMBER_BLOCK_BITS = 13
 
-# This many events of one user at one instant are a flood, such as a storm of retries makes.
+# This many events of one user in one time block are a flood: a storm of retries, a script's burst,
+# or a busy account in one batch of a stream.
 FLOOD_ROWS = 10_000
 
 
@@ -42,19 +45,26 @@ def offset_block(offset: Column | str = "record_offset") -> Column:
     return F.shiftleft(F.shiftright(offset, _NUMBER_BLOCK_BITS), _NUMBER_BLOCK_BITS)
 
 
-def flooded_blocks(events: DataFrame) -> list[int]:
-    """The time blocks that hold a flood, which no cutting by time could share among tasks."""
-    # One number stands for a user's instant: its block in the upper half, a hash in the lower.
-    instant = F.shiftleft(time_block(), 32) + F.pmod(F.xxhash64("user_id", "ts"), F.lit(2**32))
-    return sorted({number >> 32 for number in frequent_values(events, instant, FLOOD_ROWS)})
+def is_flooded(events: DataFrame) -> bool:
+    """Whether some user's events lie too close together to be shared among tasks by time."""
+    return bool(frequent_values(events, F.xxhash64("user_id", time_block()), FLOOD_ROWS))
 
 
-def event_block(floods: Sequence[int]) -> Column:
-    """``time_block``, with the ``flooded_blocks`` cut further by instant and by ``seq``."""
-    if not floods:
-        return time_block()
-    finer = F.struct("ts", offset_block("seq").alias("seq"))
-    return F.struct(time_block(), F.when(time_block().isin(*floods), finer))
+def event_block(events: DataFrame, backwards: bool = False) -> Column | None:
+    """The block for going through each user's events: their ``time_block``, or None in a flood."""
+    if is_flooded(events):
+        return None
+    return -time_block() if backwards else time_block()
+
+
+def _in_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block: Column | None
+) -> DataFrame:
+    if block is not None:
+        return rows.withColumn("_block", block)
+    # The numbers may differ each time that Spark sorts. Written down, they are the same for all.
+    in_order = rows.orderBy(*keys, *order)
+    return materialize(in_order.withColumn("_block", offset_block(F.monotonically_increasing_id())))
 
 
 @dataclass(frozen=True)
@@ -120,17 +130,18 @@ def running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    block: Column,
+    block: Column | None,
     **tallies: Tally,
 ) -> DataFrame:
     """Add each tally, taken over the key's rows in ascending ``order``. Null is a key.
 
-    ``block`` must never fall as the order rises. Each block gets an opening row that holds the
-    tallies of all earlier blocks, and is then scanned on its own. ``rows`` is read twice and
-    shuffled once, so materialize it first if it is costly to compute.
+    ``block`` must never fall as the order rises. None stands for blocks of equal size, which spread
+    any crowd for the price of another shuffle. Each block gets an opening row that holds the
+    tallies of all earlier blocks, and is then scanned on its own. ``rows`` is read twice, so
+    materialize it first if it is costly to compute.
     """
     values = {name: tally.value for name, tally in tallies.items()}
-    own = rows.withColumns({**values, "_block": block, "_own": F.lit(True)})
+    own = _in_blocks(rows, keys, order, block).withColumns({**values, "_own": F.lit(True)})
 
     position = F.struct(*order)
     summaries = own.groupBy(*keys, "_block").agg(
@@ -153,8 +164,8 @@ def running(
 
 
 def running_by_user(events: DataFrame, **tallies: Tally) -> DataFrame:
-    """``running`` over each user's events in the order of ``ts`` and ``seq``."""
-    return running(events, ["user_id"], ["ts", "seq"], time_block(), **tallies)
+    """``running`` over each user's events in the order of ``ts`` and ``seq``, without copies."""
+    return running(events.distinct(), ["user_id"], ["ts", "seq"], event_block(events), **tallies)
 
 
 def bursts(rows: DataFrame, keys: Sequence[str], gap: timedelta, **tallies: Tally) -> DataFrame:

@@ -53,6 +53,11 @@ def may_be_named(event_names: Sequence[str]) -> Column:
     return reduce(operator.or_, (text.contains(part) for part in (*event_names, "\\u")))
 
 
+def blank_unless_named(records: DataFrame, event_names: Sequence[str]) -> DataFrame:
+    """Keep every record, but spare the parse of payloads that can have none of these names."""
+    return records.withColumn("value", F.when(may_be_named(event_names), F.col("value")))
+
+
 def parse_events(
     records: DataFrame,
     fields: Sequence[str] = ALL_FIELDS,
@@ -87,7 +92,7 @@ def with_fault(records: DataFrame) -> DataFrame:
 
 def field_census(records: DataFrame) -> DataFrame:
     """Count the top-level members of all payloads by name and JSON type."""
-    spark_type = F.substring_index(F.schema_of_variant("value"), "<", 1)
+    spark_type = F.substring_index(F.schema_of_variant("value"), "<", 1).alias("type")
     json_type = (
         F.when(F.col("type").isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower("type"))
         .when(F.col("type") == "VOID", "null")
@@ -98,12 +103,13 @@ def field_census(records: DataFrame) -> DataFrame:
         payload = F.try_parse_json(F.col("value").cast("string"))
         members = records.select("ts", F.explode(payload.try_cast("map<string, variant>")))
         return materialize(
-            members.select("ts", F.col("key").alias("field_name"), spark_type.alias("type"))
+            members.groupBy(F.col("key").alias("field_name"), spark_type)
+            .agg(F.count("*").alias("n"), F.min("ts").alias("first"), F.max("ts").alias("last"))
             .groupBy("field_name", json_type.alias("json_type"))
             .agg(
-                F.count("*").alias("n_records"),
-                F.min("ts").alias("first_seen"),
-                F.max("ts").alias("last_seen"),
+                F.sum("n").alias("n_records"),
+                F.min("first").alias("first_seen"),
+                F.max("last").alias("last_seen"),
             )
             .withColumn("declared", F.col("field_name").isin(*ALL_FIELDS))
         )

@@ -33,12 +33,17 @@ def pseudonymize(events: DataFrame, key: SecretKey) -> DataFrame:
 
 
 def erase_accounts(events: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The events of all other users, and a log of how many each of the ids lost."""
+    """The events of all other users, and a log of how many each of the ids lost.
+
+    Copies of an event become one. Only that step shuffles whole rows, unless there are too many
+    ids to broadcast.
+    """
     erased = Lookup(ids, "id")
     keyed = events.withColumn("id", account_id())
-    removed = erased.join(keyed, "left_semi").groupBy("id").agg(F.count("*").alias("n_removed"))
-    log = erased.table.join(removed, "id", "left").fillna({"n_removed": 0})
-    return erased.join(keyed, "left_anti").drop("id"), log
+    removed = erased.join(keyed.select("id", "seq").distinct(), "left_semi", like=keyed)
+    counts = removed.groupBy("id").agg(F.count("*").alias("n_removed"))
+    log = erased.table.join(counts, "id", "left").fillna({"n_removed": 0})
+    return erased.join(keyed.distinct(), "left_anti", like=keyed).drop("id"), log
 
 
 def anonymity_groups(users: DataFrame) -> DataFrame:

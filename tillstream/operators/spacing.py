@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import MICROSECOND, shifted, within
 from tillstream.operators.joins import keys_with_over
-from tillstream.operators.ordered import Latest, bursts, running, stack, time_block
+from tillstream.operators.ordered import Latest, bursts, event_block, running, stack
 from tillstream.workspace import has_rows, materialize
 
 
@@ -80,7 +80,7 @@ def _pointers(instants: DataFrame, pause: timedelta) -> DataFrame:
         stack(instants, sure, pause_ends),
         ["user_id"],
         [-F.unix_micros("ts"), "pause_start", "kept"],
-        -time_block(),
+        event_block(instants, backwards=True),
         nearest=Latest(F.when(is_instant, F.struct("ts", "kept"))),
     )
     undecided = F.when(F.col("nearest.kept").isNull(), F.col("nearest.ts"))

@@ -5,8 +5,8 @@ in view, and the count falls again when the item leaves the look-back without ha
 again. The running sum of those steps is the distinct count, at the cost of a sort.
 
 A short look-back is counted within overlapping slices of time, in a single shuffle. A long one, or
-a flood of adds at one instant, would make a slice too large for a task. Then each item's adds are
-first reduced to its steps, and the sum is carried from block to block.
+a flood of one user's adds, would make a slice too large for a task. Then each item's adds are first
+reduced to its steps, and the sum is carried from block to block.
 """
 
 import math
@@ -25,7 +25,7 @@ from tillstream.functions.times import (
     shifted,
     within,
 )
-from tillstream.operators.ordered import Total, event_block, flooded_blocks, running, stack
+from tillstream.operators.ordered import Total, event_block, is_flooded, running, stack
 
 _LONGEST_SLICED = MINUTE
 
@@ -39,16 +39,16 @@ def with_item_counts(adds: DataFrame, **lookbacks: timedelta) -> DataFrame:
     An add exactly one look-back older counts. Adds at the same time count in ``seq`` order, and
     rows with the same ``seq`` become one. ``adds`` is read more than once.
     """
-    floods = flooded_blocks(adds)
-    short = {name: span for name, span in lookbacks.items() if span <= _LONGEST_SLICED}
-    if floods or not short:
-        counted, remaining = adds.distinct(), lookbacks
-    else:
-        sliced = adds.withColumn("window", overlapping_slices(max(short.values())))
+    block = event_block(adds)
+    longest_sliced = timedelta(0) if block is None else _LONGEST_SLICED
+    short = {name: span for name, span in lookbacks.items() if span <= longest_sliced}
+    long = {name: span for name, span in lookbacks.items() if span > longest_sliced}
+    counted = adds if short else adds.distinct()
+    if long:
+        counted = _count_across_blocks(counted, adds, long, block)
+    if short:
+        sliced = counted.withColumn("window", overlapping_slices(max(short.values())))
         counted = _count_in_slices(sliced, short)
-        remaining = {name: span for name, span in lookbacks.items() if name not in short}
-    if remaining:
-        counted = _count_across_blocks(counted, adds, remaining, floods)
     return counted.select(*adds.columns, *lookbacks)
 
 
@@ -66,11 +66,11 @@ def is_context(lookback: timedelta) -> Column:
 def count_sliced_adds(sliced: DataFrame, lookback: timedelta) -> DataFrame:
     """``n_items`` for adds that a stream has already cut into ``overlapping_slices``."""
     lookbacks = {"n_items": lookback}
-    floods = flooded_blocks(sliced)
-    if not floods and lookback <= _LONGEST_SLICED:
+    block = event_block(sliced)
+    if block is not None and lookback <= _LONGEST_SLICED:
         return _count_in_slices(sliced, lookbacks)
     own = sliced.where(~is_context(lookback)).drop("window")
-    return _count_across_blocks(own, sliced, lookbacks, floods)
+    return _count_across_blocks(own, sliced, lookbacks, block)
 
 
 def _count_in_slices(sliced: DataFrame, lookbacks: Mapping[str, timedelta]) -> DataFrame:
@@ -100,6 +100,7 @@ def _count_in_slices(sliced: DataFrame, lookbacks: Mapping[str, timedelta]) -> D
     )
     return (
         neighbors.select(*sliced.columns, "_is_copy", F.inline(F.array(*steps)))
+        .where(F.col("_at") < F.col("window.end"))
         .withColumns({name: F.sum(name).over(so_far) for name in lookbacks})
         .where(F.col("_is_add") & ~F.col("_is_copy") & ~is_context(max(lookbacks.values())))
         .drop("window", "_at", "_is_add", "_is_copy")
@@ -107,7 +108,7 @@ def _count_in_slices(sliced: DataFrame, lookbacks: Mapping[str, timedelta]) -> D
 
 
 def _count_across_blocks(
-    rows: DataFrame, adds: DataFrame, lookbacks: Mapping[str, timedelta], floods: list[int]
+    rows: DataFrame, adds: DataFrame, lookbacks: Mapping[str, timedelta], block: Column | None
 ) -> DataFrame:
     """Add to ``rows``, which are some or all of the ``adds``, a count for each look-back."""
     steps = (_steps(adds, span).withColumnRenamed("step", name) for name, span in lookbacks.items())
@@ -116,7 +117,7 @@ def _count_across_blocks(
         stack(rows.withColumn("_is_add", F.lit(True)), *steps),
         ["user_id"],
         ["ts", "seq", "_is_add"],
-        event_block(floods),
+        block,
         **{name: Total(F.col(name)) for name in lookbacks},
     )
     return counted.where("_is_add").drop("_is_add")
@@ -147,20 +148,20 @@ def _steps(adds: DataFrame, span: timedelta) -> DataFrame:
 def count_in_sliding_windows(sliced: DataFrame, length: timedelta, slide: timedelta) -> DataFrame:
     """Distinct items and adds per user and sliding window, from ``overlapping_slices(length)``.
 
-    A window is counted in the last slice that starts no later, which holds all of its adds. Resent
-    copies are merged first, so that a flood of them is one row in its slice.
+    A window is counted in the last slice that starts no later, which holds all of its adds. Adds
+    are shuffled once, by slice, before they are copied to their windows. In a flood they stay where
+    they are instead, and Spark's partial aggregation spreads the user by item.
     """
+    adds = sliced if is_flooded(sliced) else sliced.repartition("user_id", "window")
     return (
-        sliced.groupBy("user_id", F.col("window").alias("slice"), "ts", "item_url")
-        .agg(F.count("*").alias("n_copies"))
-        .repartition("user_id", "slice")
+        adds.withColumnRenamed("window", "slice")
         .withColumn("window_start", F.explode(_window_starts(length, slide)))
         .withColumn("window_end", shifted("window_start", length))
         .where(F.col("ts") < F.col("window_end"))
         .where(F.col("window_start") >= F.col("slice.start"))
         .where(F.col("window_end") < F.col("slice.end"))
         .groupBy("user_id", "slice", "window_start", "window_end")
-        .agg(F.count_distinct("item_url").alias("n_items"), F.sum("n_copies").alias("n_adds"))
+        .agg(F.count_distinct("item_url").alias("n_items"), F.count("*").alias("n_adds"))
         .drop("slice")
     )
 

@@ -33,13 +33,19 @@ def _replay_attribution(shop: Shop, columns: str, **options) -> tuple[DataFrame,
     return table.read(columns), rejects.read(columns)
 
 
+def _with_stored_flag(stored: DataFrame, rejected: DataFrame) -> DataFrame:
+    return stack(
+        stored.withColumn("stored", F.lit(True)), rejected.withColumn("stored", F.lit(False))
+    )
+
+
 def _stored_orders(shop: Shop) -> DataFrame:
     visits = first_visits(shop.raw_history())
     return attribution.attribute_orders(shop.history(*ATTRIBUTION_FIELDS), visits)
 
 
 def _journey_steps(shop: Shop) -> DataFrame:
-    return journeys.journey_steps(shop.history(*_VISIT_FIELDS))
+    return journeys.journey_steps(shop.raw_history())
 
 
 def attribution_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +64,19 @@ def attribution_all_events_stream(spark: SparkSession, data_dir: str) -> DataFra
     Orders take their user's first channel and all other records their own, so traffic and orders
     can be compared in one table. A row that was not ``stored`` lies among the rejects, uncut.
     """
-    stored, rejected = _replay_attribution(Shop(spark, data_dir), _STORED, all_events=True)
-    return stack(
-        stored.withColumn("stored", F.lit(True)), rejected.withColumn("stored", F.lit(False))
-    )
+    return _with_stored_flag(*_replay_attribution(Shop(spark, data_dir), _STORED, all_events=True))
+
+
+def attribution_prompt_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each order as soon as it is read, by the earliest of its user's visits known by then.
+
+    For steering campaigns during the day. An order is never revised, so one whose first visit comes
+    in a later batch keeps another channel than waiting would give it.
+    """
+    replay = Replay(spark, Shop(spark, data_dir).archive)
+    table, rejects = replay.table("attributions"), replay.table("rejects")
+    replay.play(lambda app: jobs.start_prompt_attribution(app, table, rejects))
+    return _with_stored_flag(table.read(_STORED), rejects.read(_STORED))
 
 
 def attribution_seeded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,8 +183,8 @@ def running_first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     Any behavior can then be split by the channel that won the user, without looking ahead in time.
     """
     shop = Shop(spark, data_dir)
-    visits = first_visits(shop.raw_history())
-    return attribution.with_first_channel(shop.history(*_VISIT_FIELDS), visits).select(
+    events, stored = shop.history(*_VISIT_FIELDS), shop.raw_history()
+    return attribution.with_first_channel(events, first_visits(stored), like=stored).select(
         "seq",
         "user_id",
         "event_name",
@@ -183,7 +198,7 @@ def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The first visit favors the channels that find customers, the last those that close sales.
     """
-    return attribution.first_and_last_touch(Shop(spark, data_dir).history(*ATTRIBUTION_FIELDS))
+    return attribution.first_and_last_touch(Shop(spark, data_dir).raw_history())
 
 
 def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

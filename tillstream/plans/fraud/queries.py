@@ -18,7 +18,6 @@ from tillstream.operators.fraud import LOOKBACK, CartRule
 from tillstream.operators.ordered import stack
 from tillstream.operators.velocity import with_item_counts
 from tillstream.sinks.folders import SnapshotTable, write_table
-from tillstream.sources.schemas import FRAUD_FIELDS
 from tillstream.sources.shop import Shop
 from tillstream.streaming import fraud as jobs
 from tillstream.streaming.replay import Replay
@@ -48,6 +47,18 @@ def fraud_alert_stream(spark: SparkSession, data_dir: str, min_items: int = 2) -
     return alerts.read(f"{_ALERT}, value string")
 
 
+def fraud_prompt_alert_stream(spark: SparkSession, data_dir: str, min_items: int = 2) -> DataFrame:
+    """Publish each cart alert as soon as the adds read so far prove it, waiting for nothing.
+
+    For stopping a script before it orders. Adds are judged by when they happened, so a backlog
+    raises no false alerts. A burst whose adds arrive over a minute apart may be missed.
+    """
+    replay = Replay(spark, Shop(spark, data_dir).archive)
+    alerts = replay.table("fraud-detection")
+    replay.play(lambda app: jobs.start_prompt_fraud_alerts(app, alerts, CartRule(min_items)))
+    return alerts.read(f"{_ALERT}, value string")
+
+
 def fraud_alerts(spark: SparkSession, data_dir: str, min_items: int = 2) -> DataFrame:
     """The alerts that the stream owes for the topic, worked out as a batch.
 
@@ -253,7 +264,7 @@ def fraud_classifier(
     """
     shop = Shop(spark, data_dir)
     target = target or new_folder(spark, "fraud-model")
-    behavior = account_behavior(shop.history(*FRAUD_FIELDS))
+    behavior = account_behavior(shop.raw_history())
     accounts = materialize(with_verdicts(behavior, shop.fraud_reviews(), test_from))
 
     model = FraudModel.train(accounts)
@@ -272,4 +283,4 @@ def unusual_behavior_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     edge of the ordinary, and ``oddest_trait`` says where to look first.
     """
     shop = Shop(spark, data_dir)
-    return unusual_accounts(shop.history(*FRAUD_FIELDS, "channel"), shop.users())
+    return unusual_accounts(shop.raw_history(), shop.users())

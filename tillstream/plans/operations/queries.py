@@ -9,7 +9,7 @@ from tillstream.functions.times import SECOND, utc_date
 from tillstream.operators import delivery, topic_health
 from tillstream.operators.fraud import CartRule
 from tillstream.operators.ordered import stack
-from tillstream.operators.payloads import field_census, parse_events
+from tillstream.operators.payloads import blank_unless_named, field_census, parse_events
 from tillstream.sources.shop import Shop
 from tillstream.streaming import shopping
 from tillstream.streaming.app import StreamApp, start_all
@@ -21,6 +21,8 @@ from tillstream.streaming.replay import Replay
 from tillstream.streaming.together import CoreOutputs, start_core_jobs
 from tillstream.workspace import materialize
 
+_WATCHED_NAMES = (VISIT, ADD_TO_CART, ORDER_CONFIRMED)
+
 
 def all_jobs_together_stream(spark: SparkSession, data_dir: str, min_items: int = 2) -> DataFrame:
     """Run the four core jobs as one application, and count per day what each one wrote.
@@ -123,7 +125,7 @@ def lateness_allowance_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
 
     For choosing a job's lateness, which delays all of its results in order to save these records.
     """
-    records = Shop(spark, data_dir).records()
+    records = blank_unless_named(Shop(spark, data_dir).records(), _WATCHED_NAMES)
     events = parse_events(records, ["event_name"], keep=["partition_id", "record_offset"])
     allowances = [seconds * SECOND for seconds in (0, 5, 60, 600, 3600, 86400)]
     return topic_health.losses_by_allowance(materialize(events), allowances)
@@ -142,5 +144,5 @@ def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Hours without any event are there too, since an outage sends nothing.
     """
-    events = parse_events(Shop(spark, data_dir).records(), ["event_name"])
-    return topic_health.hourly_anomalies(events, [VISIT, ADD_TO_CART, ORDER_CONFIRMED])
+    records = blank_unless_named(Shop(spark, data_dir).records(), _WATCHED_NAMES)
+    return topic_health.hourly_anomalies(parse_events(records, ["event_name"]), _WATCHED_NAMES)

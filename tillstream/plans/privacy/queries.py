@@ -9,7 +9,7 @@ from tillstream.functions.privacy import SecretKey
 from tillstream.operators import privacy
 from tillstream.operators.profiles import deleted_ids
 from tillstream.sinks.folders import write_table
-from tillstream.sources.schemas import ALL_FIELDS, text_columns
+from tillstream.sources.schemas import text_columns
 from tillstream.sources.shop import Shop
 from tillstream.streaming.enrichment import start_encrypted_enrichment
 from tillstream.streaming.replay import Replay
@@ -70,7 +70,7 @@ def erase_deleted_users(spark: SparkSession, data_dir: str, target: str | None =
     shop = Shop(spark, data_dir)
     target = target or new_folder(spark, "erasure")
     ids = deleted_ids(shop.user_changes())
-    remaining, removals = privacy.erase_accounts(shop.history(*ALL_FIELDS), ids)
+    remaining, removals = privacy.erase_accounts(shop.raw_history(), ids)
     events = write_table(remaining, f"{target}/events")
     write_table(removals, f"{target}/log")
     return events

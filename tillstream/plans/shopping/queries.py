@@ -12,7 +12,6 @@ from tillstream.models.segments import segment_shoppers
 from tillstream.operators import audience, browsing, carts
 from tillstream.operators.fraud import cart_adds
 from tillstream.sinks.folders import write_table
-from tillstream.sources.schemas import FRAUD_FIELDS
 from tillstream.sources.shop import Shop
 from tillstream.streaming import shopping as jobs
 from tillstream.streaming.replay import Replay
@@ -65,7 +64,7 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     Shows the pages that lose visitors. Queries and fragments are ignored, and a null ``to_page``
     stands for half an hour without another page.
     """
-    return browsing.page_moves(Shop(spark, data_dir).history("user_id", "page"))
+    return browsing.page_moves(Shop(spark, data_dir).raw_history())
 
 
 def items_carted_together(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +72,7 @@ def items_carted_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A ``lift`` well above 1 suggests a bundle. An order or an hour without an add ends a cart.
     """
-    steps = carts.cart_steps(Shop(spark, data_dir).history(*FRAUD_FIELDS))
+    steps = carts.cart_steps(Shop(spark, data_dir).raw_history())
     return carts.item_pairs(carts.with_cart_no(steps))
 
 

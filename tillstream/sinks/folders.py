@@ -58,6 +58,11 @@ class FolderTable:
         chosen = [folders[load] for load in (folders if loads is None else loads)]
         return self.spark.read.schema(schema).parquet(*chosen) if chosen else self._empty(schema)
 
+    def size(self, loads: Iterable[str]) -> int:
+        """The bytes that the named loads take."""
+        folders = self._folders()
+        return sum(files.total_bytes(self.spark, folders[load]) for load in loads)
+
     def discard_before(self, load: str) -> None:
         """Remove the loads with lesser names that this very object wrote. All others stay."""
         for name in [name for name in self._written_here if name < load]:
@@ -101,12 +106,17 @@ class KeyedTable:
     Of the rows ever offered for a key, the table holds the least by the ``least`` columns, or the
     greatest by the ``greatest`` columns, or else the one offered last. So an upsert that is done
     again after a crash changes nothing. An upsert writes only its own rows, and reading resolves
-    them; every ``compact_every`` upserts they are folded into one whole copy.
+    them. After every ``compact_every`` upserts they are folded into one whole copy, unless that
+    would rewrite a large table for the sake of a few small changes.
     """
 
     _WHOLE = "whole"
     _CHANGES = "changes"
 
+    # Changes are worth folding in at this share of the table's size, or once there are this many.
+    _WORTHWHILE_SHARE = 0.25
+    _MOST_CHANGES = 512
+
     def __init__(
         self,
         spark: SparkSession,
@@ -132,7 +142,7 @@ class KeyedTable:
         """Merge in ``rows``, at most one per key. Columns that they lack are stored as null."""
         live = self._live_loads()
         self._append(rows, self._CHANGES if live else self._WHOLE, live)
-        if len(live) >= self._compact_every:
+        if live and len(live) % self._compact_every == 0 and self._is_worth_compacting():
             self.compact()
 
     def compact(self) -> None:
@@ -156,6 +166,12 @@ class KeyedTable:
         resolved = rows.groupBy(*self._keys).agg(kept).select(*self._keys, "_kept.*")
         return resolved.select(*self._columns)
 
+    def _is_worth_compacting(self) -> bool:
+        whole, *changes = self._live_loads()
+        if len(changes) >= self._MOST_CHANGES:
+            return True
+        return self._loads.size(changes) >= self._loads.size([whole]) * self._WORTHWHILE_SHARE
+
     def _live_loads(self) -> list[str]:
         """The newest whole copy and the changes after it."""
         loads = self._loads.loads()

@@ -25,7 +25,8 @@ class Shop:
     def raw_history(self) -> DataFrame:
         """Stored events as they lie, with the copies that replayed batches left.
 
-        That saves a shuffle wherever copies cannot matter, as in minima and distinct counts.
+        That saves a shuffle wherever copies cannot matter, as in minima and distinct counts, and
+        for operators that look at the events before they drop the copies themselves.
         """
         return self._read("event_history", schemas.HISTORY)
 

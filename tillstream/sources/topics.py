@@ -47,7 +47,11 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. ``options`` go to Spark's connector unchanged: security, rate limits, etc."""
+    """A Kafka topic. ``options`` go to Spark's connector unchanged: security, rate limits, etc.
+
+    Unless they set ``minPartitions``, offsets are cut into a range for each core of the cluster. So
+    neither a topic with few partitions nor one crowded partition holds a job to a few tasks.
+    """
 
     servers: str
     topic: str = "events"
@@ -63,11 +67,13 @@ class KafkaTopic:
         }
 
     def read(self, spark: SparkSession) -> DataFrame:
-        rows = spark.read.load(format="kafka", **self.connector_options(Start.EARLIEST))
+        reader = spark.read.option("minPartitions", spark.sparkContext.defaultParallelism)
+        rows = reader.load(format="kafka", **self.connector_options(Start.EARLIEST))
         return records_from_kafka(rows, arrived_at=F.col("timestamp"))
 
     def stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        rows = spark.readStream.load(format="kafka", **self.connector_options(self.start))
+        reader = spark.readStream.option("minPartitions", spark.sparkContext.defaultParallelism)
+        rows = reader.load(format="kafka", **self.connector_options(self.start))
         return records_from_kafka(rows, arrived_at=F.current_timestamp())
 
     def backlog(self, spark: SparkSession, position: Position) -> int | None:

@@ -1,7 +1,7 @@
 """What all streaming jobs share: a topic, saved progress, event time, and starting and stopping."""
 
 import zlib
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import files
 from tillstream.functions.times import DAY, HOUR, interval
+from tillstream.operators.payloads import parse_events
 from tillstream.session import settings
 from tillstream.sinks import Sink
 from tillstream.sources.topics import Topic
@@ -81,8 +82,22 @@ class StreamApp:
             F.unix_micros(F.max("arrived_at")).alias("newest_arrival_micros"),
         )
 
+    def events(self, fields: Sequence[str], named: Sequence[str] = ()) -> DataFrame:
+        """The parsed records, with the ``arrived_at`` that a watermark needs."""
+        return parse_events(self.records(), fields, named=named, keep=["arrived_at"])
+
+    def watermarked(self, events: DataFrame) -> DataFrame:
+        """Make ``ts`` the event time, with a watermark that trails the newest by ``lateness``.
+
+        No event moves the watermark beyond its own arrival. Otherwise one sender whose clock is a
+        year ahead would make everybody else's records too late for a year.
+        """
+        clock = F.least("ts", "arrived_at")
+        timed = events.withColumn("_clock", clock).withWatermark("_clock", interval(self.lateness))
+        return timed.withMetadata("ts", timed.schema["_clock"].metadata).drop("_clock")
+
     def in_event_time(self, events: DataFrame) -> DataFrame:
-        """Give events a watermark that trails by ``lateness``, and jumps when the input is closed.
+        """Like ``watermarked``, with a watermark that jumps ahead when the input is closed.
 
         The closing signal is a row with only a time, in a window that never ends. So this is for
         aggregations in append mode, which never emit it.
@@ -91,7 +106,7 @@ class StreamApp:
         signals = self.spark.readStream.text(self._signals)
         end = signals.select(F.timestamp_seconds(F.col("value").cast("bigint")).alias("ts"))
         both = events.unionByName(end, allowMissingColumns=True)
-        return both.withWatermark("ts", interval(self.lateness))
+        return self.watermarked(both).drop("arrived_at")
 
     def close_input(self) -> None:
         """Tell the jobs that no record will follow, so that they release all that they hold.

@@ -11,6 +11,7 @@ from tillstream.config import Deployment, Section, secret_key
 from tillstream.functions.events import MAX_STORED_LENGTH
 from tillstream.operators.attribution import STORED_FIELDS, first_visit_table
 from tillstream.operators.fraud import CartRule
+from tillstream.sinks import Sink
 from tillstream.streaming import attribution, enrichment, fraud, landing, shopping
 from tillstream.streaming.app import StreamApp
 
@@ -19,6 +20,11 @@ def _rule(job: Section) -> CartRule:
     return CartRule(job["min_items"], **job.given("lookback"))
 
 
+def _attribution_sinks(site: Deployment) -> tuple[Sink, Sink]:
+    widths = {field: f"VARCHAR({MAX_STORED_LENGTH})" for field in STORED_FIELDS}
+    return site.sink("attributions", column_types=widths), site.sink("rejected_attributions")
+
+
 def _land(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
     """Append every record, parsed, to the events table."""
     return landing.start_landing(app, site.sink("events"), **job.given("redact_email"))
@@ -46,6 +52,12 @@ def _fraud(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
     return fraud.start_fraud_alerts(app, site.sink("alerts"), _rule(job))
 
 
+def _fraud_prompt(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
+    """Alert in event time as soon as the adds read so far break the cart rule."""
+    target = site.sink("alerts")
+    return fraud.start_prompt_fraud_alerts(app, target, _rule(job), **job.given("memory"))
+
+
 def _fraud_cooldown(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
     """Alert on the cart rule, then stay quiet about that user for a while."""
     target = site.sink("alerts")
@@ -79,14 +91,14 @@ def _cart_windows(app: StreamApp, site: Deployment, job: Section) -> StreamingQu
 
 def _attribution(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
     """Store each order with the channel of its user's first visit."""
-    widths = {field: f"VARCHAR({MAX_STORED_LENGTH})" for field in STORED_FIELDS}
-    return attribution.start_attribution(
-        app,
-        site.sink("attributions", column_types=widths),
-        site.sink("rejected_attributions"),
-        history=site.history(),
-        **job.given("all_events", "visit_name"),
-    )
+    sinks, options = _attribution_sinks(site), job.given("all_events", "visit_name")
+    return attribution.start_attribution(app, *sinks, history=site.history(), **options)
+
+
+def _attribution_prompt(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
+    """Store each order at once, by the first visit known when it is read."""
+    sinks, options = _attribution_sinks(site), job.given("all_events", "visit_name")
+    return attribution.start_prompt_attribution(app, *sinks, **options)
 
 
 def _attribution_expiry(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
@@ -137,12 +149,14 @@ JOBS: dict[str, Callable[[StreamApp, Deployment, Section], StreamingQuery]] = {
     "enrich": _enrich,
     "encrypt": _encrypt,
     "fraud": _fraud,
+    "fraud-prompt": _fraud_prompt,
     "fraud-cooldown": _fraud_cooldown,
     "fraud-timely": _fraud_timely,
     "fraud-wall-clock": _fraud_wall_clock,
     "hold-orders": _hold_orders,
     "cart-windows": _cart_windows,
     "attribution": _attribution,
+    "attribution-prompt": _attribution_prompt,
     "attribution-expiry": _attribution_expiry,
     "first-visits": _first_visits,
     "channel-counts": _channel_counts,
@@ -154,6 +168,9 @@ JOBS: dict[str, Callable[[StreamApp, Deployment, Section], StreamingQuery]] = {
 
 CORE_JOBS = ("land", "enrich", "fraud", "attribution")
 
+# The four core jobs as they wait for late records, and as they answer at once.
+JOB_GROUPS = {"core": CORE_JOBS, "prompt": ("land", "enrich", "fraud-prompt", "attribution-prompt")}
+
 
 def start_job(site: Deployment, name: str, once: bool) -> StreamingQuery:
     return JOBS[name](site.app(name, once), site, site.job(name))

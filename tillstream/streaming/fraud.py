@@ -17,14 +17,14 @@ from tillstream.operators.fraud import (
     orders_after_alerts,
     parse_cart_adds,
 )
-from tillstream.operators.ordered import Total, event_block, flooded_blocks, running, stack
-from tillstream.operators.payloads import parse_events
+from tillstream.operators.ordered import Total, event_block, running, stack
 from tillstream.operators.spacing import spaced
 from tillstream.operators.velocity import (
     count_in_sliding_windows,
     count_sliced_adds,
     is_context,
     overlapping_slices,
+    with_item_counts,
 )
 from tillstream.sinks import Sink
 from tillstream.sources.schemas import FRAUD_FIELDS
@@ -33,6 +33,10 @@ from tillstream.streaming.event_time import Carry, frontier, settled
 from tillstream.workspace import has_rows, materialize
 
 
+def _adds(app: StreamApp) -> DataFrame:
+    return parse_cart_adds(app.records(), keep=["arrived_at"])
+
+
 def _settled_slices(app: StreamApp, events: DataFrame, rule: CartRule) -> DataFrame:
     return settled(app, events, overlapping_slices(rule.lookback))
 
@@ -55,7 +59,33 @@ def start_fraud_alerts(app: StreamApp, target: Sink, rule: CartRule) -> Streamin
     def deliver(batch: Batch) -> None:
         batch.send(alert_messages(_alerts(batch.rows, rule)), target)
 
-    return app.start("fraud", _settled_slices(app, parse_cart_adds(app.records()), rule), deliver)
+    return app.start("fraud", _settled_slices(app, _adds(app), rule), deliver)
+
+
+def start_prompt_fraud_alerts(
+    app: StreamApp, target: Sink, rule: CartRule, memory: timedelta = MINUTE
+) -> StreamingQuery:
+    """Alert on an add, once, in the first batch that shows it to break the rule in event time.
+
+    A record that comes later can only raise a count, so an alert need not wait and is never false.
+    Its ``n_items`` is the count known at that time. An add is remembered for ``memory`` after it
+    arrived, and so a burst is missed only if its adds arrive further apart than that.
+    """
+    job = "fraud-prompt"
+    if memory < rule.lookback:
+        raise ValueError("adds must be remembered for at least the rule's look-back")
+    adds = _adds(app).withColumn("alerted", F.lit(False))
+    recent = Carry(app, job, adds.schema)
+
+    def deliver(batch: Batch) -> None:
+        known = stack(batch.rows, recent.read(batch))
+        counted = materialize(with_item_counts(known, n_items=rule.lookback))
+        batch.send(alert_messages(counted.where(rule.is_broken() & ~F.col("alerted"))), target)
+        kept = counted.where(within("arrived_at", frontier(batch.rows, "arrived_at"), memory))
+        alerted = F.col("alerted") | rule.is_broken()
+        recent.write(batch, kept.withColumn("alerted", alerted).drop("n_items"))
+
+    return app.start(job, adds, deliver)
 
 
 def start_fraud_alerts_with_cooldown(
@@ -72,7 +102,7 @@ def start_fraud_alerts_with_cooldown(
         still_pausing = sent.where(within("ts", frontier(batch.rows), cooldown))
         pauses.write(batch, still_pausing.select("user_id", "ts"))
 
-    return app.start(job, _settled_slices(app, parse_cart_adds(app.records()), rule), deliver)
+    return app.start(job, _settled_slices(app, _adds(app), rule), deliver)
 
 
 def start_fraud_alerts_for_timely_adds(
@@ -86,12 +116,12 @@ def start_fraud_alerts_for_timely_adds(
     """Judge the adds that reached the topic within ``allowance``, and send the others to ``late``.
 
     Late adds never meet the watermark, so the application's lateness need only cover the allowance
-    and the senders' clock errors. ``cleared`` receives the timely adds that raised no alert.
+    and the lag between partitions. ``cleared`` receives the timely adds that raised no alert.
     """
-    adds = parse_cart_adds(app.records(), keep=["arrived_at"])
+    adds = _adds(app)
     is_timely = within("ts", "arrived_at", allowance)
     patient = replace(app, lateness=max(app.lateness, allowance))
-    slices = _settled_slices(patient, adds.where(is_timely).drop("arrived_at"), rule)
+    slices = _settled_slices(patient, adds.where(is_timely), rule)
 
     def deliver(batch: Batch) -> None:
         was_held = F.col("window").isNotNull()
@@ -116,8 +146,7 @@ def start_sliding_cart_windows(
         windows = count_in_sliding_windows(batch.rows, rule.lookback, slide)
         batch.send(windows.where(rule.is_broken()), target)
 
-    slices = _settled_slices(app, parse_cart_adds(app.records()), rule)
-    return app.start("cart-windows", slices, deliver, single_pass=True)
+    return app.start("cart-windows", _settled_slices(app, _adds(app), rule), deliver)
 
 
 def start_holding_orders(
@@ -126,9 +155,7 @@ def start_holding_orders(
     """Send to ``review`` each order placed at most ``span`` after an alert on its user."""
     job = "hold-orders"
     recent = Carry(app, job, "user_id string, ts timestamp, n_alerts bigint")
-    events = parse_events(
-        app.records(), (*FRAUD_FIELDS, "order_id"), named=[ADD_TO_CART, ORDER_CONFIRMED]
-    )
+    events = app.events((*FRAUD_FIELDS, "order_id"), named=[ADD_TO_CART, ORDER_CONFIRMED])
 
     def deliver(batch: Batch) -> None:
         raised = _alerts(cart_adds(batch.rows, keep=["window"]), rule)
@@ -156,7 +183,7 @@ def start_fraud_alerts_by_wall_clock(
     adds = parse_cart_adds(app.records()).withColumn("seen_at", F.current_timestamp())
 
     def deliver(batch: Batch) -> None:
-        now = F.timestamp_micros(F.lit(batch.rows.select(F.unix_micros("seen_at")).first()[0]))
+        now = frontier(batch.rows, "seen_at")
         tracked = tracker.read(batch).where(within("seen_at", now, rule.lookback))
         # A tracked item has no position, and so counts before every add of this batch.
         items = materialize(
@@ -169,7 +196,7 @@ def start_fraud_alerts_by_wall_clock(
             stack(batch.rows, items.select("user_id", "first.*", F.lit(1).alias("new_item"))),
             ["user_id"],
             ["ts", "seq", is_add],
-            event_block(flooded_blocks(batch.rows)),
+            event_block(batch.rows),
             n_items=Total(F.col("new_item")),
         )
         alerts = alert_messages(counted.where(is_add & rule.is_broken()))

@@ -3,7 +3,6 @@
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.times import interval
 from tillstream.operators.payloads import parse_events
 from tillstream.operators.privacy import redact
 from tillstream.sinks import Sink
@@ -31,6 +30,6 @@ def start_dropping_resent(app: StreamApp, target: Sink, forget: bool = False) ->
     identity = F.concat(header.cast("binary"), F.coalesce("value", F.lit(b"")))
     records = thinned(app.records().withColumn("digest", F.unhex(F.sha2(identity, 256))), "digest")
     if forget:
-        records = records.withWatermark("ts", interval(app.lateness))
+        records = app.watermarked(records)
     firsts = records.dropDuplicates(["ts", "digest"]).drop("digest")
     return app.forward("drop-resent", firsts, target)

@@ -13,7 +13,7 @@ from tillstream.operators.browsing import SESSION_GAP, sessions
 from tillstream.operators.carts import CART_GAP, is_cart_step, top_items, unordered_items
 from tillstream.operators.fraud import parse_cart_adds
 from tillstream.operators.ordered import stack
-from tillstream.operators.payloads import may_be_named, parse_events
+from tillstream.operators.payloads import blank_unless_named, decode
 from tillstream.operators.skew import leaders
 from tillstream.sinks import Sink
 from tillstream.sinks.folders import KeyedTable
@@ -26,7 +26,7 @@ from tillstream.workspace import materialize
 
 def start_sessions(app: StreamApp, table: Sink, gap: timedelta = SESSION_GAP) -> StreamingQuery:
     """Store each session of a known user once no late event can extend it."""
-    events = parse_events(app.records(), ("user_id", "event_name", "channel"))
+    events = app.events(("user_id", "event_name", "channel"))
     closed = sessions(app.in_event_time(events.where(present("user_id"))), gap)
     return app.forward("sessions", closed, table)
 
@@ -42,10 +42,10 @@ def start_abandoned_carts(
     open_carts = Carry(app, job, "seq bigint, ts timestamp, user_id string, item_url string")
 
     # Other records keep only their time, and so take one row of state per minute between them.
-    of_interest = F.when(may_be_named([ADD_TO_CART, ORDER_CONFIRMED]), F.col("value"))
-    events = parse_events(app.records().withColumn("value", of_interest), FRAUD_FIELDS)
-    steps_and_ticks = events.select(
+    records = blank_unless_named(app.records(), [ADD_TO_CART, ORDER_CONFIRMED])
+    steps_and_ticks = decode(records, FRAUD_FIELDS).select(
         "ts",
+        "arrived_at",
         F.when(is_cart_step(), F.col("seq")).alias("seq"),
         F.when(is_cart_step(), F.col("user_id")).alias("user_id"),
         F.when(is_cart_add(), F.col("item_url")).alias("item_url"),
@@ -82,10 +82,9 @@ def start_top_items(app: StreamApp, table: KeyedTable, places: int = 10) -> Stre
     """
 
     def by_day(rows: DataFrame) -> DataFrame:
-        timed = rows.withWatermark("ts", interval(app.lateness))
-        return timed.select(_day(), "item_url", "user_id")
+        return app.watermarked(rows).select(_day(), "item_url", "user_id")
 
-    adds = parse_cart_adds(app.records()).drop("seq")
+    adds = parse_cart_adds(app.records(), keep=["arrived_at"]).drop("seq")
     distinct_adds = by_day(thinned(adds, "ts", "item_url", "user_id")).dropDuplicates()
     counts = (
         stack(distinct_adds.withColumn("is_first", F.lit(True)), by_day(adds))
@@ -129,9 +128,7 @@ def start_heavy_users(app: StreamApp, table: KeyedTable, share: float = 0.01) ->
     busiest = leaders(F.col("user_id"), math.ceil(2 / share), math.ceil(20 / share))
     heavy = F.filter("users", lambda user: user["count"] >= 0.75 * share * F.col("n_day"))
     days = (
-        parse_events(app.records(), ["user_id"])
-        .where(present("user_id"))
-        .withWatermark("ts", interval(app.lateness))
+        app.watermarked(app.events(["user_id"]).where(present("user_id")))
         .groupBy(_day())
         .agg(F.count("*").alias("n_day"), busiest.alias("users"))
         .select(utc_date("window.start").alias("event_date"), "n_day", heavy.alias("users"))
