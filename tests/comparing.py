@@ -1,6 +1,7 @@
 """Comparing Spark results with the plain-SQL definitions, which DuckDB runs."""
 
 import math
+from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -56,9 +57,12 @@ def assert_rows(actual: list[tuple], expected: list[tuple]) -> None:
 
 
 def largest_share(rows: DataFrame) -> float:
-    """The part of the rows that lies in the fullest partition."""
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
+    """The part of the rows that lies in the fullest partition.
+
+    All columns are fetched, or Spark would leave out the very steps that compute them.
+    """
+    placed = rows.withColumn("partition", F.spark_partition_id()).toArrow()
+    return max(Counter(placed["partition"].to_pylist()).values()) / placed.num_rows
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
