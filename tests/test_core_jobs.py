@@ -1,4 +1,7 @@
-"""Landing, enrichment, cart alerts and attribution, on tapes whose results are worked by hand."""
+"""Landing, enrichment, cart alerts and attribution, on tapes whose results are worked by hand.
+
+All the users and e-mail addresses are made up for the tests.
+"""
 
 import json
 
@@ -135,6 +138,14 @@ def test_enrichment_reads_the_user_table_once_per_run(spark, live):
     assert json.loads(message)["country_code"] == "GB"
 
 
+def test_enrichment_can_redact_the_addresses_in_pages(spark, live):
+    users = tapes.frame(spark, "shop_users", CORE_USERS)
+    live.send([(0, visit("1", page="/news?to=a%40shop.example&issue=7"))])
+    live.run(lambda app: start_enrichment(app, users, live.table("messages"), redact_pages=True))
+    [(message,)] = live.rows("messages", "value string")
+    assert json.loads(message)["page"] == "/news?to=[Redacted]&issue=7"
+
+
 def test_the_strict_rule_alerts_at_the_fifth_item(live):
     live.send(CORE_TAPE)
     live.finish(lambda app: start_fraud_alerts(app, live.table("alerts"), CartRule(min_items=5)))
@@ -194,6 +205,19 @@ def test_a_first_visit_outlasts_restarts_and_yields_to_an_earlier_one(live):
     assert live.rows("stored", ATTRIBUTION) == [("1", "o1", "email"), ("2", "o2", "ads")]
 
 
+def test_an_order_beyond_the_lateness_is_still_stored(live):
+    def start(app):
+        return start_attribution(app, live.table("stored"), live.table("rejects"))
+
+    live.send([(0, visit("1", "ads")), (5000, order("2", "o1"))])
+    live.run(start)
+    live.send([(10, order("1", "overdue"))], arrival=5001)
+    live.run(start)
+    live.send([(6000, order("2", "o2"))])
+    live.run(start)
+    assert live.rows("stored", ATTRIBUTION) == [("1", "overdue", "ads"), ("2", "o1", "organic")]
+
+
 def test_wide_values_are_rejected_uncut_and_visits_can_have_another_name(live):
     fits, too_wide = "\U0001f6d2" * 50, "c" * 51
     live.send(

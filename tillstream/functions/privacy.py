@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # The text that stands in for a removed value.
 REDACTED = "[Redacted]"
 
+# The at sign, plain and percent-encoded.
+AT_SIGNS = ("@", "%40")
+
 # An e-mail address, with its at sign plain or percent-encoded. A match may start only where a run
 # of name characters starts or the last match ended, and never gives characters back, so a search
 # takes linear time even in a long page without any address.
@@ -22,7 +25,8 @@ _OUTER_PAD = 0x5C
 
 
 def _may_hold_address(text: Column) -> Column:
-    return text.contains("@") | text.contains("%40")
+    plain, encoded = AT_SIGNS
+    return text.contains(plain) | text.contains(encoded)
 
 
 def without_addresses(text: Column) -> Column:

@@ -17,8 +17,10 @@ from tillstream.functions.times import DAY, WEEK, micros, micros_between, utc_da
 from tillstream.models import scoring
 from tillstream.workspace import materialize
 
-# Channels are hashed into this many features, so a new channel needs no change to the model.
-_CHANNEL_SLOTS = 16
+_COUNTS = ("n_events", "n_visits", "n_adds", "n_orders")
+
+# Visits are counted by a hash of their channel, so a new channel needs no change to the model.
+_SLOTS = tuple(f"n_visits_in_slot_{number}" for number in range(16))
 
 
 def order_scores(events: DataFrame, cut: datetime, horizon: timedelta = 2 * WEEK) -> DataFrame:
@@ -27,39 +29,49 @@ def order_scores(events: DataFrame, cut: datetime, horizon: timedelta = 2 * WEEK
     The model learns the same task one horizon earlier, where the outcome is known by the cut. So
     no event from the cut on touches any score.
     """
-    model = scoring.fit(
-        materialize(_users_at(events, cut - horizon, horizon)), _features(), F.col("did_order")
-    )
-    users = _users_at(events, cut, horizon)
-    scored = scoring.with_score(users, model, _features(), "order_score")
+    days = materialize(_days(events, cut, horizon))
+    examples = materialize(_users_at(days, cut - horizon, horizon))
+    model = scoring.fit(examples, _features(), F.col("did_order"))
+    scored = scoring.with_score(_users_at(days, cut, horizon), model, _features(), "order_score")
     return scored.select("user_id", "did_order", "order_score")
 
 
-def _users_at(events: DataFrame, cut: datetime, horizon: timedelta) -> DataFrame:
+def _days(events: DataFrame, cut: datetime, horizon: timedelta) -> DataFrame:
+    """Each user's counts and last ``ts`` per day. A day with a cut in it has a row on each side."""
+    slot = F.when(is_visit(), F.pmod(F.xxhash64(own_channel()), F.lit(len(_SLOTS))))
+    return (
+        events.where(present("user_id") & (F.col("ts") < cut + horizon))
+        .withColumn("slot", slot)
+        .groupBy("user_id", utc_date("ts"), F.col("ts") < cut - horizon, F.col("ts") < cut)
+        .agg(
+            F.max("ts").alias("ts"),
+            F.count("*").alias("n_events"),
+            F.count_if(is_visit()).alias("n_visits"),
+            F.count_if(is_named(ADD_TO_CART)).alias("n_adds"),
+            F.count_if(is_order()).alias("n_orders"),
+            *(F.count_if(F.col("slot") == n).alias(name) for n, name in enumerate(_SLOTS)),
+        )
+        .select("user_id", "ts", *_COUNTS, *_SLOTS)
+    )
+
+
+def _users_at(days: DataFrame, cut: datetime, horizon: timedelta) -> DataFrame:
     """What was known of each user at ``cut``, and whether they ordered within the horizon."""
     known = F.col("ts") < cut
-    slot = F.pmod(F.xxhash64(own_channel()), F.lit(_CHANNEL_SLOTS))
-    visits_by_slot = (F.count_if(known & is_visit() & (slot == n)) for n in range(_CHANNEL_SLOTS))
     idle_days = micros_between(F.max(F.when(known, F.col("ts"))), F.lit(cut)) / micros(DAY)
     return (
-        events.where(present("user_id") & (F.col("ts") < cut + horizon))
+        days.where(F.col("ts") < cut + horizon)
         .groupBy("user_id")
         .agg(
-            F.count_if(known).alias("n_events"),
-            F.count_if(known & is_visit()).alias("n_visits"),
-            F.count_if(known & is_named(ADD_TO_CART)).alias("n_adds"),
-            F.count_if(known & is_order()).alias("n_orders"),
-            F.count_distinct(F.when(known, utc_date("ts"))).alias("n_days"),
+            *(F.sum(F.when(known, F.col(name))).alias(name) for name in (*_COUNTS, *_SLOTS)),
+            F.count_if(known).alias("n_days"),
             idle_days.alias("idle_days"),
-            F.array(*visits_by_slot).alias("visits_by_slot"),
-            F.max(~known & is_order()).alias("did_order"),
+            F.max(~known & (F.col("n_orders") > 0)).alias("did_order"),
         )
-        .where(F.col("n_events") > 0)
+        .where(F.col("n_days") > 0)
     )
 
 
 def _features() -> list[Column]:
-    amounts = ("n_events", "n_visits", "n_adds", "n_orders", "n_days", "idle_days")
-    visits, n_visits = F.col("visits_by_slot"), F.col("n_visits")
-    channel_mix = (visits[slot] / (n_visits + 2) for slot in range(_CHANNEL_SLOTS))
-    return [*map(F.log1p, amounts), *channel_mix]
+    channel_mix = (F.col(slot) / (F.col("n_visits") + 2) for slot in _SLOTS)
+    return [*map(F.log1p, (*_COUNTS, "n_days", "idle_days")), *channel_mix]

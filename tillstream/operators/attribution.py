@@ -20,13 +20,15 @@ from tillstream.functions.events import (
     is_visit,
     or_organic,
     own_channel,
+    present,
 )
-from tillstream.functions.times import WEEK, floor_to, within
+from tillstream.functions.times import DAY, WEEK, floor_to, within
 from tillstream.operators.joins import Lookup
 from tillstream.operators.ordered import Latest, Lowest, running_by_user
 from tillstream.operators.payloads import parse_events
 from tillstream.sinks.folders import KeyedTable
 from tillstream.sources.schemas import ATTRIBUTION_FIELDS
+from tillstream.workspace import materialize
 
 # The text columns of the attribution table.
 STORED_FIELDS = ("user_id", "order_id", "marketing_channel")
@@ -124,6 +126,67 @@ def compare_with_arrival_order(visits: DataFrame, orders: DataFrame) -> DataFram
     return channels.withColumn("differs", F.col("event_time_channel") != F.col("arrival_channel"))
 
 
+def compare_with_linked_accounts(
+    events: DataFrame, visits: DataFrame, groups: DataFrame
+) -> DataFrame:
+    """Each order's channel by its own user's first visit, and by the first in that user's group."""
+    members = materialize(groups.join(visits.drop("n_visits"), "user_id", "left"))
+    earliest = (
+        members.where(F.col("first_seq").isNotNull())
+        .groupBy("group_id")
+        .agg(F.min(F.struct("first_ts", "first_seq", "first_channel")).alias("shared"))
+    )
+    both_visits = Lookup(Lookup(earliest, "group_id").join(members, "left"), "user_id")
+    return both_visits.join(events.where(is_order())).select(
+        "seq",
+        "user_id",
+        "order_id",
+        "group_id",
+        "group_size",
+        or_organic(_channel_by_then()).alias("account_channel"),
+        or_organic(_channel_by_then(visit="shared.")).alias("group_channel"),
+    )
+
+
+def orders_by_memory(
+    events: DataFrame, visits: DataFrame, memories_in_days: Sequence[int]
+) -> DataFrame:
+    """Per channel, the orders after a first visit, and those within each memory of that visit."""
+
+    def within_days(days: int) -> Column:
+        n_within = F.count_if(within("first_ts", "ts", days * DAY))
+        return F.struct(F.lit(days).alias("memory_days"), n_within.alias("n_within"))
+
+    orders = with_first_channel(events.where(is_order()), visits)
+    return (
+        orders.where(F.col("known_channel").isNotNull())
+        .groupBy(F.col("known_channel").alias("marketing_channel"))
+        .agg(F.count("*").alias("n"), F.array(*map(within_days, memories_in_days)).alias("counts"))
+        .select("marketing_channel", F.inline("counts"), F.col("n").alias("n_orders"))
+    )
+
+
+def repeated_orders(confirmations: DataFrame) -> DataFrame:
+    """Each order id that was confirmed more than once, and the ``kind`` of repeat."""
+    user = F.struct("user_id")
+    kind = (
+        F.when(F.min(user) != F.max(user), "conflict")
+        .when(F.min("ts") != F.max("ts"), "reconfirmed")
+        .otherwise("resent")
+    )
+    return (
+        confirmations.where(present("order_id"))
+        .groupBy("order_id")
+        .agg(
+            kind.alias("kind"),
+            F.count("*").alias("n_confirmations"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
+        .where(F.col("n_confirmations") > 1)
+    )
+
+
 def first_and_last_touch(events: DataFrame, lookback: timedelta = WEEK) -> DataFrame:
     """Each order's first-visit channel, and the last marketing visit in the look-back before it."""
     visit = F.when(is_visit(), F.struct("ts", "seq", own_channel().alias("channel")))

@@ -84,13 +84,19 @@ def _least_neighbors(edges: DataFrame, seed: int) -> DataFrame:
     return edges.groupBy("node").agg(least["name"].alias("label"))
 
 
+def _shared(links: DataFrame) -> DataFrame:
+    """The links to addresses with several users. Most have one, and lead nowhere."""
+    addresses = links.groupBy("address").count().where(F.col("count") > 1)
+    return Lookup(addresses, "address").join(links, "left_semi")
+
+
 def distances_from(sources: DataFrame, links: DataFrame) -> DataFrame:
     """The fewest links from each connected user to a source, and the least source that near.
 
     A breadth-first search from all sources at once. A user's neighbors lie at most one level
     away, so each level is checked only against the two before it.
     """
-    links = materialize(links.where(F.col("address").isNotNull()))
+    links = materialize(_shared(materialize(links.where(F.col("address").isNotNull()))))
     nearest = F.min("nearest_source").alias("nearest_source")
     start = sources.select("user_id", F.col("user_id").alias("nearest_source"))
     levels = [Lookup(start, "user_id")]

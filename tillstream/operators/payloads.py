@@ -43,19 +43,19 @@ def decode(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     return rows.withColumns({**members, "readable": readable}).drop("_parsed", "_payload")
 
 
-def may_be_named(event_names: Sequence[str]) -> Column:
-    """A byte search that rules out most other events before they cost a JSON parse.
+def may_hold(texts: Sequence[str]) -> Column:
+    """A byte search that rules out most payloads without these texts before they cost a parse.
 
-    A payload can hold a name made of letters, digits and underscores only by spelling it out or by
+    A payload can hold a printable text without quotes and slashes only by spelling it out or by
     using a Unicode escape.
     """
-    text = F.col("value").cast("string")
-    return reduce(operator.or_, (text.contains(part) for part in (*event_names, "\\u")))
+    payload = F.col("value").cast("string")
+    return reduce(operator.or_, (payload.contains(text) for text in (*texts, "\\u")))
 
 
 def blank_unless_named(records: DataFrame, event_names: Sequence[str]) -> DataFrame:
     """Keep every record, but spare the parse of payloads that can have none of these names."""
-    return records.withColumn("value", F.when(may_be_named(event_names), F.col("value")))
+    return records.withColumn("value", F.when(may_hold(event_names), F.col("value")))
 
 
 def parse_events(
@@ -70,7 +70,7 @@ def parse_events(
     With ``named``, only the events with one of those names.
     """
     if named:
-        candidates = records.where(may_be_named(named))
+        candidates = records.where(may_hold(named))
         events = decode(candidates, fields).where(F.col("event_name").isin(*named))
     else:
         events = decode(records, fields)

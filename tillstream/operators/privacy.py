@@ -23,6 +23,25 @@ def redact_addresses(events: DataFrame, columns: Sequence[str] = ("page", "item_
     return events.withColumns({"n_redacted": n_redacted, **cleaned})
 
 
+def address_leaks(events: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Per field and event name, the events that have an e-mail address somewhere in that field."""
+    found = (
+        F.struct(F.lit(name).alias("field_name"), count_addresses(F.col(name)).alias("n"))
+        for name in fields
+    )
+    return (
+        events.select("ts", "event_name", F.inline(F.array(*found)))
+        .where(F.col("n") > 0)
+        .groupBy("field_name", "event_name")
+        .agg(
+            F.count("*").alias("n_records"),
+            F.sum("n").alias("n_addresses"),
+            F.min("ts").alias("first_seen"),
+            F.max("ts").alias("last_seen"),
+        )
+    )
+
+
 def pseudonymize(events: DataFrame, key: SecretKey) -> DataFrame:
     """Replace ``user_id`` and ``order_email`` by tokens that can still be counted and joined."""
     tokens = {

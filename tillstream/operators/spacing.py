@@ -95,6 +95,7 @@ def _pointers(instants: DataFrame, pause: timedelta) -> DataFrame:
 
 
 def _follow_and_double(instants: DataFrame) -> DataFrame:
+    """One pass. An instant that nothing points to can never be kept, and is forgotten."""
     pointing = instants.where(F.col("next_ts").isNotNull())
     targets = pointing.select(
         F.struct("user_id", "ts").alias("target"), F.col("next_ts").alias("beyond")
@@ -103,15 +104,19 @@ def _follow_and_double(instants: DataFrame) -> DataFrame:
     doubled = pointing.join(targets, points_at).select(
         "user_id", "ts", F.col("beyond").alias("next_ts")
     )
-    itself_and_next = F.explode(F.array_compact(F.array("ts", "next_ts")))
-    kept = instants.where("kept").select("user_id", itself_and_next.alias("ts"), "kept")
-    return _merged(stack(kept, doubled))
+    itself_and_next = F.array_compact(F.array(F.when(F.col("kept"), F.col("ts")), "next_ts"))
+    reachable = instants.select(
+        "user_id",
+        F.explode(itself_and_next).alias("ts"),
+        F.coalesce("kept", F.lit(False)).alias("kept"),
+    )
+    return _merged(stack(reachable, doubled)).where(F.col("kept").isNotNull())
 
 
 def _merged(facts: DataFrame) -> DataFrame:
     """One row per instant that is kept or points somewhere."""
     return (
-        facts.where(F.col("kept") | F.col("next_ts").isNotNull())
-        .groupBy("user_id", "ts")
+        facts.groupBy("user_id", "ts")
         .agg(F.max("kept").alias("kept"), F.max("next_ts").alias("next_ts"))
+        .where(F.col("kept") | F.col("next_ts").isNotNull())
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.events import is_order, own_channel
-from tillstream.operators import attribution, audience, fraud, journeys
+from tillstream.operators import attribution, audience, fraud, journeys, links
 from tillstream.operators.attribution import STORED_FIELDS, first_visits, parse_orders, parse_visits
 from tillstream.operators.markov import removal_effects
 from tillstream.operators.order_book import OrderBook
@@ -167,6 +167,40 @@ def attribution_arrival_order_audit(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
+def repeated_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that the topic confirms more than once, and that attribution so credits again.
+
+    ``kind`` says where to look: 'resent' is a sender's retry at one instant, 'reconfirmed' a later
+    confirmation by the same user, and 'conflict' one order id under different users.
+    """
+    return attribution.repeated_orders(parse_orders(Shop(spark, data_dir).records()))
+
+
+def attribution_memory_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each channel's orders come within a day to four weeks of the first visit.
+
+    For choosing how long the expiring attribution job remembers a visit. A short memory takes the
+    credit from the channels whose users are slow to buy.
+    """
+    shop = Shop(spark, data_dir)
+    events, visits = shop.history("user_id", "event_name"), first_visits(shop.raw_history())
+    return attribution.orders_by_memory(events, visits, (1, 3, 7, 14, 28))
+
+
+def linked_account_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each known user's order under its own first channel, and under that of its linked accounts.
+
+    A buyer who orders as a guest and then signs up looks like a new customer won by another
+    channel. Shared order e-mails tell that they are one; a large ``group_size`` warns of an
+    address that strangers share.
+    """
+    shop = Shop(spark, data_dir)
+    groups = links.account_groups(links.address_links(shop.raw_history()))
+    events = shop.history("user_id", "event_name", "order_id")
+    visits = first_visits(shop.raw_history())
+    return attribution.compare_with_linked_accounts(events, visits, groups)
+
+
 def first_touch_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channel and time of each user's first stored visit, and their number of visits.
 

@@ -5,11 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.privacy import SecretKey
+from tillstream.functions.privacy import AT_SIGNS, SecretKey
 from tillstream.operators import privacy
+from tillstream.operators.enrichment import ENRICHED_FIELDS
+from tillstream.operators.payloads import may_hold, parse_events
 from tillstream.operators.profiles import deleted_ids
 from tillstream.sinks.folders import write_table
-from tillstream.sources.schemas import text_columns
+from tillstream.sources.schemas import ALL_FIELDS, text_columns
 from tillstream.sources.shop import Shop
 from tillstream.streaming.enrichment import start_encrypted_enrichment
 from tillstream.streaming.replay import Replay
@@ -86,6 +88,18 @@ def redact_emails_in_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return privacy.redact(events).select("seq", "page", "item_url", "order_email", "n_redacted")
 
 
+def address_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields of which events carry e-mail addresses, other than the one meant for them.
+
+    Redacting ``order_email`` misses these. ``is_published`` marks the fields that enrichment passes
+    on to other teams, and so the senders to fix first.
+    """
+    records = Shop(spark, data_dir).records().where(may_hold(AT_SIGNS))
+    fields = [name for name in ALL_FIELDS if name != "order_email"]
+    leaks = privacy.address_leaks(parse_events(records), fields)
+    return leaks.withColumn("is_published", F.col("field_name").isin(*ENRICHED_FIELDS))
+
+
 def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users the published profile singles out, and how many a coarser one would.
 

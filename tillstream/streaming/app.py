@@ -105,8 +105,7 @@ class StreamApp:
         files.make_folder(self.spark, self._signals)
         signals = self.spark.readStream.text(self._signals)
         end = signals.select(F.timestamp_seconds(F.col("value").cast("bigint")).alias("ts"))
-        both = events.unionByName(end, allowMissingColumns=True)
-        return self.watermarked(both).drop("arrived_at")
+        return self.watermarked(events.unionByName(end, allowMissingColumns=True))
 
     def close_input(self) -> None:
         """Tell the jobs that no record will follow, so that they release all that they hold.

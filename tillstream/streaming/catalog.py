@@ -38,7 +38,8 @@ def _drop_resent(app: StreamApp, site: Deployment, job: Section) -> StreamingQue
 def _enrich(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
     """Republish events with their user's profile and without the e-mail address."""
     counters = site.optional_sink("quality_counters", key=["arrival_hour"])
-    return enrichment.start_enrichment(app, site.users(), site.sink("processed_events"), counters)
+    target, options = site.sink("processed_events"), job.given("redact_pages")
+    return enrichment.start_enrichment(app, site.users(), target, counters, **options)
 
 
 def _encrypt(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:

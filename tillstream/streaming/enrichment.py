@@ -15,6 +15,7 @@ from tillstream.operators.enrichment import (
     outcome_counts,
     snapshot_users,
 )
+from tillstream.operators.privacy import redact_addresses
 from tillstream.sinks import Sink
 from tillstream.streaming.app import Batch, StreamApp
 from tillstream.workspace import materialize, measure
@@ -23,22 +24,30 @@ log = logging.getLogger(__name__)
 
 
 def start_enrichment(
-    app: StreamApp, users: DataFrame, target: Sink, counters: Sink | None = None
+    app: StreamApp,
+    users: DataFrame,
+    target: Sink,
+    counters: Sink | None = None,
+    redact_pages: bool = False,
 ) -> StreamingQuery:
     """Publish each event of a known user as JSON, with the profile and without the e-mail address.
 
     ``users`` is read once, now; a restart picks up a newer table. With ``counters``, each batch
-    also reports how many of its records were enriched and why the others were not.
+    also reports how many of its records were enriched and why the others were not. With
+    ``redact_pages``, e-mail addresses inside ``page`` are redacted as well.
     """
     snapshot = snapshot_users(users)
 
+    def messages(matched: DataFrame) -> DataFrame:
+        return enriched_messages(redact_addresses(matched, ["page"]) if redact_pages else matched)
+
     def publish(batch: Batch) -> None:
-        batch.send(enriched_messages(match_users(batch.rows, snapshot)), target)
+        batch.send(messages(match_users(batch.rows, snapshot)), target)
 
     def publish_and_count(batch: Batch) -> None:
         everything = match_users(batch.rows, snapshot, keep_unmatched=True)
         events = materialize(everything.drop("item_url", "order_email", "channel"))
-        batch.send(enriched_messages(events.where("matched")), target)
+        batch.send(messages(events.where("matched")), target)
         _report(batch, outcome_counts(events), counters)
 
     deliver = publish if counters is None else publish_and_count
