@@ -10,7 +10,7 @@ import pytest
 from tests import tapes
 from tests.comparing import ask, assert_same, rows_of, run_sql
 from tests.rough_replay import play_roughly
-from tests.tapes import add, visit
+from tests.tapes import add, order, visit
 from tillstream.functions.times import DAY, MICROSECOND, SECOND
 from tillstream.operators.fraud import CartRule
 from tillstream.plans.definitions import sql_definitions
@@ -19,6 +19,11 @@ from tillstream.plans.landing.queries import drop_resent_records_stream
 from tillstream.plans.operations.queries import stream_progress_report
 from tillstream.session import settings
 from tillstream.sources.topics import FolderTopic
+from tillstream.streaming.attribution import (
+    daily_channel_counts,
+    daily_channel_table,
+    start_daily_channel_counts,
+)
 from tillstream.streaming.enrichment import start_enrichment
 from tillstream.streaming.fraud import start_fraud_alerts, start_fraud_alerts_by_wall_clock
 from tillstream.streaming.landing import start_dropping_resent, start_landing
@@ -69,6 +74,21 @@ def test_by_the_wall_clock_items_are_tracked_across_batches(live, lookback, expe
     assert live.rows("alerts", "seq bigint, n_items bigint") == expected
 
 
+def test_daily_counts_are_current_and_a_late_visit_moves_old_orders(spark, live):
+    summary = daily_channel_table(spark, str(live.folder / "summary"))
+
+    def counts_after(tape) -> list[tuple]:
+        live.send(tape)
+        live.run(lambda app: start_daily_channel_counts(app, summary))
+        return [(day.day, *counts) for day, *counts in rows_of(daily_channel_counts(summary))]
+
+    ninth_day = (8 * DAY).total_seconds()
+    tape = [(5, visit("1", "ads")), (9, order("1", "a")), (ninth_day, order("1", "b"))]
+    assert counts_after(tape) == [(1, "ads", 1, 1, 1), (9, "ads", 1, 1, 1)]
+    assert counts_after(tape[2:]) == [(1, "ads", 1, 1, 1), (9, "ads", 2, 1, 1)]
+    assert counts_after([(0, visit("1", "tv"))]) == [(1, "tv", 1, 1, 1), (9, "tv", 2, 1, 1)]
+
+
 def test_a_large_archive_is_replayed_in_batches_without_loss(spark, odd_shop):
     with settings(spark, {BATCH_BYTES_SETTING: "1"}):
         alerts = fraud_alert_stream(spark, odd_shop)

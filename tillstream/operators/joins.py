@@ -74,9 +74,10 @@ class Lookup:
         return rows.withColumn("_salt", salt), self.table.withColumn("_table_salt", every_salt)
 
 
-def keys_with_over(limit: int, rows: DataFrame, *keys: str) -> Lookup | None:
-    """The keys that have more than ``limit`` rows, with their ``n_rows``, or else None."""
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+def keys_with_over(limit: int, rows: DataFrame, *keys: str, **figures: Column) -> Lookup | None:
+    """The keys with more than ``limit`` rows, their ``n_rows`` and other aggregates; or None."""
+    named = (figure.alias(name) for name, figure in figures.items())
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), *named)
     crowded = Lookup(counts.where(F.col("n_rows") > limit), *keys)
     return crowded if has_rows(crowded.table) else None
 

@@ -143,8 +143,9 @@ def running(
     values = {name: tally.value for name, tally in tallies.items()}
     own = _in_blocks(rows, keys, order, block).withColumns({**values, "_own": F.lit(True)})
 
+    # The block leads the keys: Spark sorts fastest on eight leading bytes, which ids often share.
     position = F.struct(*order)
-    summaries = own.groupBy(*keys, "_block").agg(
+    summaries = own.groupBy("_block", *keys).agg(
         *(tally.summarize(F.col(name), position).alias(name) for name, tally in tallies.items())
     )
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -152,7 +153,7 @@ def running(
         {name: tally.over(F.col(name), earlier) for name, tally in tallies.items()}
     ).withColumn("_own", F.lit(False))
 
-    in_block = Window.partitionBy(*keys, "_block").orderBy("_own", *order)
+    in_block = Window.partitionBy("_block", *keys).orderBy("_own", *order)
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = in_block.rowsBetween(Window.unboundedPreceding, -1)
     scans = {
@@ -174,7 +175,7 @@ def bursts(rows: DataFrame, keys: Sequence[str], gap: timedelta, **tallies: Tall
     Gives ``started_at``, ``ended_at`` and the tallies over the run. Rows in one period of length
     ``gap`` cannot be in different runs, so they are reduced to one row before the shuffle.
     """
-    periods = rows.groupBy(*keys, period_no("ts", gap).alias("_period")).agg(
+    periods = rows.groupBy(period_no("ts", gap).alias("_period"), *keys).agg(
         F.min("ts").alias("_first"),
         F.max("ts").alias("_last"),
         *(tally.summarize(tally.value, F.col("ts")).alias(name) for name, tally in tallies.items()),

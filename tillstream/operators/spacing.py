@@ -21,12 +21,14 @@ def spaced(events: DataFrame, pause: timedelta, max_scanned: int = 10_000) -> Da
     Events are taken in the order of ``ts`` and ``seq``, and are read several times. Users with over
     ``max_scanned`` of them count as busy, which changes the plan but not the result.
     """
-    busy = keys_with_over(max_scanned, events, "user_id")
+    busy = keys_with_over(max_scanned, events, "user_id", first_ts=F.min("ts"))
     if busy is None:
         return _by_scanning(events, pause)
+    # Most batches of a stream are shorter than the pause, and this leaves one instant of each.
+    is_paused = (F.col("ts") > F.col("first_ts")) & within("first_ts", "ts", pause - MICROSECOND)
     return stack(
         _by_scanning(busy.join(events, "left_anti"), pause),
-        _by_doubling(busy.join(events, "left_semi"), pause),
+        _by_doubling(busy.join(events, "left_semi", ~is_paused), pause),
     )
 
 

@@ -58,9 +58,9 @@ def overlapping_slices(lookback: timedelta) -> Column:
     return F.window("ts", interval(step + lookback), interval(step))
 
 
-def is_context(lookback: timedelta) -> Column:
+def is_context(lookback: timedelta, slice_start: str = "window.start") -> Column:
     """Whether a row of an overlapping slice is a copy from the slice before."""
-    return F.col("ts") < shifted("window.start", lookback)
+    return F.col("ts") < shifted(slice_start, lookback)
 
 
 def count_sliced_adds(sliced: DataFrame, lookback: timedelta) -> DataFrame:
@@ -74,8 +74,10 @@ def count_sliced_adds(sliced: DataFrame, lookback: timedelta) -> DataFrame:
 
 
 def _count_in_slices(sliced: DataFrame, lookbacks: Mapping[str, timedelta]) -> DataFrame:
-    same_item = Window.partitionBy("user_id", "window", "item_url").orderBy("ts", "seq")
-    neighbors = sliced.repartition("user_id", "window").withColumns(
+    # A plain time as the leading key sorts much faster than a struct or a user id.
+    adds = sliced.withColumn("_slice", F.col("window.start")).drop("window")
+    same_item = Window.partitionBy("_slice", "user_id", "item_url").orderBy("ts", "seq")
+    neighbors = adds.repartition("_slice", "user_id").withColumns(
         {
             "_before": F.lag("ts").over(same_item),
             "_after": F.lead("ts").over(same_item),
@@ -94,16 +96,16 @@ def _count_in_slices(sliced: DataFrame, lookbacks: Mapping[str, timedelta]) -> D
         steps.append(step(shifted("ts", span + MICROSECOND), False, {name: leaves}))
 
     so_far = (
-        Window.partitionBy("user_id", "window")
+        Window.partitionBy("_slice", "user_id")
         .orderBy("_at", "_is_add", "seq")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    is_own = ~F.col("_is_copy") & ~is_context(max(lookbacks.values()), "_slice")
     return (
-        neighbors.select(*sliced.columns, "_is_copy", F.inline(F.array(*steps)))
-        .where(F.col("_at") < F.col("window.end"))
+        neighbors.select(*adds.columns, "_is_copy", F.inline(F.array(*steps)))
         .withColumns({name: F.sum(name).over(so_far) for name in lookbacks})
-        .where(F.col("_is_add") & ~F.col("_is_copy") & ~is_context(max(lookbacks.values())))
-        .drop("window", "_at", "_is_add", "_is_copy")
+        .where(F.col("_is_add") & is_own)
+        .drop("_slice", "_at", "_is_add", "_is_copy")
     )
 
 
@@ -126,7 +128,7 @@ def _count_across_blocks(
 def _steps(adds: DataFrame, span: timedelta) -> DataFrame:
     """A ``step`` of 1 where an item enters its user's look-back, and of -1 where it leaves."""
     # An item stays in view between its adds of one period, so only the first and last matter.
-    spells = adds.groupBy("user_id", "item_url", period_no("ts", span).alias("period")).agg(
+    spells = adds.groupBy(period_no("ts", span).alias("period"), "user_id", "item_url").agg(
         F.min(F.struct("ts", "seq")).alias("first"), F.max("ts").alias("last_ts")
     )
     same_item = Window.partitionBy("user_id", "item_url").orderBy("period")
@@ -152,17 +154,17 @@ def count_in_sliding_windows(sliced: DataFrame, length: timedelta, slide: timede
     are shuffled once, by slice, before they are copied to their windows. In a flood they stay where
     they are instead, and Spark's partial aggregation spreads the user by item.
     """
-    adds = sliced if is_flooded(sliced) else sliced.repartition("user_id", "window")
+    adds = sliced.select("ts", "user_id", "item_url", "window.start", "window.end")
+    if not is_flooded(adds):
+        adds = adds.repartition("start", "user_id")
     return (
-        adds.withColumnRenamed("window", "slice")
-        .withColumn("window_start", F.explode(_window_starts(length, slide)))
+        adds.withColumn("window_start", F.explode(_window_starts(length, slide)))
         .withColumn("window_end", shifted("window_start", length))
         .where(F.col("ts") < F.col("window_end"))
-        .where(F.col("window_start") >= F.col("slice.start"))
-        .where(F.col("window_end") < F.col("slice.end"))
-        .groupBy("user_id", "slice", "window_start", "window_end")
+        .where((F.col("window_start") >= F.col("start")) & (F.col("window_end") < F.col("end")))
+        .groupBy("start", "user_id", "window_start", "window_end")
         .agg(F.count_distinct("item_url").alias("n_items"), F.count("*").alias("n_adds"))
-        .drop("slice")
+        .drop("start")
     )
 
 

@@ -118,13 +118,13 @@ def first_touch_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_daily_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of each day's orders and buyers by first-visit channel as the topic streams.
 
-    It is small enough for a dashboard. An order that is confirmed twice counts twice among the
-    confirmations and once among the orders.
+    It is small enough for a dashboard, current after every batch, and corrected by late records. An
+    order that is confirmed twice counts twice among the confirmations and once among the orders.
     """
     replay = Replay(spark, Shop(spark, data_dir).archive)
     summary = jobs.daily_channel_table(spark, replay.path("daily-orders"))
     replay.play(lambda app: jobs.start_daily_channel_counts(app, summary))
-    return summary.read()
+    return jobs.daily_channel_counts(summary)
 
 
 def attributed_events(spark: SparkSession, data_dir: str) -> DataFrame:

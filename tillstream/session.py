@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Unlike Spark's default type, this one lets a filter on time skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming jobs build and run the same plans for every batch. These keep their compiled code,
     # and spare each column expression a search for its line in the Python source.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -29,7 +29,7 @@ from tillstream.operators.velocity import (
 from tillstream.sinks import Sink
 from tillstream.sources.schemas import FRAUD_FIELDS
 from tillstream.streaming.app import Batch, StreamApp
-from tillstream.streaming.event_time import Carry, frontier, settled
+from tillstream.streaming.event_time import Carry, frontier, settled, time_of
 from tillstream.workspace import has_rows, materialize
 
 
@@ -81,7 +81,8 @@ def start_prompt_fraud_alerts(
         known = stack(batch.rows, recent.read(batch))
         counted = materialize(with_item_counts(known, n_items=rule.lookback))
         batch.send(alert_messages(counted.where(rule.is_broken() & ~F.col("alerted"))), target)
-        kept = counted.where(within("arrived_at", frontier(batch.rows, "arrived_at"), memory))
+        now = time_of(batch.rows, F.max("arrived_at"))
+        kept = counted.where(within("arrived_at", now, memory))
         alerted = F.col("alerted") | rule.is_broken()
         recent.write(batch, kept.withColumn("alerted", alerted).drop("n_items"))
 
@@ -183,7 +184,7 @@ def start_fraud_alerts_by_wall_clock(
     adds = parse_cart_adds(app.records()).withColumn("seen_at", F.current_timestamp())
 
     def deliver(batch: Batch) -> None:
-        now = frontier(batch.rows, "seen_at")
+        now = time_of(batch.rows, F.max("seen_at"))
         tracked = tracker.read(batch).where(within("seen_at", now, rule.lookback))
         # A tracked item has no position, and so counts before every add of this batch.
         items = materialize(
