@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream import files
 from tillstream.functions.times import SECOND, micros_between
 from tillstream.operators.ordered import Highest, running, time_block
+from tillstream.session import shuffle_partitions
 from tillstream.sinks.folders import FolderTable
 from tillstream.sources.topics import FolderTopic, Start
 from tillstream.streaming.app import DEFAULT_LATENESS, StreamApp, await_all
@@ -18,7 +19,7 @@ from tillstream.workspace import measure, new_folder
 # The session setting that limits how many bytes of files go into one batch of a replay.
 BATCH_BYTES_SETTING = "spark.tillstream.replay.batchBytes"
 
-_BATCH_BYTES_PER_CORE = 128 * 2**20
+_BYTES_PER_TASK = 128 * 2**20
 
 
 class Replay:
@@ -28,8 +29,11 @@ class Replay:
         self.spark = spark
         self.archive = archive
         self.folder = new_folder(spark, "replay")
-        self._cores = spark.sparkContext.defaultParallelism
-        default_bytes = str(self._cores * _BATCH_BYTES_PER_CORE)
+        self._archive_bytes = files.total_bytes(spark, archive)
+        # A cluster that adds executors on demand may have only a few cores at this point.
+        n_filled = min(self._archive_bytes // _BYTES_PER_TASK + 1, shuffle_partitions(spark))
+        self._n_tasks = max(spark.sparkContext.defaultParallelism, n_filled)
+        default_bytes = str(self._n_tasks * _BYTES_PER_TASK)
         self._batch_bytes = int(spark.conf.get(BATCH_BYTES_SETTING, default_bytes))
 
     def path(self, name: str) -> str:
@@ -58,7 +62,7 @@ class Replay:
             _require_no_loss(queries)
 
         topic = FolderTopic(self.archive, batch_bytes=self._batch_bytes)
-        if files.total_bytes(self.spark, self.archive) <= self._batch_bytes:
+        if self._archive_bytes <= self._batch_bytes:
             app = self._app(topic, lateness=timedelta(0))
         else:
             app = self._app(topic, lateness=disorder_of_files(topic.read(self.spark)) + SECOND)
@@ -78,7 +82,7 @@ class Replay:
             checkpoint=self.path("progress"),
             lateness=lateness,
             once=True,
-            state_partitions=self._cores,
+            state_partitions=self._n_tasks,
         )
 
 
