@@ -1,6 +1,7 @@
 """Learned results, judged on what was held out from them."""
 
 import json
+import random
 import shutil
 import statistics
 from collections import Counter, defaultdict
@@ -17,6 +18,7 @@ from tests.comparing import ask, assert_rows, rows_of
 from tests.tapes import add, visit
 from tillstream.models.fraud import FraudModel, account_behavior
 from tillstream.models.outliers import unusual_accounts
+from tillstream.models.recommendations import recommend
 from tillstream.plans.fraud.queries import fraud_classifier, unusual_behavior_scores
 from tillstream.plans.shopping.queries import (
     item_recommendations,
@@ -160,6 +162,38 @@ def test_offers_beat_the_best_sellers(spark, request, name):
     assert hits(offers.get) >= 1.2 * plain
 
 
+def test_offers_are_the_best_of_the_whole_catalog(spark):
+    rng = random.Random(5)
+    catalog = [f"/{section}/{number}" for section in "abc" for number in range(40)] + [" ", "bare"]
+    draws = (rng.choices(catalog, range(1, 123), k=rng.choice([1, 4, 60])) for _ in range(60))
+    carts = {str(user): list(dict.fromkeys(items)) for user, items in enumerate(draws)}
+    beside, on_shelf = defaultdict(Counter), defaultdict(Counter)
+
+    def shelves(item: str) -> tuple:
+        return None, item[: item.rfind("/") + 1]
+
+    def share(counts: Counter, item: str) -> float:
+        return counts[item] / (counts.total() + 20)
+
+    def score(own: list[str], item: str) -> float:
+        confidences = (share(beside[other], item) for other in own)
+        taken = Counter(shelf for other in own for shelf in shelves(other))
+        appeals = (taken[shelf] * share(on_shelf[shelf], item) for shelf in shelves(item))
+        return max(sum(confidence for confidence in confidences if confidence >= 0.03), *appeals)
+
+    for own in carts.values():
+        for place, item in enumerate(own):
+            beside[item].update(own[max(place - 3, 0) : place] + own[place + 1 : place + 4])
+            for shelf in shelves(item):
+                on_shelf[shelf][item] += 1
+    tape = [(at, add(user, item)) for user, own in carts.items() for at, item in enumerate(own)]
+    offers = rows_of(recommend(tapes.events(spark, tape)))
+    for user, own in carts.items():
+        best = sorted((score(own, item) for item in on_shelf[None].keys() - own), reverse=True)
+        offered = [score(own, item) for whom, _, item in offers if whom == user]
+        assert offered == pytest.approx(best[:10], abs=1e-5)
+
+
 def test_a_small_catalog_is_offered_whole(spark, odd_shop):
     offers, _, _ = offers_and_adds(spark, odd_shop)
     assert min(map(len, offers.values())) < 10

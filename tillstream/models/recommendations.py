@@ -1,8 +1,11 @@
 """Items to offer each user, learned from cart adds.
 
-A user's items, and the shop sections they lie in, are cues. Each cue suggests its best few items:
-those that other users added next to that item, or the most popular in that section. Suggestions
-add up per user. The work grows with the adds; no user is ever scored against the whole catalog.
+An item can appeal to a user in two ways, and counts by the stronger. Association rules tell what
+others added next to the user's own items. And the more a user has taken from a shelf, which is a
+section of the shop or the whole of it, the more its popular items appeal.
+
+The offers are exactly the best by that score, yet no user is scored against the whole catalog: the
+work grows with the adds.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,80 +19,77 @@ from tillstream.workspace import materialize
 # Two adds are neighbors if at most this many places apart in one spell of a user's activity.
 _NEIGHBOR_PLACES = 3
 
-# The size of the model: the suggestions kept for each cue.
-_SUGGESTIONS_PER_CUE = 20
+# The share of an item's neighbors that another item must make up for a rule to hold between them.
+_MIN_CONFIDENCE = 0.03
 
-# Added to a cue's evidence, so that a cue seen once or twice suggests only faintly.
+# Added to the evidence on an item or a shelf, so that one seen once or twice suggests only faintly.
 _DOUBT = 20
 
+# Sums of this type do not depend on the order of additions, so equal scores stay equal.
+_EXACT = "decimal(8, 7)"
+
 
 def recommend(adds: DataFrame, places: int = 10) -> DataFrame:
     """The best ``places`` items that each user has not added, or all if there are fewer."""
     owned = materialize(adds.groupBy("user_id", "item_url").agg(F.min("ts").alias("ts")))
-    popularity = materialize(owned.groupBy("item_url").agg(F.count("*").alias("n")))
-
-    in_section = popularity.select(_section_cue().alias("cue"), "item_url", "n")
-    model = Lookup(_best_per_cue(stack(_neighbor_counts(owned), in_section)), "cue")
-    cues = owned.select("user_id", F.explode(F.array(_item_cue(), _section_cue())).alias("cue"))
-    suggested = model.join(cues.groupBy("user_id", "cue").count()).select(
-        "user_id", "item_url", (F.col("count") * F.col("strength")).alias("score")
-    )
+    by_rules = Lookup(_rules(owned), "item_url").join(owned)
+    suggested = by_rules.select("user_id", F.col("neighbor").alias("item_url"), "confidence")
 
     # A user's own items join the candidates only to strike themselves out.
-    best_first = Window.partitionBy("user_id").orderBy(
-        F.desc_nulls_last("score"), F.asc_nulls_last("popular_no"), "item_url"
-    )
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_url")
+    score = F.greatest(F.sum("confidence").cast("double"), F.max("appeal"))
     return (
-        stack(suggested, _popular_fill(owned, popularity, places), owned)
+        stack(suggested, _best_of_shelves(owned, places), owned)
         .groupBy("user_id", "item_url")
-        .agg(
-            F.sum(F.col("score").cast("decimal(30, 9)")).alias("score"),
-            F.min("popular_no").alias("popular_no"),
-            F.count("ts").alias("n_owned"),
-        )
+        .agg(score.alias("score"), F.count("ts").alias("n_owned"))
         .where(F.col("n_owned") == 0)
         .select("user_id", F.row_number().over(best_first).alias("item_rank"), "item_url")
         .where(F.col("item_rank") <= places)
     )
 
 
-def _item_cue(item: str = "item_url") -> Column:
-    return F.concat(F.lit("item "), item)
-
-
-def _section_cue() -> Column:
-    """An item's address up to its last slash."""
-    return F.concat(F.lit("section "), F.regexp_extract(url_path("item_url"), r"(?s)\A.*/", 0))
-
-
-def _neighbor_counts(owned: DataFrame) -> DataFrame:
-    spell = Window.partitionBy("user_id", time_block()).orderBy("ts", "item_url")
+def _rules(owned: DataFrame) -> DataFrame:
+    """The ``confidence`` that an item is added next to a ``neighbor``, where it is high enough."""
+    spell = Window.partitionBy(time_block(), "user_id").orderBy("ts", "item_url")
     steps = [step for step in range(-_NEIGHBOR_PLACES, _NEIGHBOR_PLACES + 1) if step]
     neighbors = F.array_compact(F.array(*(F.lead("item_url", step).over(spell) for step in steps)))
-    return (
-        owned.select(_item_cue().alias("cue"), neighbors.alias("neighbors"))
-        .select("cue", F.explode("neighbors").alias("item_url"))
-        .groupBy("cue", "item_url")
-        .agg(F.count("*").alias("n"))
+    counts = (
+        owned.select("item_url", neighbors.alias("neighbors"))
+        .select("item_url", F.explode("neighbors").alias("neighbor"))
+        .groupBy("item_url", "neighbor")
+        .count()
     )
+    rules = _with_share(counts, "item_url").where(F.col("share") >= _MIN_CONFIDENCE)
+    return rules.select("item_url", "neighbor", F.col("share").cast(_EXACT).alias("confidence"))
 
 
-def _best_per_cue(evidence: DataFrame) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("cue").orderBy(F.desc("n"), "item_url"))
-    totals = evidence.groupBy("cue").agg(F.sum("n").alias("total"))
-    return (
-        evidence.withColumn("place", place)
-        .where(F.col("place") <= _SUGGESTIONS_PER_CUE)
-        .join(totals, "cue")
-        .select("cue", "item_url", (F.col("n") / (F.col("total") + _DOUBT)).alias("strength"))
-    )
+def _best_of_shelves(owned: DataFrame, places: int) -> DataFrame:
+    """For a user with n items of a shelf, its n + ``places`` most popular, with their ``appeal``.
 
-
-def _popular_fill(owned: DataFrame, popularity: DataFrame, places: int) -> DataFrame:
-    """For a user with n items, the n + ``places`` most popular: enough to fill every place."""
+    At least ``places`` of those are new to the user, so no item further down can win a place.
+    """
+    shelved = owned.select("user_id", "item_url", _shelves().alias("shelf"))
+    popularity = _with_share(shelved.groupBy("shelf", "item_url").count(), "shelf")
     # Equally popular items are dealt into blocks, as most of a catalog may have a single user.
-    block = -F.col("n") * 1024 + F.pmod(F.xxhash64("item_url"), F.lit(1024))
-    ranking = running(popularity, [], ["item_url"], block, popular_no=Total(F.lit(1)))
+    block = -F.col("count") * 1024 + F.pmod(F.xxhash64("item_url"), F.lit(1024))
+    ranked = running(popularity, ["shelf"], ["item_url"], block, place=Total(F.lit(1)))
+    ranking = Lookup(ranked.drop("count"), "shelf", "place")
+
     wanted = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("count") + places))
-    slots = owned.groupBy("user_id").count().select("user_id", wanted.alias("popular_no"))
-    return Lookup(ranking.select("popular_no", "item_url"), "popular_no").join(slots)
+    slots = shelved.groupBy("user_id", "shelf").count().withColumn("place", wanted)
+    appeal = (F.col("count") * F.col("share")).alias("appeal")
+    return ranking.join(slots).select("user_id", "item_url", appeal)
+
+
+def _shelves() -> Column:
+    """An item's section, which is its address up to the last slash, and null for the whole shop."""
+    section = F.regexp_extract(url_path("item_url"), r"(?s)\A.*/", 0)
+    return F.explode(F.array(section, F.lit(None)))
+
+
+def _with_share(counts: DataFrame, key: str) -> DataFrame:
+    """Add each ``count`` as a ``share`` of its key's total."""
+    counts = materialize(counts)
+    totals = Lookup(counts.groupBy(key).agg(F.sum("count").alias("total")), key)
+    share = F.col("count") / (F.col("total") + _DOUBT)
+    return totals.join(counts).withColumn("share", share).drop("total")
