@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.events import is_order, is_visit, or_organic, own_channel, present
 from tillstream.functions.times import WEEK, micros, period_no
-from tillstream.operators.ordered import Latest, Total, running_by_user, time_block
+from tillstream.operators.joins import Lookup
+from tillstream.operators.ordered import Latest, Total, event_block, running, time_block
 
 PATH_SEPARATOR = " > "
 
@@ -17,18 +18,28 @@ _END_CREDIT = 0.4
 _JOURNEY = ("user_id", "journey_no")
 
 
-def journey_steps(events: DataFrame) -> DataFrame:
+def journey_steps(events: DataFrame, completed_only: bool = False) -> DataFrame:
     """The visits and orders of known users, cut into journeys that each end with an order.
 
-    ``journey_no`` counts a user's journeys from 0; the last may lack its order. ``channel`` is null
-    on an order, and ``previous``, the channel of the step before, is null where a journey starts.
-    Copies of an event count once.
+    ``journey_no`` counts a user's journeys from 0. The last may lack its order, unless only
+    completed ones are asked for. ``channel`` is null on an order, and ``previous``, the channel of
+    the step before, is null where a journey starts. Copies of an event count once.
     """
-    steps = events.where(present("user_id") & (is_visit() | is_order())).select(
+    with_copies = events.where(present("user_id") & (is_visit() | is_order())).select(
         "user_id", "ts", "seq", F.when(is_visit(), own_channel()).alias("channel")
     )
-    numbered = running_by_user(
+    steps = with_copies.distinct()
+    if completed_only:
+        # Dropped before anything is sorted: the endless journey of a crawler that never orders.
+        position = F.struct("ts", "seq")
+        orders = with_copies.where(_is_order_step())
+        ends = Lookup(orders.groupBy("user_id").agg(F.max(position).alias("end")), "user_id")
+        steps = ends.join(steps, "left_semi", position <= F.col("end"), like=with_copies)
+    numbered = running(
         steps,
+        ["user_id"],
+        ["ts", "seq"],
+        event_block(with_copies),
         journey_no=Total(_is_order_step().cast("int"), before=True),
         previous=Latest(F.struct("channel"), before=True),
     )
@@ -40,7 +51,7 @@ def _is_order_step() -> Column:
 
 
 def channel_paths(steps: DataFrame) -> DataFrame:
-    """Orders and users per sequence of channels, with neighboring repeats merged."""
+    """Orders and users per sequence of channels in completed journeys, with repeats merged."""
 
     def in_order(position: Column, text: str) -> Column:
         pieces = F.collect_list(F.struct(position.alias("position"), F.col(text).alias("text")))
@@ -50,15 +61,10 @@ def channel_paths(steps: DataFrame) -> DataFrame:
     pieces = (
         steps.where(_is_order_step() | ~F.col("channel").eqNullSafe(F.col("previous")))
         .groupBy(*_JOURNEY, time_block().alias("block"))
-        .agg(
-            in_order(F.struct("ts", "seq"), "channel").alias("piece"),
-            F.max(_is_order_step()).alias("ordered"),
-        )
+        .agg(in_order(F.struct("ts", "seq"), "channel").alias("piece"))
     )
     return (
-        pieces.withColumn("ordered", F.max("ordered").over(Window.partitionBy(*_JOURNEY)))
-        .where("ordered")
-        .groupBy(*_JOURNEY)
+        pieces.groupBy(*_JOURNEY)
         .agg(or_organic(in_order(F.col("block"), "piece")).alias("channel_path"))
         .groupBy("channel_path")
         .agg(F.count("*").alias("n_orders"), F.count_distinct("user_id").alias("n_users"))
@@ -66,7 +72,7 @@ def channel_paths(steps: DataFrame) -> DataFrame:
 
 
 def shared_credit(steps: DataFrame, half_life: timedelta = WEEK) -> DataFrame:
-    """Each channel's touches, and its orders under the linear, position and time-decay models."""
+    """Each channel's touches in completed journeys, and its linear, position and decay credit."""
     # Decay weights count only in proportion to each other, so the order's own time cancels out.
     # They are summed per half-life and then scaled to the journey's last, which cannot overflow.
     into_period = F.pmod(F.unix_micros("ts"), F.lit(micros(half_life))) / micros(half_life)
@@ -79,9 +85,7 @@ def shared_credit(steps: DataFrame, half_life: timedelta = WEEK) -> DataFrame:
 
     journey = Window.partitionBy(*_JOURNEY)
     # An order that is the first step of its journey stands for one organic touch.
-    touches = groups.withColumn("ordered", F.max(_is_order_step()).over(journey)).where(
-        F.col("ordered") & (~_is_order_step() | (F.col("n_first") > 0))
-    )
+    touches = groups.where(~_is_order_step() | (F.col("n_first") > 0))
     weighed = touches.withColumns(
         {
             "n_all": F.sum("n").over(journey),

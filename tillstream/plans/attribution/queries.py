@@ -44,8 +44,8 @@ def _stored_orders(shop: Shop) -> DataFrame:
     return attribution.attribute_orders(shop.history(*ATTRIBUTION_FIELDS), visits)
 
 
-def _journey_steps(shop: Shop) -> DataFrame:
-    return journeys.journey_steps(shop.raw_history())
+def _completed_journeys(shop: Shop) -> DataFrame:
+    return journeys.journey_steps(shop.raw_history(), completed_only=True)
 
 
 def attribution_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +241,7 @@ def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     An order's visits are those since its user's last order. By position, the first and the last
     get two fifths each; by age, a visit's weight halves with every week before the order.
     """
-    return journeys.shared_credit(_journey_steps(Shop(spark, data_dir)))
+    return journeys.shared_credit(_completed_journeys(Shop(spark, data_dir)))
 
 
 def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,7 +249,7 @@ def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Unlike a fixed rule for sharing credit, this also learns from the users who never ordered.
     """
-    return removal_effects(_journey_steps(Shop(spark, data_dir)))
+    return removal_effects(journeys.journey_steps(Shop(spark, data_dir).raw_history()))
 
 
 def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,7 +257,7 @@ def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Shows which channels work together. A path is never shortened, but repeats of a channel merge.
     """
-    return journeys.channel_paths(_journey_steps(Shop(spark, data_dir)))
+    return journeys.channel_paths(_completed_journeys(Shop(spark, data_dir)))
 
 
 def attribution_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
