@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
 from tillstream.operators.skew import frequent_values
 from tillstream.session import broadcast_threshold, shuffle_partitions
@@ -68,7 +67,7 @@ class Lookup:
         n_hot_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         n_salts = F.when(is_hot, n_hot_salts).otherwise(1)
         # The salt depends on the row alone, so a repeated task sends each row to the same place.
-        hashable = (field.name for field in rows.schema if not isinstance(field.dataType, MapType))
+        hashable = (name for name, kind in rows.dtypes if "map<" not in kind)
         salt = F.pmod(F.hash(*hashable), n_salts)
         every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
         return rows.withColumn("_salt", salt), self.table.withColumn("_table_salt", every_salt)
