@@ -28,12 +28,12 @@ from tillstream.llm.arrays import lists, offsets_of, scramble, structs
 from tillstream.llm.averaging import SHARES, shares, weighted_mean
 from tillstream.llm.maxent import MaxEnt
 from tillstream.llm.tables import stored
-from tillstream.llm.texts import Words, byte_lengths, is_not_space, slices_by_size, text_udf, utf8
+from tillstream.llm.texts import Words, is_not_space, text_slices, text_udf, utf8
 from tillstream.operators.joins import Lookup
 from tillstream.workspace import materialize
 
 # Each slice rebuilds the hash table of the common words, which large slices make up for.
-_SLICE_BYTES = 2**22
+_SLICE_BYTES = 2**21
 
 _LONGEST_COMMON_WORD_BYTES = 64
 
@@ -162,7 +162,7 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _sliced_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
     for batch in batches:
-        for part in slices_by_size(byte_lengths(batch["text"]), _SLICE_BYTES):
+        for part in text_slices(batch["text"], _SLICE_BYTES):
             yield _tokens(batch["text"][part])
 
 

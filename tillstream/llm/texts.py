@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from tillstream.llm.arrays import offsets_of, span_hashes
 
 # The arrays derived from this much text still fit a processor's cache.
-SLICE_BYTES = 2**19
+SLICE_BYTES = 2**18
+
+# Just under the largest block that the C library is willing to take from its heap.
+_LARGEST_HEAP_BLOCK = 31 * 2**20
 
 
 def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -29,6 +32,16 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy()
 
 
+def text_slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
+    """Slices of about so many bytes, whose temporary arrays can share the same memory.
+
+    The C library hands each large array back to the system, and pays in page faults for the next,
+    until it has once freed an even larger one.
+    """
+    np.empty(_LARGEST_HEAP_BLOCK, np.uint8)
+    return slices_by_size(byte_lengths(texts), slice_bytes)
+
+
 def text_udf(
     function: Callable[..., pa.Array], return_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
@@ -39,7 +52,7 @@ def text_udf(
     """
 
     def in_slices(*columns: pa.Array) -> pa.Array:
-        parts = slices_by_size(byte_lengths(columns[0]), slice_bytes)
+        parts = text_slices(columns[0], slice_bytes)
         return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
 
     return F.arrow_udf(in_slices, return_type)

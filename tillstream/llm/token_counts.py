@@ -16,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tillstream.llm.columns import text_or_empty
-from tillstream.llm.texts import byte_lengths, slices_by_size
+from tillstream.llm.texts import byte_lengths, slices_by_size, text_slices
 
 # A single space between two letters. Special strings, digits and runs of spaces are never cut.
 _BOUNDARY = re.compile(r"(?<=[^\W\d_]) (?=[^\W\d_])")
@@ -50,7 +50,7 @@ def count_tokens(
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = _Counter(kind(definition), piece_chars, batch_bytes)
         for texts in batches:
-            parts = slices_by_size(byte_lengths(texts), batch_bytes)
+            parts = text_slices(texts, batch_bytes)
             yield pa.array(np.concatenate([counter.count(texts[part]) for part in parts]))
 
     n_bytes = F.octet_length(text_or_empty()).cast("long")
