@@ -51,7 +51,7 @@ class ModelShape:
     ``max_common_words`` bounds the counts that are broadcast, and changes no count.
     """
 
-    n_classes: int = 32
+    n_classes: int = 24
     table_bits: int = 17
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
     rates: tuple[float, ...] = (0.1, 0.04)
@@ -59,8 +59,8 @@ class ModelShape:
     max_common_words: int = 2**18
 
     def __post_init__(self):
-        if self.n_classes < 2 or self.n_classes % 2:
-            raise ValueError("n_classes must be even and positive")
+        if self.n_classes < 2:
+            raise ValueError("n_classes must be at least 2")
 
 
 @dataclass(frozen=True)

@@ -15,6 +15,9 @@ from tillstream.llm.arrays import expand, scramble
 
 _BATCH_TOKENS = 1024
 
+# Beyond this, the sum of a softmax could overflow single precision.
+_GREATEST_SCORE = 80
+
 
 @dataclass(frozen=True)
 class MaxEnt:
@@ -42,30 +45,34 @@ class MaxEnt:
         """The natural logarithm of each symbol's probability, in texts of these lengths."""
         result = np.empty(len(symbols))
         for tokens, rows, priors, outcomes in self._batches(symbols, lengths):
-            chances = self._softmax(rows, priors)[np.arange(len(outcomes)), outcomes]
+            odds, totals = self._odds(rows, priors)
+            chances = odds[np.arange(len(outcomes)), outcomes] / totals
             chances = np.maximum(chances, np.finfo(np.float32).tiny)
             result[tokens] = np.log(chances, dtype=float).reshape(2, -1).sum(axis=0)
         return result
 
-    def learn(self, symbols: np.ndarray, lengths: np.ndarray, rate: float, uses: np.ndarray) -> None:
+    def learn(
+        self, symbols: np.ndarray, lengths: np.ndarray, rate: float, uses: np.ndarray
+    ) -> None:
         """Descend the gradient over these texts in place, and count the ``uses`` of each row.
 
-        A row that many tokens of a batch share steps by their mean gradient at most, so a text
+        The gradient is the predicted distribution less the outcome. One draw from that
+        distribution stands for it without bias, so a step changes two weights of a row and not
+        all. A row that many tokens of a batch share moves by their mean step at most, so a text
         that repeats one word cannot throw it off.
         """
-        # Seen as complex numbers, two weights take one scattered addition.
-        cells = self.weights.view(np.complex64)
-        columns = np.arange(cells.shape[1])
+        cells, random = self.weights.ravel(), np.random.default_rng(len(symbols))
         for _, rows, priors, outcomes in self._batches(symbols, lengths):
-            gradient = self._softmax(rows, priors)
-            gradient[np.arange(len(outcomes)), outcomes] -= 1
-            for own in rows:
-                before = uses[own]
-                np.add.at(uses, own, 1)
-                rates = (-rate / (1 + rate * (uses[own] - before))).astype(np.float32)
-                steps = (gradient * rates[:, None]).view(np.complex64)
-                places = (own * len(columns))[:, None] + columns
-                np.add.at(cells.ravel(), places.ravel(), steps.ravel())
+            odds, totals = self._odds(rows, priors)
+            below = odds @ np.triu(np.ones((odds.shape[1],) * 2, np.float32))
+            drawn = (below > (totals * random.random(len(totals), np.float32))[:, None]).argmax(1)
+
+            before = uses.take(rows)
+            np.add.at(uses, rows.ravel(), 1)
+            steps = (rate / (1 + rate * (uses.take(rows) - before).astype(np.float32))).ravel()
+            starts = rows * odds.shape[1]
+            np.add.at(cells, (starts + outcomes).ravel(), steps)
+            np.subtract.at(cells, (starts + drawn).ravel(), steps)
 
     def _batches(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
         """Tokens from all over the texts, each with its two decisions: class, then symbol.
@@ -94,10 +101,10 @@ class MaxEnt:
             rows[:, number] = context & (len(self.weights) - 1)
         return rows
 
-    def _softmax(self, rows: np.ndarray, priors: np.ndarray) -> np.ndarray:
+    def _odds(self, rows: np.ndarray, priors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numerators of each decision's softmax, and their sum."""
         scores = self.priors.take(priors, axis=0)
         for own in rows:
             scores += self.weights.take(own, axis=0)
-        chances = np.exp(np.clip(scores, -60, 60, out=scores), out=scores)
-        chances /= (chances @ np.ones(chances.shape[1], np.float32))[:, None]
-        return chances
+        odds = np.exp(np.minimum(scores, _GREATEST_SCORE, out=scores), out=scores)
+        return odds, odds @ np.ones(odds.shape[1], np.float32)
