@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.arrays import expand, lists, scramble, sorted_set, span_hashes, structs
+from tillstream.llm.arrays import expand, scramble, sorted_set, span_hashes, structs
 from tillstream.llm.columns import WORD
+from tillstream.llm.sharing import Uses, n_packed, packed, unpacked, with_shared
 from tillstream.llm.tables import stored, with_findings
 from tillstream.llm.texts import text_udf, utf8
-from tillstream.operators.joins import Lookup
 from tillstream.workspace import materialize
 
 # With a hash of sixteen bits, a byte has been shifted out sixteen bytes later.
@@ -122,7 +122,7 @@ def _local_minima(values: np.ndarray, reach: int) -> np.ndarray:
 
 def _keys() -> dict[str, Column]:
     return {
-        "rank": F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)),
+        "owner": F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)),
         "text_hash": F.xxhash64("text"),
     }
 
@@ -139,19 +139,22 @@ def _seen_before(docs: DataFrame, chunking: Chunking) -> DataFrame:
 
     def digests(texts: pa.Array) -> pa.Array:
         chunks = Chunks.of(texts, chunking.reach)
-        return lists(chunks.digests().view(np.int64), np.diff(chunks.offsets))
-
-    keys = [key.alias(name) for name, key in _keys().items()]
-    chunked = docs.select(*keys, text_udf(digests, "array<long>")("text").alias("digests"))
-    chunks = materialize(chunked).select(*_keys(), F.posexplode("digests").alias("chunk", "digest"))
-    shared = (
-        chunks.groupBy("digest")
-        .agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
-        .where(F.col("first") < F.col("last"))
-        .drop("last")
+        return packed(chunks.digests(), np.diff(chunks.offsets))
+
+    def later_chunks(block: pa.Table, uses: Uses) -> pa.Table:
+        is_later = uses.first < block["owner"].to_numpy()[uses.row]
+        rows, lengths = np.unique(uses.row[is_later], return_counts=True)
+        seen = packed(uses.place[is_later].astype(np.int32), lengths)
+        return block.select(list(keys)).take(rows).append_column("seen", seen)
+
+    keys = tuple(_keys())
+    chunked = docs.select(
+        *(key.alias(name) for name, key in _keys().items()),
+        F.monotonically_increasing_id().alias("number"),
+        text_udf(digests, "binary")("text").alias("hashes"),
     )
-    later = Lookup(shared, "digest").join(chunks, where=F.col("first") < F.col("rank"))
-    return later.groupBy(*_keys()).agg(F.collect_set("chunk").alias("seen"))
+    schema = "owner long, text_hash long, seen binary"
+    return with_shared(materialize(chunked), later_chunks, schema).distinct()
 
 
 def _clean(texts: pa.Array, seen: pa.Array, chunking: Chunking) -> pa.Array:
@@ -162,8 +165,8 @@ def _clean(texts: pa.Array, seen: pa.Array, chunking: Chunking) -> pa.Array:
     is_duplicate = np.ones(len(owners), bool)
     in_own_text = chunks.digests() + scramble(owners.view(np.uint64))
     is_duplicate[np.unique(in_own_text, return_index=True)[1]] = False
-    seen_in, _ = expand(seen.value_lengths().fill_null(0).to_numpy())
-    is_duplicate[chunks.offsets[seen_in] + seen.flatten().to_numpy()] = True
+    seen_in, _ = expand(n_packed(seen, np.int32))
+    is_duplicate[chunks.offsets[seen_in] + unpacked(seen, np.int32)] = True
 
     goes_on = is_duplicate & np.roll(is_duplicate, 1) & (places > 0)
     firsts = np.flatnonzero(is_duplicate & ~goes_on)
