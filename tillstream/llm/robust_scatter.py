@@ -1,10 +1,10 @@
 """Minimum-covariance-determinant estimates for many groups at once, in built-in functions only.
 
 The estimate is the mean and covariance of the half of a group that is packed most tightly, so
-outliers cannot drag it towards themselves. It starts at the medians and is improved by the
-concentration steps of Rousseeuw and Van Driessen (1999). As in its regularized form (Boudt and
-others, 2020), a fixed spread is added to the covariance, which so stays invertible when most points
-agree in a coordinate or are copies of each other.
+outliers cannot drag it towards themselves. Following Rousseeuw and Van Driessen (1999), several
+starts get two concentration steps each, and the best goes on until it settles. As in the
+regularized form (Boudt and others, 2020), a fixed spread is added to the covariance, which so stays
+invertible when most points agree in a coordinate or are copies of each other.
 
 A step sums the points in thin shells around the center before anything is shuffled, so it takes
 one pass and no task sees a group's points.
@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.tables import stored
 from tillstream.operators.joins import Lookup
-from tillstream.workspace import measure
+from tillstream.workspace import has_rows
 
 _SUPPORT = 0.5
 _REWEIGHTED_SHARE = 0.975
 
-# Squared distances in one shell differ by under 2%. The last shell taken counts in part.
-_SHELLS_PER_LOG = 64
+# Squared distances in one shell differ by under 7%. The last shell taken counts in part.
+_SHELLS_PER_LOG = 16
+
+# The medians are one start, and this many of the group's points, chosen by hash, are the others.
+_RANDOM_STARTS = 7
 
 # Steps end when no group's determinant shrinks by this share any more.
 _LEAST_GAIN = 0.02
@@ -62,11 +65,15 @@ def robust_estimates(points: DataFrame, least_spreads: Sequence[float]) -> DataF
     ``least_spreads`` are the standard deviations that the coordinates are granted in any case.
     """
     scatter = _Scatter(least_spreads)
-    estimates = Lookup(scatter.around_medians(points), "group")
-    while True:
-        estimates = Lookup(scatter.concentrated(estimates.join(points)), "group")
-        if (measure(estimates.table, gain=F.max("gain")).gain or 0) < _LEAST_GAIN:
-            break
+
+    def improved(estimates: Lookup) -> DataFrame:
+        return scatter.concentrated(estimates.join(points))
+
+    trials = improved(Lookup(improved(Lookup(scatter.starts(points), "group")), "group"))
+    rank = F.row_number().over(Window.partitionBy("group").orderBy("log_determinant", "start"))
+    estimates = Lookup(trials.withColumn("start", rank).where(F.col("start") == 1), "group")
+    while has_rows(estimates.table.where(F.col("gain") >= _LEAST_GAIN)):
+        estimates = Lookup(improved(estimates), "group")
     reweighted = scatter.reweighted(estimates.join(points))
     return reweighted.select("group", "n_points", "center", "precision")
 
@@ -84,23 +91,25 @@ class _Scatter:
             **{f"sum_{i}_{j}": f"point[{i}] * point[{j}]" for i, j in self.cells if i <= j},
         }
 
-    def around_medians(self, points: DataFrame) -> DataFrame:
+    def starts(self, points: DataFrame) -> DataFrame:
         medians = (F.percentile_approx(F.col("point")[i], 0.5, 1000) for i in range(self.n))
+        drawn = (F.min_by("point", F.xxhash64("point", F.lit(n))) for n in range(_RANDOM_STARTS))
+        precision = [1 / variance if variance else 0.0 for variance in self.ridge]
         return points.groupBy("group").agg(
             F.count("*").alias("n_points"),
-            F.array(*medians).alias("center"),
-            F.lit([1 / variance if variance else 0.0 for variance in self.ridge]).alias("precision"),
+            F.posexplode(F.array(F.array(*medians), *drawn)).alias("start", "center"),
+            F.lit(precision).alias("precision"),
             F.lit(float("inf")).alias("log_determinant"),
         )
 
     def concentrated(self, points: DataFrame) -> DataFrame:
         """The estimate from the nearest half, and its ``gain``: how much tighter it is."""
         shell = F.floor(F.log(squared_distance(self.n) + 1e-9) * _SHELLS_PER_LOG).alias("shell")
-        keys = ("group", "n_points", "previous")
+        keys = ("group", "start", "n_points", "previous")
         points = points.withColumnRenamed("log_determinant", "previous")
         shells = points.groupBy(*keys, shell).agg(*self._sums())
 
-        n_nearer = F.sum("n").over(Window.partitionBy("group").orderBy("shell")) - F.col("n")
+        n_nearer = F.sum("n").over(Window.partitionBy(*keys).orderBy("shell")) - F.col("n")
         n_wanted = F.ceil(_SUPPORT * (F.col("n_points") + self.n + 1))
         taken = shells.withColumn("part", F.least((n_wanted - n_nearer) / F.col("n"), F.lit(1.0)))
         sums = (F.expr(f"sum(part * {name}) AS {name}") for name in self.moments)
