@@ -24,9 +24,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.llm.arrays import run_hashes, sorted_set, structs
+from tillstream.llm.arrays import expand, lists, run_hashes, sorted_set, structs
 from tillstream.llm.columns import digest, text_or_empty
 from tillstream.llm.prefix_join import Tile
+from tillstream.llm.sharing import Uses, count_private, n_packed, packed, unpacked, with_shared
 from tillstream.llm.tables import stored, with_findings
 from tillstream.llm.texts import Words, text_udf
 from tillstream.operators.joins import Lookup
@@ -67,24 +68,16 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     The component is named for the least ``doc_id`` that links lead to.
     """
-    members = _members(docs)
-    has_words = F.col("n_shingles") > 0
-    return Lookup(_text_groups(docs, members, similarity), "digest").join(members).select(
-        "doc_id",
-        "n_shingles",
-        F.when(has_words, F.col("keeper.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
-        F.when(has_words, F.col("n_links")).otherwise(0).alias("n_links"),
+    return _grouped_rows(docs, similarity).select(
+        "doc_id", "n_shingles", F.col("keeper.doc_id").alias("component_id"), "n_links"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, with all its columns, of each group: one with the least ``doc_id``."""
-    members = _members(docs)
-    groups = _text_groups(docs, members, similarity)
-    linked = groups.where((F.col("n_shingles") > 0) & (F.col("n_links") > 0))
-    rows = Lookup(linked.select("digest", "keeper"), "digest").join(members)
+    linked = _grouped_rows(docs, similarity).where(F.col("n_links") > 0)
     stays = F.col("keeper").eqNullSafe(F.struct("doc_id", "digest")).alias("stays")
-    fates = materialize(rows.groupBy("doc_id", "digest", stays).count())
+    fates = linked.groupBy("doc_id", "digest", stays).count()
 
     keys = {"doc_id": F.col("doc_id"), "digest": digest(text_or_empty())}
     is_repeated = F.col("count") > 1
@@ -92,7 +85,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     kept = with_findings(docs, touched, "left_anti", **keys)
     repeated = fates.where(F.col("stays") & is_repeated).select(*keys)
     if has_rows(repeated):
-        kept = kept.union(with_findings(docs, repeated, "left_semi", **keys).dropDuplicates([*keys]))
+        repeats = with_findings(docs, repeated, "left_semi", **keys)
+        kept = kept.union(repeats.dropDuplicates(list(keys)))
     return kept.select("doc.*")
 
 
@@ -104,16 +98,13 @@ def similar_pairs(
     A text is represented by its least ``doc_id``. Links have ``left_id``, ``right_id`` and
     ``jaccard``; rows have ``doc_id`` and ``representative_id``.
     """
-    members = _members(docs)
-    texts = _screened_texts(docs, members, similarity)
+    sketches = _sketches(docs, similarity)
+    texts = _screened_texts(sketches, similarity)
     schema = "left_id long, right_id long, jaccard double"
     pairs = _join_tiles(_ordered_sets(docs, texts, similarity), similarity, _pairs, schema)
     representatives = texts.select("digest", F.col("doc_id").alias("representative_id"))
-    return pairs, Lookup(representatives, "digest").join(members).drop("digest")
-
-
-def _members(docs: DataFrame) -> DataFrame:
-    return materialize(docs.select("doc_id", digest(text_or_empty()).alias("digest")))
+    members = Lookup(representatives, "digest").join(sketches.select("doc_id", "digest"))
+    return pairs, members.drop("digest")
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
@@ -129,83 +120,83 @@ def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     return [of_text(start, end).view(np.int64) for start, end in pairwise(words.offsets)]
 
 
-@stored
-def _screened_texts(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each distinct text with a ``number``, its rows and size, and whether it ``may_link``."""
+def _packed_sets(sets: list[np.ndarray]) -> pa.Array:
+    return packed(np.concatenate(sets), np.array([len(shingles) for shingles in sets]))
+
+
+def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row with the ``digest`` of its text, its size, and the ``hashes`` of its long prefix."""
 
     def prefixes(texts: pa.Array) -> pa.Array:
         sets = _shingle_sets(texts, similarity.shingle_words)
         sizes = np.array([len(shingles) for shingles in sets])
         n_missable = sizes * (100 - similarity.percent) // 100
-        lengths = n_missable + 1 + sizes // _SHINGLES_PER_SCREEN_MATCH
+        lengths = np.minimum(n_missable + 1 + sizes // _SHINGLES_PER_SCREEN_MATCH, sizes)
         heads = [shingles[:n] for shingles, n in zip(sets, lengths, strict=True)]
-        return structs(n_shingles=sizes, prefix=pa.array(heads, pa.list_(pa.int64())))
+        return structs(n_shingles=sizes, n_prefix=lengths, hashes=_packed_sets(heads))
 
-    sketch = text_udf(prefixes, "n_shingles long, prefix array<long>")("text").alias("sketch")
-    sketches = materialize(
-        docs.select(digest(text_or_empty()).alias("digest"), sketch).select(
-            "digest", "sketch.*", F.size("sketch.prefix").alias("n_prefix")
-        )
-    )
-    tag = F.xxhash64("digest").alias("tag")
-    private = (
-        sketches.select(tag, F.explode("prefix").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("tag").alias("tag"), F.max("tag").alias("last_tag"))
-        .where(F.col("tag") == F.col("last_tag"))
-        .groupBy("tag")
-        .agg(F.count("*").alias("n_private"))
-    )
+    sketch = text_udf(prefixes, "n_shingles long, n_prefix long, hashes binary")("text")
+    rows = docs.select("doc_id", digest(text_or_empty()).alias("digest"), sketch.alias("sketch"))
+    return materialize(rows.select("doc_id", "digest", "sketch.*"))
+
+
+@stored
+def _screened_texts(sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each distinct text with a ``number``, its rows and size, and whether it ``may_link``."""
+    sketches = sketches.withColumn("owner", F.xxhash64("digest"))
     texts = (
-        members.groupBy("digest")
+        sketches.groupBy("owner", "digest", "n_shingles", "n_prefix")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_docs"))
-        .join(sketches.select("digest", tag, "n_shingles", "n_prefix").distinct(), "digest")
-        .join(private, "tag", "left")
+        .join(count_private(sketches), "owner", "left")
     )
-
     least = similarity.least_overlap(F.col("n_shingles"))
     n_matches = 1 + F.floor(least / _SHINGLES_PER_SCREEN_MATCH)
     has_matches = F.col("n_prefix") - F.coalesce("n_private", F.lit(0)) >= n_matches
-    # Two texts with the same short tag have been counted as one, so neither is set aside.
-    shares_tag = F.count("*").over(Window.partitionBy("tag")) > 1
+    # Two texts whose digests hash alike have been counted as one, so neither is set aside.
+    is_confused = F.count("*").over(Window.partitionBy("owner")) > 1
     number = F.monotonically_increasing_id().alias("number")
-    may_link = (has_matches | shares_tag).alias("may_link")
+    may_link = (has_matches | is_confused).alias("may_link")
     return texts.select(number, "digest", "doc_id", "n_docs", "n_shingles", may_link)
 
 
 @stored
 def _ordered_sets(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text's shared ``shingles`` from the rarest, and the ``anchors`` of its plain prefix."""
+    """Each text's shared ``shingles`` from the rarest, and the ``anchors`` of its plain prefix.
 
-    def sets(some_texts: pa.Array) -> pa.Array:
-        return pa.array(_shingle_sets(some_texts, similarity.shingle_words), pa.list_(pa.int64()))
+    A text's own shingles come first in that order. If they fill its plain prefix, it is left out.
+    """
+    facts = ("number", "doc_id", "n_docs", "n_shingles")
+
+    def whole_sets(some_texts: pa.Array) -> pa.Array:
+        return _packed_sets(_shingle_sets(some_texts, similarity.shingle_words))
+
+    def ordered(block: pa.Table, uses: Uses) -> pa.Table:
+        n_shared = np.bincount(uses.row, minlength=len(block))
+        least_overlap = -(-block["n_shingles"].to_numpy() * similarity.percent // 100)
+        n_plain = n_shared - least_overlap + 1
+        stays = n_plain > 0
+        kept = np.flatnonzero(stays[uses.row])
+        kept = kept[np.lexsort((uses.hash[kept], uses.count[kept], uses.row[kept]))]
+        row, place = expand(n_shared[stays])
+        plain = kept[place < n_plain[stays][row]]
+        return (
+            block.select(facts)
+            .filter(stays)
+            .append_column("shingles", packed(uses.hash[kept], n_shared[stays]))
+            .append_column("anchors", lists(uses.first[plain], n_plain[stays]))
+        )
 
-    texts = texts.where("may_link")
+    wanted = texts.where("may_link").withColumn("doc_id", F.col("doc_id").cast("long"))
     rows = docs.select("text", digest(text_or_empty()).alias("digest"))
-    distinct = Lookup(texts.select("digest", "number"), "digest").join(rows).distinct()
-    shingled = distinct.select("number", text_udf(sets, "array<long>")("text").alias("shingles"))
-    uses = materialize(shingled).select("number", F.explode("shingles").alias("shingle"))
-
-    shared = (
-        uses.groupBy("shingle")
-        .agg(F.count("*").alias("n_texts"), F.min("number").alias("anchor"))
-        .where(F.col("n_texts") > 1)
-    )
-    by_rarity = F.sort_array(F.collect_list(F.struct("n_texts", "shingle", "anchor")))
-    ordered = Lookup(shared, "shingle").join(uses).groupBy("number").agg(by_rarity.alias("ranked"))
-    n_plain = F.size("ranked") - similarity.least_overlap(F.col("n_shingles")).cast("int") + 1
-    return (
-        ordered.join(texts, "number")
-        .where(n_plain > 0)
-        .select(
-            "number",
-            "doc_id",
-            "n_docs",
-            "n_shingles",
-            F.col("ranked.shingle").alias("shingles"),
-            F.slice("ranked.anchor", 1, n_plain).alias("anchors"),
-        )
+    rows = Lookup(wanted.select("digest"), "digest").join(rows, "left_semi")
+    hashes = text_udf(whole_sets, "binary")("text").alias("hashes")
+    numbered = materialize(
+        rows.dropDuplicates(["digest"])
+        .join(wanted, "digest")
+        .select(*facts, F.col("number").alias("owner"), hashes)
     )
+    schema = "".join(f"{name} long, " for name in facts) + "shingles binary, anchors array<long>"
+    return with_shared(numbered, ordered, schema)
 
 
 def _join_tiles(
@@ -217,7 +208,7 @@ def _join_tiles(
     """Cut each anchor's texts into slices, and ``report`` the links of each pair of slices."""
     visits = sets.withColumn("anchor", F.explode(F.array_distinct("anchors")))
     load = F.greatest(
-        F.count("*") / similarity.slice_texts, F.sum(F.size("shingles")) / similarity.slice_shingles
+        F.count("*") / similarity.slice_texts, F.sum("n_shingles") / similarity.slice_shingles
     )
     anchors = (
         visits.groupBy("anchor")
@@ -236,12 +227,12 @@ def _join_tiles(
     def join(key: tuple, rows: pa.Table) -> pa.Table:
         anchor, low, high = (part.as_py() for part in key)
         rows = rows.sort_by("slice")
-        shingles, anchors = rows["shingles"].combine_chunks(), rows["anchors"].combine_chunks()
+        anchors = rows["anchors"].combine_chunks()
         tile = Tile(
             similarity.percent,
             sizes=rows["n_shingles"].to_numpy(),
-            n_shared=shingles.value_lengths().to_numpy(),
-            tokens=shingles.flatten().to_numpy(),
+            n_shared=n_packed(rows["shingles"]),
+            tokens=unpacked(rows["shingles"]),
             n_plain=anchors.value_lengths().to_numpy(),
             is_owned=anchors.flatten().to_numpy() == anchor,
         )
@@ -280,9 +271,10 @@ def _forest(rows: pa.Table, links: _Links) -> pa.Table:
 
 
 @stored
-def _text_groups(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each distinct text with its ``n_links`` and the ``keeper``, the first row of its group."""
-    texts = _screened_texts(docs, members, similarity)
+def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row with its ``n_links`` and the ``keeper``: the id and digest of its group's first."""
+    sketches = _sketches(docs, similarity)
+    texts = _screened_texts(sketches, similarity)
     sets = _ordered_sets(docs, texts, similarity)
     forest = materialize(
         _join_tiles(sets, similarity, _forest, "node long, other long, n_linked long")
@@ -291,14 +283,17 @@ def _text_groups(docs: DataFrame, members: DataFrame, similarity: Similarity) ->
         forest.groupBy("node")
         .agg(F.sum("n_linked").alias("n_linked"))
         .join(connected_components(forest.select("node", "other")), "node")
-        .withColumnRenamed("node", "number")
+        .join(texts.withColumnRenamed("number", "node"), "node", "right")
+        .withColumn("n_links", F.col("n_docs") - 1 + F.coalesce("n_linked", F.lit(0)))
+        .where((F.col("n_links") > 0) & (F.col("n_shingles") > 0))
+        .select("doc_id", "digest", "n_links", F.coalesce("label", "node").alias("label"))
     )
     own = F.struct("doc_id", "digest")
     first = F.min_by(own, F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("keeper")
-    keepers = Lookup(linked.join(texts, "number").groupBy("label").agg(first), "label")
-    return texts.join(keepers.join(linked), "number", "left").select(
-        "digest",
-        "n_shingles",
-        (F.col("n_docs") - 1 + F.coalesce("n_linked", F.lit(0))).alias("n_links"),
-        F.coalesce("keeper", own).alias("keeper"),
+    groups = Lookup(linked.groupBy("label").agg(first), "label").join(linked)
+    return (
+        Lookup(groups.select("digest", "n_links", "keeper"), "digest")
+        .join(sketches.select("doc_id", "digest", "n_shingles"), "left")
+        .withColumn("keeper", F.coalesce("keeper", own))
+        .fillna({"n_links": 0})
     )

@@ -57,7 +57,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     planned = with_findings(docs, plans, "inner", source=F.col("source"))
     copies = _copies(_draw(F.col("doc.doc_id"), F.col("doc.text"), recipe)).cast("int")
     repeated = planned.select("doc", F.posexplode(F.array_repeat(F.lit(True), copies)))
-    return repeated.select(F.col("doc").withField("epoch", F.col("pos")).alias("doc")).select("doc.*")
+    with_epoch = F.col("doc").withField("epoch", F.col("pos"))
+    return repeated.select(with_epoch.alias("doc")).select("doc.*")
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:

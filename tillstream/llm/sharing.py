@@ -116,7 +116,8 @@ def with_shared(
         figures = (totals[name] for name in ("hash", "count", "first"))
         return report(block, Uses(row, uses - offsets[row], *figures))
 
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("number"), F.lit(n_groups))).groupBy("block")
+    block_number = F.pmod(F.xxhash64("number"), F.lit(n_groups))
+    blocks = rows.withColumn("block", block_number).groupBy("block")
     answers = (
         blocks.applyInArrow(ask, "target long, pack binary, sender long")
         .groupBy("target")
