@@ -1,118 +1,119 @@
 """Channel values as removal effects in a first-order Markov chain of first journeys.
 
-Removing a channel loses exactly the successful walks that enter it. With N[a, b] the expected
-number of stays in b on a walk from a, a walk enters c with chance N[start, c] / N[c, c] and goes
-on to succeed with chance N[c, success]. So one matrix serves all channels.
+Removing a channel loses exactly the successful walks that enter it. Let A hold each channel's
+number of stays on its diagonal, less the number of moves from each channel to each other. Row c of
+the inverse of A, scaled so that its own entry is 1, then weighs the channels' final steps to an
+order so that they add up to the orders lost without c.
+
+Each task finds the rows of a block of channels by iterating on the sparse moves. Time and memory
+grow with the moves that occur, and no matrix is ever filled in.
 """
 
+from collections import deque
+from collections.abc import Callable
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.ordered import stack
-from tillstream.workspace import has_rows, materialize, measure
+from tillstream.session import send_with_tasks, shuffle_partitions
+from tillstream.workspace import materialize, measure
 
-# The two states that are not channels. Every channel's state starts with the prefix instead.
-_START = "start"
-_SUCCESS = "success"
-_CHANNEL_PREFIX = "via "
+send_with_tasks(__name__)
 
-# An effect below this is numerical noise; so is a chance of still walking below the other.
+# An effect below the first is numerical noise, and so is a residual below the second.
 _LEAST_EFFECT = 1e-9
-_LEAST_CHANCE = 1e-15
+_LEAST_RESIDUAL = 1e-15
 
+_CHANNELS_PER_TASK = 128
+_CHANNELS_AT_ONCE = 8
+_DIRECTIONS_KEPT = 8
 
-def removal_effects(steps: DataFrame, max_dense_states: int = 1000) -> DataFrame:
+
+def removal_effects(steps: DataFrame) -> DataFrame:
     """Each channel's ``removal_effect`` and ``credited_orders``, from ``journey_steps``."""
-    moves = materialize(_moves(steps))
+    has_visit = F.coalesce("previous", "channel").isNotNull()
+    first_steps = steps.where((F.col("journey_no") == 0) & has_visit)
+    moves = materialize(first_steps.groupBy("previous", "channel").count())
     chain = measure(
         moves,
-        n_states=F.count_distinct("target") + 1,
-        n_orders=F.sum(F.when(F.col("target") == _SUCCESS, F.col("n"))),
-    )
-    solve = _stays_by_inversion if chain.n_states <= max_dense_states else _stays_by_squaring
-    stays = solve(_chances(moves))
-
-    success = stays.where(F.col("state") == _SUCCESS).select("from_start").scalar()
-    lost = F.try_divide(F.col("from_start") / F.col("from_itself") * F.col("to_success"), success)
-    effects = stays.where(F.col("state").startswith(_CHANNEL_PREFIX)).select(
-        F.substr("state", F.lit(len(_CHANNEL_PREFIX) + 1)).alias("marketing_channel"),
-        F.when(lost >= _LEAST_EFFECT, lost).otherwise(0.0).alias("removal_effect"),
-    )
-    all_effects = measure(effects, total=F.sum("removal_effect")).total
-    orders_per_effect = chain.n_orders / all_effects if all_effects else 0.0
-    return effects.withColumn("credited_orders", F.col("removal_effect") * orders_per_effect)
-
-
-def _moves(steps: DataFrame) -> DataFrame:
-    """How often each state follows another, in first journeys that have a visit."""
-    source = F.coalesce(F.concat(F.lit(_CHANNEL_PREFIX), "previous"), F.lit(_START))
-    target = F.coalesce(F.concat(F.lit(_CHANNEL_PREFIX), "channel"), F.lit(_SUCCESS))
-    return (
-        steps.where((F.col("journey_no") == 0) & F.coalesce("previous", "channel").isNotNull())
-        .groupBy(source.alias("source"), target.alias("target"))
-        .agg(F.count("*").alias("n"))
+        n_channels=F.count_distinct("channel"),
+        n_orders=F.sum(F.when(F.col("channel").isNull(), F.col("count"))),
     )
+    n_wanted = max(ceil(chain.n_channels / _CHANNELS_PER_TASK), 1)
+    n_blocks = min(n_wanted, shuffle_partitions(steps.sparkSession))
 
+    def solve(key: tuple, block_moves: pa.Table) -> pa.Table:
+        return _lost_orders(block_moves, slice(key[0].as_py(), None, n_blocks))
 
-def _chances(moves: DataFrame) -> DataFrame:
-    """Each move's share of the stays in its source. What is missing to 1 is failure."""
-    entered = F.array("target", F.when(F.col("source") == _START, _START))
-    stays = (
-        moves.select(F.explode(entered).alias("source"), "n")
-        .groupBy("source")
-        .agg(F.sum("n").alias("n_stays"))
-    )
-    chance = F.col("n") / F.col("n_stays")
-    return moves.join(stays, "source").select("source", "target", chance.alias("weight"))
-
-
-def _stays_by_inversion(chances: DataFrame) -> DataFrame:
-    """The needed entries of N for a chain of a checked, small number of states."""
-    cells = chances.toPandas()
-    states = sorted({_START, _SUCCESS, *cells["target"]})
-    place = {state: index for index, state in enumerate(states)}
-    step = np.zeros((len(states), len(states)))
-    sources, targets = (cells[end].map(place).to_numpy(int) for end in ("source", "target"))
-    step[sources, targets] = cells["weight"]
-    stays = np.linalg.inv(np.eye(len(states)) - step)
-    entries = {
-        "state": states,
-        "from_start": stays[place[_START]],
-        "from_itself": stays.diagonal(),
-        "to_success": stays[:, place[_SUCCESS]],
-    }
-    return chances.sparkSession.createDataFrame(pa.table(entries))
-
-
-def _stays_by_squaring(chances: DataFrame) -> DataFrame:
-    """The same for any number of states: each pass doubles the length of the walks summed up."""
-    walks = longest = materialize(chances)
-    while has_rows(longest):
-        walks = materialize(_summed(stack(walks, _products(longest, walks))))
-        squared = _summed(_products(longest, longest))
-        longest = materialize(squared.where(F.col("weight") >= _LEAST_CHANCE))
-
-    source, target, weight = F.col("source"), F.col("target"), F.col("weight")
-    entries = stack(
-        walks.where(source == _START).select(target.alias("state"), weight.alias("from_start")),
-        walks.where(source == target).select(target.alias("state"), weight.alias("returns")),
-        walks.where(target == _SUCCESS).select(source.alias("state"), weight.alias("to_success")),
+    lost = materialize(
+        moves.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        .repartitionById(n_blocks, "block")
+        .groupBy("block")
+        .applyInArrow(solve, "marketing_channel string, n_lost double")
     )
-    return entries.groupBy("state").agg(
-        F.sum("from_start").alias("from_start"),
-        (1 + F.coalesce(F.sum("returns"), F.lit(0.0))).alias("from_itself"),
-        F.sum("to_success").alias("to_success"),
+    share = F.col("n_lost") / (chain.n_orders or 1)
+    effect = F.when(share >= _LEAST_EFFECT, share).otherwise(0.0)
+    all_effects = measure(lost, total=F.sum(effect)).total
+    credited = effect * (chain.n_orders / all_effects if all_effects else 0.0)
+    return lost.select(
+        "marketing_channel", effect.alias("removal_effect"), credited.alias("credited_orders")
     )
 
 
-def _products(first: DataFrame, second: DataFrame) -> DataFrame:
-    onward = second.toDF("target", "end", "onward")
-    return first.join(onward, "target").select(
-        "source", F.col("end").alias("target"), (F.col("weight") * F.col("onward")).alias("weight")
+def _lost_orders(moves: pa.Table, block: slice) -> pa.Table:
+    """The orders lost without each channel of the block. Null is a journey's start or its order."""
+    names = moves["channel"].drop_null().unique().sort()
+    source, target = (
+        pc.index_in(moves[end], names).fill_null(-1).to_numpy() for end in ("previous", "channel")
     )
-
-
-def _summed(cells: DataFrame) -> DataFrame:
-    return cells.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+    counts = moves["count"].to_numpy().astype(float)
+    orders = np.bincount(source[target < 0], counts[target < 0], len(names))
+
+    # A repeat of a channel cancels out of A. Scaling A to a diagonal of ones speeds the search.
+    enters = (target >= 0) & (source != target)
+    scale = np.bincount(target[enters], counts[enters], len(names)) ** -0.5
+    between = np.flatnonzero(enters & (source >= 0))
+    between = between[np.lexsort((source[between], target[between]))]
+    source, target = source[between], target[between]
+    weights = counts[between] * scale[source] * scale[target]
+    entered, starts = np.unique(target, return_index=True)
+
+    def times_matrix(rows: np.ndarray) -> np.ndarray:
+        product = rows.copy()
+        product[:, entered] -= np.add.reduceat(rows.take(source, 1) * weights, starts, axis=1)
+        return product
+
+    channels, n_lost = np.arange(len(names))[block], []
+    for some in np.array_split(channels, ceil(len(channels) / _CHANNELS_AT_ONCE)):
+        units = (np.arange(len(names)) == some[:, None]).astype(float)
+        rows = _solve(times_matrix, units) * scale
+        n_lost.extend(rows @ orders / np.vecdot(rows, units))
+    return pa.table({"marketing_channel": names.take(channels), "n_lost": n_lost})
+
+
+def _solve(times_matrix: Callable[[np.ndarray], np.ndarray], products: np.ndarray) -> np.ndarray:
+    """The rows that give these products, by conjugate residuals (Eisenstat and others, 1983).
+
+    No channel is left more often than it is entered, and every journey ends. That makes the
+    matrix's symmetric part positive definite, which is all that the method needs to converge.
+    """
+    rows, residuals = np.zeros_like(products), products.copy()
+    earlier = deque(maxlen=_DIRECTIONS_KEPT)
+    while (is_open := np.abs(residuals).max(axis=1, keepdims=True) > _LEAST_RESIDUAL).any():
+        direction = residuals * is_open
+        effect = times_matrix(direction)
+        for old_direction, old_effect in earlier:
+            overlap = np.vecdot(effect, old_effect)[:, None]
+            direction -= overlap * old_direction
+            effect -= overlap * old_effect
+        length = np.where(is_open, np.linalg.norm(effect, axis=1, keepdims=True), 1)
+        direction, effect = direction / length, effect / length
+        step = np.vecdot(residuals, effect)[:, None]
+        rows += step * direction
+        residuals -= step * effect
+        earlier.append((direction, effect))
+    return rows

@@ -1,9 +1,11 @@
 """Spark sessions, and reading and scoping their settings."""
 
 import re
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -46,6 +48,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def send_with_tasks(module_name: str) -> None:
+    """Have the code of a module or package travel with each job, so executors need not have it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
