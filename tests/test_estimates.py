@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -153,13 +154,34 @@ def test_removal_effects(spark, shop):
     assert_rows(rows_of(markov_channel_attribution(spark, shop)), removal_effects_by_walking(shop))
 
 
-def test_removal_effects_of_a_chain_too_large_for_one_machine(spark, odd_shop):
-    steps = journey_steps(spark.read.parquet(f"{odd_shop}/event_history.parquet").distinct())
-    effects = removal_effects(steps, max_dense_states=0)
-    assert_rows(rows_of(effects), removal_effects_by_walking(odd_shop))
+@pytest.mark.parametrize("n_channels", [990, 1010, 3000])
+def test_removal_effects_of_many_channels_equal_a_dense_solve(spark, n_channels):
+    draw, steps = np.random.default_rng(0), []
+    moves = np.zeros((n_channels + 2, n_channels + 2))
+    stays = np.ones(n_channels + 2)
+    stays[:-1] = 0
+    journeys = [draw.integers(n_channels, size=4).tolist() for _ in range(3000)]
+    for user, visits in enumerate([list(range(n_channels)), *journeys], 1):
+        states = [-2, *visits, *[-1] * (user % 3 == 0)]
+        np.add.at(moves, (states[:-1], states[1:]), 1)
+        np.add.at(stays, [-2, *visits], 1)
+        steps += [(0, *move) for move in pairwise(str(at) if at >= 0 else None for at in states)]
+
+    found = removal_effects(spark.createDataFrame(steps, ["journey_no", "previous", "channel"]))
+    expected = np.linalg.inv(np.eye(len(moves)) - moves / stays[:, None])
+    effects = expected[-2] / expected.diagonal() * expected[:, -1] / expected[-2, -1]
+    by_name = {str(channel): effect for channel, effect in enumerate(effects[:-2])}
+    assert dict(rows_of(found.drop("credited_orders"))) == pytest.approx(by_name, rel=1e-9)
 
 
 def test_no_channel_has_an_effect_without_orders(spark):
     tape = [(0, visit("1", "ads")), (0, order("2")), (1, visit("2", "email"))]
     effects = removal_effects(journey_steps(tapes.events(spark, tape)))
     assert rows_of(effects) == [("ads", 0.0, 0.0)]
+
+
+def test_channels_in_several_tiles_each_meet_once(spark):
+    channels = [f"c{n:02d}" for n in range(70)]
+    tape = [(0, visit(user, channel)) for channel in channels for user in (channel, "everywhere")]
+    expected = [(a, b, 3, 1) for a, b in combinations(channels, 2)]
+    assert rows_of(channel_overlap(tapes.events(spark, tape))) == expected

@@ -23,6 +23,9 @@ from tillstream.workspace import materialize
 # within 0.8% (one standard error) beyond. It depends on the set alone, not on order or repeats.
 _SKETCH_BITS = 14
 
+# A tile of this many sketches takes four megabytes at most.
+_TILE_CHANNELS = 32
+
 
 def _position() -> Column:
     return F.struct("ts", "seq")
@@ -122,6 +125,7 @@ def channel_overlap(events: DataFrame) -> DataFrame:
     """For every two channels, the estimated users whom either reached and whom both reached.
 
     Users are never paired: each channel becomes one sketch, and each result row merges two.
+    Sketches travel in tiles, so one moves once per tile of others and not once per pair.
     """
     audiences = materialize(
         events.where(present("user_id") & is_visit())
@@ -131,18 +135,23 @@ def channel_overlap(events: DataFrame) -> DataFrame:
     numbered = running(
         audiences, [], ["channel"], F.substring("channel", 1, 1), number=Total(F.lit(1))
     )
-    earlier = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("number") - 1))
-    pairs = (
-        numbered.where(F.col("number") > 1)
-        .withColumn("number", earlier)
-        .toDF("channel_b", "users_b", "number")
-        .join(numbered.toDF("channel_a", "users_a", "number"), "number")
-    )
-    either = F.theta_union("users_a", "users_b", _SKETCH_BITS)
-    both = F.theta_intersection("users_a", "users_b")
-    return pairs.select(
-        "channel_a",
-        "channel_b",
-        F.theta_sketch_estimate(either).alias("n_either"),
-        F.theta_sketch_estimate(both).alias("n_both"),
-    )
+    members = F.sort_array(F.collect_list(F.struct("channel", "users"))).alias("members")
+    tile = F.floor((F.col("number") - 1) / _TILE_CHANNELS).alias("tile")
+    tiles = materialize(numbered.groupBy(tile).agg(members))
+    so_far = F.explode(F.sequence(F.lit(0).cast("bigint"), "tile"))
+    meetings = tiles.select(so_far, "members").toDF("tile", "later").join(tiles, "tile")
+
+    def overlap(a: Column, b: Column) -> Column:
+        either = F.theta_union(a["users"], b["users"], _SKETCH_BITS)
+        return F.struct(
+            a["channel"].alias("channel_a"),
+            b["channel"].alias("channel_b"),
+            F.theta_sketch_estimate(either).alias("n_either"),
+            F.theta_sketch_estimate(F.theta_intersection(a["users"], b["users"])).alias("n_both"),
+        )
+
+    def with_later(a: Column) -> Column:
+        later = F.filter("later", lambda b: a["channel"] < b["channel"])
+        return F.transform(later, lambda b: overlap(a, b))
+
+    return meetings.select(F.inline(F.flatten(F.transform("members", with_later))))
