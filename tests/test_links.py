@@ -4,7 +4,10 @@ All the accounts and addresses are made up for the tests.
 """
 
 import random
+from collections import defaultdict
+from itertools import combinations
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests import tapes
@@ -42,16 +45,30 @@ def test_a_long_chain_and_a_hub_are_each_one_group(spark):
     ]
 
 
-def test_distances_meet_in_the_middle_of_a_chain(spark):
-    users = [f"u{number:02d}" for number in range(13)]
-    links = links_of(spark, [*chain(users), ("apart", "apart@shop.example")])
-    sources = spark.createDataFrame([("u00",), ("u12",), ("without orders",)], "user_id string")
+def test_distances_meet_in_the_middle_of_a_long_chain(spark):
+    users = [f"u{number:03d}" for number in range(201)]
+    ring = [(f"r{n}", f"ring{(n + step) % 3}@shop.example") for n in range(3) for step in (0, 1)]
+    links = links_of(spark, [*chain(users), *ring, ("apart", "apart@shop.example")])
+    sources = spark.createDataFrame([("u000",), ("u200",), ("without orders",)], "user_id string")
     assert rows_of(distances_from(sources, links)) == [
-        *((user, min(n, 12 - n), "u00" if n <= 6 else "u12") for n, user in enumerate(users)),
+        *((user, min(n, 200 - n), "u000" if n <= 100 else "u200") for n, user in enumerate(users)),
         ("without orders", 0, "without orders"),
     ]
 
 
+def test_similar_users_are_found_among_many_on_a_small_catalog(spark):
+    draw, by_items = random.Random(0), defaultdict(list)
+    carts = {f"{user:05d}": sorted(draw.sample(range(60), 7)) for user in range(20_000)}
+    # Two sets of seven are similar enough exactly if they share six.
+    for user, cart in carts.items():
+        for six in combinations(cart, 6):
+            by_items[six].append(user)
+    expected = {pair for users in by_items.values() for pair in combinations(users, 2)}
+    rows = [{"user_id": user, "item_url": str(item)} for user in carts for item in carts[user]]
+    found = rows_of(similar_pairs(spark.createDataFrame(pa.Table.from_pylist(rows))))
+    assert {row[:2] for row in found} <= expected and len(found) >= 0.98 * len(expected) > 100
+
+
 def flash_sale(spark, n_users: int):
     """Everybody adds two best-sellers at once and three items of their own; two share those too."""
     user = F.col("id")

@@ -82,7 +82,11 @@ def keys_with_over(limit: int, rows: DataFrame, *keys: str, **figures: Column) -
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], where: Column, tile_rows: int = 1000
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    where: Column | str = "true",
+    tile_rows: int = 1000,
 ) -> DataFrame:
     """A many-to-many inner join, with each crowded key's matches shared among many tasks.
 

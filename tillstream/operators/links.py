@@ -15,6 +15,10 @@ from tillstream.operators.joins import Lookup
 from tillstream.operators.ordered import stack
 from tillstream.workspace import has_rows, materialize
 
+# Where users and addresses are nodes of one graph, their names start with these.
+_USER = "u"
+_ADDRESS = "a"
+
 
 def address_links(events: DataFrame) -> DataFrame:
     """Each ordering user with each ``address`` they gave; null stands for an unusable one."""
@@ -93,21 +97,72 @@ def _shared(links: DataFrame) -> DataFrame:
 def distances_from(sources: DataFrame, links: DataFrame) -> DataFrame:
     """The fewest links from each connected user to a source, and the least source that near.
 
-    A breadth-first search from all sources at once. A user's neighbors lie at most one level
-    away, so each level is checked only against the two before it.
+    Chains are first shortcut, in a logarithmic number of passes. Distances then spread from all
+    sources at once, a whole chain in each pass, and only from the nodes that just got nearer.
     """
-    links = materialize(_shared(materialize(links.where(F.col("address").isNotNull()))))
-    nearest = F.min("nearest_source").alias("nearest_source")
-    start = sources.select("user_id", F.col("user_id").alias("nearest_source"))
-    levels = [Lookup(start, "user_id")]
-    while has_rows(levels[-1].table):
-        addresses = Lookup(levels[-1].join(links).groupBy("address").agg(nearest), "address")
-        reached = addresses.join(links).groupBy("user_id").agg(nearest)
-        seen = stack(*(level.table for level in levels[-2:]))
-        levels.append(Lookup(reached.join(seen, "user_id", "left_anti"), "user_id"))
-    return stack(
-        *(
-            level.table.select("user_id", F.lit(n_links).alias("n_links"), "nearest_source")
-            for n_links, level in enumerate(levels)
+    starts = materialize(sources.select(_node(_USER, "user_id").alias("node"), "user_id"))
+    links = _shared(materialize(links.where(F.col("address").isNotNull())))
+    ends = _node(_USER, "user_id").alias("node"), _node(_ADDRESS, "address").alias("other")
+    shortcuts = _shortcuts(materialize(_both_ways(links.select(*ends))), starts)
+
+    def way(length: Column, source: Column) -> Column:
+        return F.struct(length.cast("bigint").alias("length"), source.alias("source"))
+
+    best = starts.select("node", way(F.lit(0), F.col("user_id")).alias("way"))
+    nearer = best
+    while has_rows(nearer):
+        longer = way(F.col("way.length") + F.col("length"), F.col("way.source"))
+        offers = nearer.toDF("end", "way").join(shortcuts, "end")
+        compared = materialize(
+            stack(best, offers.select("node", longer.alias("offer")))
+            .groupBy("node")
+            .agg(F.min("way").alias("before"), F.least(F.min("way"), F.min("offer")).alias("way"))
         )
+        best = compared.drop("before")
+        nearer = compared.where(~F.col("way").eqNullSafe(F.col("before"))).drop("before")
+    return best.where(F.col("node").startswith(_USER)).select(
+        F.substr("node", F.lit(len(_USER) + 1)).alias("user_id"),
+        (F.col("way.length") / 2).cast("int").alias("n_links"),
+        F.col("way.source").alias("nearest_source"),
+    )
+
+
+def _node(kind: str, name: str) -> Column:
+    return F.concat(F.lit(kind), name)
+
+
+def _shortcuts(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """For each edge of a ``node``, the ``end`` of the chain that it leads into, and how far it is.
+
+    A chain runs through nodes that have two neighbors and are no source. Each pass doubles the
+    reach of every edge that can still go ``onward``. A ring without an end is left as it is.
+    """
+    inner = (
+        edges.groupBy(F.col("node").alias("end"))
+        .agg(F.count("*").alias("n"), F.min("other").alias("one"), F.max("other").alias("another"))
+        .where(F.col("n") == 2)
+        .join(starts.select(F.col("node").alias("end")), "end", "left_anti")
     )
+    onward = F.when(F.col("one") == F.col("node"), F.col("another")).otherwise(F.col("one"))
+    walks = (
+        edges.withColumn("end", F.col("other"))
+        .join(inner, "end", "left")
+        .select("node", "other", "end", onward.alias("onward"), F.lit(1).alias("length"))
+    )
+    finished, n_open_before = [], None
+    while True:
+        walks = materialize(walks)
+        finished.append(walks.where(F.col("onward").isNull()))
+        still_open = walks.where(F.col("onward").isNotNull())
+        n_open = still_open.count()
+        if n_open in (0, n_open_before):
+            return stack(*finished).select("node", "end", "length")
+        sequels = stack(still_open, *finished).toDF("end", "onward", "far_end", "beyond", "more")
+        walks = still_open.join(sequels, ["end", "onward"]).select(
+            "node",
+            "other",
+            F.col("far_end").alias("end"),
+            F.col("beyond").alias("onward"),
+            (F.col("length") + F.col("more")).alias("length"),
+        )
+        n_open_before = n_open

@@ -1,11 +1,12 @@
 """Pairs of accounts that shop alike, as the scripted accounts of one ring do.
 
-Both searches are exact and use prefix filtering (Chaudhuri, Ganti and Kaushik, 2006): accounts
-that share enough items must share one of their rarer items. So candidates come only from those,
-and the users of a best-seller are never paired up.
+Both searches use prefix filtering (Chaudhuri, Ganti and Kaushik, 2006): accounts that share enough
+items must share one of their rarer items. So candidates come only from those, and the users of a
+best-seller are never paired up.
 """
 
 from datetime import timedelta
+from math import ceil, log
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from tillstream.workspace import materialize
 # Keeps a product such as 0.7 * 10 from being taken for a little more than it is.
 _SLACK = 1e-6
 
+# The MinHash values in one band. Two sets agree in a band with their similarity to this power.
+_BAND_WIDTH = 5
+
 
 def coordinated_pairs(
     adds: DataFrame, min_items: int = 3, tolerance: timedelta = 5 * SECOND
@@ -67,7 +71,7 @@ def _adds_in_company(adds: DataFrame, tolerance: timedelta) -> DataFrame:
         .groupBy("item_url", "period")
         .agg(F.count("*").alias("crowd"), (F.min("user_id") != F.max("user_id")).alias("shared"))
     )
-    return timed.join(busy.where("shared").drop("shared"), ["item_url", "period"])
+    return Lookup(busy.where("shared").drop("shared"), "item_url", "period").join(timed)
 
 
 def _most_crowded_items(in_company: DataFrame, min_items: int) -> DataFrame:
@@ -120,16 +124,14 @@ def _meetings_on(questions: DataFrame, adds: DataFrame, tolerance: timedelta) ->
         .select("item_url", "quieter.user_id", "quieter.partner")
     )
     moments = (
-        quieter.join(adds, ["user_id", "item_url"])
+        tiled_join(adds, quieter, ["user_id", "item_url"])
         .withColumn("period", _nearby_periods())
         .select("item_url", "period", both_ways)
         .distinct()
     )
-    return (
-        moments.join(_presences(adds, tolerance), ["partner", "item_url", "period"])
-        .join(adds, ["user_id", "item_url", "period"])
-        .where(_meets_partner())
-    )
+    presences = Lookup(_presences(adds, tolerance), "partner", "item_url", "period")
+    chances = presences.join(materialize(moments))
+    return tiled_join(adds, chances, ["user_id", "item_url", "period"], _meets_partner())
 
 
 def _pair() -> tuple[Column, Column]:
@@ -145,30 +147,43 @@ def _per_pair_and_item(meetings: DataFrame) -> DataFrame:
     )
 
 
-def similar_pairs(adds: DataFrame, min_similarity: float = 0.75, min_size: int = 5) -> DataFrame:
-    """Pairs of users whose sets of added items have at least this Jaccard similarity."""
+def similar_pairs(
+    adds: DataFrame, min_similarity: float = 0.75, min_size: int = 5, miss_chance: float = 0.001
+) -> DataFrame:
+    """Pairs of users whose sets of added items have at least this Jaccard similarity.
+
+    A candidate pair must share a rare item and also a band of MinHash values, so that even a small
+    catalog, where no item is rare, yields few. A pair right at the threshold is lost with
+    ``miss_chance``, a more similar one far less often, and all figures are exact.
+    """
     owned = materialize(adds.select("user_id", "item_url").distinct())
     sizes = owned.groupBy("user_id").agg(F.count("*").alias("size"))
     sets = Lookup(sizes.where(F.col("size") >= min_size), "user_id").join(owned)
-    prefixes = materialize(_rarest_items(sets, min_similarity))
+    miss_per_band = max(1 - min_similarity**_BAND_WIDTH, miss_chance)
+    bands = _bands(sets, ceil(log(miss_chance) / log(miss_per_band)))
+    marked = materialize(
+        Lookup(bands, "user_id")
+        .join(materialize(_rarest_items(sets, min_similarity)))
+        .withColumn("band", F.explode("bands"))
+        .select(F.xxhash64("item_url", "band").alias("mark"), "user_id", "size", "rest")
+    )
 
     size_a, size_b = F.col("size_a"), F.col("size_b")
     needed = (size_a + size_b) * (min_similarity / (1 + min_similarity)) - _SLACK
     # If this is the rarest item that two users share, only the items from it on can be shared.
     can_reach = F.least("rest_a", "rest_b") >= needed
     candidates = tiled_join(
-        prefixes.toDF("item_url", "a", "size_a", "rest_a"),
-        prefixes.toDF("item_url", "b", "size_b", "rest_b"),
-        ["item_url"],
+        marked.toDF("mark", "a", "size_a", "rest_a"),
+        marked.toDF("mark", "b", "size_b", "rest_b"),
+        ["mark"],
         (F.col("a") < F.col("b")) & can_reach,
     )
+    candidates = candidates.select("a", "b", "size_a", "size_b").distinct()
 
     # Sets are compared by joining their rows; none is ever collected.
     similarity = F.col("n_common") / (size_a + size_b - F.col("n_common"))
     return (
-        candidates.select("a", "b", "size_a", "size_b")
-        .distinct()
-        .join(owned.toDF("a", "item_url"), "a")
+        tiled_join(owned.toDF("a", "item_url"), candidates, ["a"])
         .join(owned.toDF("b", "item_url"), ["b", "item_url"])
         .groupBy(F.col("a").alias("user_a"), F.col("b").alias("user_b"), "size_a", "size_b")
         .agg(F.count("*").alias("n_common"))
@@ -177,6 +192,19 @@ def similar_pairs(adds: DataFrame, min_similarity: float = 0.75, min_size: int =
     )
 
 
+def _bands(sets: DataFrame, n_bands: int) -> DataFrame:
+    """Each user's ``bands``: for each, a hash of the least hashes of their items."""
+    least = (F.min(F.xxhash64("item", "band", F.lit(n))) for n in range(_BAND_WIDTH))
+    band = F.explode(F.sequence(F.lit(1), F.lit(n_bands))).alias("band")
+    return (
+        sets.select("user_id", F.xxhash64("item_url").alias("item"), band)
+        .groupBy("user_id", "band")
+        .agg(F.xxhash64("band", *least).alias("hash"))
+        .groupBy("user_id")
+        .agg(F.collect_list("hash").alias("bands"))
+    )
+
+
 def _rarest_items(sets: DataFrame, min_similarity: float) -> DataFrame:
     """The rarest items of each set, so many that a similar set must hold one of them."""
     popularity = Lookup(sets.groupBy("item_url").agg(F.count("*").alias("n_users")), "item_url")
