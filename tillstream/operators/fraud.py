@@ -80,7 +80,7 @@ def orders_after_alerts(orders: DataFrame, alerts: DataFrame, span: timedelta) -
         stack(orders, alerts.select("user_id", F.inline(F.array(raised, lapsed)))),
         ["user_id"],
         ["ts", "seq"],
-        event_block(orders),
+        event_block(stack(orders, alerts)),
         n_alerts=Total(F.col("change")),
         last_alert_ts=Highest(F.when(F.col("change") > 0, F.col("ts"))),
     )

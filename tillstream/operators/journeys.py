@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillstream.functions.events import is_order, is_visit, or_organic, own_channel, present
 from tillstream.functions.times import WEEK, micros, period_no
 from tillstream.operators.joins import Lookup
-from tillstream.operators.ordered import Latest, Total, event_block, running, time_block
+from tillstream.operators.ordered import Latest, Total, event_block, in_blocks, running
+from tillstream.workspace import materialize
 
 PATH_SEPARATOR = " > "
 
@@ -58,9 +59,11 @@ def channel_paths(steps: DataFrame) -> DataFrame:
         return F.nullif(F.array_join(F.sort_array(pieces)["text"], PATH_SEPARATOR), F.lit(""))
 
     # A path is spelled block by block, so a long journey meets in one task only as finished text.
+    is_turn = _is_order_step() | ~F.col("channel").eqNullSafe(F.col("previous"))
+    turns = materialize(steps.where(is_turn))
     pieces = (
-        steps.where(_is_order_step() | ~F.col("channel").eqNullSafe(F.col("previous")))
-        .groupBy(*_JOURNEY, time_block().alias("block"))
+        in_blocks(turns, ["user_id"], ["ts", "seq"], event_block(turns))
+        .groupBy(*_JOURNEY, F.col("_block").alias("block"))
         .agg(in_order(F.struct("ts", "seq"), "channel").alias("piece"))
     )
     return (

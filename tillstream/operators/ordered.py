@@ -7,7 +7,7 @@ single block of time, the rows are sorted across the cluster and cut into blocks
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import MINUTE, period_no, within
+from tillstream.operators.joins import Lookup
 from tillstream.operators.skew import frequent_values
 from tillstream.workspace import materialize
 
@@ -45,9 +46,13 @@ def offset_block(offset: Column | str = "record_offset") -> Column:
     return F.shiftleft(F.shiftright(offset, _NUMBER_BLOCK_BITS), _NUMBER_BLOCK_BITS)
 
 
+def _user_and_block() -> Column:
+    return F.xxhash64("user_id", time_block())
+
+
 def is_flooded(events: DataFrame) -> bool:
     """Whether some user's events lie too close together to be shared among tasks by time."""
-    return bool(frequent_values(events, F.xxhash64("user_id", time_block()), FLOOD_ROWS))
+    return bool(frequent_values(events, _user_and_block(), FLOOD_ROWS))
 
 
 def event_block(events: DataFrame, backwards: bool = False) -> Column | None:
@@ -57,9 +62,28 @@ def event_block(events: DataFrame, backwards: bool = False) -> Column | None:
     return -time_block() if backwards else time_block()
 
 
-def _in_blocks(
+def apart_from_floods(
+    events: DataFrame, operator: Callable[[DataFrame, Column | None], DataFrame]
+) -> DataFrame:
+    """Apply an operator on each user's events, with its ``block``, to flooding users separately.
+
+    Only their events then pay for the sort that blocks of equal size take.
+    """
+    floods = frequent_values(events, _user_and_block(), FLOOD_ROWS)
+    if not floods:
+        return operator(events, time_block())
+    flooded = events.where(_user_and_block().isin(floods))
+    users = Lookup(flooded.select("user_id").distinct(), "user_id")
+    return stack(
+        operator(users.join(events, "left_anti"), time_block()),
+        operator(users.join(events, "left_semi"), None),
+    )
+
+
+def in_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block: Column | None
 ) -> DataFrame:
+    """Add ``_block``: the given one, or with None one of equal size that rises with the order."""
     if block is not None:
         return rows.withColumn("_block", block)
     # The numbers may differ each time that Spark sorts. Written down, they are the same for all.
@@ -141,7 +165,7 @@ def running(
     materialize it first if it is costly to compute.
     """
     values = {name: tally.value for name, tally in tallies.items()}
-    own = _in_blocks(rows, keys, order, block).withColumns({**values, "_own": F.lit(True)})
+    own = in_blocks(rows, keys, order, block).withColumns({**values, "_own": F.lit(True)})
 
     # The block leads the keys: Spark sorts fastest on eight leading bytes, which ids often share.
     position = F.struct(*order)
@@ -166,7 +190,11 @@ def running(
 
 def running_by_user(events: DataFrame, **tallies: Tally) -> DataFrame:
     """``running`` over each user's events in the order of ``ts`` and ``seq``, without copies."""
-    return running(events.distinct(), ["user_id"], ["ts", "seq"], event_block(events), **tallies)
+
+    def scan(some: DataFrame, block: Column | None) -> DataFrame:
+        return running(some.distinct(), ["user_id"], ["ts", "seq"], block, **tallies)
+
+    return apart_from_floods(events, scan)
 
 
 def bursts(rows: DataFrame, keys: Sequence[str], gap: timedelta, **tallies: Tally) -> DataFrame:

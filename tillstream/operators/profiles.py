@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.operators.ordered import Latest, Total, running, stack, time_block
+from tillstream.operators.ordered import Latest, Total, is_flooded, running, stack, time_block
 from tillstream.sinks.folders import KeyedTable
 from tillstream.sources.schemas import PROFILE_FIELDS, USER_CHANGES
 from tillstream.workspace import materialize
@@ -71,9 +71,11 @@ def profile_states(users: DataFrame, changes: DataFrame) -> DataFrame:
 
 def profile_versions(users: DataFrame, changes: DataFrame) -> DataFrame:
     """Every profile that an id has had, numbered, with the period in which it was valid."""
+    as_events = changes.withColumnsRenamed({"id": "user_id", "changed_at": "ts"})
+    block = None if is_flooded(as_events) else time_block("changed_at")
 
     def along_changes(states: DataFrame, **tallies) -> DataFrame:
-        return running(states, ["id"], ["changed_at"], time_block("changed_at"), **tallies)
+        return running(states, ["id"], ["changed_at"], block, **tallies)
 
     state = F.col("state")
     compared = along_changes(profile_states(users, changes), was=Latest(state, before=True))

@@ -12,6 +12,7 @@ reduced to its steps, and the sum is carried from block to block.
 import math
 from collections.abc import Mapping
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from tillstream.functions.times import (
     shifted,
     within,
 )
-from tillstream.operators.ordered import Total, event_block, is_flooded, running, stack
+from tillstream.operators.ordered import Total, apart_from_floods, is_flooded, running, stack
 
 _LONGEST_SLICED = MINUTE
 
@@ -39,7 +40,12 @@ def with_item_counts(adds: DataFrame, **lookbacks: timedelta) -> DataFrame:
     An add exactly one look-back older counts. Adds at the same time count in ``seq`` order, and
     rows with the same ``seq`` become one. ``adds`` is read more than once.
     """
-    block = event_block(adds)
+    return apart_from_floods(adds, partial(_with_item_counts, lookbacks=lookbacks))
+
+
+def _with_item_counts(
+    adds: DataFrame, block: Column | None, lookbacks: Mapping[str, timedelta]
+) -> DataFrame:
     longest_sliced = timedelta(0) if block is None else _LONGEST_SLICED
     short = {name: span for name, span in lookbacks.items() if span <= longest_sliced}
     long = {name: span for name, span in lookbacks.items() if span > longest_sliced}
@@ -66,11 +72,14 @@ def is_context(lookback: timedelta, slice_start: str = "window.start") -> Column
 def count_sliced_adds(sliced: DataFrame, lookback: timedelta) -> DataFrame:
     """``n_items`` for adds that a stream has already cut into ``overlapping_slices``."""
     lookbacks = {"n_items": lookback}
-    block = event_block(sliced)
-    if block is not None and lookback <= _LONGEST_SLICED:
-        return _count_in_slices(sliced, lookbacks)
-    own = sliced.where(~is_context(lookback)).drop("window")
-    return _count_across_blocks(own, sliced, lookbacks, block)
+
+    def count(some: DataFrame, block: Column | None) -> DataFrame:
+        if block is not None and lookback <= _LONGEST_SLICED:
+            return _count_in_slices(some, lookbacks)
+        own = some.where(~is_context(lookback)).drop("window")
+        return _count_across_blocks(own, some, lookbacks, block)
+
+    return apart_from_floods(sliced, count)
 
 
 def _count_in_slices(sliced: DataFrame, lookbacks: Mapping[str, timedelta]) -> DataFrame:
