@@ -8,38 +8,52 @@ The offers are exactly the best by that score, yet no user is scored against the
 work grows with the adds.
 """
 
+from dataclasses import dataclass
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.events import url_path
+from tillstream.functions.times import within
+from tillstream.operators.browsing import SESSION_GAP
 from tillstream.operators.joins import Lookup
-from tillstream.operators.ordered import Total, running, stack, time_block
+from tillstream.operators.ordered import Total, event_block, running, stack
 from tillstream.workspace import materialize
 
-# Two adds are neighbors if at most this many places apart in one spell of a user's activity.
-_NEIGHBOR_PLACES = 3
-
-# The share of an item's neighbors that another item must make up for a rule to hold between them.
-_MIN_CONFIDENCE = 0.03
-
-# Added to the evidence on an item or a shelf, so that one seen once or twice suggests only faintly.
-_DOUBT = 20
+# A user's places on a shelf are spelled out this many at a time, in tasks all over the cluster.
+_PLACES_AT_ONCE = 1000
 
 # Sums of this type do not depend on the order of additions, so equal scores stay equal.
 _EXACT = "decimal(8, 7)"
 
 
-def recommend(adds: DataFrame, places: int = 10) -> DataFrame:
+@dataclass(frozen=True)
+class Evidence:
+    """What it takes for a rule to hold between two items.
+
+    Two of a user's adds are neighbors if at most ``neighbor_places`` and a session ``gap`` apart.
+    An item must make up ``min_confidence`` of another's neighbors; with 0, every neighbor counts.
+    ``doubt`` is added to the count of an item or a shelf, so that a rare one suggests only faintly.
+    """
+
+    neighbor_places: int = 3
+    gap: timedelta = SESSION_GAP
+    min_confidence: float = 0.03
+    doubt: int = 20
+
+
+def recommend(adds: DataFrame, places: int = 10, evidence: Evidence = Evidence()) -> DataFrame:
     """The best ``places`` items that each user has not added, or all if there are fewer."""
     owned = materialize(adds.groupBy("user_id", "item_url").agg(F.min("ts").alias("ts")))
-    by_rules = Lookup(_rules(owned), "item_url").join(owned)
+    by_rules = Lookup(_rules(owned, evidence), "item_url").join(owned)
     suggested = by_rules.select("user_id", F.col("neighbor").alias("item_url"), "confidence")
 
     # A user's own items join the candidates only to strike themselves out.
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_url")
     score = F.greatest(F.sum("confidence").cast("double"), F.max("appeal"))
     return (
-        stack(suggested, _best_of_shelves(owned, places), owned)
+        stack(suggested, _best_of_shelves(owned, places, evidence.doubt), owned)
         .groupBy("user_id", "item_url")
         .agg(score.alias("score"), F.count("ts").alias("n_owned"))
         .where(F.col("n_owned") == 0)
@@ -48,35 +62,54 @@ def recommend(adds: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
-def _rules(owned: DataFrame) -> DataFrame:
+def _rules(owned: DataFrame, evidence: Evidence) -> DataFrame:
     """The ``confidence`` that an item is added next to a ``neighbor``, where it is high enough."""
-    spell = Window.partitionBy(time_block(), "user_id").orderBy("ts", "item_url")
-    steps = [step for step in range(-_NEIGHBOR_PLACES, _NEIGHBOR_PLACES + 1) if step]
-    neighbors = F.array_compact(F.array(*(F.lead("item_url", step).over(spell) for step in steps)))
+    placed = materialize(
+        running(owned, ["user_id"], ["ts", "item_url"], event_block(owned), place=Total(F.lit(1)))
+    )
+    before = F.sequence(F.col("place") - evidence.neighbor_places, F.col("place") - 1)
+    followers = placed.select(
+        "user_id",
+        F.explode(before).alias("place"),
+        F.col("item_url").alias("neighbor"),
+        F.col("ts").alias("later"),
+    )
+    there = F.struct("item_url", "neighbor")
+    back = F.struct(F.col("neighbor").alias("item_url"), F.col("item_url").alias("neighbor"))
     counts = (
-        owned.select("item_url", neighbors.alias("neighbors"))
-        .select("item_url", F.explode("neighbors").alias("neighbor"))
+        placed.join(followers, ["user_id", "place"])
+        .where(within("ts", "later", evidence.gap))
+        .select(F.inline(F.array(there, back)))
         .groupBy("item_url", "neighbor")
         .count()
     )
-    rules = _with_share(counts, "item_url").where(F.col("share") >= _MIN_CONFIDENCE)
+    shares = _with_share(counts, "item_url", evidence.doubt)
+    rules = shares.where(F.col("share") >= evidence.min_confidence)
     return rules.select("item_url", "neighbor", F.col("share").cast(_EXACT).alias("confidence"))
 
 
-def _best_of_shelves(owned: DataFrame, places: int) -> DataFrame:
+def _best_of_shelves(owned: DataFrame, places: int, doubt: int) -> DataFrame:
     """For a user with n items of a shelf, its n + ``places`` most popular, with their ``appeal``.
 
     At least ``places`` of those are new to the user, so no item further down can win a place.
     """
     shelved = owned.select("user_id", "item_url", _shelves().alias("shelf"))
-    popularity = _with_share(shelved.groupBy("shelf", "item_url").count(), "shelf")
+    popularity = _with_share(shelved.groupBy("shelf", "item_url").count(), "shelf", doubt)
     # Equally popular items are dealt into blocks, as most of a catalog may have a single user.
     block = -F.col("count") * 1024 + F.pmod(F.xxhash64("item_url"), F.lit(1024))
     ranked = running(popularity, ["shelf"], ["item_url"], block, place=Total(F.lit(1)))
     ranking = Lookup(ranked.drop("count"), "shelf", "place")
 
-    wanted = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("count") + places))
-    slots = shelved.groupBy("user_id", "shelf").count().withColumn("place", wanted)
+    last = F.col("count") + places
+    starts = F.sequence(F.lit(1).cast("bigint"), last, F.lit(_PLACES_AT_ONCE))
+    stretch = F.sequence("start", F.least(F.col("start") + _PLACES_AT_ONCE - 1, last))
+    slots = (
+        shelved.groupBy("user_id", "shelf")
+        .count()
+        .withColumn("start", F.explode(starts))
+        .repartition("user_id", "shelf", "start")
+        .withColumn("place", F.explode(stretch))
+    )
     appeal = (F.col("count") * F.col("share")).alias("appeal")
     return ranking.join(slots).select("user_id", "item_url", appeal)
 
@@ -87,9 +120,9 @@ def _shelves() -> Column:
     return F.explode(F.array(section, F.lit(None)))
 
 
-def _with_share(counts: DataFrame, key: str) -> DataFrame:
+def _with_share(counts: DataFrame, key: str, doubt: int) -> DataFrame:
     """Add each ``count`` as a ``share`` of its key's total."""
     counts = materialize(counts)
     totals = Lookup(counts.groupBy(key).agg(F.sum("count").alias("total")), key)
-    share = F.col("count") / (F.col("total") + _DOUBT)
+    share = F.col("count") / (F.col("total") + doubt)
     return totals.join(counts).withColumn("share", share).drop("total")
