@@ -1,5 +1,8 @@
 """Joining events to user profiles, and accounting for the events that find none."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from tillstream.operators.payloads import decode
 from tillstream.operators.privacy import redact
 from tillstream.operators.profiles import profile_states
 from tillstream.sources.schemas import EVENT_FIELDS, PROFILE_FIELDS
-from tillstream.workspace import materialize
+from tillstream.workspace import materialize, partitioned
 
 # The members of a published event, in order.
 ENRICHED_FIELDS = ("user_id", *PROFILE_FIELDS, "event_name", "page", "order_email")
@@ -40,6 +43,25 @@ def match_users(records: DataFrame, snapshot: Lookup, keep_unmatched: bool = Fal
     return snapshot.join(_events_of_accounts(records), like=_scouted(records))
 
 
+def batch_matcher(users: DataFrame) -> Callable[..., DataFrame]:
+    """Freeze the user table, and return a ``match_users`` for the batches of a stream.
+
+    A table that is too large to broadcast is shuffled once, now. Each batch sends its distinct ids
+    to the table's partitions, and joins only the profiles that come back.
+    """
+    snapshot = snapshot_users(users)
+    if snapshot.is_small:
+        return partial(match_users, snapshot=snapshot)
+    by_id = partitioned(snapshot.table, "id")
+
+    def match(records: DataFrame, keep_unmatched: bool = False) -> DataFrame:
+        events = materialize(_events(records) if keep_unmatched else _events_of_accounts(records))
+        profiles = by_id.join(events.select("id").distinct(), "id", "left_semi")
+        return Lookup(profiles, "id").join(events, "left" if keep_unmatched else "inner")
+
+    return match
+
+
 def _events(records: DataFrame) -> DataFrame:
     events = decode(records, EVENT_FIELDS).withColumn("id", account_id())
     return events.select("seq", "ts", "arrived_at", "readable", "id", *EVENT_FIELDS)

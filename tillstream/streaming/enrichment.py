@@ -9,11 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions.privacy import SecretKey
 from tillstream.operators.enrichment import (
     COUNTERS,
+    batch_matcher,
     encrypted_messages,
     enriched_messages,
-    match_users,
     outcome_counts,
-    snapshot_users,
 )
 from tillstream.operators.privacy import redact_addresses
 from tillstream.sinks import Sink
@@ -36,16 +35,16 @@ def start_enrichment(
     also reports how many of its records were enriched and why the others were not. With
     ``redact_pages``, e-mail addresses inside ``page`` are redacted as well.
     """
-    snapshot = snapshot_users(users)
+    match_users = batch_matcher(users)
 
     def messages(matched: DataFrame) -> DataFrame:
         return enriched_messages(redact_addresses(matched, ["page"]) if redact_pages else matched)
 
     def publish(batch: Batch) -> None:
-        batch.send(messages(match_users(batch.rows, snapshot)), target)
+        batch.send(messages(match_users(batch.rows)), target)
 
     def publish_and_count(batch: Batch) -> None:
-        everything = match_users(batch.rows, snapshot, keep_unmatched=True)
+        everything = match_users(batch.rows, keep_unmatched=True)
         events = materialize(everything.drop("item_url", "order_email", "channel"))
         batch.send(messages(events.where("matched")), target)
         _report(batch, outcome_counts(events), counters)
@@ -66,9 +65,9 @@ def start_encrypted_enrichment(
 ) -> StreamingQuery:
     """Like enrichment, with the e-mail address, birthdate and browser encrypted under ``key``."""
     secret = SecretKey(app.spark, key)
-    snapshot = snapshot_users(users)
+    match_users = batch_matcher(users)
 
     def deliver(batch: Batch) -> None:
-        batch.send(encrypted_messages(match_users(batch.rows, snapshot), secret), target)
+        batch.send(encrypted_messages(match_users(batch.rows), secret), target)
 
     return app.start("encrypt", app.records(), deliver, single_pass=True)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import files
+from tillstream.session import settings, shuffle_partitions
 
 # Parquet without compression and dictionaries: a file is about as large as its rows in memory.
 _PLAIN_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
@@ -66,6 +67,18 @@ def materialize_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
     return spark.read.schema(rows.schema).parquet(folder), files.total_bytes(spark, folder)
 
 
+def partitioned(rows: DataFrame, key: str) -> DataFrame:
+    """Checkpoint ``rows`` partitioned and sorted by a key, so that no join on it shuffles them."""
+    spark = rows.sparkSession
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    # An adaptive plan would not tell the checkpoint how its rows lie.
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        spread = rows.repartition(shuffle_partitions(spark), key)
+        return spread.sortWithinPartitions(key).checkpoint()
+
+
 def _write_scratch(rows: DataFrame, **options: str) -> str:
     spark = rows.sparkSession
     scope = _scope_folder.get()
