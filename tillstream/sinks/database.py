@@ -1,59 +1,129 @@
-"""Appending to a database table from the executors."""
+"""Appending to a database table from the executors, each load exactly once."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.workspace import has_rows
 
-_LOAD_COLUMN_TYPE = {"load_name": "VARCHAR(100)"}
+_STAGING_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
 class DatabaseTable:
     """A table reached over JDBC, created with ``column_types`` if it is missing.
 
-    Each row is stored with the name of its load, and a load that is tried again inserts only the
-    rows whose ``key`` it has not stored yet. Give the table a unique index on ``load_name`` and the
-    key: it makes that check cheap, and stops a task that Spark repeats after its commit.
-
-    For an existing table without those columns, list its ``columns``. Only they are written, and
-    a replayed load is then stored twice.
+    It needs no key and gains no column; if it has only some of a job's, list its ``columns``. The
+    executors write a load to a staging table of its own. One transaction then copies the rows and
+    enters the load's name in the small table ``<table>_loads``, so a load that is tried again adds
+    nothing, and the table itself is never searched.
     """
 
     url: str
     table: str
-    key: Sequence[str] = ("seq",)
     columns: Sequence[str] = ()
     column_types: Mapping[str, str] = field(default_factory=dict)
     connections: int = 8
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.load(format="jdbc", **self._access())
+        return self._read(spark, self.table)
 
     def write(self, rows: DataFrame, load: str) -> None:
-        if self.columns:
-            self._append(rows.select(*self.columns))
+        spark, ledger = rows.sparkSession, f"{self.table}_loads"
+        rows = rows.select(*(self.columns or rows.columns))
+        names = spark.range(0).select(F.lit(load).alias("load_name"))
+        self._create_if_missing(ledger, names, {"load_name": "VARCHAR(100)"})
+        if has_rows(self._read(spark, ledger).where(F.col("load_name") == load)):
             return
-        named = rows.withColumn("load_name", F.lit(load))
-        self._create_if_missing(named)
-        stored = self.read(rows.sparkSession).where(F.col("load_name") == load).select(*self.key)
-        self._append(named.join(stored, list(self.key), "left_anti") if has_rows(stored) else named)
-
-    def _create_if_missing(self, rows: DataFrame) -> None:
-        self._append(rows.where(F.lit(False)))
-
-    def _append(self, rows: DataFrame) -> None:
-        writer = rows.write.option("numPartitions", self.connections)
-        types = {**_LOAD_COLUMN_TYPE, **self.column_types}
-        declared = [f"{name} {kind}" for name, kind in types.items() if name in rows.columns]
-        if declared:
-            writer = writer.option("createTableColumnTypes", ", ".join(declared))
-        writer.save(format="jdbc", mode="append", **self._access())
-
-    def _access(self) -> dict[str, str]:
+        self._create_if_missing(self.table, rows, self.column_types)
+        spelling = {name.lower(): name for name in self.read(spark).columns}
+
+        with self._connect(spark) as database, self._staged(rows, database) as staging:
+            targets = database.quoted(*(spelling[name.lower()] for name in rows.columns))
+            selection = f"SELECT {database.quoted(*rows.columns)} FROM {staging}"
+            with database.transaction():
+                database.run(f"INSERT INTO {ledger} VALUES (?)", load)
+                database.run(f"INSERT INTO {self.table} ({targets}) {selection}")
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, database: "_Connection") -> Iterator[str]:
+        """A new table with each row once. A task repeated after its commit shows in the numbers."""
+        spread = rows.repartition(self.connections)
+        numbered = spread.withColumn("staged_as", F.monotonically_increasing_id())
+        repeats = f"count(*) - count(DISTINCT {database.quoted('staged_as')})"
+        for _ in range(_STAGING_ATTEMPTS):
+            staging = f"{self.table}_{uuid4().hex[:12]}"
+            self._create_if_missing(staging, numbered, {})
+            try:
+                self._append(staging, numbered)
+                if database.number(f"SELECT {repeats} FROM {staging}") == 0:
+                    yield staging
+                    return
+            finally:
+                database.run(f"DROP TABLE {staging}")
+        raise RuntimeError(f"tasks kept repeating rows while a load for {self.table} was staged")
+
+    def _create_if_missing(self, table: str, rows: DataFrame, types: Mapping[str, str]) -> None:
+        declared = ", ".join(f"{name} {types[name]}" for name in rows.columns if name in types)
+        layout = {"createTableColumnTypes": declared} if declared else {}
+        self._append(table, rows.where(F.lit(False)), **layout)
+
+    def _append(self, table: str, rows: DataFrame, **layout: str) -> None:
+        rows.write.save(format="jdbc", mode="append", **self._access(table), **layout)
+
+    def _read(self, spark: SparkSession, table: str) -> DataFrame:
+        return spark.read.load(format="jdbc", **self._access(table))
+
+    def _access(self, table: str) -> dict[str, str]:
         sizes = {"batchsize": "10000", "fetchsize": "10000"}
-        return {"url": self.url, "dbtable": self.table, **sizes, **self.options}
+        return {"url": self.url, "dbtable": table, **sizes, **self.options}
+
+    def _connect(self, spark: SparkSession) -> closing:
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        manager = spark._jvm.java.sql.DriverManager
+        return closing(_Connection(manager.getConnection(self.url, properties)))
+
+
+class _Connection:
+    """A JDBC connection, for the few statements that Spark's reader and writer cannot send."""
+
+    def __init__(self, connection):
+        self._connection = connection
+
+    def quoted(self, *names: str) -> str:
+        quote = self._connection.getMetaData().getIdentifierQuoteString()
+        return ", ".join(quote + name.replace(quote, 2 * quote) + quote for name in names)
+
+    def run(self, sql: str, *values: str) -> None:
+        with closing(self._connection.prepareStatement(sql)) as statement:
+            for place, value in enumerate(values, 1):
+                statement.setString(place, value)
+            statement.execute()
+
+    def number(self, sql: str) -> int:
+        with closing(self._connection.prepareStatement(sql)) as statement:
+            result = statement.executeQuery()
+            result.next()
+            return result.getLong(1)
+
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
+        self._connection.setAutoCommit(False)
+        try:
+            yield
+            self._connection.commit()
+        except BaseException:
+            self._connection.rollback()
+            raise
+        finally:
+            self._connection.setAutoCommit(True)
+
+    def close(self) -> None:
+        self._connection.close()

@@ -3,11 +3,12 @@
 from collections.abc import Iterable, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream import files
+from tillstream.operators.joins import Lookup
 
 
 def write_table(
@@ -33,9 +34,10 @@ class FolderTable:
     no atomic rename, so it also holds on object stores.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, by: str | None = None):
         self.spark = spark
         self.path = path
+        self._by = by
         self._written_here: dict[str, str] = {}
 
     def write(self, rows: DataFrame, load: str) -> None:
@@ -44,7 +46,7 @@ class FolderTable:
         folder = f"{self.path}/load={load}"
         is_new = not files.exists(self.spark, folder)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{folder}/attempt={uuid4().hex}")
+        writer.parquet(f"{folder}/attempt={uuid4().hex}", partitionBy=self._by)
         if is_new:
             self._written_here[load] = folder
 
@@ -58,6 +60,10 @@ class FolderTable:
         chosen = [folders[load] for load in (folders if loads is None else loads)]
         return self.spark.read.schema(schema).parquet(*chosen) if chosen else self._empty(schema)
 
+    def folder_of(self, load: str) -> str:
+        """Where the files of a complete load lie."""
+        return self._folders(load)[load]
+
     def size(self, loads: Iterable[str]) -> int:
         """The bytes that the named loads take."""
         folders = self._folders()
@@ -79,6 +85,32 @@ class FolderTable:
         return self.spark.range(0).select(*nulls).where(F.lit(False))
 
 
+class PlainFolder:
+    """An ordinary folder of Parquet files, which may exist already and which any reader can open.
+
+    A load is first written whole to a hidden folder, and its files are then moved in. One that is
+    tried again moves only what is left, so each row arrives once. With ``columns``, only those are
+    stored, and ``by`` one of them the files lie in a folder for each value.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, columns: Sequence[str] = (), by: str | None = None
+    ):
+        self.spark = spark
+        self.path = path
+        self._columns = columns or ["*"]
+        self._by = by
+
+    def write(self, rows: DataFrame, load: str) -> None:
+        staging = FolderTable(self.spark, f"{self.path}/_staging", self._by)
+        staging.write(rows.select(*self._columns), load)
+        staged = staging.folder_of(load)
+        for part in files.matching(self.spark, f"{staged}/{'*/' if self._by else ''}part-*"):
+            target = self.path + part.removeprefix(staged)
+            files.make_folder(self.spark, target.rpartition("/")[0])
+            files.move_own_file(self.spark, part, target)
+
+
 def numbered(number: int) -> str:
     """A load name that sorts like the number."""
     return f"{number:012d}"
@@ -138,27 +170,35 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(self._loads.loads())
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Merge in ``rows``, at most one per key. Columns that they lack are stored as null."""
+    def upsert(self, rows: DataFrame, expired: Column | None = None) -> None:
+        """Merge in ``rows``, at most one per key. Columns that they lack are stored as null.
+
+        If this upsert leads to a new whole copy, the ``expired`` rows are left out of it.
+        """
         live = self._live_loads()
         self._append(rows, self._CHANGES if live else self._WHOLE, live)
         if live and len(live) % self._compact_every == 0 and self._is_worth_compacting():
-            self.compact()
+            self.compact(expired)
 
-    def compact(self) -> None:
+    def compact(self, expired: Column | None = None) -> None:
         """Fold all upserts into one copy. What it replaces stays until the next, for readers."""
         live = self._live_loads()
         if len(live) > 1:
-            self._append(self.read(), self._WHOLE, live)
+            rows = self.read()
+            self._append(rows if expired is None else rows.where(~expired), self._WHOLE, live)
             self._loads.discard_before(live[0])
 
-    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows; all of them, or only those whose key occurs in ``keys_of``."""
+    def read(self, keys_of: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
+        """The current rows; all of them, or only those whose key occurs in ``keys_of``.
+
+        A few keys are broadcast, so that the table is filtered where it lies. Rows can also be
+        wanted ``by`` other columns than the key; a row then comes as it last was with those values.
+        """
         live = self._live_loads()
         rows = self._loads.read(self._stored, live)
-        if keys_of is not None:
-            wanted = keys_of.select(F.struct(*self._keys).alias("_wanted")).distinct()
-            rows = rows.join(wanted, F.struct(*self._keys) == F.col("_wanted"), "left_semi")
+        if keys_of is not None and live:
+            columns = by or self._keys
+            rows = Lookup(keys_of.select(*columns).distinct(), *columns).join(rows, "left_semi")
         if len(live) <= 1:
             return rows.select(*self._columns)
         values = (name for name in self._columns if name not in self._keys)
