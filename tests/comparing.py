@@ -19,6 +19,8 @@ TABLES = (
     "user_changes",
     "job_batches",
     "fraud_reviews",
+    "order_values",
+    "channel_costs",
 )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from tests.live import LiveTopic
 from tests.odd_shop import write_odd_shop
 from tests.tapes import write_shop
+from tillstream.config import KEY_VARIABLE
 from tillstream.session import build_session, settings
 
 # Nothing is small enough to broadcast or to merge into one task, and the zone is not UTC.
@@ -41,6 +42,14 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def example_key():
+    """A key made up for the tests: the bytes 0 to 31."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(KEY_VARIABLE, bytes(range(32)).hex())
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_shop() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

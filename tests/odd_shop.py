@@ -67,6 +67,8 @@ def write_odd_shop(folder: Path, seed: int) -> str:
         user_changes=_changes(rng, [record["ts"] for record in topic]),
         job_batches=_batches(rng, topic),
         fraud_reviews=_reviews(rng),
+        order_values=_entries(rng),
+        channel_costs=_costs(rng),
     )
 
 
@@ -201,3 +203,25 @@ def _reviews(rng: random.Random) -> list[dict]:
     ]
     ring = {"review_id": 0, "user_id": "ring-0", "reviewed_at": TOPIC_START, "is_fraud": True}
     return [ring, *reviews]
+
+
+def _cents(rng: random.Random) -> int | None:
+    return rng.choice([None, 0, 1999, -1999, 2**33])
+
+
+def _entries(rng: random.Random) -> list[dict]:
+    order_ids = rng.choices([None, "", " o1", *(f"o{n}" for n in range(20, 70))], k=120)
+    entries = [
+        {"entry_id": n, "booked_at": TOPIC_START, "order_id": order, "amount_cents": _cents(rng)}
+        for n, order in enumerate(order_ids)
+    ]
+    return _with_copies(rng, entries)
+
+
+def _costs(rng: random.Random) -> list[dict]:
+    channels = rng.choices([*_CHANNELS[:-2], "unvisited"], k=20)
+    lines = [
+        {"cost_id": n, "channel": channel, "cost_cents": _cents(rng)}
+        for n, channel in enumerate(channels)
+    ]
+    return _with_copies(rng, lines)

@@ -38,6 +38,18 @@ SCHEMAS = {
         "reviewed_at": _TIME,
         "is_fraud": pa.bool_(),
     },
+    "order_values": {
+        "entry_id": _NUMBER,
+        "booked_at": _TIME,
+        "order_id": _TEXT,
+        "amount_cents": _NUMBER,
+    },
+    "channel_costs": {
+        "cost_id": _NUMBER,
+        "cost_date": pa.date32(),
+        "channel": _TEXT,
+        "cost_cents": _NUMBER,
+    },
 }
 
 

@@ -4,21 +4,34 @@ The database is Derby, inside the test's own process. Kafka needs a broker, so o
 to Spark's connector and taken from it is tested.
 """
 
+import json
 from uuid import uuid4
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests import tapes
 from tests.comparing import rows_of
-from tests.tapes import CORE_TAPE, CORE_USERS, order, visit
+from tests.tapes import CORE_TAPE, CORE_USERS, add, order, visit
+from tillstream import files
+from tillstream.operators.fraud import CartRule
 from tillstream.sinks.database import DatabaseTable
-from tillstream.sinks.folders import FolderTable, KeyedTable, SnapshotTable
+from tillstream.sinks.folders import FolderTable, KeyedTable, PlainFolder, SnapshotTable
 from tillstream.sinks.kafka import KafkaSink, kafka_messages
-from tillstream.sources.topics import KafkaTopic, Position, Start, records_from_kafka
+from tillstream.sources.schemas import BROKER_ROWS
+from tillstream.sources.topics import (
+    BrokerDump,
+    FolderTopic,
+    KafkaTopic,
+    Position,
+    Start,
+    records_from_kafka,
+)
 from tillstream.sources.users import read_database_users
 from tillstream.streaming.attribution import start_attribution
-from tillstream.streaming.landing import start_landing
+from tillstream.streaming.fraud import start_fraud_alerts_for_timely_adds
+from tillstream.streaming.landing import start_archiving, start_landing
 
 
 @pytest.fixture
@@ -88,12 +101,52 @@ def test_a_large_table_is_rewritten_only_for_large_changes(spark, tmp_path):
     assert (n_whole_copies(), table.read().count()) == (2, 100_000)
 
 
-def test_a_load_tried_again_adds_only_its_missing_rows_to_a_database(spark, database):
-    table = DatabaseTable(database, "events")
-    table.write(numbers(spark, 1), "first")
-    table.write(numbers(spark, 1, 2), "first")
-    table.write(numbers(spark, 1), "second")
-    assert rows_of(table.read(spark)) == [(1, "first"), (1, "second"), (2, "first")]
+def test_a_load_tried_again_adds_nothing_to_a_table_without_a_key(spark, database):
+    numbers(spark, 0).toDF("SEQ").write.jdbc(database, "events")
+    table = DatabaseTable(database, "events", columns=["seq"])
+    for load in ("first", "first", "second"):
+        table.write(numbers(spark, 1, 1).withColumn("extra", F.lit(0)), load)
+    assert rows_of(table.read(spark)) == [(0,), *[(1,)] * 4]
+
+
+def test_a_load_that_the_database_refuses_leaves_nothing_and_can_be_tried_again(spark, database):
+    table = DatabaseTable(database, "events", column_types={"seq": "SMALLINT"})
+    with pytest.raises(Py4JJavaError, match="outside the range"):
+        table.write(numbers(spark, 1, 2**40), "first")
+    table.write(numbers(spark, 2), "first")
+    assert rows_of(table.read(spark)) == [(2,)]
+    names = spark.read.jdbc(database, "(SELECT tablename FROM sys.systables) names")
+    assert rows_of(names.where("tablename LIKE 'EVENTS%'")) == [("EVENTS",), ("EVENTS_LOADS",)]
+
+
+def test_rows_that_a_repeated_task_stages_twice_are_stored_once(spark, database, monkeypatch):
+    append, repeated = DatabaseTable._append, []
+
+    def append_once_too_often(table, name, rows, **layout):
+        append(table, name, rows, **layout)
+        if not repeated and not rows.isEmpty():
+            repeated.append(append(table, name, rows))
+
+    monkeypatch.setattr(DatabaseTable, "_append", append_once_too_often)
+    DatabaseTable(database, "events").write(numbers(spark, 1, 2), "first")
+    assert repeated and rows_of(spark.read.jdbc(database, "events")) == [(1,), (2,)]
+
+
+def test_a_plain_folder_gets_each_row_once_through_a_crash(spark, tmp_path, monkeypatch):
+    move = files.move_own_file
+
+    def move_and_crash(*arguments):
+        move(*arguments)
+        raise OSError("a crash made up for the test")
+
+    path, rows = str(tmp_path / "events"), numbers(spark, 1, 1, 2, 3).repartition(3)
+    numbers(spark, 1).write.parquet(path)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        patch.setattr(files, "move_own_file", move_and_crash)
+        PlainFolder(spark, path).write(rows, "first")
+    for _ in range(2):
+        PlainFolder(spark, path).write(rows, "first")
+    assert rows_of(spark.read.parquet(path)) == [(1,), (1,), (1,), (2,), (3,)]
 
 
 def test_landing_creates_its_database_table(spark, live, database):
@@ -146,12 +199,45 @@ def test_kafka_rows_become_records_with_unique_numbers(spark):
         [(b"key", b"value", partition, offset, tapes.START) for partition, offset in places],
         "key binary, value binary, partition int, offset bigint, timestamp timestamp",
     )
-    records = records_from_kafka(rows, arrived_at=F.col("timestamp"))
+    records = records_from_kafka(rows)
     assert records.dtypes == tapes.frame(spark, "event_records", []).dtypes
     assert [row[1:3] for row in rows_of(records)] == places
     assert records.select("seq").distinct().count() == len(places)
 
 
+def dump_broker_rows(live, arrivals: list[tuple[float, bytes | None, dict]]) -> None:
+    """Make the topic these rows of the connector: arrival in seconds, time header and payload."""
+    rows = [
+        (b"key", json.dumps(event).encode(), "events", 0, offset, tapes.at(second), headers)
+        for offset, (second, time, event) in enumerate(arrivals)
+        for headers in [time and [("other", b"7"), ("sent", time)]]
+    ]
+    live.spark.createDataFrame(rows, BROKER_ROWS).write.mode("append").parquet(str(live.topic))
+    live.configure(topic=BrokerDump(str(live.topic), time_header="sent"))
+
+
+def test_a_backlog_in_kafka_is_not_late_for_being_read_late(live):
+    sent = str(int(tapes.START.timestamp()) * 10**6).encode()
+    adds = [(1, sent, add("1", "a")), (2, None, add("1", "b")), (601, sent, add("1", "c"))]
+    dump_broker_rows(live, adds)
+    alerts, late = live.table("alerts"), live.table("late")
+    live.finish(lambda app: start_fraud_alerts_for_timely_adds(app, alerts, CartRule(2), late))
+    assert (live.rows("alerts", "seq bigint"), live.rows("late", "seq bigint")) == ([(1,)], [(2,)])
+
+
+def test_an_archive_of_broker_rows_can_be_read_as_a_topic(spark, live):
+    dump_broker_rows(live, [(0, b"-1000000", {}), (86_400, b"made-up junk", {})])
+    archive = PlainFolder(spark, str(live.folder / "archive"), by="arrival_date")
+    live.run(lambda app: start_archiving(app, archive))
+    before_1970 = tapes.at(-1 - tapes.START.timestamp())
+    assert rows_of(FolderTopic(archive.path).read(spark)) == [
+        (0, 0, 0, before_1970, tapes.START, b"{}"),
+        (1, 0, 1, tapes.at(86_400), tapes.at(86_400), b"{}"),
+    ]
+    stored = spark.read.parquet(archive.path).select(F.day("arrival_date"), "record_key")
+    assert rows_of(stored) == [(1, "key"), (2, "key")]
+
+
 def test_a_row_becomes_a_kafka_message(spark):
     alert = spark.createDataFrame([(7, "{}")], "seq bigint, value string")
     notice = spark.createDataFrame([("1", None)], "user_id string, n_items bigint")
@@ -162,5 +248,5 @@ def test_a_row_becomes_a_kafka_message(spark):
 def test_the_kafka_backlog_is_the_distance_to_the_newest_offsets(spark):
     source = {"latestOffset": {"events": {"0": 10, "1": 5}}, "endOffset": {"events": {"0": 4}}}
     topic = KafkaTopic("broker:9092")
-    assert topic.backlog(spark, Position([{"latestOffset": None}, source], None)) == 11
-    assert topic.backlog(spark, Position([], None)) is None
+    assert topic.backlog(spark, Position([{"latestOffset": None}, source], "progress")) == 11
+    assert topic.backlog(spark, Position([], "progress")) is None

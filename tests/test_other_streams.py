@@ -8,27 +8,22 @@ from datetime import timedelta
 import pytest
 
 from tests import tapes
-from tests.comparing import ask, assert_same, rows_of, run_sql
+from tests.comparing import ask, rows_of
 from tests.rough_replay import play_roughly
 from tests.tapes import add, order, visit
-from tillstream.functions.times import DAY, MICROSECOND, SECOND
+from tillstream.functions.times import DAY, MICROSECOND
+from tillstream.operators.channel_counts import daily_channel_counts, daily_channel_table
 from tillstream.operators.fraud import CartRule
-from tillstream.plans.definitions import sql_definitions
-from tillstream.plans.fraud.queries import fraud_alert_stream, fraud_wall_clock_stream
+from tillstream.plans.fraud.queries import fraud_wall_clock_stream
 from tillstream.plans.landing.queries import drop_resent_records_stream
 from tillstream.plans.operations.queries import stream_progress_report
-from tillstream.session import settings
 from tillstream.sources.topics import FolderTopic
-from tillstream.streaming.attribution import (
-    daily_channel_counts,
-    daily_channel_table,
-    start_daily_channel_counts,
-)
+from tillstream.streaming.attribution import start_daily_channel_counts
 from tillstream.streaming.enrichment import start_enrichment
 from tillstream.streaming.fraud import start_fraud_alerts, start_fraud_alerts_by_wall_clock
 from tillstream.streaming.landing import start_dropping_resent, start_landing
 from tillstream.streaming.monitor import ProgressMonitor
-from tillstream.streaming.replay import BATCH_BYTES_SETTING, Replay, disorder_of_files
+from tillstream.streaming.replay import Replay
 
 
 def test_each_event_passes_once_through_restarts_and_a_crash(spark, odd_shop, monkeypatch):
@@ -50,6 +45,10 @@ def test_forgetting_resent_records_bounds_the_state(live):
     assert live.rows("unique", "ts timestamp, value binary") == expected
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
+    live.send([(2, b"late, but the first of its kind")])
+    live.run(start)
+    assert len(live.rows("unique", "seq bigint")) == len(expected) + 1
+
 
 @pytest.mark.usefixtures("like_a_cluster")
 @pytest.mark.parametrize("flood_rows", [1000, 2], ids=["no flood", "floods"])
@@ -89,21 +88,6 @@ def test_daily_counts_are_current_and_a_late_visit_moves_old_orders(spark, live)
     assert counts_after([(0, visit("1", "tv"))]) == [(1, "tv", 1, 1, 1), (9, "tv", 2, 1, 1)]
 
 
-def test_a_large_archive_is_replayed_in_batches_without_loss(spark, odd_shop):
-    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
-        alerts = fraud_alert_stream(spark, odd_shop)
-    assert len({path.split("/")[-3] for path in alerts.inputFiles()}) > 1
-    assert_same(alerts, run_sql(odd_shop, sql_definitions()["fraud_alert_stream"]))
-
-
-def test_disorder_is_measured_within_a_file_and_against_all_earlier_ones(spark, live):
-    live.send([(80, b""), (100, b"")])
-    assert disorder_of_files(live.app.topic.read(spark)) == 20 * SECOND
-    live.send([(90, b""), (95, b"")])
-    live.send([(40, b""), (41, b"")])
-    assert disorder_of_files(live.app.topic.read(spark)) == 60 * SECOND
-
-
 def test_enrichment_reports_its_counters_for_each_batch(spark, live, caplog):
     users = tapes.frame(spark, "shop_users", [{"id": 1}])
     live.configure(topic=FolderTopic(str(live.topic), batch_bytes=1))
@@ -127,22 +111,26 @@ def test_the_progress_report_accounts_for_every_record(spark, odd_shop):
     assert all(batch.seconds > 0 and batch.status == "ok" for batch in batches)
 
 
-def test_the_monitor_tells_the_backlog_after_each_batch(live):
+def test_the_backlog_is_the_unread_records_also_after_a_restart(live):
     live.configure(topic=FolderTopic(str(live.topic), batch_bytes=1))
-    live.send([(0, b""), (1, b"")])
-    live.send([(2, b""), (3, b""), (4, b"")])
-    queries = live.run(lambda app: start_landing(app, live.table("events")))
+    for n_files in (8, 4):
+        for _ in range(n_files):
+            live.send([(0, b""), (100, b"")])
+        queries = live.run(lambda app: start_landing(app, live.table("events")))
     ProgressMonitor(live.app, queries, live.table("report")).poll()
     report = live.rows("report", "batch_no bigint, n_records bigint, backlog_records bigint")
-    assert report == [(0, 2, 3), (1, 3, 0)]
+    assert report == [(8, 2, 6), (9, 2, 4), (10, 2, 2), (11, 2, 0)]
 
 
-def test_the_monitor_warns_of_records_beyond_the_lateness(live, caplog):
-    for second in (3600, 0):
-        live.send([(second + 10, add("1", "a"))])
+def test_records_beyond_the_lateness_are_set_aside_and_warned_of(live, caplog):
+    for seconds in ([3610], [10, 3600]):
+        live.send([(second, add("1", "a")) for second in seconds])
         queries = live.run(lambda app: start_fraud_alerts(app, live.table("alerts"), CartRule(2)))
+    late = live.rows("progress/late_records", "job_name string, seq bigint, ts timestamp")
+    assert late == [("fraud", 2, tapes.at(10))]
     ProgressMonitor(live.app, queries, live.table("report")).poll()
-    assert live.rows("report", "n_dropped_late bigint, status string") == [(1, "dropping")]
+    report = live.rows("report", "n_dropped_late bigint, backlog_records bigint, status string")
+    assert report == [(1, 0, "dropping")]
     assert "dropping" in caplog.text
 
 

@@ -11,6 +11,7 @@ from tests import tapes
 from tests.comparing import ask, rows_of
 from tests.rough_replay import play_roughly
 from tests.tapes import change, order, visit
+from tillstream.config import KEY_VARIABLE, ConfigError
 from tillstream.functions.privacy import SecretKey
 from tillstream.operators.privacy import pseudonymize, redact_addresses
 from tillstream.plans.privacy.queries import encrypted_republish_stream, erase_deleted_users
@@ -79,6 +80,12 @@ def test_the_key_shows_in_no_plan_and_no_file(spark, live, capsys):
         assert secret.lower() not in everything and secret.hex().encode() not in everything
 
 
+def test_there_is_no_key_to_fall_back_on(spark, empty_shop, monkeypatch):
+    monkeypatch.delenv(KEY_VARIABLE)
+    with pytest.raises(ConfigError, match=KEY_VARIABLE):
+        encrypted_republish_stream(spark, empty_shop)
+
+
 def test_a_key_must_have_256_bits(spark):
     with pytest.raises(ValueError, match="32 bytes"):
         SecretKey(spark, KEY[:16])

@@ -1,29 +1,15 @@
-"""The jobs that answer in the batch that reads a record, against those that wait."""
+"""The jobs that answer in the batch that reads a record."""
 
-from functools import partial
-
-import pytest
-
-from tests.comparing import assert_same, rows_of, run_sql
-from tests.rough_replay import play_roughly
 from tests.tapes import add, order, visit
-from tillstream.functions.times import SECOND, WEEK
+from tillstream.functions.times import HOUR
 from tillstream.operators.fraud import CartRule
-from tillstream.plans.attribution.queries import attribution_prompt_stream
-from tillstream.plans.definitions import sql_definitions
-from tillstream.plans.fraud.queries import fraud_prompt_alert_stream
-from tillstream.streaming import fraud
 from tillstream.streaming.attribution import start_prompt_attribution
 from tillstream.streaming.fraud import start_prompt_fraud_alerts
-from tillstream.streaming.replay import Replay
-
-DEFINITIONS = sql_definitions()
-TWO_ITEMS = CartRule(min_items=2)
 
 
-def alerts_after(live, tape, arrival=None) -> list[tuple]:
+def alerts_after(live, tape, arrival=None, min_items=2) -> list[tuple]:
     live.send(tape, arrival)
-    live.run(lambda app: start_prompt_fraud_alerts(app, live.table("alerts"), TWO_ITEMS))
+    live.run(lambda app: start_prompt_fraud_alerts(app, live.table("alerts"), CartRule(min_items)))
     return live.rows("alerts", "seq bigint, n_items bigint")
 
 
@@ -38,44 +24,35 @@ def test_a_backlog_alerts_on_its_bursts_and_on_nothing_else(live):
     assert alerts_after(live, tape, arrival=1e7) == [(3, 2)]
 
 
-def test_adds_are_forgotten_a_minute_after_they_arrived(live):
-    alerts_after(live, [(0, add("1", "a")), (1, add("2", "a"))])
-    alerts_after(live, [(61, add("3", "a"))])
-    assert alerts_after(live, [(2, add("1", "b")), (2, add("2", "b"))], arrival=61) == [(5, 2)]
-
-
-def test_the_memory_must_cover_the_lookback(live):
-    with pytest.raises(ValueError, match="look-back"):
-        start_prompt_fraud_alerts(live.app, live.table("alerts"), TWO_ITEMS, memory=SECOND)
+def test_other_users_adds_make_nobodys_be_forgotten_early(live):
+    live.configure(lateness=HOUR)
+    alerts_after(live, [(0, add("1", "a")), (100, add("2", "a"))])
+    assert alerts_after(live, [(1, add("1", "b"))]) == [(3, 2)]
 
 
-def test_in_one_batch_prompt_alerts_are_exact(spark, odd_shop):
-    expected = run_sql(odd_shop, DEFINITIONS["fraud_alert_stream"])
-    assert_same(fraud_prompt_alert_stream(spark, odd_shop), expected)
+def test_the_strict_rule_alerts_in_the_batch_of_the_fifth_add(live):
+    assert alerts_after(live, [(n, add("1", f"i{n}")) for n in range(4)], min_items=5) == []
+    assert alerts_after(live, [(4, add("1", "i4"))], min_items=5) == [(5, 5)]
 
 
-@pytest.mark.usefixtures("like_a_cluster")
-def test_a_long_memory_finds_each_alert_once_through_a_crash(spark, odd_shop, monkeypatch):
-    monkeypatch.setattr(Replay, "play", play_roughly)
-    patient = partial(start_prompt_fraud_alerts, memory=WEEK)
-    monkeypatch.setattr(fraud, "start_prompt_fraud_alerts", patient)
-    raised = rows_of(fraud_prompt_alert_stream(spark, odd_shop).select("seq", "n_items"))
-    owed = rows_of(run_sql(odd_shop, DEFINITIONS["fraud_alert_stream"]).select(["seq", "n_items"]))
-    assert [seq for seq, _ in raised] == [seq for seq, _ in owed]
-    assert all(2 <= known <= final for (_, known), (_, final) in zip(raised, owed, strict=True))
+def test_adds_are_forgotten_when_the_watermark_has_passed_them(live):
+    live.send([(10, add("1", "a")), (10, add("2", "a")), (610, add("3", "a"))])
+    [query] = live.run(lambda app: start_prompt_fraud_alerts(app, live.table("x"), CartRule(2), 1))
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
-def test_an_order_is_stored_at_once_and_a_late_visit_serves_later_orders(live):
-    def stored_after(tape) -> list[tuple]:
-        live.send(tape)
+def test_an_order_is_stored_at_once_by_the_first_visit_that_arrived(live):
+    def stored_after(tape, arrival) -> list[tuple]:
+        live.send(tape, arrival)
         live.run(lambda app: start_prompt_attribution(app, live.table("stored"), live.table("no")))
         return live.rows("stored", "order_id string, marketing_channel string")
 
     first = [(100, visit("1", "ads")), (100, visit(None, "social")), (200, order("1", "a"))]
-    assert stored_after(first) == [("a", "ads")]
-    assert stored_after([(50, visit("1", "email"))]) == [("a", "ads")]
-    last = [(1e7, order("1", "b")), (40, order("1", "c")), (1e7, order(None, "d"))]
-    assert stored_after(last) == [("a", "ads"), ("b", "email"), ("c", "organic"), ("d", "social")]
+    assert stored_after(first, arrival=200) == [("a", "ads")]
+    last = [(50, visit("1", "email")), (300, order("1", "b")), (300, order("2", "c"))]
+    last += [(0, visit("2", "email")), (300, order(None, "d"))]
+    expected = [("a", "ads"), ("b", "ads"), ("c", "organic"), ("d", "social")]
+    assert stored_after(last, arrival=300) == expected
 
 
 def test_every_record_can_get_its_channel_at_once(live):
@@ -86,16 +63,3 @@ def test_every_record_can_get_its_channel_at_once(live):
     channels = live.rows("stored", "seq bigint, marketing_channel string")
     assert channels == [(1, "ads"), (3, "ads"), (4, "organic")]
     assert live.rows("rejects", "seq bigint") == [(2,)]
-
-
-@pytest.mark.usefixtures("like_a_cluster")
-def test_in_one_batch_prompt_attribution_is_exact(spark, odd_shop):
-    stored = attribution_prompt_stream(spark, odd_shop).where("stored").drop("stored")
-    assert_same(stored, run_sql(odd_shop, DEFINITIONS["attribution_orders_stream"]))
-
-
-def test_each_order_is_written_once_through_a_crash(spark, odd_shop, monkeypatch):
-    monkeypatch.setattr(Replay, "play", play_roughly)
-    columns = ["seq", "user_id", "order_id"]
-    orders = run_sql(odd_shop, DEFINITIONS["attribution_arrival_order_audit"])
-    assert_same(attribution_prompt_stream(spark, odd_shop).select(columns), orders.select(columns))

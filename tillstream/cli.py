@@ -92,7 +92,7 @@ def _stream(args: argparse.Namespace) -> None:
     app = site.app(names[0], once)
 
     def run_jobs() -> None:
-        report = site.optional_sink("progress", key=["job_name", "started_at"])
+        report = site.optional_sink("progress")
         queries = start_all(partial(start_job, site, name, once) for name in names)
         ProgressMonitor(app, queries, report).watch()
 

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.sinks import Sink
 from tillstream.sinks.database import DatabaseTable
-from tillstream.sinks.folders import FolderTable
+from tillstream.sinks.folders import FolderTable, PlainFolder
 from tillstream.sinks.kafka import KafkaSink
 from tillstream.sources import schemas
-from tillstream.sources.topics import FolderTopic, KafkaTopic, Start, Topic
+from tillstream.sources.topics import BrokerDump, FolderTopic, KafkaTopic, Start, Topic
 from tillstream.sources.users import read_database_users
 from tillstream.streaming.app import StreamApp
 
@@ -90,6 +90,7 @@ class Deployment:
         """The stream settings for a job, whose own section overrides the top of the file."""
         names = ("lateness", "every", "state_partitions")
         chosen = self._root.given(*names) | self.job(job).given(*names)
+        chosen["late_records"] = self.optional_sink("late_records")
         return StreamApp(self.spark, self.topic(), self._root["checkpoint"], once=once, **chosen)
 
     def topic(self) -> Topic:
@@ -97,9 +98,12 @@ class Deployment:
         start = Start(source.get("start", Start.LATEST))
         if "folder" in source:
             return FolderTopic(source["folder"], start, source.get("batch_bytes"))
+        header = source.get("time_header")
+        if "dump" in source:
+            return BrokerDump(source["dump"], start, source.get("batch_bytes"), time_header=header)
         kafka = self._root.section("kafka")
         options = kafka.options() | source.options()
-        return KafkaTopic(kafka["servers"], source["topic"], start, options)
+        return KafkaTopic(kafka["servers"], source["topic"], start, options, header)
 
     def users(self) -> DataFrame:
         users = self._root.section("users")
@@ -125,14 +129,16 @@ class Deployment:
             return KafkaSink(kafka["servers"], place["topic"], kafka.options() | place.options())
         if "database" in place:
             database = self._database(place)
-            layout = table_defaults | place.given("key", "columns", "column_types", "connections")
+            layout = table_defaults | place.given("columns", "column_types", "connections")
             url, options = database["url"], database.options()
             return DatabaseTable(url, place["table"], options=options, **layout)
+        if "columns" in place:
+            return PlainFolder(self.spark, place["folder"], place["columns"])
         return FolderTable(self.spark, place["folder"])
 
-    def optional_sink(self, output: str, **table_defaults) -> Sink | None:
+    def optional_sink(self, output: str) -> Sink | None:
         is_named = output in self._root.section("outputs")
-        return self.sink(output, **table_defaults) if is_named else None
+        return self.sink(output) if is_named else None
 
     def _output(self, name: str) -> Section:
         return self._root.section("outputs").section(name)

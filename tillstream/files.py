@@ -41,6 +41,16 @@ def remove_own_folder(spark: SparkSession, path: str, at_exit: bool = False) ->
         system.delete(location, True)
 
 
+def move_own_file(spark: SparkSession, path: str, target: str, millis: int | None = None) -> None:
+    """Move a file that the caller wrote, and with ``millis`` set its time of modification."""
+    system, location = _locate(spark, path)
+    _, destination = _locate(spark, target)
+    if not system.rename(location, destination):
+        raise OSError(f"could not move {path} to {target}")
+    if millis is not None:
+        system.setTimes(destination, millis, -1)
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything below a folder."""
     system, location = _locate(spark, path)

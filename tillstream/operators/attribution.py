@@ -83,15 +83,22 @@ def first_visit_table(spark: SparkSession, path: str, history_wins: bool = False
     return KeyedTable(spark, path, FIRST_VISITS, ["user_id"], least=least)
 
 
+def merge_visits(table: KeyedTable, events: DataFrame) -> DataFrame:
+    """Merge visits from the topic, and return the users whose first visit is now one of them."""
+    fresh = materialize(first_visits(events).withColumn("origin", F.lit("topic")))
+    table.upsert(fresh)
+    return table.read(keys_of=fresh).join(fresh, "first_seq", "left_semi").select("user_id")
+
+
 def with_first_channel(
-    events: DataFrame, visits: DataFrame, like: DataFrame | None = None
+    events: DataFrame, visits: DataFrame, like: DataFrame | None = None, clock: str = "ts"
 ) -> DataFrame:
     """Add the user's row of ``visits``, and as ``known_channel`` its channel if it has happened.
 
     If ``events`` is costly to compute, name cheaper rows ``like`` it to find the busy users in.
     """
     joined = Lookup(visits.drop("n_visits"), "user_id").join(events, "left", like=like)
-    return joined.withColumn("known_channel", _channel_by_then())
+    return joined.withColumn("known_channel", _channel_by_then(clock))
 
 
 def attribute_orders(events: DataFrame, visits: DataFrame) -> DataFrame:
@@ -129,15 +136,20 @@ def compare_with_arrival_order(visits: DataFrame, orders: DataFrame) -> DataFram
 def compare_with_linked_accounts(
     events: DataFrame, visits: DataFrame, groups: DataFrame
 ) -> DataFrame:
-    """Each order's channel by its own user's first visit, and by the first in that user's group."""
-    members = materialize(groups.join(visits.drop("n_visits"), "user_id", "left"))
-    earliest = (
-        members.where(F.col("first_seq").isNotNull())
-        .groupBy("group_id")
-        .agg(F.min(F.struct("first_ts", "first_seq", "first_channel")).alias("shared"))
+    """Each order's channel by its own user's first visit, and by the first in that user's group.
+
+    An order without a user is in no group, and has the same channel both ways.
+    """
+    members = materialize(groups.join(visits.drop("n_visits"), "user_id", "full"))
+    own = F.struct("first_ts", "first_seq", "first_channel")
+    earliest = members.dropna(subset=["group_id", "first_seq"]).groupBy("group_id")
+    both_visits = (
+        Lookup(earliest.agg(F.min(own).alias("shared")), "group_id")
+        .join(members, "left")
+        .withColumn("shared", F.coalesce("shared", own))
     )
-    both_visits = Lookup(Lookup(earliest, "group_id").join(members, "left"), "user_id")
-    return both_visits.join(events.where(is_order())).select(
+    orders = Lookup(both_visits, "user_id").join(events.where(is_order()), "left")
+    return orders.select(
         "seq",
         "user_id",
         "order_id",

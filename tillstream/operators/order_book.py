@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.events import ORDER_CONFIRMED, VISIT, is_order, or_organic, present
-from tillstream.operators.attribution import first_visit_table, first_visits, with_first_channel
+from tillstream.operators.attribution import first_visit_table, merge_visits, with_first_channel
 from tillstream.operators.payloads import parse_events
 from tillstream.sinks.folders import KeyedTable
 from tillstream.sources.schemas import ATTRIBUTION_FIELDS
@@ -28,13 +28,16 @@ class OrderBook:
         self._orders = KeyedTable(spark, f"{path}/orders", _ORDERS, ["order_id"])
 
     def merge(self, records: DataFrame, load: str) -> None:
-        """Merge a load of raw records, writing only the orders that it adds or changes."""
+        """Merge a load of raw records, writing only the orders that it adds or changes.
+
+        Only its own orders, and those of the users whose first visit it brings, are shuffled.
+        """
         with scratch_scope(records.sparkSession):
             named = [VISIT, ORDER_CONFIRMED]
             events = materialize(parse_events(records, ATTRIBUTION_FIELDS, named=named))
-            self._visits.upsert(first_visits(events).withColumn("origin", F.lit("topic")))
-            orders = self._with_load(events.where(is_order()), load)
-            joined = with_first_channel(orders, self._visits.read())
+            moved = self._orders.read(merge_visits(self._visits, events), by=["user_id"])
+            orders = materialize(self._with_load(events.where(is_order()), moved, load))
+            joined = with_first_channel(orders, self._visits.read(keys_of=orders))
             credited = joined.withColumn("marketing_channel", or_organic("known_channel"))
             self._orders.upsert(credited.where(~F.col("stored_as").eqNullSafe(_fingerprint())))
 
@@ -47,15 +50,16 @@ class OrderBook:
             _n_confirmations().alias("n_confirmations"),
         )
 
-    def _with_load(self, confirmations: DataFrame, load: str) -> DataFrame:
-        """All orders, stored or new, each with its first confirmation."""
+    def _with_load(self, confirmations: DataFrame, others: DataFrame, load: str) -> DataFrame:
+        """The confirmed orders and some stored ``others``, each with its first confirmation."""
         first = F.struct("ts", "seq", "user_id")
         fresh = (
             confirmations.where(present("order_id"))
             .groupBy("order_id")
             .agg(F.min(first).alias("fresh"), F.create_map(F.lit(load), F.count("*")).alias("more"))
         )
-        stored = self._orders.read().select(
+        wanted = fresh.select("order_id").union(others.select("order_id"))
+        stored = self._orders.read(keys_of=wanted).select(
             "order_id", first.alias("stored"), "confirmations", _fingerprint().alias("stored_as")
         )
         both = F.map_zip_with("confirmations", "more", lambda _, old, new: F.greatest(old, new))

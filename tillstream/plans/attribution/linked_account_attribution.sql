@@ -11,8 +11,8 @@ SELECT
     coalesce(first_value(visited IGNORE NULLS) OVER by_account, 'organic') AS account_channel,
     coalesce(first_value(visited IGNORE NULLS) OVER by_group, 'organic') AS group_channel
 FROM (SELECT *, CASE WHEN event_name = 'visit' THEN own_channel END AS visited FROM history)
-JOIN groups USING (user_id)
+LEFT JOIN groups USING (user_id)
 WINDOW
     by_account AS (PARTITION BY user_id ORDER BY ts, seq),
-    by_group AS (PARTITION BY group_id ORDER BY ts, seq)
+    by_group AS (PARTITION BY coalesce(group_id, user_id) ORDER BY ts, seq)
 QUALIFY event_name = 'order_confirmed'

@@ -7,8 +7,16 @@ there is no such visit, or it names no channel, the order is 'organic'.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.events import is_order, own_channel
-from tillstream.operators import attribution, audience, fraud, journeys, links
+from tillstream.functions.events import ORDER_CONFIRMED, VISIT, is_order, own_channel
+from tillstream.operators import (
+    attribution,
+    audience,
+    channel_counts,
+    fraud,
+    journeys,
+    links,
+    revenue,
+)
 from tillstream.operators.attribution import STORED_FIELDS, first_visits, parse_orders, parse_visits
 from tillstream.operators.markov import removal_effects
 from tillstream.operators.order_book import OrderBook
@@ -44,6 +52,15 @@ def _stored_orders(shop: Shop) -> DataFrame:
     return attribution.attribute_orders(shop.history(*ATTRIBUTION_FIELDS), visits)
 
 
+def _stored_and_recent(shop: Shop, *names: str) -> DataFrame:
+    """Stored events with their copies, and those of the topic that have one of the names."""
+    recent = parse_events(shop.records(), ATTRIBUTION_FIELDS, named=names)
+    return stack(
+        shop.raw_history().withColumn("origin", F.lit("history")),
+        recent.withColumn("origin", F.lit("topic")),
+    )
+
+
 def _completed_journeys(shop: Shop) -> DataFrame:
     return journeys.journey_steps(shop.raw_history(), completed_only=True)
 
@@ -68,10 +85,10 @@ def attribution_all_events_stream(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def attribution_prompt_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each order as soon as it is read, by the earliest of its user's visits known by then.
+    """Store each order as soon as it is read, by the first of its user's visits to have arrived.
 
-    For steering campaigns during the day. An order is never revised, so one whose first visit comes
-    in a later batch keeps another channel than waiting would give it.
+    For steering campaigns during the day. An order is never revised, so one whose first visit was
+    delayed keeps another channel than waiting would give it.
     """
     replay = Replay(spark, Shop(spark, data_dir).archive)
     table, rejects = replay.table("attributions"), replay.table("rejects")
@@ -109,7 +126,7 @@ def first_touch_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     still takes its place if it is the earliest.
     """
     shop = Shop(spark, data_dir)
-    replay = Replay(spark, shop.archive)
+    replay = Replay(spark, shop.archive, in_any_order=True)
     table = attribution.first_visit_table(spark, replay.path("first-visits"))
     replay.play(lambda app: jobs.start_first_visit_upserts(app, table, shop.raw_history()))
     return table.read().withColumnRenamed("first_channel", "marketing_channel")
@@ -122,9 +139,9 @@ def channel_daily_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame
     order that is confirmed twice counts twice among the confirmations and once among the orders.
     """
     replay = Replay(spark, Shop(spark, data_dir).archive)
-    summary = jobs.daily_channel_table(spark, replay.path("daily-orders"))
+    summary = channel_counts.daily_channel_table(spark, replay.path("daily-orders"))
     replay.play(lambda app: jobs.start_daily_channel_counts(app, summary))
-    return jobs.daily_channel_counts(summary)
+    return channel_counts.daily_channel_counts(summary)
 
 
 def attributed_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,11 +205,11 @@ def attribution_memory_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linked_account_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each known user's order under its own first channel, and under that of its linked accounts.
+    """Each order under its own user's first channel, and under that of the linked accounts.
 
     A buyer who orders as a guest and then signs up looks like a new customer won by another
     channel. Shared order e-mails tell that they are one; a large ``group_size`` warns of an
-    address that strangers share.
+    address that strangers share. Orders without a user are in no group.
     """
     shop = Shop(spark, data_dir)
     groups = links.account_groups(links.address_links(shop.raw_history()))
@@ -280,6 +297,27 @@ def channel_orders_net_of_fraud(spark: SparkSession, data_dir: str) -> DataFrame
     return attribution.orders_net_of_suspects(_stored_orders(shop), alerts)
 
 
+def channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each channel's orders were worth, net of refunds, against what the channel cost.
+
+    For dividing the marketing budget. Orders of all time count once each, under their user's first
+    visit. ``n_unvalued`` tells how many of them the books put no price on.
+    """
+    shop = Shop(spark, data_dir)
+    events = _stored_and_recent(shop, VISIT, ORDER_CONFIRMED)
+    return revenue.channel_returns(events, shop.order_values(), shop.channel_costs())
+
+
+def reconcile_orders_with_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order id with its first confirmation and its value in the books, or what it lacks.
+
+    'unconfirmed' is money that attribution never sees, such as telephone orders; 'unbooked' and
+    'unpriced' are orders without a value. Entries without an id share one row, so all cents add up.
+    """
+    shop = Shop(spark, data_dir)
+    return revenue.reconcile(_stored_and_recent(shop, ORDER_CONFIRMED), shop.order_values())
+
+
 def channel_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per first channel, how many users went on to a cart and to an order, and how fast.
 

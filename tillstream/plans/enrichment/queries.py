@@ -38,7 +38,7 @@ def enrich_republish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     to e-mail addresses. Events of guests and of unknown users are not published.
     """
     shop = Shop(spark, data_dir)
-    replay = Replay(spark, shop.archive)
+    replay = Replay(spark, shop.archive, in_any_order=True)
     messages = replay.table("processed-events")
     replay.play(lambda app: start_enrichment(app, shop.users(), messages))
     return messages.read("seq bigint, value string")
@@ -77,7 +77,7 @@ def quality_counters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     here: as a rise in the unreadable, the anonymous or the unmatched.
     """
     shop = Shop(spark, data_dir)
-    replay = Replay(spark, shop.archive)
+    replay = Replay(spark, shop.archive, in_any_order=True)
     messages, counters = replay.table("processed-events"), replay.table("counters")
     replay.play(lambda app: start_enrichment(app, shop.users(), messages, counters))
 

@@ -51,12 +51,12 @@ def fraud_prompt_alert_stream(spark: SparkSession, data_dir: str, min_items: int
     """Publish each cart alert as soon as the adds read so far prove it, waiting for nothing.
 
     For stopping a script before it orders. Adds are judged by when they happened, so a backlog
-    raises no false alerts. A burst whose adds arrive over a minute apart may be missed.
+    raises no false alerts, and an add that comes late still completes its burst.
     """
     replay = Replay(spark, Shop(spark, data_dir).archive)
     alerts = replay.table("fraud-detection")
     replay.play(lambda app: jobs.start_prompt_fraud_alerts(app, alerts, CartRule(min_items)))
-    return alerts.read(f"{_ALERT}, value string")
+    return alerts.read("seq bigint, ts timestamp, user_id string, value string")
 
 
 def fraud_alerts(spark: SparkSession, data_dir: str, min_items: int = 2) -> DataFrame:

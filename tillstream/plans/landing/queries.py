@@ -34,7 +34,7 @@ def land_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     The topic forgets, so analysts need their own copy. Nothing is trimmed, filled in or left out:
     the table has one row for each record, whether it was resent, late or unreadable.
     """
-    replay = Replay(spark, Shop(spark, data_dir).archive)
+    replay = Replay(spark, Shop(spark, data_dir).archive, in_any_order=True)
     table = replay.table("events")
     replay.play(lambda app: start_landing(app, table))
     return table.read(f"seq bigint, ts timestamp, {_EVENT_COLUMNS}")
@@ -74,7 +74,7 @@ def drop_resent_records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     Retries inflate every count downstream. Records with the same time and the same bytes are one
     event, in whatever partition and however far apart they arrive.
     """
-    replay = Replay(spark, Shop(spark, data_dir).archive)
+    replay = Replay(spark, Shop(spark, data_dir).archive, in_any_order=True)
     target = replay.table("unique-events")
     replay.play(lambda app: start_dropping_resent(app, target))
     return target.read("ts timestamp, value binary, seq bigint")

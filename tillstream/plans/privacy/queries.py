@@ -1,10 +1,12 @@
-"""Encrypted and pseudonymous exports, erasure, deeper redaction and re-identification risk."""
+"""Encrypted and pseudonymous exports, erasure, deeper redaction and re-identification risk.
 
-import logging
+A plan that needs a key and is given none takes it from ``TILLSTREAM_KEY``, or fails.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.config import secret_key
 from tillstream.functions.privacy import AT_SIGNS, SecretKey
 from tillstream.operators import privacy
 from tillstream.operators.enrichment import ENRICHED_FIELDS
@@ -17,17 +19,6 @@ from tillstream.streaming.enrichment import start_encrypted_enrichment
 from tillstream.streaming.replay import Replay
 from tillstream.workspace import new_folder
 
-log = logging.getLogger(__name__)
-
-# The bytes 0 to 31: a key for trying the plans out. The command line never falls back on it.
-EXAMPLE_KEY = bytes(range(32))
-
-
-def _given_or_example(key: bytes | None) -> bytes:
-    if key is None:
-        log.warning("no key was given; using the example key, which protects nothing")
-    return EXAMPLE_KEY if key is None else key
-
 
 def encrypted_republish_stream(
     spark: SparkSession, data_dir: str, key: bytes | None = None
@@ -38,8 +29,8 @@ def encrypted_republish_stream(
     too. Each value is sealed with AES-256-GCM under a fresh nonce, so equal values look different.
     """
     shop = Shop(spark, data_dir)
-    key = _given_or_example(key)
-    replay = Replay(spark, shop.archive)
+    key = secret_key() if key is None else key
+    replay = Replay(spark, shop.archive, in_any_order=True)
     messages = replay.table("encrypted-events")
     replay.play(lambda app: start_encrypted_enrichment(app, shop.users(), messages, key))
 
@@ -59,7 +50,7 @@ def pseudonymized_events(
     can test a guess against a token, as they could against a plain hash.
     """
     events = Shop(spark, data_dir).history("event_name", "channel", "user_id", "order_email")
-    export = privacy.pseudonymize(events, SecretKey(spark, _given_or_example(key)))
+    export = privacy.pseudonymize(events, SecretKey(spark, secret_key() if key is None else key))
     return write_table(export, target or new_folder(spark, "pseudonymized-events"))
 
 

@@ -20,6 +20,10 @@ RECORDS = (
     "seq bigint, partition_id bigint, record_offset bigint, ts timestamp, arrived_at timestamp, "
     "value binary"
 )
+BROKER_ROWS = (
+    "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
+    "headers array<struct<key: string, value: binary>>"
+)
 HISTORY = f"seq bigint, ts timestamp, {text_columns(*ALL_FIELDS)}"
 USERS = f"id bigint, {PROFILE}"
 USER_CHANGES = f"change_id bigint, changed_at timestamp, change_kind string, {USERS}"
@@ -28,3 +32,5 @@ JOB_BATCHES = (
     "until_offset bigint, finished_at timestamp"
 )
 FRAUD_REVIEWS = "review_id bigint, user_id string, reviewed_at timestamp, is_fraud boolean"
+ORDER_VALUES = "entry_id bigint, booked_at timestamp, order_id string, amount_cents bigint"
+CHANNEL_COSTS = "cost_id bigint, cost_date date, channel string, cost_cents bigint"

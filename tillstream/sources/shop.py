@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.sources import schemas
+from tillstream.sources.topics import FolderTopic
 
 
 @dataclass(frozen=True)
@@ -20,7 +21,7 @@ class Shop:
         return self._path("event_records")
 
     def records(self) -> DataFrame:
-        return self._read("event_records", schemas.RECORDS)
+        return FolderTopic(self.archive).read(self.spark)
 
     def raw_history(self) -> DataFrame:
         """Stored events as they lie, with the copies that replayed batches left.
@@ -50,6 +51,14 @@ class Shop:
     def fraud_reviews(self) -> DataFrame:
         return self._read("fraud_reviews", schemas.FRAUD_REVIEWS)
 
+    def order_values(self) -> DataFrame:
+        """Each entry of the books once."""
+        return self._read("order_values", schemas.ORDER_VALUES).distinct()
+
+    def channel_costs(self) -> DataFrame:
+        """Each billed line once."""
+        return self._read("channel_costs", schemas.CHANNEL_COSTS).distinct()
+
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 

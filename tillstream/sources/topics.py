@@ -8,16 +8,21 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from enum import StrEnum
 from typing import Protocol
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillstream import files
-from tillstream.sources.schemas import RECORDS
+from tillstream.sources.schemas import BROKER_ROWS, RECORDS
 
 # A Kafka record's number holds its offset in the low 47 bits and its partition above them.
 _OFFSETS_PER_PARTITION = 2**47
 
+# The folder beside an application's progress from which its jobs read that the input has ended.
+SIGNALS = "/signals"
+
 
 class Start(StrEnum):
     """Where a job begins on its very first start. Later starts go on from saved progress."""
@@ -28,18 +33,21 @@ class Start(StrEnum):
 
 @dataclass(frozen=True)
 class Position:
-    """How far a job has read: Spark's account of its sources, and the newest arrival it saw."""
+    """How far a job has read: Spark's account of its sources, and its folder of saved progress."""
 
     sources: list[dict]
-    newest_arrival_micros: int | None
+    progress: str
 
 
 class Topic(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """All records that the topic holds now."""
 
-    def stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        """The records as a stream, for the job that saves its progress in ``checkpoint``."""
+    def stream(self, spark: SparkSession, checkpoint: str, with_key: bool = False) -> DataFrame:
+        """The records as a stream, for the job that saves its progress in ``checkpoint``.
+
+        Only an archive needs the senders' ``record_key``, and asks for it ``with_key``.
+        """
 
     def backlog(self, spark: SparkSession, position: Position) -> int | None:
         """The number of records beyond a position, or None if it cannot be told."""
@@ -51,30 +59,33 @@ class KafkaTopic:
 
     Unless they set ``minPartitions``, offsets are cut into a range for each core of the cluster. So
     neither a topic with few partitions nor one crowded partition holds a job to a few tasks.
+    ``time_header`` names the header in which senders say when an event happened.
     """
 
     servers: str
     topic: str = "events"
     start: Start = Start.LATEST
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    time_header: str | None = None
 
     def connector_options(self, start: Start) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
             "startingOffsets": Start(start).value,
+            **({"includeHeaders": "true"} if self.time_header else {}),
             **self.options,
         }
 
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.option("minPartitions", spark.sparkContext.defaultParallelism)
         rows = reader.load(format="kafka", **self.connector_options(Start.EARLIEST))
-        return records_from_kafka(rows, arrived_at=F.col("timestamp"))
+        return records_from_kafka(rows, self.time_header)
 
-    def stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+    def stream(self, spark: SparkSession, checkpoint: str, with_key: bool = False) -> DataFrame:
         reader = spark.readStream.option("minPartitions", spark.sparkContext.defaultParallelism)
         rows = reader.load(format="kafka", **self.connector_options(self.start))
-        return records_from_kafka(rows, arrived_at=F.current_timestamp())
+        return records_from_kafka(rows, self.time_header, with_key)
 
     def backlog(self, spark: SparkSession, position: Position) -> int | None:
         for source in position.sources:
@@ -85,45 +96,66 @@ class KafkaTopic:
         return None
 
 
-def records_from_kafka(rows: DataFrame, arrived_at: Column) -> DataFrame:
-    """Turn the connector's rows into records.
+def records_from_kafka(
+    rows: DataFrame, time_header: str | None = None, with_key: bool = False
+) -> DataFrame:
+    """Turn the connector's rows into records. When they are read makes no difference.
 
-    Kafka keeps one time per record, taken here as the event time; the caller says what stands for
-    the arrival. ``seq`` is unique in the topic and rises with the offset in each partition.
+    The broker's time is the arrival. The event's own is in the last header of the given name, as
+    microseconds since the epoch in decimal digits; without a readable one it is the arrival too.
+    ``seq`` is unique in the topic and rises with the offset in each partition.
     """
+    ts = F.col("timestamp")
+    if time_header:
+        named = F.filter("headers", lambda header: header["key"] == time_header)
+        digits = F.try_element_at(named, F.lit(-1))["value"].cast("string")
+        ts = F.coalesce(F.timestamp_micros(digits.try_cast("bigint")), ts)
     return rows.select(
         (F.col("partition") * _OFFSETS_PER_PARTITION + F.col("offset")).alias("seq"),
         F.col("partition").cast("bigint").alias("partition_id"),
         F.col("offset").alias("record_offset"),
-        F.col("timestamp").alias("ts"),
-        arrived_at.alias("arrived_at"),
+        ts.alias("ts"),
+        F.col("timestamp").alias("arrived_at"),
         "value",
+        *([F.col("key").cast("string").alias("record_key")] if with_key else []),
     )
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Records in Parquet files, taken oldest file first and ``batch_bytes`` at a time."""
+    """Records in Parquet files, taken oldest file first.
+
+    A batch is limited to ``batch_bytes`` or to ``batch_files``, if one of them is given.
+    """
 
     path: str
     start: Start = Start.EARLIEST
     batch_bytes: int | None = None
+    batch_files: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(RECORDS).parquet(self.path)
+        return self._records(spark.read, self.path, with_key=False)
 
-    def stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        reader = spark.readStream.schema(RECORDS)
-        if self.batch_bytes:
-            reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
-        records = reader.parquet(self._stream_path(spark))
+    def stream(self, spark: SparkSession, checkpoint: str, with_key: bool = False) -> DataFrame:
+        limits = {"maxBytesPerTrigger": self.batch_bytes, "maxFilesPerTrigger": self.batch_files}
+        reader = spark.readStream.options(**{name: n for name, n in limits.items() if n})
+        records = self._records(reader, self._stream_path(spark), with_key)
         skip_until = self._skip_until(spark, checkpoint)
         return records if skip_until is None else records.where(_arrived_after(skip_until))
 
     def backlog(self, spark: SparkSession, position: Position) -> int | None:
-        if position.newest_arrival_micros is None:
-            return None
-        return self.read(spark).where(_arrived_after(position.newest_arrival_micros)).count()
+        """Counts the rows of the files that no run of the job has taken."""
+        own = (source for source in position.sources if _is_topic(source))
+        ends = [source["endOffset"]["logOffset"] for source in own if source.get("endOffset")]
+        taken = _files_taken(spark, position.progress, min(ends, default=-1))
+        unread = [uri for uri in self.read(spark).inputFiles() if urlsplit(uri).path not in taken]
+        return spark.read.schema(RECORDS).parquet(*map(unquote, unread)).count() if unread else 0
+
+    def _records(
+        self, reader: DataFrameReader | DataStreamReader, path: str, with_key: bool
+    ) -> DataFrame:
+        schema = f"{RECORDS}, record_key string" if with_key else RECORDS
+        return reader.schema(schema).parquet(path, recursiveFileLookup=True)
 
     def publish(self, records: DataFrame) -> None:
         """Add records to the topic."""
@@ -146,5 +178,36 @@ class FolderTopic:
         return json.loads(files.read_text(spark, saved))["skip_until_micros"]
 
 
+@dataclass(frozen=True)
+class BrokerDump(FolderTopic):
+    """A folder of rows as the Kafka connector delivers them, read just like the live topic."""
+
+    time_header: str | None = None
+
+    def _records(
+        self, reader: DataFrameReader | DataStreamReader, path: str, with_key: bool
+    ) -> DataFrame:
+        rows = reader.schema(BROKER_ROWS).parquet(path)
+        return records_from_kafka(rows, self.time_header, with_key)
+
+
+def _is_topic(source: dict) -> bool:
+    return not source["description"].endswith(f"{SIGNALS}]")
+
+
+def _files_taken(spark: SparkSession, progress: str, last_offset: int) -> set[str]:
+    """The paths in the logs of a job's file sources. A compacted log holds all before it."""
+    taken = set()
+    for source in files.matching(spark, f"{progress}/sources/*"):
+        for offset in range(last_offset, -1, -1):
+            logs = files.matching(spark, f"{source}/{{{offset},{offset}.compact}}")
+            for log in logs:
+                _version, *entries = files.read_text(spark, log).splitlines()
+                taken.update(urlsplit(json.loads(entry)["path"]).path for entry in entries)
+            if not logs or logs[-1].endswith(".compact"):
+                break
+    return taken
+
+
 def _arrived_after(micros: int) -> Column:
     return F.col("arrived_at") > F.timestamp_micros(F.lit(micros))

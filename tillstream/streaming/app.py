@@ -1,20 +1,23 @@
 """What all streaming jobs share: a topic, saved progress, event time, and starting and stopping."""
 
+import json
 import zlib
 from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import files
-from tillstream.functions.times import DAY, HOUR, interval
+from tillstream.functions.times import DAY, HOUR, interval, shifted
+from tillstream.operators.ordered import stack
 from tillstream.operators.payloads import parse_events
 from tillstream.session import settings
 from tillstream.sinks import Sink
-from tillstream.sources.topics import Topic
+from tillstream.sinks.folders import FolderTable
+from tillstream.sources.topics import SIGNALS, Topic
 from tillstream.workspace import has_rows, materialize, scratch_scope
 
 # The name under which each batch's progress tells what was read from the topic.
@@ -26,6 +29,10 @@ DEFAULT_LATENESS = 3 * DAY + HOUR
 # Seconds since the epoch of a time after every event, some 139,000 years from now.
 _END_OF_TIME = 2**42
 
+# Spark's watermark starts in 1970 and drops whatever is older. So state is kept in a time that runs
+# 10,000 years ahead, which is a whole number of weeks.
+_STATE_TIME_LEAD = 25 * 146_097 * DAY
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -61,10 +68,14 @@ class StreamApp:
     """The settings of one or more jobs that read a topic.
 
     Each job saves its progress and state in its own folder below ``checkpoint``. Jobs that depend
-    on event order wait ``lateness`` for records that are behind the newest one; Spark drops and
-    counts any that come later still. A batch starts ``every`` so often; with ``once``, a job stops
-    when it has read what the topic held at its start. ``state_partitions`` is fixed by a job's
-    first start, and defaults to the session's shuffle partitions.
+    on event order wait ``lateness`` for records that are behind the newest one. Those that come
+    later still go to ``late_records``, by default a folder of that name below ``checkpoint``. A
+    batch starts ``every`` so often; with ``once``, a job stops when it has read what the topic held
+    at its start. ``state_partitions`` is fixed by a job's first start, and defaults to the
+    session's shuffle partitions.
+
+    A replay names its ``last_seq``. That record closes the input, and as a replay's lateness is
+    measured, no late records are looked for.
     """
 
     spark: SparkSession
@@ -74,13 +85,12 @@ class StreamApp:
     every: timedelta = timedelta(0)
     once: bool = False
     state_partitions: int | None = None
+    late_records: Sink | None = None
+    last_seq: int | None = None
 
-    def records(self) -> DataFrame:
-        return self.topic.stream(self.spark, self.checkpoint).observe(
-            INPUT_METRICS,
-            F.count("*").alias("n_records"),
-            F.unix_micros(F.max("arrived_at")).alias("newest_arrival_micros"),
-        )
+    def records(self, with_key: bool = False) -> DataFrame:
+        records = self.topic.stream(self.spark, self.checkpoint, with_key)
+        return records.observe(INPUT_METRICS, F.count("*").alias("n_records"))
 
     def events(self, fields: Sequence[str], named: Sequence[str] = ()) -> DataFrame:
         """The parsed records, with the ``arrived_at`` that a watermark needs."""
@@ -91,9 +101,13 @@ class StreamApp:
 
         No event moves the watermark beyond its own arrival. Otherwise one sender whose clock is a
         year ahead would make everybody else's records too late for a year.
+
+        ``ts`` and ``arrived_at`` come back in the time of the state, and so do the windows that are
+        made of them. Pass whatever leaves the state through ``real_time``.
         """
-        clock = F.least("ts", "arrived_at")
-        timed = events.withColumn("_clock", clock).withWatermark("_clock", interval(self.lateness))
+        ahead = {name: shifted(name, _STATE_TIME_LEAD) for name in ("ts", "arrived_at")}
+        timed = events.withColumns({**ahead, "_clock": F.least(*ahead.values())})
+        timed = timed.withWatermark("_clock", interval(self.lateness))
         return timed.withMetadata("ts", timed.schema["_clock"].metadata).drop("_clock")
 
     def in_event_time(self, events: DataFrame) -> DataFrame:
@@ -102,10 +116,14 @@ class StreamApp:
         The closing signal is a row with only a time, in a window that never ends. So this is for
         aggregations in append mode, which never emit it.
         """
-        files.make_folder(self.spark, self._signals)
-        signals = self.spark.readStream.text(self._signals)
-        end = signals.select(F.timestamp_seconds(F.col("value").cast("bigint")).alias("ts"))
-        return self.watermarked(events.unionByName(end, allowMissingColumns=True))
+        if self.last_seq is None:
+            files.make_folder(self.spark, self._signals)
+            signals = self.spark.readStream.text(self._signals)
+        else:
+            records = self.topic.stream(self.spark, self.checkpoint)
+            signals = records.where(F.col("seq") == self.last_seq)
+        end = signals.select(F.timestamp_seconds(F.lit(_END_OF_TIME)).alias("ts"))
+        return self.watermarked(stack(events, end))
 
     def close_input(self) -> None:
         """Tell the jobs that no record will follow, so that they release all that they hold.
@@ -114,7 +132,7 @@ class StreamApp:
         """
         signal = f"{self._signals}/end-of-input"
         if not files.exists(self.spark, signal):
-            files.write_text(self.spark, signal, str(_END_OF_TIME))
+            files.write_text(self.spark, signal, "closed")
 
     def folder(self, job: str) -> str:
         return f"{self.checkpoint}/{job}"
@@ -127,13 +145,21 @@ class StreamApp:
         *,
         mode: str = "append",
         single_pass: bool = False,
+        drops_late: bool = False,
     ) -> StreamingQuery:
         """Run ``deliver`` on each batch of the stream ``rows``.
 
         A batch is first written to the shared folder, and skipped if it is empty. ``deliver`` can
         then read it again and again, whichever executors are lost. If it makes a ``single_pass``
         over the rows, it gets them directly.
+
+        If the job's state ``drops_late`` records, each one from behind the watermark is set aside
+        as it came, with the ``job_name``.
         """
+        keeps_late = drops_late and self.last_seq is None
+        if keeps_late:
+            records = self.topic.stream(self.spark, self.checkpoint)
+            rows = stack(rows, records.select(F.struct("*").alias("_record")))
         # A stream saves its state only when a batch is read to the end. The first batch after a
         # restart may be one that the sink has already, and would not read.
         may_be_replay = files.exists(self.spark, f"{self.folder(job)}/state")
@@ -143,13 +169,16 @@ class StreamApp:
             must_stage, may_be_replay = may_be_replay or not single_pass, False
             stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             with scratch_scope(self.spark):
-                if must_stage:
-                    batch_rows = materialize(batch_rows)
-                    if not has_rows(batch_rows):
-                        return
+                batch = Batch(batch_rows, number, f"{stream_id}-{number}")
+                if keeps_late:
+                    batch = replace(batch, rows=self._without_late(job, batch))
+                elif must_stage:
+                    batch = replace(batch, rows=materialize(batch_rows))
+                if (keeps_late or must_stage) and not has_rows(batch.rows):
+                    return
                 # Spark plans a stream without adaptive execution, but a delivery is a batch query.
                 with settings(batch_rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                    deliver(Batch(batch_rows, number, f"{stream_id}-{number}"))
+                    deliver(batch)
 
         trigger = {"availableNow": True} if self.once else {"processingTime": interval(self.every)}
         writer = (
@@ -162,9 +191,33 @@ class StreamApp:
         with settings(self.spark, self._stream_settings()):
             return writer.start()
 
-    def forward(self, job: str, rows: DataFrame, sink: Sink) -> StreamingQuery:
+    def forward(
+        self, job: str, rows: DataFrame, sink: Sink, drops_late: bool = False
+    ) -> StreamingQuery:
         """Send each batch of the stream ``rows`` to a sink as it is."""
-        return self.start(job, rows, lambda batch: batch.send(batch.rows, sink), single_pass=True)
+
+        def deliver(batch: Batch) -> None:
+            batch.send(batch.rows, sink)
+
+        return self.start(job, rows, deliver, single_pass=True, drops_late=drops_late)
+
+    def _without_late(self, job: str, batch: Batch) -> DataFrame:
+        """Stage a batch's own rows, and set aside the raw records beside them that are late."""
+        is_own = F.col("_record").isNull()
+        watermark = real_time(F.timestamp_millis(F.lit(self._watermark_millis(job, batch.number))))
+        staged = materialize(batch.rows.where(is_own | (F.col("_record.ts") <= watermark)))
+        late = staged.where(~is_own).select("_record.*", F.lit(job).alias("job_name"))
+        if has_rows(late):
+            default = FolderTable(self.spark, f"{self.checkpoint}/late_records")
+            batch.send(late, self.late_records or default)
+        return staged.where(is_own).drop("_record")
+
+    def _watermark_millis(self, job: str, batch_number: int) -> int:
+        """What a batch's rows are held against: the watermark saved with the batch before it."""
+        if batch_number == 0:
+            return 0
+        saved = files.read_text(self.spark, f"{self.folder(job)}/offsets/{batch_number - 1}")
+        return json.loads(saved.splitlines()[1])["batchWatermarkMs"]
 
     def _stream_settings(self) -> dict[str, str]:
         values = dict(_STATE_SETTINGS)
@@ -176,7 +229,16 @@ class StreamApp:
 
     @property
     def _signals(self) -> str:
-        return f"{self.checkpoint}/signals"
+        return f"{self.checkpoint}{SIGNALS}"
+
+
+def real_time(state_time: Column | str) -> Column:
+    """The time that a time in the state of a watermarked stream stands for."""
+    return shifted(state_time, -_STATE_TIME_LEAD)
+
+
+def real_window() -> Column:
+    return F.struct(*(real_time(f"window.{edge}").alias(edge) for edge in ("start", "end")))
 
 
 def job_name(query: StreamingQuery) -> str:

@@ -12,6 +12,7 @@ from tillstream.functions.events import MAX_STORED_LENGTH
 from tillstream.operators.attribution import STORED_FIELDS, first_visit_table
 from tillstream.operators.fraud import CartRule
 from tillstream.sinks import Sink
+from tillstream.sinks.folders import PlainFolder
 from tillstream.streaming import attribution, enrichment, fraud, landing, shopping
 from tillstream.streaming.app import StreamApp
 
@@ -30,6 +31,12 @@ def _land(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
     return landing.start_landing(app, site.sink("events"), **job.given("redact_email"))
 
 
+def _archive(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
+    """Keep the raw records by day of arrival, in a folder that the other jobs can replay."""
+    archive = PlainFolder(app.spark, site.folder("archive"), by="arrival_date")
+    return landing.start_archiving(app, archive)
+
+
 def _drop_resent(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
     """Republish the topic without the copies that senders' retries made."""
     return landing.start_dropping_resent(app, site.sink("unique_records"), **job.given("forget"))
@@ -37,7 +44,7 @@ def _drop_resent(app: StreamApp, site: Deployment, job: Section) -> StreamingQue
 
 def _enrich(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
     """Republish events with their user's profile and without the e-mail address."""
-    counters = site.optional_sink("quality_counters", key=["arrival_hour"])
+    counters = site.optional_sink("quality_counters")
     target, options = site.sink("processed_events"), job.given("redact_pages")
     return enrichment.start_enrichment(app, site.users(), target, counters, **options)
 
@@ -56,7 +63,7 @@ def _fraud(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
 def _fraud_prompt(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
     """Alert in event time as soon as the adds read so far break the cart rule."""
     target = site.sink("alerts")
-    return fraud.start_prompt_fraud_alerts(app, target, _rule(job), **job.given("memory"))
+    return fraud.start_prompt_fraud_alerts(app, target, _rule(job), **job.given("lanes"))
 
 
 def _fraud_cooldown(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
@@ -86,7 +93,7 @@ def _hold_orders(app: StreamApp, site: Deployment, job: Section) -> StreamingQue
 
 def _cart_windows(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
     """Publish the sliding windows in which a user broke the cart rule."""
-    target = site.sink("cart_windows", key=["user_id", "window_start"])
+    target = site.sink("cart_windows")
     return fraud.start_sliding_cart_windows(app, target, _rule(job), **job.given("slide"))
 
 
@@ -122,13 +129,13 @@ def _channel_counts(app: StreamApp, site: Deployment, job: Section) -> Streaming
 
 def _sessions(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
     """Store each user's sessions."""
-    table = site.sink("sessions", key=["user_id", "started_at"])
+    table = site.sink("sessions")
     return shopping.start_sessions(app, table, **job.given("gap"))
 
 
 def _abandoned_carts(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
     """Publish a notice for each cart that its user has left."""
-    target = site.sink("abandoned_carts", key=["last_seq"])
+    target = site.sink("abandoned_carts")
     return shopping.start_abandoned_carts(app, target, **job.given("gap"))
 
 
@@ -146,6 +153,7 @@ def _heavy_users(app: StreamApp, site: Deployment, job: Section) -> StreamingQue
 
 JOBS: dict[str, Callable[[StreamApp, Deployment, Section], StreamingQuery]] = {
     "land": _land,
+    "archive": _archive,
     "drop-resent": _drop_resent,
     "enrich": _enrich,
     "encrypt": _encrypt,

@@ -24,12 +24,11 @@ from tillstream.operators.velocity import (
     count_sliced_adds,
     is_context,
     overlapping_slices,
-    with_item_counts,
 )
 from tillstream.sinks import Sink
 from tillstream.sources.schemas import FRAUD_FIELDS
 from tillstream.streaming.app import Batch, StreamApp
-from tillstream.streaming.event_time import Carry, frontier, settled, time_of
+from tillstream.streaming.event_time import Carry, frontier, settled, time_of, with_neighbors
 from tillstream.workspace import has_rows, materialize
 
 
@@ -59,34 +58,28 @@ def start_fraud_alerts(app: StreamApp, target: Sink, rule: CartRule) -> Streamin
     def deliver(batch: Batch) -> None:
         batch.send(alert_messages(_alerts(batch.rows, rule)), target)
 
-    return app.start("fraud", _settled_slices(app, _adds(app), rule), deliver)
+    return app.start("fraud", _settled_slices(app, _adds(app), rule), deliver, drops_late=True)
 
 
 def start_prompt_fraud_alerts(
-    app: StreamApp, target: Sink, rule: CartRule, memory: timedelta = MINUTE
+    app: StreamApp, target: Sink, rule: CartRule, lanes: int = 4
 ) -> StreamingQuery:
     """Alert on an add, once, in the first batch that shows it to break the rule in event time.
 
     A record that comes later can only raise a count, so an alert need not wait and is never false.
-    Its ``n_items`` is the count known at that time. An add is remembered for ``memory`` after it
-    arrived, and so a burst is missed only if its adds arrive further apart than that.
+    Adds are remembered for the whole lateness, so in the end the same adds have alerted as in the
+    job that waits; ``n_items`` is the count known at the time. Give more ``lanes`` if one account
+    sends more adds in half a minute than that many tasks should hold.
     """
-    job = "fraud-prompt"
-    if memory < rule.lookback:
-        raise ValueError("adds must be remembered for at least the rule's look-back")
-    adds = _adds(app).withColumn("alerted", F.lit(False))
-    recent = Carry(app, job, adds.schema)
 
     def deliver(batch: Batch) -> None:
-        known = stack(batch.rows, recent.read(batch))
-        counted = materialize(with_item_counts(known, n_items=rule.lookback))
-        batch.send(alert_messages(counted.where(rule.is_broken() & ~F.col("alerted"))), target)
-        now = time_of(batch.rows, F.max("arrived_at"))
-        kept = counted.where(within("arrived_at", now, memory))
-        alerted = F.col("alerted") | rule.is_broken()
-        recent.write(batch, kept.withColumn("alerted", alerted).drop("n_items"))
+        due, earlier = _alerts(batch.rows, rule), batch.rows.where(~F.col("is_new"))
+        if has_rows(earlier):
+            due = due.join(_alerts(earlier, rule), "seq", "left_anti")
+        batch.send(alert_messages(due), target)
 
-    return app.start(job, adds, deliver)
+    adds = with_neighbors(app, _adds(app), overlapping_slices(rule.lookback), lanes)
+    return app.start("fraud-prompt", adds, deliver, mode="update", drops_late=True)
 
 
 def start_fraud_alerts_with_cooldown(
@@ -103,7 +96,7 @@ def start_fraud_alerts_with_cooldown(
         still_pausing = sent.where(within("ts", frontier(batch.rows), cooldown))
         pauses.write(batch, still_pausing.select("user_id", "ts"))
 
-    return app.start(job, _settled_slices(app, _adds(app), rule), deliver)
+    return app.start(job, _settled_slices(app, _adds(app), rule), deliver, drops_late=True)
 
 
 def start_fraud_alerts_for_timely_adds(
@@ -135,7 +128,8 @@ def start_fraud_alerts_for_timely_adds(
             if cleared is not None:
                 batch.send(counted.where(~rule.is_broken()), cleared)
 
-    return app.start("fraud-timely", stack(slices, adds.where(~is_timely)), deliver)
+    rows = stack(slices, adds.where(~is_timely))
+    return app.start("fraud-timely", rows, deliver, drops_late=True)
 
 
 def start_sliding_cart_windows(
@@ -147,7 +141,8 @@ def start_sliding_cart_windows(
         windows = count_in_sliding_windows(batch.rows, rule.lookback, slide)
         batch.send(windows.where(rule.is_broken()), target)
 
-    return app.start("cart-windows", _settled_slices(app, _adds(app), rule), deliver)
+    slices = _settled_slices(app, _adds(app), rule)
+    return app.start("cart-windows", slices, deliver, drops_late=True)
 
 
 def start_holding_orders(
@@ -168,7 +163,8 @@ def start_holding_orders(
         batch.send(orders_after_alerts(orders, alerts, span), review)
         recent.write(batch, alerts.where(within("ts", frontier(batch.rows), span)))
 
-    return app.start(job, _settled_slices(app, events.where(is_cart_step()), rule), deliver)
+    slices = _settled_slices(app, events.where(is_cart_step()), rule)
+    return app.start(job, slices, deliver, drops_late=True)
 
 
 def start_fraud_alerts_by_wall_clock(

@@ -1,14 +1,16 @@
-"""Jobs that move records on: into the events table, or into a topic without resent copies."""
+"""Jobs that move records on: into the events table, an archive, or a topic without copies."""
 
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.functions.times import utc_date
+from tillstream.operators.joins import Lookup
+from tillstream.operators.ordered import stack
 from tillstream.operators.payloads import parse_events
 from tillstream.operators.privacy import redact
 from tillstream.sinks import Sink
 from tillstream.sources.schemas import EVENT_FIELDS
-from tillstream.streaming.app import StreamApp
-from tillstream.streaming.thinning import thinned
+from tillstream.streaming.app import Batch, StreamApp
 
 
 def start_landing(app: StreamApp, table: Sink, redact_email: bool = False) -> StreamingQuery:
@@ -19,17 +21,36 @@ def start_landing(app: StreamApp, table: Sink, redact_email: bool = False) -> St
     return app.forward("land", events, table)
 
 
+def start_archiving(app: StreamApp, archive: Sink) -> StreamingQuery:
+    """Keep every record as the broker delivered it, with the ``arrival_date`` to store it by."""
+    records = app.records(with_key=True).withColumn("arrival_date", utc_date("arrived_at"))
+    return app.forward("archive", records, archive)
+
+
 def start_dropping_resent(app: StreamApp, target: Sink, forget: bool = False) -> StreamingQuery:
     """Pass on one of all the records with the same time and the same bytes.
 
-    The state holds a SHA-256 digest for every event ever seen. With ``forget``, it holds only those
-    within the application's lateness, and older records are dropped as late.
+    The state holds a SHA-256 digest for every event ever seen, and only digests are shuffled. With
+    ``forget``, it holds those within the application's lateness, and older records pass unchecked.
     """
     # The length tells a null payload, which has none, from an empty one.
     header = F.concat_ws(" ", F.unix_micros("ts"), F.octet_length("value"), F.lit(":"))
     identity = F.concat(header.cast("binary"), F.coalesce("value", F.lit(b"")))
-    records = thinned(app.records().withColumn("digest", F.unhex(F.sha2(identity, 256))), "digest")
-    if forget:
-        records = app.watermarked(records)
-    firsts = records.dropDuplicates(["ts", "digest"]).drop("digest")
-    return app.forward("drop-resent", firsts, target)
+    records = app.records().withColumn("digest", F.unhex(F.sha2(identity, 256)))
+    sightings = records.withColumn("sighting", F.struct(F.current_timestamp().alias("at"), "seq"))
+    repeated = (
+        (app.watermarked(sightings) if forget else sightings)
+        .groupBy("ts", "digest")
+        .agg(F.min("sighting")["seq"].alias("first_seq"), F.count("*").alias("n_copies"))
+        .where(F.col("n_copies") > 1)
+        .select("digest", "first_seq")
+    )
+
+    def deliver(batch: Batch) -> None:
+        is_record = F.col("first_seq").isNull()
+        firsts = Lookup(batch.rows.where(~is_record).select(*repeated.columns), "digest")
+        arrivals = batch.rows.where(is_record).drop("first_seq")
+        passed = firsts.join(arrivals, "left_anti", F.col("seq") != F.col("first_seq"))
+        batch.send(passed.drop("digest"), target)
+
+    return app.start("drop-resent", stack(records, repeated), deliver, mode="update")

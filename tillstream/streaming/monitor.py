@@ -62,7 +62,7 @@ class ProgressMonitor:
             if progress.batchId > self._last_batch[query.id] and "addBatch" in progress.durationMs:
                 self._last_batch[query.id] = progress.batchId
                 self._busy_since.pop(query.id, None)
-                yield {"job_name": job_name(query), **self._batch_row(json.loads(progress.json))}
+                yield self._batch_row(job_name(query), json.loads(progress.json))
 
         now = datetime.now(UTC)
         if not (query.isActive and query.status["isTriggerActive"]):
@@ -76,9 +76,9 @@ class ProgressMonitor:
                 "status": "stalled",
             }
 
-    def _batch_row(self, progress: dict) -> dict:
+    def _batch_row(self, job: str, progress: dict) -> dict:
         read = progress.get("observedMetrics", {}).get(INPUT_METRICS, {})
-        position = Position(progress["sources"], read.get("newest_arrival_micros"))
+        position = Position(progress["sources"], self._app.folder(job))
         seconds = max(progress["durationMs"]["triggerExecution"], 1) / 1000
 
         def in_state(figure: str) -> int:
@@ -86,6 +86,7 @@ class ProgressMonitor:
 
         status = "slow" if seconds > self._stall_after.total_seconds() else "ok"
         return {
+            "job_name": job,
             "batch_no": progress["batchId"],
             "started_at": datetime.fromisoformat(progress["timestamp"]),
             "seconds": seconds,

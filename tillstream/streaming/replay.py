@@ -2,39 +2,53 @@
 
 from collections.abc import Callable
 from datetime import timedelta
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import files
 from tillstream.functions.times import SECOND, micros_between
-from tillstream.operators.ordered import Highest, running, time_block
-from tillstream.session import shuffle_partitions
+from tillstream.session import settings, shuffle_partitions
 from tillstream.sinks.folders import FolderTable
 from tillstream.sources.topics import FolderTopic, Start
-from tillstream.streaming.app import DEFAULT_LATENESS, StreamApp, await_all
-from tillstream.workspace import measure, new_folder
+from tillstream.streaming.app import StreamApp, await_all
+from tillstream.workspace import new_folder
 
-# The session setting that limits how many bytes of files go into one batch of a replay.
+# The session setting that limits how many bytes of the archive go into one batch of a replay.
 BATCH_BYTES_SETTING = "spark.tillstream.replay.batchBytes"
 
 _BYTES_PER_TASK = 128 * 2**20
 
+# An archive is cut into more batches than this only if each still fills a task.
+_MOST_SMALL_BATCHES = 8
+
+_KEPT_PROGRESS_SETTING = "spark.sql.streaming.numRecentProgressUpdates"
+
 
 class Replay:
-    """One run of jobs over archived records, with its progress and outputs in a new folder."""
+    """One run of jobs over archived records, with its progress and outputs in a new folder.
+
+    The records are fed in the order of their arrival, so neither the size of the archive nor the
+    layout of its files changes a result. That takes a sorted copy, which a job can do without if
+    it works ``in_any_order``.
+    """
 
-    def __init__(self, spark: SparkSession, archive: str):
+    def __init__(self, spark: SparkSession, archive: str, in_any_order: bool = False):
         self.spark = spark
         self.archive = archive
         self.folder = new_folder(spark, "replay")
-        self._archive_bytes = files.total_bytes(spark, archive)
+        self._in_any_order = in_any_order
+        archive_bytes = files.total_bytes(spark, archive)
+        n_filled = archive_bytes // _BYTES_PER_TASK + 1
         # A cluster that adds executors on demand may have only a few cores at this point.
-        n_filled = min(self._archive_bytes // _BYTES_PER_TASK + 1, shuffle_partitions(spark))
-        self._n_tasks = max(spark.sparkContext.defaultParallelism, n_filled)
+        n_cores = spark.sparkContext.defaultParallelism
+        self._n_tasks = max(n_cores, min(n_filled, shuffle_partitions(spark)))
         default_bytes = str(self._n_tasks * _BYTES_PER_TASK)
         self._batch_bytes = int(spark.conf.get(BATCH_BYTES_SETTING, default_bytes))
+        n_wanted = max(ceil(archive_bytes / self._batch_bytes), 1)
+        self._n_batches = min(n_wanted, max(n_filled, _MOST_SMALL_BATCHES))
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -47,54 +61,57 @@ class Replay:
         start: Callable[[StreamApp], StreamingQuery | list[StreamingQuery]],
         watch: Callable[[StreamApp, list[StreamingQuery]], None] | None = None,
     ) -> None:
-        """Stream the archive, from where it lies, through the jobs and close their input.
+        """Stream the archive through the jobs to its end, and remove all but their outputs.
 
-        The allowed lateness is measured from the files, so that no record is too late. ``watch``
-        takes the place of simply waiting for the jobs.
+        The allowed lateness is measured, so that no record is too late. ``watch`` takes the place
+        of simply waiting for the jobs.
         """
-
-        def run() -> None:
+        if self._in_any_order:
+            app = self._app(FolderTopic(self.archive, batch_bytes=self._batch_bytes))
+        else:
+            app = self._app_in_arrival_order()
+        # Each batch may be followed by one that only moves the watermark.
+        with settings(self.spark, {_KEPT_PROGRESS_SETTING: str(2 * self._n_batches + 100)}):
             started = start(app)
             queries = started if isinstance(started, list) else [started]
             if watch:
                 watch(app, queries)
             await_all(queries)
-            _require_no_loss(queries)
-
-        topic = FolderTopic(self.archive, batch_bytes=self._batch_bytes)
-        if self._archive_bytes <= self._batch_bytes:
-            app = self._app(topic, lateness=timedelta(0))
-        else:
-            app = self._app(topic, lateness=disorder_of_files(topic.read(self.spark)) + SECOND)
-            run()
-        app.close_input()
-        run()
+        _require_no_loss(queries)
+        for spent in ("sorted", "topic", "progress"):
+            files.remove_own_folder(self.spark, self.path(spent))
 
     def on_empty_topic(self, start: Start = Start.EARLIEST) -> StreamApp:
         """An application whose topic holds only what is published to it, to rehearse restarts."""
         files.make_folder(self.spark, self.path("topic"))
         return self._app(FolderTopic(self.path("topic"), start, self._batch_bytes))
 
-    def _app(self, topic: FolderTopic, lateness: timedelta = DEFAULT_LATENESS) -> StreamApp:
+    def _app_in_arrival_order(self) -> StreamApp:
+        order, extremes = ("arrived_at", "seq"), Observation()
+        delay = F.greatest(F.max(micros_between("ts", "arrived_at")), F.lit(0)).alias("delay")
+        (
+            FolderTopic(self.archive)
+            .read(self.spark)
+            .repartitionByRange(self._n_batches * self._n_tasks, *order)
+            .observe(extremes, delay, F.max(F.struct(*order))["seq"].alias("last_seq"))
+            .write.parquet(self.path("sorted"))
+        )
+        # A stream takes the oldest files first.
+        topic = FolderTopic(self.path("topic"), batch_files=self._n_tasks)
+        files.make_folder(self.spark, topic.path)
+        parts = sorted(files.matching(self.spark, self.path("sorted/part-*")), key=len)
+        for number, part in enumerate(parts, 1):
+            files.move_own_file(self.spark, part, f"{topic.path}/{number}.parquet", number)
+        lateness = timedelta(microseconds=extremes.get["delay"]) + SECOND
+        return self._app(topic, lateness=lateness, last_seq=extremes.get["last_seq"])
+
+    def _app(self, topic: FolderTopic, **more) -> StreamApp:
+        progress = self.path("progress")
         return StreamApp(
-            self.spark,
-            topic,
-            checkpoint=self.path("progress"),
-            lateness=lateness,
-            once=True,
-            state_partitions=self._n_tasks,
+            self.spark, topic, progress, once=True, state_partitions=self._n_tasks, **more
         )
 
 
-def disorder_of_files(records: DataFrame) -> timedelta:
-    """How far any record's time is behind the newest in its own file or a file taken earlier."""
-    written = F.col("_metadata.file_modification_time").alias("written")
-    spans = records.groupBy(written).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
-    seen = running(spans, [], ["written"], time_block("written"), newest=Highest(F.col("last")))
-    worst = measure(seen, lag=F.max(micros_between("first", "newest")))
-    return timedelta(microseconds=worst.lag or 0)
-
-
 def _require_no_loss(queries: list[StreamingQuery]) -> None:
     for query in queries:
         operators = (state for batch in query.recentProgress for state in batch.stateOperators)

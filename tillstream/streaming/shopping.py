@@ -18,17 +18,20 @@ from tillstream.operators.skew import leaders
 from tillstream.sinks import Sink
 from tillstream.sinks.folders import KeyedTable
 from tillstream.sources.schemas import FRAUD_FIELDS
-from tillstream.streaming.app import Batch, StreamApp
+from tillstream.streaming.app import Batch, StreamApp, real_time
 from tillstream.streaming.event_time import Carry, frontier, settled
-from tillstream.streaming.thinning import thinned
 from tillstream.workspace import materialize
 
+# One user's adds of one item are first thinned out in this many places, so no task gets them all.
+_REPEAT_SALTS = 64
+
 
 def start_sessions(app: StreamApp, table: Sink, gap: timedelta = SESSION_GAP) -> StreamingQuery:
     """Store each session of a known user once no late event can extend it."""
     events = app.events(("user_id", "event_name", "channel"))
     closed = sessions(app.in_event_time(events.where(present("user_id"))), gap)
-    return app.forward("sessions", closed, table)
+    times = {name: real_time(name) for name in ("started_at", "ended_at")}
+    return app.forward("sessions", closed.withColumns(times), table, drops_late=True)
 
 
 def start_abandoned_carts(
@@ -63,13 +66,17 @@ def start_abandoned_carts(
         batch.send(notices, target)
         open_carts.write(batch, items.where(is_open))
 
-    return app.start(job, settled(app, steps_and_ticks), deliver)
+    return app.start(job, settled(app, steps_and_ticks), deliver, drops_late=True)
 
 
 def _day() -> Column:
     return F.window("ts", interval(DAY))
 
 
+def _event_date() -> Column:
+    return utc_date(real_time("window.start")).alias("event_date")
+
+
 def top_item_table(spark: SparkSession, path: str) -> KeyedTable:
     schema = "event_date date, item_rank int, item_url string, n_users bigint, n_adds bigint"
     return KeyedTable(spark, path, schema, ["event_date", "item_rank"])
@@ -80,20 +87,18 @@ def start_top_items(app: StreamApp, table: KeyedTable, places: int = 10) -> Stre
 
     Counts only grow, so the new leaders are among the old ones and the items that just changed.
     """
-
-    def by_day(rows: DataFrame) -> DataFrame:
-        return app.watermarked(rows).select(_day(), "item_url", "user_id")
-
-    adds = parse_cart_adds(app.records(), keep=["arrived_at"]).drop("seq")
-    distinct_adds = by_day(thinned(adds, "ts", "item_url", "user_id")).dropDuplicates()
+    timed = app.watermarked(parse_cart_adds(app.records(), keep=["arrived_at"]))
+    salt = F.pmod(F.hash("seq"), F.lit(_REPEAT_SALTS)).alias("salt")
+    adds = timed.select(_day(), "item_url", "user_id", salt)
+    distinct_adds = adds.dropDuplicates().drop("salt").dropDuplicates()
     counts = (
-        stack(distinct_adds.withColumn("is_first", F.lit(True)), by_day(adds))
+        stack(distinct_adds.withColumn("is_first", F.lit(True)), adds)
         .groupBy("window", "item_url")
         .agg(
             F.count("is_first").alias("n_users"),
             F.count_if(F.col("is_first").isNull()).alias("n_adds"),
         )
-        .select(utc_date("window.start").alias("event_date"), "item_url", "n_users", "n_adds")
+        .select(_event_date(), "item_url", "n_users", "n_adds")
     )
 
     def deliver(batch: Batch) -> None:
@@ -105,7 +110,7 @@ def start_top_items(app: StreamApp, table: KeyedTable, places: int = 10) -> Stre
         )
         table.upsert(top_items(contenders, places))
 
-    return app.start("top-items", counts, deliver, mode="update")
+    return app.start("top-items", counts, deliver, mode="update", drops_late=True)
 
 
 def heavy_user_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -131,6 +136,10 @@ def start_heavy_users(app: StreamApp, table: KeyedTable, share: float = 0.01) ->
         app.watermarked(app.events(["user_id"]).where(present("user_id")))
         .groupBy(_day())
         .agg(F.count("*").alias("n_day"), busiest.alias("users"))
-        .select(utc_date("window.start").alias("event_date"), "n_day", heavy.alias("users"))
+        .select(_event_date(), "n_day", heavy.alias("users"))
     )
-    return app.start("heavy-users", days, lambda batch: table.upsert(batch.rows), mode="update")
+
+    def deliver(batch: Batch) -> None:
+        table.upsert(batch.rows)
+
+    return app.start("heavy-users", days, deliver, mode="update", drops_late=True)
