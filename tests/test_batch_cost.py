@@ -66,7 +66,7 @@ def test_attribution_works_in_proportion_to_the_batch(live, job):
 
 def test_a_large_user_table_is_not_shuffled_again_and_a_busy_account_is_spread(spark):
     no_profile = tapes.frame(spark, "shop_users", [])
-    users = spark.range(100_000).unionByName(no_profile, allowMissingColumns=True)
+    users = no_profile.unionByName(spark.range(100_000), allowMissingColumns=True)
     tape = [(0, visit(str(n if n % 3 else 0))) for n in range(3000)]
     records = tapes.frame(spark, "event_records", tapes.records(tape))
     no_shortcuts = {

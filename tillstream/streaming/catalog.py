@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.config import Deployment, Section, secret_key
 from tillstream.functions.events import MAX_STORED_LENGTH
 from tillstream.operators.attribution import STORED_FIELDS, first_visit_table
+from tillstream.operators.channel_counts import daily_channel_table
 from tillstream.operators.fraud import CartRule
 from tillstream.sinks import Sink
 from tillstream.sinks.folders import PlainFolder
@@ -123,7 +124,7 @@ def _first_visits(app: StreamApp, site: Deployment, job: Section) -> StreamingQu
 
 def _channel_counts(app: StreamApp, site: Deployment, job: Section) -> StreamingQuery:
     """Keep a table of each day's orders and buyers by first-visit channel."""
-    summary = attribution.daily_channel_table(app.spark, site.folder("channel_counts"))
+    summary = daily_channel_table(app.spark, site.folder("channel_counts"))
     return attribution.start_daily_channel_counts(app, summary)
 
 
