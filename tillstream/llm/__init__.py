@@ -4,8 +4,6 @@ Nothing else in the library depends on this package. Its code travels to the exe
 job, so it need not be installed there.
 """
 
-import sys
+from tillstream.session import send_with_tasks
 
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillstream.llm.columns import WORD, n_matches, text_or_empty
 from tillstream.llm.tables import with_findings
 from tillstream.operators.joins import Lookup
+from tillstream.operators.ordered import Total, running
 from tillstream.workspace import materialize, measure
 
 _DRAW_BITS = 62
@@ -63,9 +64,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Deal out the weights of a cycle to the sources in order of their names, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit([float(weight) for weight in cycle])[place % len(cycle)]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    sources, order = docs.select("source").distinct(), [F.col("source").isNull(), "source"]
+    placed = running(sources, [], order, None, place=Total(F.lit(1), before=True))
+    weight = F.lit([float(weight) for weight in cycle])[F.col("place") % len(cycle)]
+    return placed.select("source", weight.alias("weight"))
 
 
 def water_fill(sources: DataFrame, recipe: Recipe) -> DataFrame:
