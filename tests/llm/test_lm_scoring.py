@@ -26,7 +26,7 @@ def test_the_probabilities_after_any_history_add_up_to_one():
     model.learn(draw.integers(0, 16, 5000), np.array([5000]), 0.1, np.zeros(256, np.int64))
     texts = np.array([[3, 9, 12, last] for last in range(16)])
     chances = np.exp(model.log_probabilities(texts.ravel(), np.full(16, 4))[3::4])
-    assert np.abs(model.weights).max() > 0.1 and chances.sum() == pytest.approx(1, abs=1e-5)
+    assert model.factors.max() > 1.1 and chances.sum() == pytest.approx(1, abs=1e-5)
 
 
 @pytest.mark.usefixtures("like_a_cluster")

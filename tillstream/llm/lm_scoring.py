@@ -14,7 +14,7 @@ A null text counts as empty. Every row is counted and scored, so ids may be null
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from math import log, log10
 
@@ -35,6 +35,9 @@ from tillstream.workspace import materialize
 # Each slice rebuilds the hash table of the common words, which large slices make up for.
 _SLICE_BYTES = 2**21
 
+# The words of this much text are counted before any of them becomes a row.
+_COUNTED_BYTES = 2**23
+
 _LONGEST_COMMON_WORD_BYTES = 64
 
 _PARTIAL_SCORES = """n_tokens long, n_known long, log_counts double, log_symbols double,
@@ -113,8 +116,7 @@ def train_corpus_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> Cor
         for number, rate in enumerate(shape.rates):
             descend = partial(_descend, network=network, vocabulary=vocabulary, rate=rate)
             changes = texts.where(share == number).mapInArrow(descend, SHARES)
-            change = weighted_mean(changes, network.weights.shape)
-            network = replace(network, weights=network.weights + change)
+            network = network.moved_by(weighted_mean(changes, network.factors.shape))
 
     n_tokens, n_distinct = (sum(pools[name].to_pylist()) for name in ("n_tokens", "n_words"))
     rare_counts = counts.where(~is_common).select("word", "count")
@@ -160,9 +162,11 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return tokens, np.diff(words.offsets) + 1
 
 
-def _sliced_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+def _sliced_tokens(
+    batches: Iterator[pa.RecordBatch], slice_bytes: int = _SLICE_BYTES
+) -> Iterator[tuple[pa.Array, np.ndarray]]:
     for batch in batches:
-        for part in text_slices(batch["text"], _SLICE_BYTES):
+        for part in text_slices(batch["text"], slice_bytes):
             yield _tokens(batch["text"][part])
 
 
@@ -177,7 +181,7 @@ def _pools(words: pa.Array, n_pools: int) -> np.ndarray:
 @stored
 def _word_counts(texts: DataFrame, n_pools: int) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens, _ in _sliced_tokens(batches):
+        for tokens, _ in _sliced_tokens(batches, _COUNTED_BYTES):
             words, counts = tokens.value_counts().flatten()
             yield pa.record_batch({"word": words, "pool": _pools(words, n_pools), "count": counts})
 
@@ -219,11 +223,10 @@ def _vocabulary(common: pa.Table, pools: pa.Table, n_symbols: int) -> Vocabulary
 def _descend(
     batches: Iterator[pa.RecordBatch], network: MaxEnt, vocabulary: Vocabulary, rate: float
 ) -> Iterator[pa.RecordBatch]:
-    own = replace(network, weights=network.weights.copy())
-    uses = np.zeros(len(own.weights), np.int64)
+    own, uses = network.moved_by(0.0), np.zeros(len(network.factors), np.int64)
     for tokens, lengths in _sliced_tokens(batches):
         own.learn(vocabulary.look_up(tokens)[0], lengths, rate, uses)
-    yield shares(own.weights - network.weights, uses)
+    yield shares(own.change_since(network), uses)
 
 
 def _partial_scores(texts: pa.Array, network: MaxEnt, vocabulary: Vocabulary) -> pa.Array:

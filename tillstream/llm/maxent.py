@@ -7,7 +7,7 @@ to a row of one table of fixed size.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -15,21 +15,19 @@ from tillstream.llm.arrays import expand, scramble
 
 _BATCH_TOKENS = 1024
 
-# Beyond this, the sum of a softmax could overflow single precision.
-_GREATEST_SCORE = 80
-
 
 @dataclass(frozen=True)
 class MaxEnt:
     """Each of the ``features`` lists how many tokens back its symbols stand.
 
-    ``priors`` holds the logarithms of the symbols' shares: a row for each class, and a last row
-    for the classes themselves. With all ``weights`` zero, they make this a unigram model.
+    The weights are held as ``factors``, their exponentials, so that a softmax only multiplies.
+    ``priors`` are the symbols' shares: a row for each class, and a last row for the classes
+    themselves. With all weights zero, they make this a unigram model.
     """
 
     features: tuple[tuple[int, ...], ...]
     priors: np.ndarray
-    weights: np.ndarray
+    factors: np.ndarray
 
     @classmethod
     def unigram(
@@ -38,18 +36,26 @@ class MaxEnt:
         """An untrained model for symbols with these masses, one row of them per class."""
         masses = np.maximum(masses, 1e-12)
         masses = np.vstack([masses, masses.sum(axis=1)])
-        priors = np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
-        return cls(features, priors, np.zeros((2**table_bits, masses.shape[1]), np.float32))
+        priors = (masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
+        return cls(features, priors, np.ones((2**table_bits, masses.shape[1]), np.float32))
+
+    def moved_by(self, change: np.ndarray | float) -> "MaxEnt":
+        """A copy with ``change`` added to its weights."""
+        # NumPy scatters quickly only into an array of its own making, not into an unpickled one.
+        factors = np.empty(self.factors.shape, np.float32)
+        return replace(self, factors=np.multiply(self.factors, np.exp(change), out=factors))
+
+    def change_since(self, earlier: "MaxEnt") -> np.ndarray:
+        return np.log(self.factors / earlier.factors)
 
     def log_probabilities(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's probability, in texts of these lengths."""
-        result = np.empty(len(symbols))
+        result, ones = np.empty(len(symbols)), np.ones(self.factors.shape[1], np.float32)
         for tokens, rows, priors, outcomes in self._batches(symbols, lengths):
-            odds, totals = self._odds(rows, priors)
-            chances = odds[np.arange(len(outcomes)), outcomes] / totals
-            chances = np.maximum(chances, np.finfo(np.float32).tiny)
-            result[tokens] = np.log(chances, dtype=float).reshape(2, -1).sum(axis=0)
-        return result
+            odds = self._odds(rows, priors)
+            chances = odds[np.arange(len(outcomes)), outcomes] / (odds @ ones)
+            result[tokens] = np.multiply(*chances.reshape(2, -1), dtype=float)
+        return np.log(np.maximum(result, np.finfo(float).tiny))
 
     def learn(
         self, symbols: np.ndarray, lengths: np.ndarray, rate: float, uses: np.ndarray
@@ -61,50 +67,56 @@ class MaxEnt:
         all. A row that many tokens of a batch share moves by their mean step at most, so a text
         that repeats one word cannot throw it off.
         """
-        cells, random = self.weights.ravel(), np.random.default_rng(len(symbols))
+        n_classes = self.factors.shape[1]
+        running_sum = np.triu(np.ones((n_classes, n_classes), np.float32))
+        cells, random = self.factors.ravel(), np.random.default_rng(len(symbols))
         for _, rows, priors, outcomes in self._batches(symbols, lengths):
-            odds, totals = self._odds(rows, priors)
-            below = odds @ np.triu(np.ones((odds.shape[1],) * 2, np.float32))
-            drawn = (below > (totals * random.random(len(totals), np.float32))[:, None]).argmax(1)
+            sums = self._odds(rows, priors) @ running_sum
+            drawn = (sums > sums[:, -1:] * random.random((len(sums), 1), np.float32)).argmax(1)
 
             before = uses.take(rows)
             np.add.at(uses, rows.ravel(), 1)
-            steps = (rate / (1 + rate * (uses.take(rows) - before).astype(np.float32))).ravel()
-            starts = rows * odds.shape[1]
-            np.add.at(cells, (starts + outcomes).ravel(), steps)
-            np.subtract.at(cells, (starts + drawn).ravel(), steps)
+            n_sharing = (uses.take(rows) - before).astype(np.float32).ravel()
+            steps, starts = np.exp(1 / (1 / rate + n_sharing)), rows * n_classes
+            np.multiply.at(cells, (starts + outcomes).ravel(), steps)
+            np.divide.at(cells, (starts + drawn).ravel(), steps)
 
     def _batches(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
         """Tokens from all over the texts, each with its two decisions: class, then symbol.
 
         A decision has a row of the table for each feature, a row of priors and an outcome.
         """
-        n_rows, n_classes = self.weights.shape
-        contexts = self._context_rows(symbols, lengths)
+        n_rows, n_classes = self.factors.shape
+        facts = np.column_stack(
+            [*np.divmod(symbols.astype(np.int32), n_classes), *self._context_rows(symbols, lengths)]
+        )
         n_batches = -(-len(symbols) // _BATCH_TOKENS)
         for batch in range(n_batches):
-            tokens = slice(batch, None, n_batches)
-            classes, members = np.divmod(symbols[tokens], n_classes)
-            own = contexts[tokens].T
-            rows = np.hstack([own, (own + 1 + classes) & (n_rows - 1)])
+            tokens = np.arange(batch, len(symbols), n_batches)
+            columns = facts.take(tokens, axis=0).T.astype(np.intp, order="C")
+            classes, contexts = columns[0], columns[2:]
+            rows = np.hstack([contexts, (contexts + 1 + classes) & (n_rows - 1)])
             priors = np.concatenate([np.full(len(classes), n_classes), classes])
-            yield tokens, rows, priors, np.concatenate([classes, members])
+            yield tokens, rows, priors, columns[:2].ravel()
 
-    def _context_rows(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def _context_rows(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+        """Each feature's row for each token, by tabulation hashing. Code 0 precedes a text."""
+        n_rows, n_classes = self.factors.shape
         _, places = expand(lengths)
-        rows = np.empty((len(symbols), len(self.features)), np.int32)
+        seeds = np.arange(n_classes**2 + 1, dtype=np.uint64)
         for number, distances in enumerate(self.features):
-            context = np.full(len(symbols), number << 32, np.uint64)
+            rows = np.zeros(len(symbols), np.int32)
             for distance in distances:
-                earlier = np.where(places >= distance, np.roll(symbols, distance) + 1, 0)
-                context = scramble(context + earlier.astype(np.uint64))
-            rows[:, number] = context & (len(self.weights) - 1)
-        return rows
-
-    def _odds(self, rows: np.ndarray, priors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The numerators of each decision's softmax, and their sum."""
-        scores = self.priors.take(priors, axis=0)
+                salt = number << 48 | distance << 32
+                codes = (scramble(seeds + salt) % n_rows).astype(np.int32)
+                earlier = np.roll(codes[1:].take(symbols), distance)
+                earlier[places < distance] = codes[0]
+                rows ^= earlier
+            yield rows
+
+    def _odds(self, rows: np.ndarray, priors: np.ndarray) -> np.ndarray:
+        """The numerators of each decision's softmax."""
+        odds = self.priors.take(priors, axis=0)
         for own in rows:
-            scores += self.weights.take(own, axis=0)
-        odds = np.exp(np.minimum(scores, _GREATEST_SCORE, out=scores), out=scores)
-        return odds, odds @ np.ones(odds.shape[1], np.float32)
+            odds *= self.factors.take(own, axis=0)
+        return odds
