@@ -20,6 +20,7 @@ from tillstream.workspace import measure
 # About this many hashes are sorted at a time.
 _GROUP_HASHES = 2**19
 
+_PACKS = "target long, pack binary"
 _CLAIM = np.dtype([("hash", np.int64), ("owner", np.int64), ("is_alone", np.bool_)])
 _TALLY = np.dtype([("hash", np.int64), ("first", np.int64), ("count", np.int64)])
 
@@ -70,15 +71,20 @@ def count_private(rows: DataFrame) -> DataFrame:
         claims = unpacked(bucket["pack"], _CLAIM)
         claims = _claims(claims["hash"], claims["owner"], claims["is_alone"])
         owners, counts = np.unique(claims["owner"][claims["is_alone"]], return_counts=True)
-        return pa.table({"owner": owners, "n_private": counts})
+        return pa.table(_packs(np.rec.fromarrays([owners, counts]), _buckets(owners, n_buckets)))
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        owners, counts = unpacked(bucket["pack"]).reshape(-1, 2).T
+        totals, _ = _tallies(owners, owners, counts)
+        return pa.table({"owner": totals["first"], "n_private": totals["count"]})
 
     return (
         rows.select("owner", "hashes")
-        .mapInArrow(claim, "target long, pack binary")
+        .mapInArrow(claim, _PACKS)
+        .groupBy("target")
+        .applyInArrow(settle, _PACKS)
         .groupBy("target")
-        .applyInArrow(settle, "owner long, n_private long")
-        .groupBy("owner")
-        .agg(F.sum("n_private").alias("n_private"))
+        .applyInArrow(add_up, "owner long, n_private long")
     )
 
 
@@ -119,9 +125,9 @@ def with_shared(
     block_number = F.pmod(F.xxhash64("number"), F.lit(n_groups))
     blocks = rows.withColumn("block", block_number).groupBy("block")
     answers = (
-        blocks.applyInArrow(ask, "target long, pack binary, sender long")
+        blocks.applyInArrow(ask, f"{_PACKS}, sender long")
         .groupBy("target")
-        .applyInArrow(answer, "target long, pack binary")
+        .applyInArrow(answer, _PACKS)
     )
     return blocks.cogroup(answers.groupBy("target")).applyInArrow(apply, schema)
 
