@@ -32,6 +32,7 @@ from tillstream.llm.tables import stored, with_findings
 from tillstream.llm.texts import Words, text_udf
 from tillstream.operators.joins import Lookup
 from tillstream.operators.links import connected_components
+from tillstream.operators.ordered import stack
 from tillstream.session import shuffle_partitions
 from tillstream.workspace import has_rows, materialize
 
@@ -98,12 +99,11 @@ def similar_pairs(
     A text is represented by its least ``doc_id``. Links have ``left_id``, ``right_id`` and
     ``jaccard``; rows have ``doc_id`` and ``representative_id``.
     """
-    sketches = _sketches(docs, similarity)
-    texts = _screened_texts(sketches, similarity)
+    rows, texts = _rows_and_texts(docs, similarity)
     schema = "left_id long, right_id long, jaccard double"
     pairs = _join_tiles(_ordered_sets(docs, texts, similarity), similarity, _pairs, schema)
     representatives = texts.select("digest", F.col("doc_id").alias("representative_id"))
-    members = Lookup(representatives, "digest").join(sketches.select("doc_id", "digest"))
+    members = Lookup(representatives, "digest").join(rows.drop("n_shingles"))
     return pairs, members.drop("digest")
 
 
@@ -140,7 +140,19 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(rows.select("doc_id", "digest", "sketch.*"))
 
 
-@stored
+def _rows_and_texts(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """All rows and their screened texts. Both are stored at once, so that the prefixes can go."""
+
+    @stored
+    def screen(docs: DataFrame) -> DataFrame:
+        sketches = _sketches(docs, similarity)
+        return stack(sketches.select(*of_rows), _screened_texts(sketches, similarity))
+
+    of_rows, is_text = ("doc_id", "digest", "n_shingles"), F.col("number").isNotNull()
+    both = screen(docs)
+    return both.where(~is_text).select(*of_rows), both.where(is_text)
+
+
 def _screened_texts(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """Each distinct text with a ``number``, its rows and size, and whether it ``may_link``."""
     sketches = sketches.withColumn("owner", F.xxhash64("digest"))
@@ -273,8 +285,7 @@ def _forest(rows: pa.Table, links: _Links) -> pa.Table:
 @stored
 def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row with its ``n_links`` and the ``keeper``: the id and digest of its group's first."""
-    sketches = _sketches(docs, similarity)
-    texts = _screened_texts(sketches, similarity)
+    rows, texts = _rows_and_texts(docs, similarity)
     sets = _ordered_sets(docs, texts, similarity)
     forest = materialize(
         _join_tiles(sets, similarity, _forest, "node long, other long, n_linked long")
@@ -293,7 +304,7 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     groups = Lookup(linked.groupBy("label").agg(first), "label").join(linked)
     return (
         Lookup(groups.select("digest", "n_links", "keeper"), "digest")
-        .join(sketches.select("doc_id", "digest", "n_shingles"), "left")
+        .join(rows, "left")
         .withColumn("keeper", F.coalesce("keeper", own))
         .fillna({"n_links": 0})
     )
