@@ -105,15 +105,17 @@ class _Scatter:
     def concentrated(self, points: DataFrame) -> DataFrame:
         """The estimate from the nearest half, and its ``gain``: how much tighter it is."""
         shell = F.floor(F.log(squared_distance(self.n) + 1e-9) * _SHELLS_PER_LOG).alias("shell")
-        keys = ("group", "start", "n_points", "previous")
+        keys = ("group", "start", "n_points")
+        previous = F.max("previous").alias("previous")
         points = points.withColumnRenamed("log_determinant", "previous")
-        shells = points.groupBy(*keys, shell).agg(*self._sums())
+        # All that follows, up to the choice among the starts, shares this partitioning.
+        shells = points.groupBy(*keys, shell).agg(previous, *self._sums()).repartition("group")
 
         n_nearer = F.sum("n").over(Window.partitionBy(*keys).orderBy("shell")) - F.col("n")
         n_wanted = F.ceil(_SUPPORT * (F.col("n_points") + self.n + 1))
         taken = shells.withColumn("part", F.least((n_wanted - n_nearer) / F.col("n"), F.lit(1.0)))
         sums = (F.expr(f"sum(part * {name}) AS {name}") for name in self.moments)
-        half = taken.where(F.col("part") > 0).groupBy(*keys).agg(*sums)
+        half = taken.where(F.col("part") > 0).groupBy(*keys).agg(previous, *sums)
         gain = F.col("previous") - F.col("log_determinant")
         return self._estimates(half, _SUPPORT).withColumn("gain", gain).drop("previous")
 
