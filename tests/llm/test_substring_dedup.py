@@ -32,14 +32,14 @@ def chunks_byte_by_byte(text: bytes, reach: int) -> list[bytes]:
     cuts = [
         at + 1
         for at in range(reach + 15, len(text) - reach)
-        if np.argmin(hashes[at - reach : at + reach + 1]) == reach
+        if hashes[at - 1] > hashes[at] == min(hashes[at - reach : at + reach + 1])
     ]
     return [text[start:end] for start, end in pairwise([0, *cuts, len(text)]) if start < end]
 
 
 @pytest.mark.parametrize("reach", [1, 5, 16])
 def test_chunks_do_not_depend_on_the_other_texts_of_a_batch(reach):
-    texts = [*ODD_TEXTS, *(prose(n, n) for n in range(60)), "a" * 500, None]
+    texts = [*ODD_TEXTS, *(prose(n, n) for n in range(60)), "a" * 500, "ha " * 200, None]
     expected = [chunks_byte_by_byte((text or "").encode(), reach) for text in texts]
     assert chunks_of(texts, reach) == expected
 
@@ -69,6 +69,21 @@ def test_later_copies_of_a_passage_go_and_nothing_else(spark):
         assert end - start > len(passages[n % 100]) / 2
 
 
+@pytest.mark.parametrize("refrain", ["in ", "çà et là ", "buy now, pay later! "])
+def test_a_refrain_goes_whatever_its_length_and_surroundings(spark, refrain):
+    passage, rule = prose("passage", 60), "=" * 100
+    texts = [f"{prose(n, 30)} {refrain * (90 + n)}{prose(-n, 30)} {passage}" for n in (1, 2, 3)]
+    texts += [f"{prose(n, 30)}\n{rule}\n{prose(-n, 30)}" for n in (4, 5)]
+    found = by_id(repeated_passages(documents(spark, texts)))
+    for doc_id, n in enumerate((1, 2, 3)):
+        text = found[doc_id]["text"]
+        assert text.startswith(prose(n, 30)) and prose(-n, 30) in text
+        assert refrain * (50 // len(refrain.split())) not in text
+        assert (passage[100:-100] in text) == (doc_id == 0)
+    assert found[0]["text"].startswith(f"{prose(1, 30)} {refrain}")
+    assert [found[doc_id]["text"] for doc_id in (3, 4)] == texts[3:]
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_odd_rows_and_a_flood_of_copies(spark):
     copied, unspaced = prose("copied", 80), prose(0, 200, "漢字文化言語学習").replace(" ", "")

@@ -5,7 +5,8 @@ least in its neighborhood. Cuts so depend on nearby bytes alone: a passage falls
 chunks wherever it stands, and an insertion changes only the chunks around it. A chunk is a
 duplicate if its digest occurs earlier in its own text or under a smaller ``doc_id``. Long runs of
 duplicates are removed, without splitting a word. The first copy of everything stays, as do a few
-words at each end of the later copies.
+words at each end of the later copies. A word or short phrase said over and over is cut at each
+repetition, so it goes like any other passage; a rule or indent of one repeated byte is not cut.
 
 A null text stays null. A null ``doc_id`` comes after all others, and rows with the same one do not
 remove passages from each other.
@@ -44,10 +45,10 @@ _SPANS_IN_ARROW = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 @dataclass(frozen=True)
 class Chunking:
-    """Chunks are longer than ``reach`` bytes and about twice that on average.
+    """Chunks of prose have about twice ``reach`` bytes on average.
 
     Runs of duplicates shorter than ``min_run_bytes`` stay. By default a shared sentence does, and
-    a shared passage of fifty words does not.
+    a shared passage of fifty words of usual length does not.
     """
 
     reach: int = 16
@@ -104,12 +105,17 @@ class Chunks:
         cuts = sorted_set(np.concatenate([bounds, places + 1]))
         return cls(data, cuts, np.searchsorted(cuts, bounds))
 
-    def digests(self) -> np.ndarray:
-        return span_hashes(self.data, self.cuts[:-1], self.cuts[1:])
+    def novel(self) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers and digests of the chunks that their own text has not had before."""
+        digests = span_hashes(self.data, self.cuts[:-1], self.cuts[1:])
+        owners, _ = expand(np.diff(self.offsets))
+        in_own_text = digests + scramble(owners.view(np.uint64))
+        numbers = np.sort(np.unique(in_own_text, return_index=True)[1])
+        return numbers, digests[numbers]
 
 
 def _local_minima(values: np.ndarray, reach: int) -> np.ndarray:
-    """The places whose value is the first least one within ``reach`` on both sides."""
+    """The places whose value is below the one before, with none lower within ``reach``."""
     if len(values) <= 2 * reach:
         return np.zeros(0, np.int64)
     least, width = values, 1
@@ -117,7 +123,8 @@ def _local_minima(values: np.ndarray, reach: int) -> np.ndarray:
         step = min(width, reach - width)
         least, width = np.minimum(least[:-step], least[step:]), width + step
     middle = values[reach:-reach]
-    return reach + np.flatnonzero((middle < least[: -reach - 1]) & (middle <= least[reach + 1 :]))
+    is_least = (middle <= least[: -reach - 1]) & (middle <= least[reach + 1 :])
+    return reach + np.flatnonzero(is_least & (middle < values[reach - 1 : -reach - 1]))
 
 
 def _keys() -> dict[str, Column]:
@@ -135,11 +142,12 @@ def _cleaned(docs: DataFrame, chunking: Chunking) -> DataFrame:
 
 @stored
 def _seen_before(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """The numbers of each document's chunks that an earlier document has. Only digests move."""
+    """Which of each document's novel chunks an earlier document has. Only digests move."""
 
     def digests(texts: pa.Array) -> pa.Array:
         chunks = Chunks.of(texts, chunking.reach)
-        return packed(chunks.digests(), np.diff(chunks.offsets))
+        novel, values = chunks.novel()
+        return packed(values, np.diff(np.searchsorted(novel, chunks.offsets)))
 
     def later_chunks(block: pa.Table, uses: Uses) -> pa.Table:
         is_later = uses.first < block["owner"].to_numpy()[uses.row]
@@ -162,11 +170,12 @@ def _clean(texts: pa.Array, seen: pa.Array, chunking: Chunking) -> pa.Array:
     n_chunks = np.diff(chunks.offsets)
     owners, places = expand(n_chunks)
 
+    novel, _ = chunks.novel()
     is_duplicate = np.ones(len(owners), bool)
-    in_own_text = chunks.digests() + scramble(owners.view(np.uint64))
-    is_duplicate[np.unique(in_own_text, return_index=True)[1]] = False
+    is_duplicate[novel] = False
     seen_in, _ = expand(n_packed(seen, np.int32))
-    is_duplicate[chunks.offsets[seen_in] + unpacked(seen, np.int32)] = True
+    first_novel = np.searchsorted(novel, chunks.offsets)
+    is_duplicate[novel[first_novel[seen_in] + unpacked(seen, np.int32)]] = True
 
     goes_on = is_duplicate & np.roll(is_duplicate, 1) & (places > 0)
     firsts = np.flatnonzero(is_duplicate & ~goes_on)
