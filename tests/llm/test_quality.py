@@ -91,6 +91,13 @@ def test_documents_are_held_against_their_own_source(spark):
     assert kept.columns == docs.columns
 
 
+def test_a_flood_of_copies_does_not_set_the_standard(spark):
+    junk = prose("junk", 50).upper().replace(" ", " $$ ")
+    rows = [*(prose(n, 50) for n in range(100)), *[junk] * 300]
+    rows += [{"text": junk, "source": "mirror"}] * 100
+    assert ids_of(keep_quality(documents(spark, rows))) == list(range(100))
+
+
 def test_an_empty_table(spark):
     assert judge_quality(documents(spark, [])).isEmpty()
 

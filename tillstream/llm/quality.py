@@ -2,7 +2,8 @@
 
 Two fixed rules reject texts that are too short or repeat themselves. Six statistics of each other
 text are transformed to be roughly normal and held against a robust estimate of their group's center
-and covariance. Only built-in functions run.
+and covariance. Copies of a text count once in that estimate, so a flood of them cannot become the
+standard. Only built-in functions run.
 
 A null text has no words, and null is a language or source like any other. Groups that are too small
 to tell what is usual are judged by the whole corpus. Ids may be null or repeated, and rows equal in
@@ -37,7 +38,10 @@ _WHOLE_CORPUS = "*"
 
 @dataclass(frozen=True)
 class QualityRules:
-    """``confidence`` is the share of normally distributed documents that the cutoff would keep."""
+    """``confidence`` is the share of normally distributed documents that the cutoff would keep.
+
+    A group has a standard of its own if it has ``min_group_docs`` different texts.
+    """
 
     min_words: int = 10
     max_repeat_percent: int = 20
@@ -72,7 +76,8 @@ def _group() -> Column:
 
 def _verdicts(docs: DataFrame, key: Column, rules: QualityRules) -> DataFrame:
     counted = F.inline(F.array(_counts(text_or_empty())))
-    counts = materialize(docs.select(key.alias("key"), _group().alias("group"), counted))
+    text_hash = F.xxhash64("text").alias("text_hash")
+    counts = materialize(docs.select(key.alias("key"), _group().alias("group"), text_hash, counted))
     base_failed = (F.col("n_words") < max(rules.min_words, 1)) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )
@@ -80,7 +85,8 @@ def _verdicts(docs: DataFrame, key: Column, rules: QualityRules) -> DataFrame:
     rows = counts.withColumns({"base_failed": base_failed, "point": point})
 
     both_groups = F.explode(F.array("group", F.lit(_WHOLE_CORPUS))).alias("group")
-    points = rows.where(~F.col("base_failed")).select(both_groups, "point")
+    texts = rows.where(~F.col("base_failed")).select("group", "text_hash", "point").distinct()
+    points = materialize(texts.drop("text_hash")).select(both_groups, "point")
     estimates = robust_estimates(points, list(_LEAST_SPREADS.values()))
     judged = Lookup(_standards(estimates, rules.min_group_docs), "group").join(rows, "left")
 
