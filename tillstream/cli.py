@@ -1,4 +1,4 @@
-"""The command line: run streaming jobs, run a plan, or list both."""
+"""The command line: run streaming jobs or a plan, list both, and refill or compact a table."""
 
 import argparse
 import inspect
@@ -11,6 +11,7 @@ from tillstream.config import ConfigError, Deployment, secret_key
 from tillstream.operators.maintenance import backfill
 from tillstream.plans.catalog import PLANS
 from tillstream.session import build_session
+from tillstream.sinks.daily import DEFAULT_FILE_ROWS, DailyTable
 from tillstream.streaming.app import start_all
 from tillstream.streaming.catalog import JOB_GROUPS, JOBS, start_job
 from tillstream.streaming.monitor import ProgressMonitor
@@ -72,6 +73,10 @@ def _parser() -> argparse.ArgumentParser:
     plan_option(refill, "first_day")
     plan_option(refill, "last_day")
 
+    compact = command("compact", _compact)
+    compact.add_argument("--table", required=True, help="the folder of an output stored by_day")
+    compact.add_argument("--file-rows", type=int, default=DEFAULT_FILE_ROWS, help="rows per file")
+
     run = command("run", _run)
     run.add_argument("plan", choices=PLANS, metavar="PLAN")
     run.add_argument("--data", required=True, help="the folder of the shop's tables")
@@ -108,6 +113,12 @@ def _backfill(args: argparse.Namespace) -> None:
     backfill(site.topic().read(site.spark), args.target, args.first_day, args.last_day)
 
 
+def _compact(args: argparse.Namespace) -> None:
+    """Merge the small files of a table stored by day, and print the folders that can then go."""
+    for folder in DailyTable(build_session(), args.table).compact(args.file_rows):
+        print(folder)
+
+
 def _run(args: argparse.Namespace) -> None:
     """Run a plan over a folder of the shop's tables."""
     plan = PLANS[args.plan]

@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.sinks import Sink
+from tillstream.sinks.daily import DailyTable
 from tillstream.sinks.database import DatabaseTable
 from tillstream.sinks.folders import FolderTable, PlainFolder
 from tillstream.sinks.kafka import KafkaSink
@@ -134,6 +135,8 @@ class Deployment:
             return DatabaseTable(url, place["table"], options=options, **layout)
         if "columns" in place:
             return PlainFolder(self.spark, place["folder"], place["columns"])
+        if place.get("by_day"):
+            return DailyTable(self.spark, place["folder"])
         return FolderTable(self.spark, place["folder"])
 
     def optional_sink(self, output: str) -> Sink | None:

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators import maintenance
+from tillstream.operators.joins import Lookup
 from tillstream.operators.payloads import parse_events
+from tillstream.plans.loads import weekly_loads
 from tillstream.sinks import Labeled
+from tillstream.sinks.daily import DailyTable
 from tillstream.sinks.folders import FolderTable
 from tillstream.sources.schemas import EVENT_FIELDS, text_columns
 from tillstream.sources.shop import Shop
@@ -68,6 +71,30 @@ def land_from_latest_stream(
     return table.read(f"seq bigint, run_no int, ts timestamp, {_EVENT_COLUMNS}")
 
 
+def compact_landed_events(
+    spark: SparkSession, data_dir: str, midway: datetime = datetime(2024, 2, 26, tzinfo=UTC)
+) -> DataFrame:
+    """Land the topic by day, and merge the small files that its batches leave into few per day.
+
+    Every batch adds files to each day that it touches, which slows all readers. The topic is landed
+    a week of arrivals at a time, and the table is compacted ``midway`` and at the end. No row
+    changes; ``n_day_files`` tells how many files then hold a row's day.
+    """
+    shop = Shop(spark, data_dir)
+    replay = Replay(spark, shop.archive)
+    table, app = DailyTable(spark, replay.path("events")), replay.on_empty_topic()
+    for arrivals in (F.col("arrived_at") < midway, F.col("arrived_at") >= midway):
+        for _, week in weekly_loads(shop.records().where(arrivals), "arrived_at"):
+            app.topic.publish(week)
+            await_all([start_landing(app, table)])
+        table.compact()
+
+    events = table.read(f"seq bigint, ts timestamp, {_EVENT_COLUMNS}")
+    days = events.groupBy("event_date").agg(F.count_distinct("file").alias("n_day_files"))
+    counted = Lookup(days, "event_date").join(events)
+    return counted.select("seq", "ts", "event_date", *EVENT_FIELDS, "n_day_files")
+
+
 def drop_resent_records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Republish the topic with one record for each event, however often its sender retried.
 

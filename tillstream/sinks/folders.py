@@ -40,45 +40,50 @@ class FolderTable:
         self._by = by
         self._written_here: dict[str, str] = {}
 
-    def write(self, rows: DataFrame, load: str) -> None:
-        if self._folders(load):
+    def write(self, rows: DataFrame, load: str, **options) -> None:
+        if self.folders(load):
             return
         folder = f"{self.path}/load={load}"
         is_new = not files.exists(self.spark, folder)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{folder}/attempt={uuid4().hex}", partitionBy=self._by)
+        writer.options(**options).parquet(f"{folder}/attempt={uuid4().hex}", partitionBy=self._by)
         if is_new:
             self._written_here[load] = folder
 
     def loads(self) -> list[str]:
         """The names of the complete loads, sorted."""
-        return sorted(self._folders())
+        return sorted(self.folders())
 
     def read(self, schema: str | StructType, loads: Iterable[str] | None = None) -> DataFrame:
         """The columns in ``schema``, from the named loads or from all."""
-        folders = self._folders()
+        folders = self.folders()
         chosen = [folders[load] for load in (folders if loads is None else loads)]
         return self.spark.read.schema(schema).parquet(*chosen) if chosen else self._empty(schema)
 
+    def folders(self, pattern: str = "*") -> dict[str, str]:
+        """The folder of each complete load whose name matches the pattern."""
+        markers = files.matching(self.spark, f"{self.path}/load={pattern}/attempt=*/_SUCCESS")
+        attempts = (marker.removesuffix("/_SUCCESS") for marker in markers)
+        return {folder.split("/")[-2].removeprefix("load="): folder for folder in attempts}
+
     def folder_of(self, load: str) -> str:
         """Where the files of a complete load lie."""
-        return self._folders(load)[load]
+        return self.folders(load)[load]
 
     def size(self, loads: Iterable[str]) -> int:
         """The bytes that the named loads take."""
-        folders = self._folders()
+        folders = self.folders()
         return sum(files.total_bytes(self.spark, folders[load]) for load in loads)
 
+    def wrote(self, load: str) -> bool:
+        """Whether this very object made the load's folder."""
+        return load in self._written_here
+
     def discard_before(self, load: str) -> None:
         """Remove the loads with lesser names that this very object wrote. All others stay."""
         for name in [name for name in self._written_here if name < load]:
             files.remove_own_folder(self.spark, self._written_here.pop(name))
 
-    def _folders(self, pattern: str = "*") -> dict[str, str]:
-        markers = files.matching(self.spark, f"{self.path}/load={pattern}/attempt=*/_SUCCESS")
-        attempts = (marker.removesuffix("/_SUCCESS") for marker in markers)
-        return {folder.split("/")[-2].removeprefix("load="): folder for folder in attempts}
-
     def _empty(self, schema: str | StructType) -> DataFrame:
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
