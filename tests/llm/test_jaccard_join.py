@@ -9,6 +9,7 @@ import pytest
 
 from tests.comparing import assert_rows, assert_same, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, ids_of, prose, with_clashing_columns, words
+from tillstream.llm import jaccard_join
 from tillstream.llm.jaccard_join import (
     Similarity,
     drop_near_duplicates,
@@ -84,6 +85,20 @@ def test_one_row_of_each_group_stays(spark):
     assert kept.columns == docs.columns
 
 
+def test_leaving_out_connected_tiles_loses_no_group(spark):
+    docs = documents(spark, variants())
+    firsts = sorted(set(groups_by_sql(docs)["component_id"].to_pylist()))
+    assert ids_of(drop_near_duplicates(docs, Similarity(slice_texts=2))) == firsts
+
+
+def test_a_flood_of_near_copies_takes_tiles_in_proportion_to_its_size(spark, monkeypatch):
+    n_tiles, forest = spark.sparkContext.accumulator(0), jaccard_join._forest
+    monkeypatch.setattr(jaccard_join, "_forest", lambda *tile: n_tiles.add(1) or forest(*tile))
+    docs = documents(spark, [f"{prose('form', 60)} {n}" for n in range(2000)])
+    assert ids_of(drop_near_duplicates(docs, Similarity(slice_texts=20))) == [0]
+    assert 100 <= n_tiles.value <= 200
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 

@@ -7,6 +7,8 @@
    it, and a text goes to the anchors of its prefix, so any two that can link meet at one.
 4. A crowded anchor is cut into tiles of bounded size, and each tile is joined by adaptive
    multi-match prefixes. For groups, a tile reports counts and a spanning forest instead of pairs.
+5. Where only the groups are wanted, tiles whose texts are known to be connected are left out, so
+   a flood of near copies takes time in proportion to its size.
 
 Words lie between white space, with A to Z lowered. A text with too few words for a shingle is one
 shingle, and a null or wordless one has none and links to nothing. Shingles are compared by 64-bit
@@ -39,6 +41,8 @@ from tillstream.workspace import has_rows, materialize
 # The screen asks for one shared shingle in this many, and lengthens its prefix by as much.
 _SHINGLES_PER_SCREEN_MATCH = 16
 
+_FOREST = "node long, other long, n_linked long"
+
 _Links = Iterator[tuple[int, np.ndarray, np.ndarray]]
 
 
@@ -69,14 +73,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     The component is named for the least ``doc_id`` that links lead to.
     """
-    return _grouped_rows(docs, similarity).select(
+    return _grouped_rows(docs, similarity, _count_links).select(
         "doc_id", "n_shingles", F.col("keeper.doc_id").alias("component_id"), "n_links"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, with all its columns, of each group: one with the least ``doc_id``."""
-    linked = _grouped_rows(docs, similarity).where(F.col("n_links") > 0)
+    linked = _grouped_rows(docs, similarity, _connect).where(F.col("n_links") > 0)
     stays = F.col("keeper").eqNullSafe(F.struct("doc_id", "digest")).alias("stays")
     fates = linked.groupBy("doc_id", "digest", stays).count()
 
@@ -101,7 +105,7 @@ def similar_pairs(
     """
     rows, texts = _rows_and_texts(docs, similarity)
     schema = "left_id long, right_id long, jaccard double"
-    pairs = _join_tiles(_ordered_sets(docs, texts, similarity), similarity, _pairs, schema)
+    pairs = _join_tiles(_visits(docs, texts, similarity), similarity, _pairs, schema)
     representatives = texts.select("digest", F.col("doc_id").alias("representative_id"))
     members = Lookup(representatives, "digest").join(rows.drop("n_shingles"))
     return pairs, members.drop("digest")
@@ -211,29 +215,48 @@ def _ordered_sets(docs: DataFrame, texts: DataFrame, similarity: Similarity) ->
     return with_shared(numbered, ordered, schema)
 
 
+def _visits(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ordered set once for each of its anchors, in slices that are all open."""
+    sets = _ordered_sets(docs, texts, similarity)
+    visits = sets.withColumn("anchor", F.explode(F.array_distinct("anchors")))
+    return _sliced(visits, similarity, is_open=F.lit(True))
+
+
+def _sliced(visits: DataFrame, similarity: Similarity, is_open: Column) -> DataFrame:
+    """Give each visit a ``slice`` of its anchor's ``n_slices``.
+
+    Open visits fill the first ``n_open`` slices. Anchors with a single text or without an open one
+    have nothing to join, and are left out.
+    """
+
+    def n_slices(is_chosen: Column) -> Column:
+        by_texts = F.count_if(is_chosen) / similarity.slice_texts
+        by_shingles = F.sum(F.when(is_chosen, F.col("n_shingles"))) / similarity.slice_shingles
+        return F.ceil(F.greatest(by_texts, by_shingles)).cast("int")
+
+    anchors = visits.groupBy("anchor").agg(
+        F.count("*").alias("n_texts"),
+        n_slices(is_open).alias("n_open"),
+        (n_slices(is_open) + n_slices(~is_open)).alias("n_slices"),
+    )
+    draw, n_open = F.hash("number"), F.col("n_open")
+    anchors = anchors.where((F.col("n_texts") > 1) & (n_open > 0)).drop("n_texts")
+    closed_slice = n_open + F.pmod(draw, F.col("n_slices") - n_open)
+    own_slice = F.when(is_open, F.pmod(draw, n_open)).otherwise(closed_slice)
+    return Lookup(anchors, "anchor").join(visits).withColumn("slice", own_slice)
+
+
 def _join_tiles(
-    sets: DataFrame,
+    visits: DataFrame,
     similarity: Similarity,
     report: Callable[[pa.Table, _Links], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Cut each anchor's texts into slices, and ``report`` the links of each pair of slices."""
-    visits = sets.withColumn("anchor", F.explode(F.array_distinct("anchors")))
-    load = F.greatest(
-        F.count("*") / similarity.slice_texts, F.sum("n_shingles") / similarity.slice_shingles
-    )
-    anchors = (
-        visits.groupBy("anchor")
-        .agg(F.count("*").alias("n_texts"), F.ceil(load).cast("int").alias("n_slices"))
-        .where(F.col("n_texts") > 1)
-        .drop("n_texts")
-    )
-    tiles = (
-        Lookup(anchors, "anchor")
-        .join(visits)
-        .withColumn("slice", F.pmod(F.hash("number"), "n_slices"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
-        .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
+    """``report`` the links of each pair of an anchor's slices of which at least one is open."""
+    is_open = F.col("slice") < F.col("n_open")
+    n_others = F.when(is_open, F.col("n_slices")).otherwise(F.col("n_open"))
+    tiles = visits.withColumn("other", F.explode(F.sequence(F.lit(0), n_others - 1))).withColumns(
+        {"low": F.least("slice", "other"), "high": F.greatest("slice", "other")}
     )
 
     def join(key: tuple, rows: pa.Table) -> pa.Table:
@@ -253,7 +276,7 @@ def _join_tiles(
 
     # A stated number of partitions keeps Spark from merging tiles because they look small.
     keys = ("anchor", "low", "high")
-    spread = tiles.repartition(shuffle_partitions(sets.sparkSession), *keys)
+    spread = tiles.repartition(shuffle_partitions(visits.sparkSession), *keys)
     return spread.groupBy(*keys).applyInArrow(join, schema)
 
 
@@ -282,18 +305,46 @@ def _forest(rows: pa.Table, links: _Links) -> pa.Table:
     return pa.table({"node": numbers, "other": roots, "n_linked": n_linked}).filter(n_linked > 0)
 
 
+def _count_links(visits: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each linked text as a ``node``, with its group's ``label`` and its ``n_linked`` rows."""
+    forest = materialize(_join_tiles(visits, similarity, _forest, _FOREST))
+    counts = forest.groupBy("node").agg(F.sum("n_linked").alias("n_linked"))
+    return counts.join(connected_components(forest.select("node", "other")), "node")
+
+
+def _connect(visits: DataFrame, similarity: Similarity) -> DataFrame:
+    """The same groups as ``_count_links`` finds, with links counted only up to one.
+
+    Every slice first meets just its anchor's first one, which connects most of a crowd. Of the
+    other pairs, those within the anchor's largest group can add nothing, and the rest are joined.
+    """
+
+    def edges(sliced: DataFrame) -> DataFrame:
+        return _join_tiles(sliced, similarity, _forest, _FOREST).select("node", "other")
+
+    labels = Lookup(connected_components(edges(visits.withColumn("n_open", F.lit(1)))), "node")
+    groups = labels.table
+    waiting = visits.where(F.col("slice") > 0).drop("slice", "n_open", "n_slices")
+    if has_rows(waiting):
+        waiting = labels.join(waiting.withColumn("node", F.col("number")), "left")
+        waiting = materialize(waiting.withColumn("label", F.coalesce("label", "node")))
+        largest = F.max(F.struct("count", "label"))["label"].alias("largest")
+        crowds = waiting.groupBy("anchor", "label").count().groupBy("anchor").agg(largest)
+        is_outside = F.col("label") != F.col("largest")
+        rest = _sliced(Lookup(crowds, "anchor").join(waiting), similarity, is_open=is_outside)
+        if has_rows(rest):
+            groups = connected_components(stack(groups.toDF("node", "other"), edges(rest)))
+    return groups.withColumn("n_linked", F.lit(1))
+
+
 @stored
-def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _grouped_rows(
+    docs: DataFrame, similarity: Similarity, link: Callable[[DataFrame, Similarity], DataFrame]
+) -> DataFrame:
     """Each row with its ``n_links`` and the ``keeper``: the id and digest of its group's first."""
     rows, texts = _rows_and_texts(docs, similarity)
-    sets = _ordered_sets(docs, texts, similarity)
-    forest = materialize(
-        _join_tiles(sets, similarity, _forest, "node long, other long, n_linked long")
-    )
     linked = materialize(
-        forest.groupBy("node")
-        .agg(F.sum("n_linked").alias("n_linked"))
-        .join(connected_components(forest.select("node", "other")), "node")
+        link(_visits(docs, texts, similarity), similarity)
         .join(texts.withColumnRenamed("number", "node"), "node", "right")
         .withColumn("n_links", F.col("n_docs") - 1 + F.coalesce("n_linked", F.lit(0)))
         .where((F.col("n_links") > 0) & (F.col("n_shingles") > 0))
