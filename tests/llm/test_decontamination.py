@@ -79,6 +79,28 @@ def test_leaks_are_those_of_a_search_of_every_window(spark, block_bytes):
     assert found[4]["leaks"][0]["first_word"] == 4
 
 
+@pytest.mark.parametrize("least", [0.8, 0.5])
+def test_every_shortened_or_edited_item_at_the_threshold_is_found(spark, least):
+    items = [words(("edited", n), 15 + n % 45 if n < 270 else 200) for n in range(300)]
+    texts, expected = [], {}
+    for n, item in enumerate(items):
+        n_lost = round((len(item) - 4) * (1 - least))
+        replaced = [*item[:5], *words(("new", n), n_lost - 4), *item[max(n_lost + 1, 5) :]]
+        copy = (item[:-n_lost], item[n_lost:], replaced)[n % 7 % 3]
+        text = [*words(("before", n), n % 20), *copy, *words(("after", n), n % 11)]
+        own, starts = shingles(item), range(len(text))
+        best = max(len(own & shingles(text[at : at + len(item)])) for at in starts) / len(own)
+        texts.append(" ".join(text))
+        if best >= least:
+            expected[n, n] = best
+
+    benchmark = benchmark_of(spark, map(" ".join, items))
+    found = by_id(find_leaks(documents(spark, texts), benchmark, LeakSearch(min_similarity=least)))
+    leaks = {(n, leak["item_id"]): leak["similarity"] for n in found for leak in found[n]["leaks"]}
+    assert 100 < len(expected) < len(items) and len(leaks) == len(expected)
+    assert leaks == pytest.approx(expected)
+
+
 def test_odd_rows_stay_and_disguised_items_go(spark):
     shouted = "!! ".join(ITEMS[3].upper().split())
     very_long = " ".join([*words("long", 150_000), ITEMS[2], "end"])

@@ -1,15 +1,15 @@
 """Finding the documents that hold an item of a benchmark, word for word or slightly changed.
 
-Windows of the items' sizes slide over every document, one word at a time. A window whose SimHash
-is within a Hamming radius of an item's is a candidate, and the exact share of the item's weighted
-shingles in it decides. The documents are never shuffled.
+Every shingle of every document is looked up among the items' rarest shingles. An item is ruled out
+only if the document lacks more of its weight than a leak may, so no leak is lost. For the others,
+the exact share of the item's weighted shingles in the best window decides. The documents are never
+shuffled.
 
 Words are runs of letters and digits in lower case, so case, spacing and ASCII punctuation hide
 nothing. Null and empty texts hold no item, and items with fewer words than a shingle are in no
 document. Every row is judged alone, so ids may be null or repeated.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -21,8 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.arrays import lists, run_hashes, sorted_set, structs
-from tillstream.llm.simhash import BitCounts, HammingIndex, fingerprint
+from tillstream.llm.arrays import expand, lists, run_hashes, sorted_set, structs
 from tillstream.llm.tables import stored
 from tillstream.llm.texts import Words, text_udf
 from tillstream.operators.joins import Lookup
@@ -33,27 +32,25 @@ _LEAKS_IN_ARROW = pa.list_(
     pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int64()})
 )
 
-# Fingerprints are made of word pairs: a changed word spoils two of those, but five shingles.
-_FEATURE_WORDS = 2
+# A table of this many flags spares most shingles the search of the index.
+_N_FLAGS = 2**22
 
-# Items of nearly the same length share a window size, which is at most an eighth shorter.
-_SIZE_STEP = 1.125
+# More than a similarity can gain by being rounded.
+_ROUNDING = 1e-8
 
-_WINDOWS_AT_ONCE = 2**13
+_INDEX_BYTES_PER_SHINGLE = 48
+_BYTES_PER_ITEM = 2**11
 
 
 @dataclass(frozen=True)
 class LeakSearch:
     """What counts as a leak.
 
-    ``radius``: the most bits in which a candidate's fingerprint differs from the item's. A whole
-    copy differs in none, and one changed word in forty changes about seven.
     ``min_similarity``: the least share of the item's shingle weight in a window of its length. A
     shingle weighs one over the number of items that have it, so shared instructions count little.
     ``block_bytes``: about how much index is broadcast. A larger benchmark takes several passes.
     """
 
-    radius: int = 11
     min_similarity: float = 0.8
     shingle_words: int = 5
     block_bytes: int = 64 * 2**20
@@ -77,7 +74,7 @@ def decontaminate(
 
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     items = _weighted_items(benchmark, search.shingle_words)
-    item_bytes = 24 * F.size("words") + 2 * HammingIndex.bytes_per_fingerprint(search.radius)
+    item_bytes = _INDEX_BYTES_PER_SHINGLE * F.size("shingle") + _BYTES_PER_ITEM
     n_blocks = ceil((measure(items, n_bytes=F.sum(item_bytes)).n_bytes or 0) / search.block_bytes)
 
     rows = docs.select(F.struct("*").alias("doc"), F.array().cast(_LEAKS).alias("leaks"))
@@ -133,13 +130,6 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
-def _window_size(n_features: int) -> int:
-    size = 1
-    while (larger := ceil(size * _SIZE_STEP)) <= n_features:
-        size = larger
-    return size
-
-
 @dataclass(frozen=True)
 class _Item:
     item_id: int | None
@@ -164,70 +154,78 @@ class _Item:
         return float(similarities.max()), int(similarities.argmax())
 
 
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts the keys, the distinct ones, and where each starts in that order."""
+    order = np.argsort(keys, kind="stable")
+    return order, *np.unique(keys[order], return_index=True)
+
+
 class _ItemIndex:
-    """Some items, with the fingerprints of their first and last windows indexed by size."""
+    """Some items, each filed under its heaviest shingles.
+
+    The ``unfiled`` ones have at most half the weight that a leak needs, so every leak holds a filed
+    one, and an instruction that many items share does not lead to them all.
+    """
 
     def __init__(self, table: pa.Table, search: LeakSearch):
         self.search = search
-        self.feature_words = min(_FEATURE_WORDS, search.shingle_words)
         self.items: list[_Item] = []
-        prints, owners = defaultdict(list), defaultdict(list)
+        self.unfiled = np.zeros(len(table))
+        keys, shares = [np.zeros(0, np.int64)], [np.zeros(0)]
         columns = (table[name] for name in ("item_id", "words", "shingle", "weight"))
-        for item_id, *arrays in zip(*columns, strict=True):
+        for number, (item_id, *arrays) in enumerate(zip(*columns, strict=True)):
             words, shingles, weights = (array.values.to_numpy() for array in arrays)
-            features = run_hashes(words.view(np.uint64), self.feature_words)
-            size = _window_size(len(features))
-            for value in {fingerprint(features[:size]), fingerprint(features[-size:])}:
-                prints[size].append(value)
-                owners[size].append(len(self.items))
+            lightest = np.argsort(weights, kind="stable")
+            parts = weights[lightest] / weights.sum()
+            is_filed = np.cumsum(parts) > search.min_similarity / 2
+            keys.append(shingles[lightest[is_filed]])
+            shares.append(parts[is_filed])
+            self.unfiled[number] = parts[~is_filed].sum()
             self.items.append(_Item(item_id.as_py(), len(words), shingles, weights))
-        self.by_size = {
-            size: (HammingIndex.of(np.array(prints[size]), search.radius), np.array(owners[size]))
-            for size in prints
-        }
-        self.longest = max(prints, default=1)
+
+        owners, _ = expand(np.array([len(own) for own in keys[1:]], np.int64))
+        order, self.keys, starts = _groups(np.concatenate(keys))
+        self.offsets = np.append(starts, len(order))
+        self.owners, self.shares = owners[order], np.concatenate(shares)[order]
+        self.flags = np.zeros(_N_FLAGS, bool)
+        self.flags[self.keys & (_N_FLAGS - 1)] = True
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         words = _words(texts)
         hashes, bounds = words.hashes(), words.offsets
-        features = run_hashes(hashes, self.feature_words)
-
-        stretches: dict[tuple[int, int], tuple[int, int]] = {}
-        for find_candidates in (self._sliding_candidates, self._short_text_candidates):
-            for text, item, start in find_candidates(features, bounds):
-                first, last = stretches.get((text, item), (start, start))
-                stretches[text, item] = min(first, start), max(last, start)
+        size = self.search.shingle_words
 
         found = [[] for _ in range(len(texts))]
-        for (text, number), (first, last) in stretches.items():
+        for text, number, first, last in self._candidates(hashes, bounds, size):
             item = self.items[number]
             start = max(first - item.n_words, bounds[text])
-            end = min(last + 2 * item.n_words, bounds[text + 1])
-            similarity, place = item.best_window(hashes[start:end], self.search.shingle_words)
+            end = min(last + item.n_words, bounds[text + 1])
+            similarity, place = item.best_window(hashes[start:end], size)
             if similarity >= self.search.min_similarity:
                 found[text].append((item.item_id, similarity, start + place - bounds[text]))
         return pa.array(found, _LEAKS_IN_ARROW)
 
-    def _sliding_candidates(self, features: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
-        """The text, item and start of each window that is near an item and inside one text."""
-        for first in range(0, len(features), _WINDOWS_AT_ONCE):
-            stretch = features[first : first + _WINDOWS_AT_ONCE + self.longest]
-            counts = BitCounts(stretch, self.longest)
-            for size, (index, owners) in self.by_size.items():
-                windows, entries = index.neighbors(counts.fingerprints(size)[:_WINDOWS_AT_ONCE])
-                starts = first + windows
-                texts = np.searchsorted(bounds, starts, "right") - 1
-                fits = starts + size + self.feature_words - 1 <= bounds[texts + 1]
-                yield from zip(texts[fits], owners[entries[fits]], starts[fits], strict=True)
-
-    def _short_text_candidates(self, features: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
-        """A text that is shorter than a window stands for that window as a whole."""
-        sizes = np.diff(bounds) - self.feature_words + 1
-        short = np.flatnonzero((sizes > 0) & (sizes < self.longest))
-        spans = zip(bounds[short], sizes[short], strict=True)
-        prints = np.array([fingerprint(features[at : at + n]) for at, n in spans], np.uint64)
-        for size, (index, owners) in self.by_size.items():
-            is_shorter = sizes[short] < size
-            found, entries = index.neighbors(prints[is_shorter])
-            texts = short[is_shorter][found]
-            yield from zip(texts, owners[entries], bounds[texts], strict=True)
+    def _hits(self, hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+        """Each text and filed shingle of ``size`` words in it, with its first and last place."""
+        shingles = run_hashes(hashes, size).view(np.int64)
+        places = np.flatnonzero(self.flags.take(shingles & (_N_FLAGS - 1)))
+        keys = np.minimum(np.searchsorted(self.keys, shingles[places]), len(self.keys) - 1)
+        texts = np.searchsorted(bounds, places, "right") - 1
+        is_hit = (self.keys[keys] == shingles[places]) & (places + size <= bounds[texts + 1])
+        order, pairs, starts = _groups((texts * len(self.keys) + keys)[is_hit])
+        places = places[is_hit][order]
+        return *divmod(pairs, len(self.keys)), places[starts], np.maximum.reduceat(places, starts)
+
+    def _candidates(self, hashes: np.ndarray, bounds: np.ndarray, size: int) -> Iterator[tuple]:
+        """Each text and item of which it may hold enough, with the first and last hit's place."""
+        texts, keys, firsts, lasts = self._hits(hashes, bounds, size)
+        hits, places = expand(self.offsets[keys + 1] - self.offsets[keys])
+        entries = self.offsets[keys[hits]] + places
+        order, pairs, starts = _groups(texts[hits] * len(self.items) + self.owners[entries])
+        hits, entries = hits[order], entries[order]
+        texts, items = divmod(pairs, len(self.items))
+        at_most = np.add.reduceat(self.shares[entries], starts) + self.unfiled[items]
+        firsts = np.minimum.reduceat(firsts[hits], starts)
+        lasts = np.maximum.reduceat(lasts[hits], starts)
+        may_leak = at_most + _ROUNDING >= self.search.min_similarity
+        return zip(*(column[may_leak] for column in (texts, items, firsts, lasts)), strict=True)
