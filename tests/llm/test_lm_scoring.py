@@ -62,6 +62,37 @@ def test_a_skip_feature_learns_what_neighbors_cannot_tell(spark):
     assert found[0]["score"] > found[0]["base_score"] + 40
 
 
+def test_the_probabilities_of_words_at_any_depth_add_up_to_one():
+    draw = np.random.default_rng(0)
+    sizes = draw.choice([1, 2, 5, 70], (16, 4))
+    sizes[:3, 1:] = 0
+    codes = [s + 16 * (b + 4 * n) for (s, b), size in np.ndenumerate(sizes) for n in range(size)]
+    model = MaxEnt.unigram(sizes.reshape(4, 4, 4), SMALL.features, 8, sizes)
+    model.learn(draw.choice(codes, 5000), np.array([5000]), 0.1, np.zeros(256, np.int64))
+    texts = np.array([[*codes[-3:], last] for last in codes])
+    chances = np.exp(model.log_probabilities(texts.ravel(), np.full(len(codes), 4))[3::4])
+    assert chances.sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_rare_words_that_begin_and_end_alike_learn_their_own_neighbors(spark):
+    draw = random.Random(0)
+
+    def pairs(numbers: list[int], shift: int = 0) -> str:
+        return " ".join(f"a{n}z b{n ^ shift}y" for n in numbers)
+
+    # The fillers are commonest. Of the pairs, the first eight are broadcast and the rest joined.
+    texts = [" ".join(f"filler{n}" for n in range(30))] * 2000
+    texts += [pairs(draw.choices(range(16), [2] * 8 + [1] * 8, k=20)) for _ in range(600)]
+    shape = ModelShape(n_classes=6, table_bits=14, max_common_words=47)
+    model = train_corpus_model(documents(spark, texts), shape)
+    assert len(model.vocabulary.words) == 47 and model.rare_counts.count() == 16
+
+    scored = [pairs(list(range(first, first + 8)), shift) for first in (0, 8) for shift in (0, 1)]
+    found = by_id(score_texts(documents(spark, scored), model))
+    assert found[0]["score"] > found[1]["score"] + 5
+    assert found[2]["score"] > found[3]["score"] + 5
+
+
 def test_a_model_of_nothing_still_scores_every_row(spark):
     model = train_corpus_model(documents(spark, []), SMALL)
     found = score_texts(documents(spark, [{"doc_id": None, "text": "a b"}] * 2), model)

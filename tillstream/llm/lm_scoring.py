@@ -1,46 +1,53 @@
 """Scoring texts with a maximum-entropy language model that is trained on the corpus itself.
 
-Tokens are the words between white space, with A to Z lowered, and one end mark per text. The
-commonest words are symbols of the model. Rarer ones share a symbol with words of a like beginning
-and ending, and divide its probability by their exact counts, so every word of the corpus has a
-probability of its own and an unknown one has a small one.
+Tokens are the words between white space, with A to Z lowered, and one end mark per text. Every word
+of the corpus has a code of its own, both as context and as the word predicted. The commonest words
+are decided in two steps. Rarer ones go on from a pool of words of a like beginning and ending, by
+frequency and then by number. Each pool has one more code, for all of its unknown words.
 
 Training mixes parameters (McDonald, Hall and Mann, 2010): each task descends the gradient over its
 own texts, the changes are averaged on the executors, and the next share of the corpus starts from
-the result. Only the fixed table and a bounded number of words are broadcast. Other counts are
-joined.
+the result. Only the fixed table and a bounded number of words are broadcast. Other counts and
+codes are joined.
 
 A null text counts as empty. Every row is counted and scored, so ids may be null or repeated.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from math import log, log10
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.llm.arrays import lists, offsets_of, scramble, structs
+from tillstream.llm.arrays import expand, lists, offsets_of, scramble, structs
 from tillstream.llm.averaging import SHARES, shares, weighted_mean
 from tillstream.llm.maxent import MaxEnt
+from tillstream.llm.sharing import n_packed, packed, unpacked
 from tillstream.llm.tables import stored
 from tillstream.llm.texts import Words, is_not_space, text_slices, text_udf, utf8
 from tillstream.operators.joins import Lookup
-from tillstream.workspace import materialize
+from tillstream.workspace import materialize, scratch_scope
 
 # Each slice rebuilds the hash table of the common words, which large slices make up for.
 _SLICE_BYTES = 2**21
 
+# The model takes this many bytes of looked-up tokens at once, at four bytes each.
+_CODED_BYTES = 2**18
+
 # The words of this much text are counted before any of them becomes a row.
 _COUNTED_BYTES = 2**23
 
 _LONGEST_COMMON_WORD_BYTES = 64
 
-_PARTIAL_SCORES = """n_tokens long, n_known long, log_counts double, log_symbols double,
+# The words of a band are numbered in this many parts, so that no task sorts a whole band.
+_NUMBERING_LANES = 64
+
+_LOOKED_UP = """n_tokens long, n_known long, log_counts double, places binary,
     rare_words array<string>"""
 
 
@@ -48,7 +55,7 @@ _PARTIAL_SCORES = """n_tokens long, n_known long, log_counts double, log_symbols
 class ModelShape:
     """The model's size and training.
 
-    It has ``n_classes`` squared symbols, a quarter of which are shared by rare words, and
+    Each softmax has ``n_classes`` outcomes, which does not limit the vocabulary. The model has
     ``2 ** table_bits`` rows of weights. ``features`` are a bigram, a trigram and two skips. Each
     of the ``rates`` serves an equal share of the corpus, and each of the ``epochs`` all of it.
     ``max_common_words`` bounds the counts that are broadcast, and changes no count.
@@ -68,30 +75,24 @@ class ModelShape:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The common ``words`` with their ``counts`` and ``symbols``, and the pools' symbols.
-
-    A symbol's mass is the sum of its words' counts, each plus one. Pools have one more for
-    unknown words.
-    """
+    """The common ``words`` and their ``counts``. ``codes`` has theirs, then each pool's unknown."""
 
     words: pa.Array
     counts: np.ndarray
-    symbols: np.ndarray
-    pool_symbols: np.ndarray
-    masses: np.ndarray
+    codes: np.ndarray
 
     def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's symbol, and its count if it is common and else 0."""
-        places = pc.index_in(tokens, self.words).fill_null(-1).to_numpy()
-        symbols, counts = np.append(self.symbols, 0)[places], np.append(self.counts, 0)[places]
-        pools = _pools(tokens.filter(places < 0), len(self.pool_symbols))
-        symbols[places < 0] = self.pool_symbols[pools]
-        return symbols, counts
+        """Each token's place in ``codes``, and its count if it is common and else 0."""
+        places = pc.index_in(tokens, self.words).fill_null(-1).to_numpy().copy()
+        counts = np.append(self.counts, 0)[places]
+        pools = _pools(tokens.filter(places < 0), len(self.codes) - len(self.words))
+        places[places < 0] = len(self.words) + pools
+        return places, counts
 
 
 @dataclass(frozen=True)
 class CorpusModel:
-    """A trained model. ``rare_counts`` has the ``word`` and ``count`` of all other words."""
+    """A trained model. ``rare_counts`` has ``word``, ``count`` and ``code`` of all other words."""
 
     network: MaxEnt
     vocabulary: Vocabulary
@@ -102,25 +103,18 @@ class CorpusModel:
 
 def train_corpus_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> CorpusModel:
     """Count and learn from every token of ``text``."""
-    texts = docs.select("text")
-    counts = _word_counts(texts, shape.n_classes**2 // 4)
-    totals = (F.sum("count").alias("n_tokens"), F.count("*").alias("n_words"))
-    pools = counts.groupBy("pool").agg(*totals).toArrow()
-    is_common = _is_common(counts, shape.max_common_words)
-    vocabulary = _vocabulary(counts.where(is_common).toArrow(), pools, shape.n_classes**2)
-
-    masses = vocabulary.masses.reshape(shape.n_classes, -1)
-    network = MaxEnt.unigram(masses, shape.features, shape.table_bits)
-    for epoch in range(shape.epochs):
-        share = F.pmod(F.xxhash64("text", F.lit(epoch)), F.lit(len(shape.rates)))
-        for number, rate in enumerate(shape.rates):
-            descend = partial(_descend, network=network, vocabulary=vocabulary, rate=rate)
-            changes = texts.where(share == number).mapInArrow(descend, SHARES)
-            network = network.moved_by(weighted_mean(changes, network.factors.shape))
-
-    n_tokens, n_distinct = (sum(pools[name].to_pylist()) for name in ("n_tokens", "n_words"))
-    rare_counts = counts.where(~is_common).select("word", "count")
-    return CorpusModel(network, vocabulary, rare_counts, n_tokens, n_distinct)
+    model = _unigram_model(docs.select("text"), shape)
+    network, codes = model.network, model.vocabulary.codes
+    with scratch_scope(docs.sparkSession):
+        texts = materialize(_encoded(docs, F.xxhash64("text"), model))
+        for epoch in range(shape.epochs):
+            share = F.pmod(F.xxhash64("key", F.lit(epoch)), F.lit(len(shape.rates)))
+            for number, rate in enumerate(shape.rates):
+                descend = partial(_descend, network=network, codes=codes, rate=rate)
+                some = texts.where(share == number).select("places", "rare")
+                changes = some.mapInArrow(descend, SHARES)
+                network = network.moved_by(weighted_mean(changes, network.factors.shape))
+    return replace(model, network=network)
 
 
 def score_texts(docs: DataFrame, model: CorpusModel) -> DataFrame:
@@ -129,27 +123,41 @@ def score_texts(docs: DataFrame, model: CorpusModel) -> DataFrame:
     Both scores are decimal logarithms of the text's probability: ``base_score`` under add-one
     counts of single words, and ``score`` under the model.
     """
-    score = partial(_partial_scores, network=model.network, vocabulary=model.vocabulary)
-    scores = text_udf(score, _PARTIAL_SCORES, _SLICE_BYTES)("text").alias("scores")
-    row = F.monotonically_increasing_id().alias("row")
-    scored = materialize(docs.select(row, "doc_id", scores)).select("row", "doc_id", "scores.*")
+    score = partial(_scores, network=model.network, codes=model.vocabulary.codes)
+    total = log10(model.n_tokens + model.n_distinct + 1)
+    scored = _encoded(docs, F.col("doc_id"), model).select(
+        F.col("key").alias("doc_id"),
+        "n_tokens",
+        "n_known",
+        (F.col("log_counts") / log(10) - F.col("n_tokens") * total).alias("base_score"),
+        text_udf(score, "double", _CODED_BYTES)("places", "rare").alias("score"),
+    )
+    return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
+
+def _encoded(docs: DataFrame, key: Column, model: CorpusModel) -> DataFrame:
+    """Each row's ``key``, counts, tokens' ``places`` in the vocabulary, and ``rare`` codes."""
+    look_up = text_udf(partial(_looked_up, vocabulary=model.vocabulary), _LOOKED_UP, _SLICE_BYTES)
+    row = F.monotonically_increasing_id().alias("row")
+    rows = materialize(docs.select(row, key.alias("key"), look_up("text").alias("found")))
+    rows = rows.select("row", "key", "found.*")
     rare = (
         Lookup(model.rare_counts, "word")
-        .join(scored.select("row", F.explode("rare_words").alias("word")))
+        .join(rows.select("row", F.posexplode("rare_words").alias("place", "word")))
         .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log1p("count")).alias("log_rare_counts"))
+        .agg(
+            F.count("*").alias("n_rare"),
+            F.sum(F.log1p("count")).alias("log_rare_counts"),
+            F.collect_list(F.struct("place", "code")).alias("rare"),
+        )
     )
-    log_counts = (F.col("log_counts") + F.coalesce("log_rare_counts", F.lit(0))) / log(10)
-    total = log10(model.n_tokens + model.n_distinct + 1)
-    model_score = log_counts + F.col("log_symbols") / log(10)
-    return scored.join(rare, "row", "left").select(
-        "doc_id",
+    return rows.join(rare, "row", "left").select(
+        "key",
         "n_tokens",
         (F.col("n_known") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        (log_counts - F.col("n_tokens") * total).alias("base_score"),
-        model_score.alias("score"),
-        F.pow(10, -model_score / F.col("n_tokens")).alias("perplexity"),
+        (F.col("log_counts") + F.coalesce("log_rare_counts", F.lit(0))).alias("log_counts"),
+        "places",
+        "rare",
     )
 
 
@@ -163,7 +171,7 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _sliced_tokens(
-    batches: Iterator[pa.RecordBatch], slice_bytes: int = _SLICE_BYTES
+    batches: Iterator[pa.RecordBatch], slice_bytes: int
 ) -> Iterator[tuple[pa.Array, np.ndarray]]:
     for batch in batches:
         for part in text_slices(batch["text"], slice_bytes):
@@ -201,48 +209,109 @@ def _is_common(counts: DataFrame, max_words: int) -> Column:
     return is_short
 
 
-def _vocabulary(common: pa.Table, pools: pa.Table, n_symbols: int) -> Vocabulary:
-    """Give the commonest words symbols of their own, and number all symbols by falling mass."""
-    common = common.sort_by([("count", "descending"), ("word", "ascending")])
-    counts, symbols = common["count"].to_numpy(), common["pool"].to_numpy().astype(np.int64)
-    n_pools = n_symbols // 4
-    n_own = min(n_symbols - n_pools, len(counts))
-
-    masses = (np.arange(n_symbols) < n_pools).astype(float)
-    masses[pools["pool"].to_numpy()] += pc.add(pools["n_tokens"], pools["n_words"]).to_numpy()
-    np.subtract.at(masses, symbols[:n_own], counts[:n_own] + 1)
-    symbols[:n_own] = n_pools + np.arange(n_own)
-    masses[symbols[:n_own]] = counts[:n_own] + 1
+def _banded(counts: DataFrame, n_classes: int, n_pools: int) -> DataFrame:
+    """Give the commonest words a ``pool`` of their own, and all a ``band`` from 1 by count."""
+    commonest = (
+        counts.where(F.octet_length("word") <= _LONGEST_COMMON_WORD_BYTES)
+        .orderBy(F.desc("count"), "word")
+        .limit(n_classes**2 - n_pools)
+        .toArrow()
+    )
+    own = pa.table({"word": commonest["word"], "own": n_pools + np.arange(len(commonest))})
+    own = F.broadcast(counts.sparkSession.createDataFrame(own))
+    height = F.log1p("count") / log(1 + min(commonest["count"].to_pylist(), default=1))
+    return counts.join(own, "word", "left").select(
+        "word",
+        "count",
+        F.coalesce("own", "pool").cast("int").alias("pool"),
+        F.least(F.ceil(height * (n_classes - 1)), F.lit(n_classes - 1)).alias("band"),
+        F.pmod(F.xxhash64("word"), F.lit(_NUMBERING_LANES)).alias("lane"),
+    )
 
-    by_mass = np.argsort(-masses, kind="stable")
-    numbers = np.argsort(by_mass)
-    words = common["word"].combine_chunks().cast(pa.string())
-    return Vocabulary(words, counts, numbers[symbols], numbers[:n_pools], masses[by_mass])
 
+def _unigram_model(texts: DataFrame, shape: ModelShape) -> CorpusModel:
+    """Count the words and give each a code. Symbols go by falling mass, and band 0 is unknown."""
+    n, n_pools = shape.n_classes, shape.n_classes**2 // 4
+    counts = _word_counts(texts, n_pools)
+    words, keys = _banded(counts, n, n_pools), ["pool", "band", "lane"]
+    n_so_far = F.sum("size").over(Window.partitionBy("pool", "band").orderBy("lane"))
+    lanes = materialize(
+        words.groupBy(keys)
+        .agg(F.count("*").alias("size"), F.sum(F.col("count") + 1).alias("mass"))
+        .withColumn("first", n_so_far - F.col("size"))
+    )
+    totals = (F.sum(name).alias(name) for name in ("size", "mass"))
+    bands = lanes.groupBy("pool", "band").agg(*totals).toArrow()
+    pool, band, size, mass = (column.to_numpy() for column in bands.columns)
+    sizes, masses = np.zeros((2, n * n, n), np.int64)
+    sizes[:n_pools, 0] = masses[:n_pools, 0] = 1
+    sizes[pool, band], masses[pool, band] = size, mass
+    by_mass = np.argsort(-masses.sum(axis=1), kind="stable")
+    symbols = np.argsort(by_mass)
+    network = MaxEnt.unigram(
+        masses[by_mass].reshape(n, n, n), shape.features, shape.table_bits, sizes[by_mass]
+    )
 
-def _descend(
-    batches: Iterator[pa.RecordBatch], network: MaxEnt, vocabulary: Vocabulary, rate: float
-) -> Iterator[pa.RecordBatch]:
-    own, uses = network.moved_by(0.0), np.zeros(len(network.factors), np.int64)
-    for tokens, lengths in _sliced_tokens(batches):
-        own.learn(vocabulary.look_up(tokens)[0], lengths, rate, uses)
-    yield shares(own.change_since(network), uses)
+    number = F.col("first") + F.row_number().over(Window.partitionBy(keys).orderBy("word")) - 1
+    code = F.lit(symbols)[F.col("pool")] + n * n * (F.col("band") + n * number)
+    coded = materialize(
+        words.join(F.broadcast(lanes), keys).select("word", "count", code.alias("code"))
+    )
+    is_common = _is_common(counts, shape.max_common_words)
+    common = coded.where(is_common).toArrow()
+    common = common.sort_by([("count", "descending"), ("word", "ascending")])
+    vocabulary = Vocabulary(
+        common["word"].combine_chunks().cast(pa.string()),
+        common["count"].to_numpy(),
+        np.concatenate([common["code"].to_numpy(), symbols[:n_pools]]),
+    )
+    n_tokens, n_distinct = int((mass - size).sum()), int(size.sum())
+    return CorpusModel(network, vocabulary, coded.where(~is_common), n_tokens, n_distinct)
 
 
-def _partial_scores(texts: pa.Array, network: MaxEnt, vocabulary: Vocabulary) -> pa.Array:
-    """All of the scores but the counts of the ``rare_words``, in natural logarithms."""
+def _looked_up(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    """All that the common words tell of each text, and its other words."""
     tokens, lengths = _tokens(texts)
-    symbols, counts = vocabulary.look_up(tokens)
-
-    def per_text(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, offsets_of(lengths)[:-1])
-
-    log_symbols = network.log_probabilities(symbols, lengths) - np.log(vocabulary.masses[symbols])
-    n_known = per_text((counts > 0).astype(np.int64))
+    places, counts = vocabulary.look_up(tokens)
+    n_known = _per_text((counts > 0).astype(np.int64), lengths)
     return structs(
         n_tokens=lengths,
         n_known=n_known,
-        log_counts=per_text(np.log1p(counts)),
-        log_symbols=per_text(log_symbols),
+        log_counts=_per_text(np.log1p(counts), lengths),
+        places=packed(places, lengths),
         rare_words=lists(tokens.filter(counts == 0), lengths - n_known),
     )
+
+
+def _per_text(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(values, offsets_of(lengths)[:-1])
+
+
+def _token_codes(
+    places: pa.Array, rare: pa.Array, codes: np.ndarray, n_classes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of all texts' tokens, and how many each has."""
+    found, lengths = codes[unpacked(places, np.int32)], n_packed(places, np.int32)
+    # So far every word that is not common stands in band 0, as if it were unknown.
+    uncommon = np.flatnonzero(found // n_classes**2 == 0)
+    firsts = np.searchsorted(uncommon, offsets_of(lengths))
+    texts, _ = expand(pc.list_value_length(rare).fill_null(0).to_numpy())
+    place, code = (field.to_numpy() for field in rare.flatten().flatten())
+    found[uncommon[firsts[texts] + place]] = code
+    return found, lengths
+
+
+def _descend(
+    batches: Iterator[pa.RecordBatch], network: MaxEnt, codes: np.ndarray, rate: float
+) -> Iterator[pa.RecordBatch]:
+    own, uses = network.moved_by(0.0), np.zeros(len(network.factors), np.int64)
+    for batch in batches:
+        for part in text_slices(batch["places"], _CODED_BYTES):
+            tokens, lengths = _token_codes(*batch[part].columns, codes, network.factors.shape[1])
+            own.learn(tokens, lengths, rate, uses)
+    yield shares(own.change_since(network), uses)
+
+
+def _scores(places: pa.Array, rare: pa.Array, network: MaxEnt, codes: np.ndarray) -> pa.Array:
+    tokens, lengths = _token_codes(places, rare, codes, network.factors.shape[1])
+    return pa.array(_per_text(network.log_probabilities(tokens, lengths), lengths) / log(10))

@@ -1,9 +1,10 @@
 """The arithmetic of a hashed maximum-entropy language model (Mikolov and others, 2011).
 
-Tokens are symbols from 0 to ``n_classes`` squared, and a symbol's class is its number divided by
-``n_classes``. One softmax predicts the class and another the symbol within it (Goodman, 2001), so a
-token costs two short rows of weights per feature. A feature is a choice of earlier symbols, hashed
-to a row of one table of fixed size.
+A token is the code of a word, whose digits in base ``n_classes`` are a path through a tree of
+softmaxes (Goodman, 2001). The lowest two give its symbol: a class, and the symbol within it. If the
+symbol has several words, the next digit is a band of like frequency, and the rest number the band's
+words. The tree is as deep as it takes to tell all words apart. A feature is a choice of earlier
+words, hashed with the node to a row of one table of fixed size.
 """
 
 from collections.abc import Iterator
@@ -13,31 +14,46 @@ import numpy as np
 
 from tillstream.llm.arrays import expand, scramble
 
-_BATCH_TOKENS = 1024
+_BATCH_DECISIONS = 2048
+
+# The symbols of these earlier words are features too, which still tell something of a rare word.
+_SYMBOL_FEATURES = ((1,), (2,))
 
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """Each of the ``features`` lists how many tokens back its symbols stand.
+    """Each of the ``features`` lists how many tokens back its words stand.
 
     The weights are held as ``factors``, their exponentials, so that a softmax only multiplies.
-    ``priors`` are the symbols' shares: a row for each class, and a last row for the classes
-    themselves. With all weights zero, they make this a unigram model.
+    ``priors`` are the shares of a node's children: a row for each class, one for the classes
+    themselves, one for each symbol, and one for each number of words that a band has left. With
+    all weights zero, they make this a unigram model. ``band_sizes`` count each symbol's words.
     """
 
     features: tuple[tuple[int, ...], ...]
     priors: np.ndarray
     factors: np.ndarray
+    band_sizes: np.ndarray
 
     @classmethod
     def unigram(
-        cls, masses: np.ndarray, features: tuple[tuple[int, ...], ...], table_bits: int
+        cls,
+        masses: np.ndarray,
+        features: tuple[tuple[int, ...], ...],
+        table_bits: int,
+        band_sizes: np.ndarray | None = None,
     ) -> "MaxEnt":
-        """An untrained model for symbols with these masses, one row of them per class."""
-        masses = np.maximum(masses, 1e-12)
-        masses = np.vstack([masses, masses.sum(axis=1)])
+        """An untrained model for these masses by class, symbol and, given their sizes, band."""
+        n = len(masses)
+        if band_sizes is None:
+            band_sizes = np.tile(np.arange(n) == 0, (n * n, 1)).astype(np.int64)
+            masses = masses.reshape(-1, 1) * band_sizes
+        bands = masses.reshape(-1, n)
+        symbols = bands.sum(axis=1).reshape(n, n)
+        digits = _n_with_digit(np.arange(n * n + 1)[:, None], np.arange(n), n)
+        masses = np.maximum(np.vstack([symbols, symbols.sum(axis=1), bands, digits]), 1e-12)
         priors = (masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
-        return cls(features, priors, np.ones((2**table_bits, masses.shape[1]), np.float32))
+        return cls(features, priors, np.ones((2**table_bits, n), np.float32), band_sizes)
 
     def moved_by(self, change: np.ndarray | float) -> "MaxEnt":
         """A copy with ``change`` added to its weights."""
@@ -48,18 +64,16 @@ class MaxEnt:
     def change_since(self, earlier: "MaxEnt") -> np.ndarray:
         return np.log(self.factors / earlier.factors)
 
-    def log_probabilities(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each symbol's probability, in texts of these lengths."""
-        result, ones = np.empty(len(symbols)), np.ones(self.factors.shape[1], np.float32)
-        for tokens, rows, priors, outcomes in self._batches(symbols, lengths):
+    def log_probabilities(self, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The natural logarithm of each word's probability, in texts of these lengths."""
+        result, ones = np.zeros(len(codes)), np.ones(self.factors.shape[1], np.float32)
+        for tokens, rows, priors, outcomes in self._batches(codes, lengths):
             odds = self._odds(rows, priors)
-            chances = odds[np.arange(len(outcomes)), outcomes] / (odds @ ones)
-            result[tokens] = np.multiply(*chances.reshape(2, -1), dtype=float)
-        return np.log(np.maximum(result, np.finfo(float).tiny))
+            chances = odds[np.arange(len(outcomes)), outcomes] / (odds @ ones).astype(float)
+            np.add.at(result, tokens, np.log(np.maximum(chances, np.finfo(float).tiny)))
+        return result
 
-    def learn(
-        self, symbols: np.ndarray, lengths: np.ndarray, rate: float, uses: np.ndarray
-    ) -> None:
+    def learn(self, codes: np.ndarray, lengths: np.ndarray, rate: float, uses: np.ndarray) -> None:
         """Descend the gradient over these texts in place, and count the ``uses`` of each row.
 
         The gradient is the predicted distribution less the outcome. One draw from that
@@ -69,8 +83,8 @@ class MaxEnt:
         """
         n_classes = self.factors.shape[1]
         running_sum = np.triu(np.ones((n_classes, n_classes), np.float32))
-        cells, random = self.factors.ravel(), np.random.default_rng(len(symbols))
-        for _, rows, priors, outcomes in self._batches(symbols, lengths):
+        cells, random = self.factors.ravel(), np.random.default_rng(len(codes))
+        for _, rows, priors, outcomes in self._batches(codes, lengths):
             sums = self._odds(rows, priors) @ running_sum
             drawn = (sums > sums[:, -1:] * random.random((len(sums), 1), np.float32)).argmax(1)
 
@@ -81,38 +95,51 @@ class MaxEnt:
             np.multiply.at(cells, (starts + outcomes).ravel(), steps)
             np.divide.at(cells, (starts + drawn).ravel(), steps)
 
-    def _batches(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
-        """Tokens from all over the texts, each with its two decisions: class, then symbol.
+    def _batches(self, codes: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
+        """Decisions from all over the texts.
 
-        A decision has a row of the table for each feature, a row of priors and an outcome.
+        A decision has a token, a row of the table for each feature, a row of priors and an outcome.
         """
-        n_rows, n_classes = self.factors.shape
-        facts = np.column_stack(
-            [*np.divmod(symbols.astype(np.int32), n_classes), *self._context_rows(symbols, lengths)]
-        )
-        n_batches = -(-len(symbols) // _BATCH_TOKENS)
+        contexts = np.column_stack(list(self._context_rows(codes, lengths)))
+        facts = np.vstack([np.column_stack(level) for level in self._decisions(codes)])
+        n_batches = -(-len(facts) // _BATCH_DECISIONS)
         for batch in range(n_batches):
-            tokens = np.arange(batch, len(symbols), n_batches)
-            columns = facts.take(tokens, axis=0).T.astype(np.intp, order="C")
-            classes, contexts = columns[0], columns[2:]
-            rows = np.hstack([contexts, (contexts + 1 + classes) & (n_rows - 1)])
-            priors = np.concatenate([np.full(len(classes), n_classes), classes])
-            yield tokens, rows, priors, columns[:2].ravel()
-
-    def _context_rows(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
-        """Each feature's row for each token, by tabulation hashing. Code 0 precedes a text."""
+            tokens, nodes, priors, outcomes = np.ascontiguousarray(facts[batch::n_batches].T)
+            rows = contexts.take(tokens, axis=0).T.astype(np.intp, order="C")
+            yield tokens, (rows + nodes) & (len(self.factors) - 1), priors, outcomes
+
+    def _decisions(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Level by level, the tokens that get there, their nodes, rows of priors and outcomes."""
+        n = self.factors.shape[1]
+        tokens = np.arange(len(codes))
+        rest, symbols = np.divmod(codes, n * n)
+        classes, members = np.divmod(symbols, n)
+        yield tokens, np.zeros_like(tokens), np.full_like(tokens, n), classes
+        yield tokens, 1 + classes, classes, members
+
+        tokens = np.flatnonzero((self.band_sizes.sum(axis=1) > 1)[symbols])
+        symbols, (rest, digits) = symbols[tokens], np.divmod(rest[tokens], n)
+        nodes, sizes = 1 + n + symbols, self.band_sizes[symbols, digits]
+        yield tokens, nodes, nodes, digits
+        while len(deeper := np.flatnonzero(sizes > 1)):
+            nodes = (scramble((nodes * n + digits)[deeper].view(np.uint64)) >> 16).view(np.int64)
+            tokens, sizes = tokens[deeper], sizes[deeper]
+            rest, digits = np.divmod(rest[deeper], n)
+            yield tokens, nodes, 1 + n + n * n + np.minimum(sizes, n * n), digits
+            sizes = _n_with_digit(sizes, digits, n)
+
+    def _context_rows(self, codes: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+        """Each feature's row for each token. The hash 0 precedes a text."""
         n_rows, n_classes = self.factors.shape
         _, places = expand(lengths)
-        seeds = np.arange(n_classes**2 + 1, dtype=np.uint64)
-        for number, distances in enumerate(self.features):
-            rows = np.zeros(len(symbols), np.int32)
+        words, symbols = (scramble(own.astype(np.uint64)) for own in (codes, codes % n_classes**2))
+        for number, distances in enumerate((*self.features, *_SYMBOL_FEATURES)):
+            hashes = np.full(len(codes), number, np.uint64)
             for distance in distances:
-                salt = number << 48 | distance << 32
-                codes = (scramble(seeds + salt) % n_rows).astype(np.int32)
-                earlier = np.roll(codes[1:].take(symbols), distance)
-                earlier[places < distance] = codes[0]
-                rows ^= earlier
-            yield rows
+                earlier = np.roll(words if number < len(self.features) else symbols, distance)
+                earlier[places < distance] = 0
+                hashes = scramble(hashes + earlier)
+            yield (hashes & (n_rows - 1)).astype(np.int32)
 
     def _odds(self, rows: np.ndarray, priors: np.ndarray) -> np.ndarray:
         """The numerators of each decision's softmax."""
@@ -120,3 +147,8 @@ class MaxEnt:
         for own in rows:
             odds *= self.factors.take(own, axis=0)
         return odds
+
+
+def _n_with_digit(n_words: np.ndarray, digit: np.ndarray, base: int) -> np.ndarray:
+    """How many of the numbers below ``n_words`` end in this digit."""
+    return (n_words - digit + base - 1) // base
