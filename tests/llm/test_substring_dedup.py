@@ -1,5 +1,6 @@
 """Content-defined chunks against a byte-by-byte version, and the removal of planted passages."""
 
+import random
 from itertools import pairwise
 
 import numpy as np
@@ -69,6 +70,25 @@ def test_later_copies_of_a_passage_go_and_nothing_else(spark):
         assert end - start > len(passages[n % 100]) / 2
 
 
+@pytest.mark.parametrize("n_letters", [1, 2, 3])
+def test_no_passage_of_over_fifty_short_words_is_missed(spark, n_letters):
+    draw = random.Random(n_letters)
+    passages = [
+        " ".join("".join(draw.choices("qrstuvwxyz", k=n_letters)) for _ in range(51))
+        for _ in range(100)
+    ]
+    texts = [f"{prose(n, n % 9)} {passages[n % 100]} {prose(-n, n % 7)}" for n in range(300)]
+    texts = [text.strip() for text in texts]
+    found = by_id(repeated_passages(documents(spark, [*texts, *ODD_TEXTS])))
+    assert [found[n]["text"] for n in range(100)] == texts[:100]
+    assert sum(bool(found[n]["removed"]) for n in range(100, 300)) == 200
+    for n, text in enumerate(texts[100:], 100):
+        [(start, end)] = [span.values() for span in found[n]["removed"]]
+        assert found[n]["text"] == text[:start] + text[end:]
+        assert f" {text[start:end].strip()} " in f" {passages[n % 100]} "
+        assert len(text[start:end].split()) >= 36
+
+
 @pytest.mark.parametrize("refrain", ["in ", "çà et là ", "buy now, pay later! "])
 def test_a_refrain_goes_whatever_its_length_and_surroundings(spark, refrain):
     passage, rule = prose("passage", 60), "=" * 100

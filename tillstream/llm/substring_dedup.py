@@ -8,6 +8,10 @@ duplicates are removed, without splitting a word. The first copy of everything s
 words at each end of the later copies. A word or short phrase said over and over is cut at each
 repetition, so it goes like any other passage; a rule or indent of one repeated byte is not cut.
 
+A passage of short words may hold no long run of chunks. So some runs of 36 words are digested too,
+chosen by winnowing (Schleimer and others, 2003) so that any passage of over fifty words holds one,
+the same wherever it stands. Each duplicate among these anchors is removed.
+
 A null text stays null. A null ``doc_id`` comes after all others, and rows with the same one do not
 remove passages from each other.
 """
@@ -20,17 +24,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.arrays import expand, scramble, sorted_set, span_hashes, structs
+from tillstream.llm.arrays import expand, run_hashes, scramble, sorted_set, span_hashes, structs
 from tillstream.llm.columns import WORD
 from tillstream.llm.sharing import Uses, n_packed, packed, unpacked, with_shared
 from tillstream.llm.tables import stored, with_findings
-from tillstream.llm.texts import text_udf, utf8
+from tillstream.llm.texts import Words, text_udf, utf8
 from tillstream.workspace import materialize
 
 # With a hash of sixteen bits, a byte has been shifted out sixteen bytes later.
 _GEAR = scramble(np.arange(256, dtype=np.uint64)).astype(np.uint16)
 _GEAR_BYTES = 16
 
+# Fifty-one words hold sixteen runs of this many, and those with the least digest are anchors.
+_ANCHOR_WORDS = 36
+_ANCHOR_CHOICES = 16
+
 # A cut moves at most this far to reach a space, since some scripts have none.
 _LONGEST_WORD_BYTES = 48
 _FIRST_SPACE = re.compile(rb"\s")
@@ -47,8 +55,8 @@ _SPANS_IN_ARROW = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 class Chunking:
     """Chunks of prose have about twice ``reach`` bytes on average.
 
-    Runs of duplicates shorter than ``min_run_bytes`` stay. By default a shared sentence does, and
-    a shared passage of fifty words of usual length does not.
+    Runs of duplicate chunks shorter than ``min_run_bytes`` stay, as by default a shared sentence
+    does. A shared passage of over fifty words is found whatever these settings.
     """
 
     reach: int = 16
@@ -105,23 +113,62 @@ class Chunks:
         cuts = sorted_set(np.concatenate([bounds, places + 1]))
         return cls(data, cuts, np.searchsorted(cuts, bounds))
 
-    def novel(self) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers and digests of the chunks that their own text has not had before."""
-        digests = span_hashes(self.data, self.cuts[:-1], self.cuts[1:])
-        owners, _ = expand(np.diff(self.offsets))
-        in_own_text = digests + scramble(owners.view(np.uint64))
+
+@dataclass(frozen=True)
+class _Pieces:
+    """All chunks and then all anchors, as spans of the chunks' data with their texts' numbers."""
+
+    owners: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    digests: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, chunks: Chunks) -> "_Pieces":
+        owners, _ = expand(np.diff(chunks.offsets))
+        starts, ends = chunks.cuts[:-1], chunks.cuts[1:]
+        of_chunks = owners, starts, ends, span_hashes(chunks.data, starts, ends)
+        of_anchors = _anchors(texts, chunks.cuts[chunks.offsets])
+        return cls(*map(np.concatenate, zip(of_chunks, of_anchors, strict=True)))
+
+    def novel(self, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces that their own text has not had before, and the offsets of each text's."""
+        in_own_text = self.digests + scramble(self.owners.view(np.uint64))
         numbers = np.sort(np.unique(in_own_text, return_index=True)[1])
-        return numbers, digests[numbers]
+        numbers = numbers[np.argsort(self.owners[numbers], kind="stable")]
+        return numbers, np.searchsorted(self.owners[numbers], np.arange(n_texts + 1))
+
+
+def _anchors(texts: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The text, start, end and digest of each anchor, which takes the space after it along."""
+    words = Words.of(texts.fill_null(""))
+    owners, _ = expand(np.diff(words.offsets))
+    digests = run_hashes(words.hashes(), _ANCHOR_WORDS)
+    least = _sliding(np.minimum, digests, _ANCHOR_CHOICES)
+    least[owners[: len(least)] != owners[len(owners) - len(least) :]] = 0
+    chosen = _sliding(np.maximum, np.pad(least, _ANCHOR_CHOICES - 1), _ANCHOR_CHOICES)
+    firsts = np.flatnonzero(digests == chosen[: len(digests)])
+
+    # The data of the words has one more byte after each text.
+    owners = owners[firsts]
+    ends = np.minimum(words.ends[firsts + _ANCHOR_WORDS - 1] + 1 - owners, bounds[owners + 1])
+    return owners, words.starts[firsts] - owners, ends, digests[firsts]
+
+
+def _sliding(extreme: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
+    """The minimum or maximum of every window of ``size`` values."""
+    width = 1
+    while width < size:
+        step = min(width, size - width)
+        values, width = extreme(values[:-step], values[step:]), width + step
+    return values
 
 
 def _local_minima(values: np.ndarray, reach: int) -> np.ndarray:
     """The places whose value is below the one before, with none lower within ``reach``."""
     if len(values) <= 2 * reach:
         return np.zeros(0, np.int64)
-    least, width = values, 1
-    while width < reach:
-        step = min(width, reach - width)
-        least, width = np.minimum(least[:-step], least[step:]), width + step
+    least = _sliding(np.minimum, values, reach)
     middle = values[reach:-reach]
     is_least = (middle <= least[: -reach - 1]) & (middle <= least[reach + 1 :])
     return reach + np.flatnonzero(is_least & (middle < values[reach - 1 : -reach - 1]))
@@ -142,14 +189,14 @@ def _cleaned(docs: DataFrame, chunking: Chunking) -> DataFrame:
 
 @stored
 def _seen_before(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """Which of each document's novel chunks an earlier document has. Only digests move."""
+    """Which of each document's novel pieces an earlier document has. Only digests move."""
 
     def digests(texts: pa.Array) -> pa.Array:
-        chunks = Chunks.of(texts, chunking.reach)
-        novel, values = chunks.novel()
-        return packed(values, np.diff(np.searchsorted(novel, chunks.offsets)))
+        pieces = _Pieces.of(texts, Chunks.of(texts, chunking.reach))
+        novel, offsets = pieces.novel(len(texts))
+        return packed(pieces.digests[novel], np.diff(offsets))
 
-    def later_chunks(block: pa.Table, uses: Uses) -> pa.Table:
+    def later_pieces(block: pa.Table, uses: Uses) -> pa.Table:
         is_later = uses.first < block["owner"].to_numpy()[uses.row]
         rows, lengths = np.unique(uses.row[is_later], return_counts=True)
         seen = packed(uses.place[is_later].astype(np.int32), lengths)
@@ -162,7 +209,7 @@ def _seen_before(docs: DataFrame, chunking: Chunking) -> DataFrame:
         text_udf(digests, "binary")("text").alias("hashes"),
     )
     schema = "owner long, text_hash long, seen binary"
-    return with_shared(materialize(chunked), later_chunks, schema).distinct()
+    return with_shared(materialize(chunked), later_pieces, schema).distinct()
 
 
 def _clean(texts: pa.Array, seen: pa.Array, chunking: Chunking) -> pa.Array:
@@ -170,26 +217,32 @@ def _clean(texts: pa.Array, seen: pa.Array, chunking: Chunking) -> pa.Array:
     n_chunks = np.diff(chunks.offsets)
     owners, places = expand(n_chunks)
 
-    novel, _ = chunks.novel()
-    is_duplicate = np.ones(len(owners), bool)
+    pieces = _Pieces.of(texts, chunks)
+    novel, first_novel = pieces.novel(len(texts))
+    is_duplicate = np.ones(len(pieces.owners), bool)
     is_duplicate[novel] = False
     seen_in, _ = expand(n_packed(seen, np.int32))
-    first_novel = np.searchsorted(novel, chunks.offsets)
     is_duplicate[novel[first_novel[seen_in] + unpacked(seen, np.int32)]] = True
+    anchors = len(owners) + np.flatnonzero(is_duplicate[len(owners) :])
+    is_duplicate = is_duplicate[: len(owners)]
 
     goes_on = is_duplicate & np.roll(is_duplicate, 1) & (places > 0)
     firsts = np.flatnonzero(is_duplicate & ~goes_on)
     lasts = np.flatnonzero(is_duplicate & ~np.roll(goes_on, -1))
     is_long = chunks.cuts[lasts + 1] - chunks.cuts[firsts] >= chunking.min_run_bytes
+    firsts, lasts = (np.concatenate([own[is_long], anchors]) for own in (firsts, lasts))
 
     removed = [[] for _ in range(len(texts))]
-    bounds = chunks.cuts[chunks.offsets]
-    for first, last in zip(firsts[is_long], lasts[is_long], strict=True):
-        origin = bounds[owners[first]]
-        removed[owners[first]].append((chunks.cuts[first] - origin, chunks.cuts[last + 1] - origin))
+    bounds, rows = chunks.cuts[chunks.offsets], pieces.owners[firsts]
+    starts, ends = pieces.starts[firsts] - bounds[rows], pieces.ends[lasts] - bounds[rows]
+    for row, start, end in sorted(zip(rows.tolist(), starts.tolist(), ends.tolist(), strict=True)):
+        if removed[row] and start <= removed[row][-1][1]:
+            removed[row][-1][1] = max(removed[row][-1][1], end)
+        else:
+            removed[row].append([start, end])
 
     new_texts = [None] * len(texts)
-    for row in np.unique(owners[firsts[is_long]]):
+    for row in np.unique(rows):
         text = chunks.data[bounds[row] : bounds[row + 1]].tobytes()
         spans = (_whole_words(text, start, end) for start, end in removed[row])
         removed[row] = [(start, end) for start, end in spans if start < end]
