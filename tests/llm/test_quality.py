@@ -98,6 +98,17 @@ def test_a_flood_of_copies_does_not_set_the_standard(spark):
     assert ids_of(keep_quality(documents(spark, rows))) == list(range(100))
 
 
+def test_a_page_of_short_repeated_lines_is_rejected(spark):
+    def page(seed: int, n_repeats: int) -> str:
+        lines = (prose((seed, line), 20) + "\nmore" * n_repeats for line in range(10))
+        return "\n".join(lines)
+
+    rows = [*(page(n, 0) for n in range(100)), f"more\n{page(100, 0)}\nmore", page(101, 2)]
+    verdicts = by_id(judge_quality(documents(spark, rows)))
+    assert not verdicts[101]["base_failed"]
+    assert [n for n in verdicts if not verdicts[n]["kept"]] == [101]
+
+
 def test_an_empty_table(spark):
     assert judge_quality(documents(spark, [])).isEmpty()
 

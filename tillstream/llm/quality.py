@@ -29,8 +29,8 @@ _LEAST_SPREADS = {
     "sqrt(n_symbols / n_words)": 0.06,
     "sqrt(n_capitals / word_chars)": 0.07,
     "sqrt(n_non_letters / word_chars)": 0.08,
-    "sqrt(n_dup_lines / n_lines)": 0.18,
-    "sqrt(n_repeat_words / n_words)": 0.15,
+    "sqrt(n_dup_lines / n_lines)": 0.13,
+    "sqrt(n_repeat_words / n_words)": 0.12,
 }
 
 _WHOLE_CORPUS = "*"
