@@ -109,10 +109,21 @@ def test_odd_rows_stay_and_disguised_items_go(spark):
     rows += [{"doc_id": doc_id, "text": text} for doc_id in (2, None) for text in (ITEMS[0], "a")]
     docs = with_clashing_columns(documents(spark, rows)).coalesce(1).sortWithinPartitions("doc_id")
     kept = decontaminate(docs, benchmark_of(spark, [*ITEMS, ITEMS[3], None, "", "one"]))
-    assert ids_of(kept) == [2, *range(2, 4 + len(ODD_TEXTS)), None]
+    odd_ids = [n for n, text in enumerate(ODD_TEXTS, 4) if text != "one"]
+    assert ids_of(kept) == [2, 2, 3, *odd_ids, None]
     assert kept.columns == docs.columns
 
 
+def test_short_items_and_those_without_spaces_are_found(spark):
+    # These questions and pages are made up for the test.
+    items = ["哪一条河流经这座城市？", "この町で一番高い山はどれですか", "name three rivers", "谁", ITEMS[3]]
+    texts = [f"请问「{items[0]}」答案如下", f"問題{items[1]}答え", "Now NAME three rivers.", "他是谁呢"]
+    texts += [f"«{ITEMS[3]}»", "哪一条路最近", "name three", "rivers name three lakes"]
+    found = by_id(find_leaks(documents(spark, texts), benchmark_of(spark, items)))
+    leaks = {(n, leak["item_id"]): leak["similarity"] for n in found for leak in found[n]["leaks"]}
+    assert leaks == {(n, n): 1.0 for n in range(5)}
+
+
 def test_empty_tables(spark):
     assert ids_of(decontaminate(documents(spark, ITEMS[:2]), benchmark_of(spark, []))) == [0, 1]
     assert ids_of(find_leaks(documents(spark, []), benchmark_of(spark, ITEMS))) == []

@@ -5,9 +5,11 @@ only if the document lacks more of its weight than a leak may, so no leak is los
 the exact share of the item's weighted shingles in the best window decides. The documents are never
 shuffled.
 
-Words are runs of letters and digits in lower case, so case, spacing and ASCII punctuation hide
-nothing. Null and empty texts hold no item, and items with fewer words than a shingle are in no
-document. Every row is judged alone, so ids may be null or repeated.
+Words are runs of letters and digits in lower case, so case, spacing and punctuation hide nothing.
+In scripts without spaces each character is a word. An item with fewer words than a shingle is one
+shingle, so every text that has those words in a row holds it. Null and empty texts hold no item,
+and items without words are in no document. Every row is judged alone, so ids may be null or
+repeated.
 """
 
 from collections.abc import Iterator
@@ -32,6 +34,9 @@ _LEAKS_IN_ARROW = pa.list_(
     pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int64()})
 )
 
+_NON_ASCII_SEPARATOR = r"[^\x00-\x7F\P{P}]|[^\x00-\x7F\P{Z}]"
+_UNSPACED_CHARACTER = r"[\p{Han}\p{Hiragana}\p{Katakana}ー\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
 # A table of this many flags spares most shingles the search of the index.
 _N_FLAGS = 2**22
 
@@ -92,7 +97,9 @@ def _words(texts: pa.Array) -> Words:
         is_digit = (data >= ord("0")) & (data <= ord("9"))
         return is_digit | ((data >= ord("a")) & (data <= ord("z"))) | (data >= 0x80)
 
-    return Words.of(pc.utf8_lower(texts), is_letter_or_digit)
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_SEPARATOR, " ")
+    spaced = pc.replace_substring_regex(spaced, _UNSPACED_CHARACTER, r" \0 ")
+    return Words.of(spaced, is_letter_or_digit)
 
 
 @stored
@@ -102,9 +109,10 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     def hashed(texts: pa.Array) -> pa.Array:
         words = _words(texts)
         hashes = words.hashes()
+        sizes = np.clip(np.diff(words.offsets), 1, shingle_words)
         shingles = [
-            sorted_set(run_hashes(hashes[start:end], shingle_words)).view(np.int64)
-            for start, end in pairwise(words.offsets)
+            sorted_set(run_hashes(hashes[start:end], size)).view(np.int64)
+            for (start, end), size in zip(pairwise(words.offsets), sizes, strict=True)
         ]
         return structs(
             words=lists(hashes.view(np.int64), np.diff(words.offsets)),
@@ -187,22 +195,23 @@ class _ItemIndex:
         order, self.keys, starts = _groups(np.concatenate(keys))
         self.offsets = np.append(starts, len(order))
         self.owners, self.shares = owners[order], np.concatenate(shares)[order]
+        self.sizes = {min(item.n_words, search.shingle_words) for item in self.items}
         self.flags = np.zeros(_N_FLAGS, bool)
         self.flags[self.keys & (_N_FLAGS - 1)] = True
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         words = _words(texts)
         hashes, bounds = words.hashes(), words.offsets
-        size = self.search.shingle_words
 
         found = [[] for _ in range(len(texts))]
-        for text, number, first, last in self._candidates(hashes, bounds, size):
-            item = self.items[number]
-            start = max(first - item.n_words, bounds[text])
-            end = min(last + item.n_words, bounds[text + 1])
-            similarity, place = item.best_window(hashes[start:end], size)
-            if similarity >= self.search.min_similarity:
-                found[text].append((item.item_id, similarity, start + place - bounds[text]))
+        for size in self.sizes:
+            for text, number, first, last in self._candidates(hashes, bounds, size):
+                item = self.items[number]
+                start = max(first - item.n_words, bounds[text])
+                end = min(last + item.n_words, bounds[text + 1])
+                similarity, place = item.best_window(hashes[start:end], size)
+                if similarity >= self.search.min_similarity:
+                    found[text].append((item.item_id, similarity, start + place - bounds[text]))
         return pa.array(found, _LEAKS_IN_ARROW)
 
     def _hits(self, hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
