@@ -12,10 +12,14 @@ import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests import tapes
 from tests.comparing import ask, assert_rows, rows_of
 from tests.tapes import add, visit
+from tillstream.models import scoring
 from tillstream.models.fraud import FraudModel, account_behavior
 from tillstream.models.outliers import unusual_accounts
 from tillstream.models.recommendations import recommend
@@ -44,6 +48,29 @@ def with_table_changed(shop: str, folder: Path, name: str, change) -> str:
     return str(copy)
 
 
+@pytest.fixture
+def observed_session(spark):
+    """A session that has observed a metric, as every replay in arrival order does."""
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    return session
+
+
+def test_accounts_are_scored_in_a_session_that_has_observed_metrics(observed_session, odd_shop):
+    scores = rows_of(fraud_classifier(observed_session, odd_shop))
+    assert scores and all(0 <= row[3] <= 1 for row in scores)
+
+
+def test_a_score_is_the_chance_that_the_model_predicts(observed_session):
+    cases = [(1, 0.5, False), (None, 2.0, False), (7, None, True), (4, -1.0, True)]
+    rows = observed_session.createDataFrame(cases, "a int, b double, outcome boolean")
+    features = [F.col("a"), F.col("b")]
+    model = scoring.fit(rows, features, F.col("outcome"))
+    for a, b, _, score in scoring.with_score(rows, model, features, "score").collect():
+        chances = model.predictProbability(Vectors.dense(a or 0, b or 0))
+        assert score == pytest.approx(chances[1], abs=1e-6)
+
+
 def test_the_fraud_score_ranks_held_out_verdicts_and_can_be_reloaded(spark, large_shop, tmp_path):
     scores = rows_of(fraud_classifier(spark, large_shop, str(tmp_path)))
     area = area_under_roc((verdict, score) for _, verdict, role, score in scores if role == "test")

@@ -7,7 +7,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +24,11 @@ _PRIOR_WEIGHT = 1e-3
 
 def feature_vector(features: Sequence[Column]) -> Column:
     """The features as one vector, with 0 for any that is null."""
-    numbers = (F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features)
-    return array_to_vector(F.array(*numbers))
+    return array_to_vector(F.array(*map(_number, features)))
+
+
+def _number(feature: Column) -> Column:
+    return F.coalesce(feature.cast("double"), F.lit(0.0))
 
 
 def fit(examples: DataFrame, features: Sequence[Column], label: Column) -> LogisticRegressionModel:
@@ -50,9 +53,15 @@ def fit(examples: DataFrame, features: Sequence[Column], label: Column) -> Logis
 def with_score(
     rows: DataFrame, model: LogisticRegressionModel, features: Sequence[Column], name: str
 ) -> DataFrame:
-    scored = model.transform(rows.withColumn("features", feature_vector(features)))
-    score = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DECIMALS)
-    return scored.select(*rows.columns, score.alias(name))
+    """Add the chance that the model gives each row. Only its weights travel to the tasks.
+
+    ``model.transform`` would send the training summary too, and with it the session, which cannot
+    be serialized once it has observed a metric.
+    """
+    weights = model.coefficients.toArray().tolist()
+    terms = (_number(feature) * weight for feature, weight in zip(features, weights, strict=True))
+    margin = sum(terms, F.lit(0.0)) + model.intercept
+    return rows.withColumn(name, F.round(1 / (1 + F.exp(-margin)), _SCORE_DECIMALS))
 
 
 @dataclass(frozen=True)
