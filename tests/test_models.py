@@ -112,6 +112,11 @@ def test_every_account_is_scored_and_test_verdicts_have_no_say(spark, odd_shop,
     assert [row[3] for row in rescored] == [row[3] for row in scores]
 
 
+def test_shoppers_are_scored_in_a_session_that_has_observed_metrics(observed_session, odd_shop):
+    scores = rows_of(order_propensity_model(observed_session, odd_shop))
+    assert scores and all(0 <= row[2] <= 1 for row in scores)
+
+
 def test_the_order_score_ranks_later_orders(spark, sample_shop, tmp_path):
     scores = rows_of(order_propensity_model(spark, sample_shop, str(tmp_path)))
     area = area_under_roc(row[1:] for row in scores)
