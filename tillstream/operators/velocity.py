@@ -26,13 +26,16 @@ from tillstream.functions.times import (
     shifted,
     within,
 )
-from tillstream.operators.ordered import Total, apart_from_floods, is_flooded, running, stack
+from tillstream.operators.ordered import Total, apart_from_floods, running, stack
 
 _LONGEST_SLICED = MINUTE
 
 # A slice is this many look-backs long, so one add in this many is copied into the next slice.
 _LOOKBACKS_PER_SLICE = 6
 
+# A task counts about this many pairs of an add and a sliding window, at some 500 bytes each.
+_WINDOW_ADDS_PER_TASK = 400_000
+
 
 def with_item_counts(adds: DataFrame, **lookbacks: timedelta) -> DataFrame:
     """Add a column for each look-back: the user's distinct items in it, up to this add.
@@ -160,12 +163,22 @@ def count_in_sliding_windows(sliced: DataFrame, length: timedelta, slide: timede
     """Distinct items and adds per user and sliding window, from ``overlapping_slices(length)``.
 
     A window is counted in the last slice that starts no later, which holds all of its adds. Adds
-    are shuffled once, by slice, before they are copied to their windows. In a flood they stay where
-    they are instead, and Spark's partial aggregation spreads the user by item.
+    are shuffled once, by slice, before they are copied to their windows. Spark would size the tasks
+    without those copies, so their number is set here. A flooding user's adds are not gathered by
+    slice: Spark's partial aggregation spreads them by item. ``sliced`` is read more than once.
     """
     adds = sliced.select("ts", "user_id", "item_url", "window.start", "window.end")
-    if not is_flooded(adds):
-        adds = adds.repartition("start", "user_id")
+    n_filled = math.ceil(adds.count() * math.ceil(length / slide) / _WINDOW_ADDS_PER_TASK)
+    n_tasks = max(n_filled, adds.sparkSession.sparkContext.defaultParallelism)
+    count = partial(_count_in_windows, length=length, slide=slide, n_tasks=n_tasks)
+    return apart_from_floods(adds, count)
+
+
+def _count_in_windows(
+    adds: DataFrame, block: Column | None, length: timedelta, slide: timedelta, n_tasks: int
+) -> DataFrame:
+    if block is not None:
+        adds = adds.repartition(n_tasks, "start", "user_id")
     return (
         adds.withColumn("window_start", F.explode(_window_starts(length, slide)))
         .withColumn("window_end", shifted("window_start", length))
