@@ -6,9 +6,11 @@ from math import log10
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
+from tillstream.llm import lm_scoring
 from tillstream.llm.lm_scoring import ModelShape, score_texts, train_corpus_model
 from tillstream.llm.maxent import MaxEnt
 from tillstream.llm.queries import language_model_scores
@@ -93,6 +95,23 @@ def test_rare_words_that_begin_and_end_alike_learn_their_own_neighbors(spark):
     assert found[2]["score"] > found[3]["score"] + 5
 
 
+def test_training_and_scoring_a_corpus_look_up_each_text_once(spark, monkeypatch):
+    encoded, n_texts = lm_scoring._encoded, []
+
+    def counting(docs, *arguments, **options):
+        n_texts.append(docs.count())
+        return encoded(docs, *arguments, **options)
+
+    monkeypatch.setattr(lm_scoring, "_encoded", counting)
+    texts = [prose(n, 80, "abA") for n in range(30)]
+    docs = documents(spark, texts)
+    model = train_corpus_model(docs, SMALL, held_out=F.when(F.col("doc_id") < 5, True))
+    found = rows_of(score_texts(docs, model))
+    assert n_texts == [25, 5]
+    assert model.n_tokens == sum(len(tokens_of(text)) for text in texts[5:])
+    assert_rows(found, rows_of(score_texts(documents(spark, texts), model)))
+
+
 def test_a_model_of_nothing_still_scores_every_row(spark):
     model = train_corpus_model(documents(spark, []), SMALL)
     found = score_texts(documents(spark, [{"doc_id": None, "text": "a b"}] * 2), model)

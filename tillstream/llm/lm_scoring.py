@@ -31,10 +31,10 @@ from tillstream.llm.sharing import n_packed, packed, unpacked
 from tillstream.llm.tables import stored
 from tillstream.llm.texts import Words, is_not_space, text_slices, text_udf, utf8
 from tillstream.operators.joins import Lookup
-from tillstream.workspace import materialize, scratch_scope
+from tillstream.workspace import materialize
 
 # Each slice rebuilds the hash table of the common words, which large slices make up for.
-_SLICE_BYTES = 2**21
+_SLICE_BYTES = 2**23
 
 # The model takes this many bytes of looked-up tokens at once, at four bytes each.
 _CODED_BYTES = 2**18
@@ -92,41 +92,57 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class CorpusModel:
-    """A trained model. ``rare_counts`` has ``word``, ``count`` and ``code`` of all other words."""
+    """A trained model. ``rare_counts`` has ``word``, ``count`` and ``code`` of all other words.
+
+    Of the ``corpus``, it keeps the looked-up tokens that it ``learned``, and the rows ``held_out``.
+    """
 
     network: MaxEnt
     vocabulary: Vocabulary
     rare_counts: DataFrame
     n_tokens: int
     n_distinct: int
-
-
-def train_corpus_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> CorpusModel:
-    """Count and learn from every token of ``text``."""
-    model = _unigram_model(docs.select("text"), shape)
+    corpus: DataFrame | None = None
+    learned: DataFrame | None = None
+    held_out: DataFrame | None = None
+
+
+def train_corpus_model(
+    docs: DataFrame, shape: ModelShape = ModelShape(), held_out: Column | None = None
+) -> CorpusModel:
+    """Count and learn from every token of ``text``, except in the rows that are ``held_out``."""
+    held_out = F.lit(False) if held_out is None else held_out.eqNullSafe(True)
+    learned = docs.where(~held_out)
+    model = _unigram_model(learned.select("text"), shape)
     network, codes = model.network, model.vocabulary.codes
-    with scratch_scope(docs.sparkSession):
-        texts = materialize(_encoded(docs, F.xxhash64("text"), model))
-        for epoch in range(shape.epochs):
-            share = F.pmod(F.xxhash64("key", F.lit(epoch)), F.lit(len(shape.rates)))
-            for number, rate in enumerate(shape.rates):
-                descend = partial(_descend, network=network, codes=codes, rate=rate)
-                some = texts.where(share == number).select("places", "rare")
-                changes = some.mapInArrow(descend, SHARES)
-                network = network.moved_by(weighted_mean(changes, network.factors.shape))
-    return replace(model, network=network)
+    ids = {"doc_id": F.col(name) for name in docs.columns if name.lower() == "doc_id"}
+    texts = _encoded(learned, model, **ids, key=F.xxhash64("text"))
+    for epoch in range(shape.epochs):
+        share = F.pmod(F.xxhash64("key", F.lit(epoch)), F.lit(len(shape.rates)))
+        for number, rate in enumerate(shape.rates):
+            descend = partial(_descend, network=network, codes=codes, rate=rate)
+            some = texts.where(share == number).select("places", "rare")
+            changes = some.mapInArrow(descend, SHARES)
+            network = network.moved_by(weighted_mean(changes, network.factors.shape))
+    others = docs.where(held_out)
+    return replace(model, network=network, corpus=docs, learned=texts, held_out=others)
 
 
 def score_texts(docs: DataFrame, model: CorpusModel) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, ``n_known``, two scores and ``perplexity``.
 
     Both scores are decimal logarithms of the text's probability: ``base_score`` under add-one
-    counts of single words, and ``score`` under the model.
+    counts of single words, and ``score`` under the model. Given the very table that the model was
+    trained with, only the rows that were held out are looked up.
     """
     score = partial(_scores, network=model.network, codes=model.vocabulary.codes)
     total = log10(model.n_tokens + model.n_distinct + 1)
-    scored = _encoded(docs, F.col("doc_id"), model).select(
-        F.col("key").alias("doc_id"),
+    is_corpus = docs is model.corpus
+    texts = _encoded(model.held_out if is_corpus else docs, model, doc_id=F.col("doc_id"))
+    if is_corpus:
+        texts = model.learned.drop("key").unionByName(texts)
+    scored = texts.select(
+        "doc_id",
         "n_tokens",
         "n_known",
         (F.col("log_counts") / log(10) - F.col("n_tokens") * total).alias("base_score"),
@@ -135,12 +151,14 @@ def score_texts(docs: DataFrame, model: CorpusModel) -> DataFrame:
     return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
-def _encoded(docs: DataFrame, key: Column, model: CorpusModel) -> DataFrame:
-    """Each row's ``key``, counts, tokens' ``places`` in the vocabulary, and ``rare`` codes."""
+@stored
+def _encoded(docs: DataFrame, model: CorpusModel, **keys: Column) -> DataFrame:
+    """Each row's ``keys``, counts, tokens' ``places`` in the vocabulary, and ``rare`` codes."""
     look_up = text_udf(partial(_looked_up, vocabulary=model.vocabulary), _LOOKED_UP, _SLICE_BYTES)
     row = F.monotonically_increasing_id().alias("row")
-    rows = materialize(docs.select(row, key.alias("key"), look_up("text").alias("found")))
-    rows = rows.select("row", "key", "found.*")
+    named_keys = (key.alias(name) for name, key in keys.items())
+    rows = materialize(docs.select(row, *named_keys, look_up("text").alias("found")))
+    rows = rows.select("row", *keys, "found.*")
     rare = (
         Lookup(model.rare_counts, "word")
         .join(rows.select("row", F.posexplode("rare_words").alias("place", "word")))
@@ -152,7 +170,7 @@ def _encoded(docs: DataFrame, key: Column, model: CorpusModel) -> DataFrame:
         )
     )
     return rows.join(rare, "row", "left").select(
-        "key",
+        *keys,
         "n_tokens",
         (F.col("n_known") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         (F.col("log_counts") + F.coalesce("log_rare_counts", F.lit(0))).alias("log_counts"),

@@ -12,12 +12,14 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from tillstream.llm.arrays import expand, scramble
+from tillstream.llm.arrays import offsets_of, scramble
 
 _BATCH_DECISIONS = 2048
 
+_CACHE_LINE_BYTES = 64
+
 # The symbols of these earlier words are features too, which still tell something of a rare word.
-_SYMBOL_FEATURES = ((1,), (2,))
+_SYMBOL_FEATURES = (1, 2)
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,10 @@ class MaxEnt:
     def moved_by(self, change: np.ndarray | float) -> "MaxEnt":
         """A copy with ``change`` added to its weights."""
         # NumPy scatters quickly only into an array of its own making, not into an unpickled one.
-        factors = np.empty(self.factors.shape, np.float32)
+        # Starting on a cache line, each row lies in as few of them as it can.
+        room = np.empty(self.factors.size + _CACHE_LINE_BYTES, np.float32)
+        first = -room.ctypes.data % _CACHE_LINE_BYTES // room.itemsize
+        factors = room[first : first + self.factors.size].reshape(self.factors.shape)
         return replace(self, factors=np.multiply(self.factors, np.exp(change), out=factors))
 
     def change_since(self, earlier: "MaxEnt") -> np.ndarray:
@@ -66,11 +71,16 @@ class MaxEnt:
 
     def log_probabilities(self, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The natural logarithm of each word's probability, in texts of these lengths."""
-        result, ones = np.zeros(len(codes)), np.ones(self.factors.shape[1], np.float32)
-        for tokens, rows, priors, outcomes in self._batches(codes, lengths):
-            odds = self._odds(rows, priors)
-            chances = odds[np.arange(len(outcomes)), outcomes] / (odds @ ones).astype(float)
-            np.add.at(result, tokens, np.log(np.maximum(chances, np.finfo(float).tiny)))
+        result, starts = np.zeros(len(codes)), self.factors.shape[1] * np.arange(_BATCH_DECISIONS)
+        for tokens, rows, priors, outcomes in self._levels(codes, lengths):
+            chosen, totals = np.empty((2, len(tokens)))
+            for first in range(0, len(tokens), _BATCH_DECISIONS):
+                part = slice(first, first + _BATCH_DECISIONS)
+                odds = self._odds(rows[:, part], priors[part])
+                chosen[part] = odds.take(starts[: len(odds)] + outcomes[part])
+                # Unlike a matrix product, this rounds a row alike wherever it is in the batch.
+                totals[part] = np.einsum("ij->i", odds)
+            np.add.at(result, tokens, np.log(np.maximum(chosen / totals, np.finfo(float).tiny)))
         return result
 
     def learn(self, codes: np.ndarray, lengths: np.ndarray, rate: float, uses: np.ndarray) -> None:
@@ -82,73 +92,119 @@ class MaxEnt:
         that repeats one word cannot throw it off.
         """
         n_classes = self.factors.shape[1]
-        running_sum = np.triu(np.ones((n_classes, n_classes), np.float32))
+        running_sum = np.tril(np.ones((n_classes, n_classes), np.float32))
         cells, random = self.factors.ravel(), np.random.default_rng(len(codes))
-        for _, rows, priors, outcomes in self._batches(codes, lengths):
-            sums = self._odds(rows, priors) @ running_sum
-            drawn = (sums > sums[:, -1:] * random.random((len(sums), 1), np.float32)).argmax(1)
-
-            before = uses.take(rows)
-            np.add.at(uses, rows.ravel(), 1)
-            n_sharing = (uses.take(rows) - before).astype(np.float32).ravel()
-            steps, starts = np.exp(1 / (1 / rate + n_sharing)), rows * n_classes
-            np.multiply.at(cells, (starts + outcomes).ravel(), steps)
-            np.divide.at(cells, (starts + drawn).ravel(), steps)
-
-    def _batches(self, codes: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
-        """Decisions from all over the texts.
+        rows, priors, outcomes = self._batches(codes, lengths)
+        # All steps come first, so that the counts and the table do not compete for the cache.
+        batches = zip(rows, priors, outcomes, _steps(rows, rate, uses), strict=True)
+        for rows, priors, outcomes, steps in batches:
+            # With a column for each decision, the draw runs along whole rows.
+            sums = running_sum @ self._odds(rows, priors).T
+            is_passed = sums <= sums[-1] * random.random(len(outcomes), np.float32)
+            drawn = is_passed.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(n_classes))
+            starts = rows * n_classes
+            np.multiply.at(cells, np.add(starts, outcomes, dtype=np.intp).ravel(), steps)
+            np.divide.at(cells, np.add(starts, drawn % n_classes, dtype=np.intp).ravel(), steps)
+
+    def _batches(self, codes: np.ndarray, lengths: np.ndarray) -> list[list[np.ndarray]]:
+        """The rows, the priors and the outcomes of batches of decisions from all over the texts."""
+        tokens, *facts = zip(*self._levels(codes, lengths), strict=True)
+        n_batches = -(-sum(map(len, tokens)) // _BATCH_DECISIONS)
+        return [_dealt(levels, max(n_batches, 1)) for levels in facts]
+
+    def _levels(self, codes: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The decisions of each level of the tree.
 
         A decision has a token, a row of the table for each feature, a row of priors and an outcome.
         """
-        contexts = np.column_stack(list(self._context_rows(codes, lengths)))
-        facts = np.vstack([np.column_stack(level) for level in self._decisions(codes)])
-        n_batches = -(-len(facts) // _BATCH_DECISIONS)
-        for batch in range(n_batches):
-            tokens, nodes, priors, outcomes = np.ascontiguousarray(facts[batch::n_batches].T)
-            rows = contexts.take(tokens, axis=0).T.astype(np.intp, order="C")
-            yield tokens, (rows + nodes) & (len(self.factors) - 1), priors, outcomes
+        contexts, mask = np.stack(list(self._context_rows(codes, lengths))), len(self.factors) - 1
+        for tokens, nodes, priors, outcomes in self._decisions(codes):
+            own = contexts if len(tokens) == len(codes) else contexts.take(tokens, axis=1)
+            rows = own + (nodes & mask).astype(np.int32)
+            rows &= mask
+            yield tokens, rows, priors, outcomes
 
     def _decisions(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Level by level, the tokens that get there, their nodes, rows of priors and outcomes."""
         n = self.factors.shape[1]
         tokens = np.arange(len(codes))
-        rest, symbols = np.divmod(codes, n * n)
-        classes, members = np.divmod(symbols, n)
+        rest, symbols = _divmod(codes, n * n)
+        classes, members = _divmod(symbols, n)
         yield tokens, np.zeros_like(tokens), np.full_like(tokens, n), classes
         yield tokens, 1 + classes, classes, members
 
-        tokens = np.flatnonzero((self.band_sizes.sum(axis=1) > 1)[symbols])
-        symbols, (rest, digits) = symbols[tokens], np.divmod(rest[tokens], n)
-        nodes, sizes = 1 + n + symbols, self.band_sizes[symbols, digits]
+        tokens = np.flatnonzero((self.band_sizes.sum(axis=1) > 1).take(symbols))
+        symbols, (rest, digits) = symbols[tokens], _divmod(rest[tokens], n)
+        nodes, sizes = 1 + n + symbols, self.band_sizes.take(symbols * n + digits)
         yield tokens, nodes, nodes, digits
         while len(deeper := np.flatnonzero(sizes > 1)):
             nodes = (scramble((nodes * n + digits)[deeper].view(np.uint64)) >> 16).view(np.int64)
             tokens, sizes = tokens[deeper], sizes[deeper]
-            rest, digits = np.divmod(rest[deeper], n)
+            rest, digits = _divmod(rest[deeper], n)
             yield tokens, nodes, 1 + n + n * n + np.minimum(sizes, n * n), digits
             sizes = _n_with_digit(sizes, digits, n)
 
     def _context_rows(self, codes: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
         """Each feature's row for each token. The hash 0 precedes a text."""
         n_rows, n_classes = self.factors.shape
-        _, places = expand(lengths)
-        words, symbols = (scramble(own.astype(np.uint64)) for own in (codes, codes % n_classes**2))
-        for number, distances in enumerate((*self.features, *_SYMBOL_FEATURES)):
-            hashes = np.full(len(codes), number, np.uint64)
+        starts = offsets_of(lengths)[:-1]
+
+        def earlier(values: np.ndarray, distance: int, missing: int) -> np.ndarray:
+            values = np.roll(values, distance)
+            for place in range(distance):
+                values[starts[lengths > place] + place] = missing
+            return values
+
+        words = scramble(codes.astype(np.uint64))
+        for number, distances in enumerate(self.features):
+            hashes = np.broadcast_to(np.uint64(number), len(codes))
             for distance in distances:
-                earlier = np.roll(words if number < len(self.features) else symbols, distance)
-                earlier[places < distance] = 0
-                hashes = scramble(hashes + earlier)
-            yield (hashes & (n_rows - 1)).astype(np.int32)
+                hashes = scramble(hashes + earlier(words, distance, 0))
+            yield hashes.astype(np.int32) & (n_rows - 1)
+
+        _, symbols = _divmod(codes, n_classes**2)
+        hashes = np.append(scramble(np.arange(n_classes**2, dtype=np.uint64)), np.uint64(0))
+        for number, distance in enumerate(_SYMBOL_FEATURES, len(self.features)):
+            rows = scramble(hashes + number).astype(np.int32) & (n_rows - 1)
+            yield earlier(rows.take(symbols), distance, rows[-1])
 
     def _odds(self, rows: np.ndarray, priors: np.ndarray) -> np.ndarray:
-        """The numerators of each decision's softmax."""
+        """The numerators of each decision's softmax. Clipping only spares a check of each row."""
         odds = self.priors.take(priors, axis=0)
         for own in rows:
-            odds *= self.factors.take(own, axis=0)
+            odds *= self.factors.take(own, axis=0, mode="clip")
         return odds
 
 
+def _dealt(parts: tuple[np.ndarray, ...], n_hands: int) -> list[np.ndarray]:
+    """The last axis of the joined parts, dealt out in turn like cards, by one transposition."""
+    *shape, _ = parts[0].shape
+    n_cards = sum(part.shape[-1] for part in parts)
+    blanks = np.zeros((*shape, -n_cards % n_hands), np.int32)
+    cards = np.concatenate([*parts, blanks], axis=-1, dtype=np.int32).reshape(*shape, -1, n_hands)
+    hands = np.ascontiguousarray(cards.swapaxes(-1, -2))
+    return [hands[..., hand, : len(range(hand, n_cards, n_hands))] for hand in range(n_hands)]
+
+
+def _steps(batches: list[np.ndarray], rate: float, uses: np.ndarray) -> list[np.ndarray]:
+    """The factor for each use of a row, less the more of its batch share it. Adds to ``uses``."""
+    counts, steps = np.zeros(len(uses), np.int32), []
+    for batch in batches:
+        rows = batch.astype(np.intp).ravel()
+        before = counts.take(rows)
+        np.add.at(counts, rows, np.int32(1))
+        n_sharing = (counts.take(rows) - before).astype(np.float32)
+        steps.append(np.exp(1 / (1 / rate + n_sharing)))
+    uses += counts
+    return steps
+
+
+def _divmod(numbers: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """NumPy divides by a constant many times faster than it takes a remainder."""
+    quotients = numbers // base
+    return quotients, numbers - quotients * base
+
+
 def _n_with_digit(n_words: np.ndarray, digit: np.ndarray, base: int) -> np.ndarray:
     """How many of the numbers below ``n_words`` end in this digit."""
     return (n_words - digit + base - 1) // base

@@ -91,7 +91,7 @@ def deduplicated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score each document by a model of the corpus, with a seventh held out of training."""
     docs, held_out = read_table(spark, sf_dir, "documents"), _is_in_fold(2, n_folds=7)
-    model = train_corpus_model(docs.where(~held_out))
+    model = train_corpus_model(docs, held_out=held_out)
     return score_texts(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),
