@@ -112,6 +112,23 @@ def test_training_and_scoring_a_corpus_look_up_each_text_once(spark, monkeypatch
     assert_rows(found, rows_of(score_texts(documents(spark, texts), model)))
 
 
+def test_words_are_counted_and_looked_up_without_a_row_for_each(spark, monkeypatch):
+    texts = [" ".join(f"w{n}" for n in range(first, first + 1000)) for first in (0, 500, 1000)]
+    docs = documents(spark, texts)
+    model = train_corpus_model(documents(spark, texts), SMALL)
+    group_by, n_grouped = type(docs).groupBy, []
+
+    def counting(rows, *keys):
+        if keys:
+            n_grouped.append(rows.count())
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(type(docs), "groupBy", counting)
+    assert lm_scoring._word_counts(docs, 9).count() == 2001
+    assert [row.n_known for row in score_texts(docs, model).collect()] == [1001] * 3
+    assert max(n_grouped) <= 10
+
+
 def test_a_model_of_nothing_still_scores_every_row(spark):
     model = train_corpus_model(documents(spark, []), SMALL)
     found = score_texts(documents(spark, [{"doc_id": None, "text": "a b"}] * 2), model)

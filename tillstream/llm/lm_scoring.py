@@ -13,7 +13,7 @@ codes are joined.
 A null text counts as empty. Every row is counted and scored, so ids may be null or repeated.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from math import log, log10
@@ -24,13 +24,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.llm.arrays import expand, lists, offsets_of, scramble, structs
+from tillstream.llm.arrays import offsets_of, scramble, structs
 from tillstream.llm.averaging import SHARES, shares, weighted_mean
 from tillstream.llm.maxent import MaxEnt
 from tillstream.llm.sharing import n_packed, packed, unpacked
 from tillstream.llm.tables import stored
-from tillstream.llm.texts import Words, is_not_space, text_slices, text_udf, utf8
-from tillstream.operators.joins import Lookup
+from tillstream.llm.texts import SLICE_BYTES, Words, is_not_space, text_slices, text_udf, utf8
+from tillstream.llm.word_packs import count_words, joined, look_up_words
 from tillstream.workspace import materialize
 
 # Each slice rebuilds the hash table of the common words, which large slices make up for.
@@ -39,16 +39,13 @@ _SLICE_BYTES = 2**23
 # The model takes this many bytes of looked-up tokens at once, at four bytes each.
 _CODED_BYTES = 2**18
 
-# The words of this much text are counted before any of them becomes a row.
-_COUNTED_BYTES = 2**23
-
 _LONGEST_COMMON_WORD_BYTES = 64
 
 # The words of a band are numbered in this many parts, so that no task sorts a whole band.
 _NUMBERING_LANES = 64
 
-_LOOKED_UP = """n_tokens long, n_known long, log_counts double, places binary,
-    rare_words array<string>"""
+_LOOKED_UP = "n_tokens long, n_known long, log_counts double, places binary, rare_words string"
+_RARE = "row long, n_rare long, log_rare_counts double, rare binary"
 
 
 @dataclass(frozen=True)
@@ -135,7 +132,7 @@ def score_texts(docs: DataFrame, model: CorpusModel) -> DataFrame:
     counts of single words, and ``score`` under the model. Given the very table that the model was
     trained with, only the rows that were held out are looked up.
     """
-    score = partial(_scores, network=model.network, codes=model.vocabulary.codes)
+    score = _scorer(model.network, model.vocabulary.codes)
     total = log10(model.n_tokens + model.n_distinct + 1)
     is_corpus = docs is model.corpus
     texts = _encoded(model.held_out if is_corpus else docs, model, doc_id=F.col("doc_id"))
@@ -146,7 +143,7 @@ def score_texts(docs: DataFrame, model: CorpusModel) -> DataFrame:
         "n_tokens",
         "n_known",
         (F.col("log_counts") / log(10) - F.col("n_tokens") * total).alias("base_score"),
-        text_udf(score, "double", _CODED_BYTES)("places", "rare").alias("score"),
+        score("places", "rare").alias("score"),
     )
     return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
@@ -159,16 +156,8 @@ def _encoded(docs: DataFrame, model: CorpusModel, **keys: Column) -> DataFrame:
     named_keys = (key.alias(name) for name, key in keys.items())
     rows = materialize(docs.select(row, *named_keys, look_up("text").alias("found")))
     rows = rows.select("row", *keys, "found.*")
-    rare = (
-        Lookup(model.rare_counts, "word")
-        .join(rows.select("row", F.posexplode("rare_words").alias("place", "word")))
-        .groupBy("row")
-        .agg(
-            F.count("*").alias("n_rare"),
-            F.sum(F.log1p("count")).alias("log_rare_counts"),
-            F.collect_list(F.struct("place", "code")).alias("rare"),
-        )
-    )
+    unsettled = rows.where("n_known < n_tokens").withColumnRenamed("rare_words", "words")
+    rare = look_up_words(unsettled, model.rare_counts, _rare_facts, _RARE)
     return rows.join(rare, "row", "left").select(
         *keys,
         "n_tokens",
@@ -181,6 +170,12 @@ def _encoded(docs: DataFrame, model: CorpusModel, **keys: Column) -> DataFrame:
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The tokens of all texts, and how many each has. The empty string marks an end."""
+    parts = (_slice_tokens(texts[part]) for part in text_slices(texts, SLICE_BYTES))
+    tokens, lengths = zip(*parts, strict=True)
+    return pa.concat_arrays(tokens), np.concatenate(lengths)
+
+
+def _slice_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     words = Words.of(pc.ascii_lower(texts))
     lengths = np.insert(words.ends - words.starts, words.offsets[1:], 0)
     offsets, letters = offsets_of(lengths).astype(np.int32), words.data[is_not_space(words.data)]
@@ -188,14 +183,6 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return tokens, np.diff(words.offsets) + 1
 
 
-def _sliced_tokens(
-    batches: Iterator[pa.RecordBatch], slice_bytes: int
-) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    for batch in batches:
-        for part in text_slices(batch["text"], slice_bytes):
-            yield _tokens(batch["text"][part])
-
-
 def _pools(words: pa.Array, n_pools: int) -> np.ndarray:
     """A word's first and last byte tell much about its script, language and punctuation."""
     data, bounds = utf8(words)
@@ -206,13 +193,11 @@ def _pools(words: pa.Array, n_pools: int) -> np.ndarray:
 
 @stored
 def _word_counts(texts: DataFrame, n_pools: int) -> DataFrame:
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens, _ in _sliced_tokens(batches, _COUNTED_BYTES):
-            words, counts = tokens.value_counts().flatten()
-            yield pa.record_batch({"word": words, "pool": _pools(words, n_pools), "count": counts})
+    def pooled(words: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"word": words, "pool": _pools(words, n_pools), "count": counts})
 
-    in_slices = texts.mapInArrow(counted, "word string, pool int, count long")
-    return in_slices.groupBy("word", "pool").agg(F.sum("count").alias("count"))
+    schema = "word string, pool int, count long"
+    return count_words(texts, lambda some: _tokens(some)[0], pooled, schema)
 
 
 def _is_common(counts: DataFrame, max_words: int) -> Column:
@@ -297,7 +282,19 @@ def _looked_up(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
         n_known=n_known,
         log_counts=_per_text(np.log1p(counts), lengths),
         places=packed(places, lengths),
-        rare_words=lists(tokens.filter(counts == 0), lengths - n_known),
+        rare_words=joined(tokens.filter(counts == 0), lengths - n_known),
+    )
+
+
+def _rare_facts(rows: pa.ChunkedArray, entries: np.ndarray, lengths: np.ndarray) -> pa.Table:
+    """All that the other words tell of each text. Unknown ones have the code 0."""
+    return pa.table(
+        {
+            "row": rows,
+            "n_rare": _per_text((entries["count"] > 0).astype(np.int64), lengths),
+            "log_rare_counts": _per_text(np.log1p(entries["count"]), lengths),
+            "rare": packed(entries["code"].copy(), lengths),
+        }
     )
 
 
@@ -309,13 +306,10 @@ def _token_codes(
     places: pa.Array, rare: pa.Array, codes: np.ndarray, n_classes: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The codes of all texts' tokens, and how many each has."""
-    found, lengths = codes[unpacked(places, np.int32)], n_packed(places, np.int32)
+    found, lengths = codes.take(unpacked(places, np.int32)), n_packed(places, np.int32)
     # So far every word that is not common stands in band 0, as if it were unknown.
-    uncommon = np.flatnonzero(found // n_classes**2 == 0)
-    firsts = np.searchsorted(uncommon, offsets_of(lengths))
-    texts, _ = expand(pc.list_value_length(rare).fill_null(0).to_numpy())
-    place, code = (field.to_numpy() for field in rare.flatten().flatten())
-    found[uncommon[firsts[texts] + place]] = code
+    uncommon, own = np.flatnonzero(found < n_classes**2), unpacked(rare)
+    found[uncommon] = np.where(own > 0, own, found[uncommon])
     return found, lengths
 
 
@@ -330,6 +324,18 @@ def _descend(
     yield shares(own.change_since(network), uses)
 
 
+def _scorer(network: MaxEnt, codes: np.ndarray) -> Callable[..., Column]:
+    """A column function of places and rare codes. Each task lays the table out for itself once."""
+
+    def scores(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        own = network.moved_by(0.0)
+        for places, rare in batches:
+            parts = text_slices(places, _CODED_BYTES)
+            yield pa.concat_arrays([_scores(places[at], rare[at], own, codes) for at in parts])
+
+    return F.arrow_udf(scores, "double")
+
+
 def _scores(places: pa.Array, rare: pa.Array, network: MaxEnt, codes: np.ndarray) -> pa.Array:
     tokens, lengths = _token_codes(places, rare, codes, network.factors.shape[1])
     return pa.array(_per_text(network.log_probabilities(tokens, lengths), lengths) / log(10))

@@ -102,9 +102,10 @@ class MaxEnt:
             sums = running_sum @ self._odds(rows, priors).T
             is_passed = sums <= sums[-1] * random.random(len(outcomes), np.float32)
             drawn = is_passed.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(n_classes))
-            starts = rows * n_classes
-            np.multiply.at(cells, np.add(starts, outcomes, dtype=np.intp).ravel(), steps)
-            np.divide.at(cells, np.add(starts, drawn % n_classes, dtype=np.intp).ravel(), steps)
+            places = (rows * n_classes + outcomes).astype(np.intp)
+            np.multiply.at(cells, places.ravel(), steps)
+            places += (_divmod(drawn, n_classes)[1] - outcomes).astype(np.intp)
+            np.divide.at(cells, places.ravel(), steps)
 
     def _batches(self, codes: np.ndarray, lengths: np.ndarray) -> list[list[np.ndarray]]:
         """The rows, the priors and the outcomes of batches of decisions from all over the texts."""
