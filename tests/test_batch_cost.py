@@ -1,12 +1,13 @@
-"""What a small batch shuffles and writes does not grow with what a job has stored."""
+"""What a batch reads, shuffles and writes follows its size, and not what a job has stored."""
 
+from collections import Counter
 from collections.abc import Callable
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import tapes
-from tests.comparing import largest_share
+from tests.comparing import largest_share, rows_of
 from tests.live import LiveTopic
 from tests.tapes import order, visit
 from tillstream.operators.channel_counts import daily_channel_table
@@ -18,20 +19,29 @@ from tillstream.streaming.attribution import (
     start_daily_channel_counts,
     start_expiring_attribution,
 )
+from tillstream.streaming.enrichment import start_encrypted_enrichment
 
 
-def rows_moved(spark, action: Callable[[], object]) -> int:
-    """The rows that the stages of an action write to shuffles and to files."""
+def stages_of(spark, action: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
     first_stage = context.dagScheduler().nextStageId()
     action()
     context.listenerBus().waitUntilEmpty()
     known = spark.sparkContext.statusTracker().getStageInfo
     numbers = filter(known, range(first_stage, context.dagScheduler().nextStageId()))
-    stages = map(context.statusStore().lastStageAttempt, numbers)
+    return list(map(context.statusStore().lastStageAttempt, numbers))
+
+
+def rows_moved(spark, action: Callable[[], object]) -> int:
+    """The rows that the stages of an action write to shuffles and to files."""
+    stages = stages_of(spark, action)
     return sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
 
 
+def rows_read(spark, action: Callable[[], object]) -> int:
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
+
+
 def attribute(live: LiveTopic) -> None:
     live.run(lambda app: start_attribution(app, live.table("stored"), live.table("rejects")))
 
@@ -77,3 +87,50 @@ def test_a_large_user_table_is_not_shuffled_again_and_a_busy_account_is_spread(s
         match, shares = batch_matcher(users), []
         assert rows_moved(spark, lambda: shares.append(largest_share(match(records)))) < 20_000
         assert shares[0] < 0.3 and match(records).where(F.col("matched")).count() == 3000
+
+
+def users_with(spark, ids):
+    return tapes.frame(spark, "shop_users", [{"id": id_, "country_code": "GB"} for id_ in ids])
+
+
+@pytest.mark.parametrize(("n_users", "most_read"), [(10, 7000), (1000, 13_000)])
+def test_a_staged_batch_is_not_read_for_its_hot_keys(live, like_a_cluster, n_users, most_read):
+    # The key is made up for the test.
+    users, key = users_with(live.spark, range(n_users)), bytes(32)
+
+    def start(app):
+        return start_encrypted_enrichment(app, users, live.table("messages"), key)
+
+    live.send([(0, visit(str(n % 10))) for n in range(3000)])
+    assert 3000 < rows_read(live.spark, lambda: live.run(start)) < most_read
+    assert live.rows("messages", "seq bigint") == [(seq,) for seq in range(1, 3001)]
+
+
+@pytest.mark.parametrize("busy", ["0", "guest"])
+def test_a_large_batch_is_spread_and_not_sorted(spark, like_a_cluster, monkeypatch, busy):
+    def plan(rows) -> str:
+        return rows._jdf.queryExecution().executedPlan().toString()
+
+    tape = [(0, visit(str(n % 100) if n % 2 else busy)) for n in range(3000)]
+    records = tapes.frame(spark, "event_records", tapes.records(tape))
+    with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        match = batch_matcher(users_with(spark, range(100)))
+        matched = match(records, keep_unmatched=True)
+        assert "BuildRight" in plan(matched) and "Sort" not in plan(matched)
+        assert largest_share(matched) < 0.3
+        monkeypatch.setattr("tillstream.operators.enrichment._MOST_USERS_PER_TASK", 10)
+        assert "ShuffledHashJoin" not in plan(match(records))
+
+
+@pytest.mark.parametrize("n_copies", [0, 1, 20])
+def test_null_and_repeated_ids_match_alike_in_batches_of_any_size(spark, like_a_cluster, n_copies):
+    # The broken payload is made up for the test.
+    payloads = [visit("1"), visit(" +02"), visit("3"), visit("guest"), visit(None), b"{", None]
+    tape = [(0, payload) for payload in payloads * n_copies]
+    records = tapes.frame(spark, "event_records", tapes.records(tape))
+    match = batch_matcher(users_with(spark, [1, 2, 2, None]))
+    known = [("1", "GB"), (" +02", "GB"), (" +02", "GB")]
+    unknown = [("3", None), ("guest", None), *[(None, None)] * 3]
+    for keep_unmatched, expected in ((False, known), (True, known + unknown)):
+        found = rows_of(match(records, keep_unmatched).select("user_id", "country_code"))
+        assert Counter(found) == Counter(expected * n_copies)

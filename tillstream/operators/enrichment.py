@@ -1,6 +1,6 @@
 """Joining events to user profiles, and accounting for the events that find none."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from tillstream.functions.events import account_id, is_order, json_message, present
 from tillstream.functions.privacy import SecretKey
 from tillstream.functions.times import HOUR, period_start
-from tillstream.operators.joins import Lookup, keys_with_over
+from tillstream.operators.joins import Lookup, keys_with_over, staged_for_join
 from tillstream.operators.ordered import Latest, event_block, running, stack
 from tillstream.operators.payloads import decode
 from tillstream.operators.privacy import redact
 from tillstream.operators.profiles import profile_states
+from tillstream.session import shuffle_partitions
 from tillstream.sources.schemas import EVENT_FIELDS, PROFILE_FIELDS
-from tillstream.workspace import materialize, partitioned
+from tillstream.workspace import materialize, observed, partitioned
 
 # The members of a published event, in order.
 ENRICHED_FIELDS = ("user_id", *PROFILE_FIELDS, "event_name", "page", "order_email")
@@ -27,6 +28,11 @@ COUNTERS = ("n_records", *(f"n_{outcome}" for outcome in OUTCOMES))
 # The share of records that is parsed a second time, to learn which users' joins need spreading.
 _SCOUTED_SHARE = 0.02
 
+# A batch with this many events for each user is joined to the whole user table, provided that a
+# task's share of the table is small enough to hash: some 50 MB, less than sorting the events takes.
+_LEAST_EVENTS_PER_USER = 4
+_MOST_USERS_PER_TASK = 250_000
+
 # An account whose profile has been in more states than this is restless.
 MAX_SCANNED_STATES = 100
 
@@ -43,21 +49,31 @@ def match_users(records: DataFrame, snapshot: Lookup, keep_unmatched: bool = Fal
     return snapshot.join(_events_of_accounts(records), like=_scouted(records))
 
 
-def batch_matcher(users: DataFrame) -> Callable[..., DataFrame]:
+def batch_matcher(users: DataFrame, unused: Sequence[str] = ()) -> Callable[..., DataFrame]:
     """Freeze the user table, and return a ``match_users`` for the batches of a stream.
 
-    A table that is too large to broadcast is shuffled once, now. Each batch sends its distinct ids
-    to the table's partitions, and joins only the profiles that come back.
+    A table that is too large to broadcast is shuffled once, now. Each batch is then staged without
+    its ``unused`` columns. It sends its distinct ids to the table's partitions, and joins only the
+    profiles that come back. A batch far larger than the table would save less by that than the
+    search for its ids costs, so it meets the whole table and is read back only once.
     """
+    users, seen = observed(users, n_users=F.count("*"))
     snapshot = snapshot_users(users)
     if snapshot.is_small:
         return partial(match_users, snapshot=snapshot)
-    by_id = partitioned(snapshot.table, "id")
+    by_id, n_users = partitioned(snapshot.table, "id"), seen.get["n_users"]
+    snapshot.table = snapshot.table.hint("shuffle_hash")
 
     def match(records: DataFrame, keep_unmatched: bool = False) -> DataFrame:
-        events = materialize(_events(records) if keep_unmatched else _events_of_accounts(records))
-        profiles = by_id.join(events.select("id").distinct(), "id", "left_semi")
-        return Lookup(profiles, "id").join(events, "left" if keep_unmatched else "inner")
+        decoded = _events(records) if keep_unmatched else _events_of_accounts(records)
+        events, n_events, like = staged_for_join(decoded.drop(*unused), "id")
+        n_tasks = shuffle_partitions(records.sparkSession)
+        if n_users <= min(n_events // _LEAST_EVENTS_PER_USER, n_tasks * _MOST_USERS_PER_TASK):
+            profiles = snapshot
+        else:
+            profiles = Lookup(by_id.join(events.select("id").distinct(), "id", "left_semi"), "id")
+        how = "left" if keep_unmatched else "inner"
+        return profiles.join(events, how, where=F.col("id").isNotNull(), like=like)
 
     return match
 

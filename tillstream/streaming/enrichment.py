@@ -65,7 +65,8 @@ def start_encrypted_enrichment(
 ) -> StreamingQuery:
     """Like enrichment, with the e-mail address, birthdate and browser encrypted under ``key``."""
     secret = SecretKey(app.spark, key)
-    match_users = batch_matcher(users)
+    unpublished = ("arrived_at", "readable", "page", "item_url", "channel")
+    match_users = batch_matcher(users, unused=unpublished)
 
     def deliver(batch: Batch) -> None:
         batch.send(encrypted_messages(match_users(batch.rows), secret), target)
