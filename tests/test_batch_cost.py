@@ -1,5 +1,6 @@
 """What a batch reads, shuffles and writes follows its size, and not what a job has stored."""
 
+import random
 from collections import Counter
 from collections.abc import Callable
 
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from tests import tapes
 from tests.comparing import largest_share, rows_of
 from tests.live import LiveTopic
-from tests.tapes import order, visit
+from tests.tapes import add, order, visit
 from tillstream.operators.channel_counts import daily_channel_table
 from tillstream.operators.enrichment import batch_matcher
+from tillstream.operators.fraud import CartRule
 from tillstream.operators.order_book import OrderBook
 from tillstream.session import settings
 from tillstream.streaming.attribution import (
@@ -19,7 +21,8 @@ from tillstream.streaming.attribution import (
     start_daily_channel_counts,
     start_expiring_attribution,
 )
-from tillstream.streaming.enrichment import start_encrypted_enrichment
+from tillstream.streaming.enrichment import start_encrypted_enrichment, start_enrichment
+from tillstream.streaming.together import CoreOutputs, start_core_jobs
 
 
 def stages_of(spark, action: Callable[[], object]) -> list:
@@ -134,3 +137,33 @@ def test_null_and_repeated_ids_match_alike_in_batches_of_any_size(spark, like_a_
     for keep_unmatched, expected in ((False, known), (True, known + unknown)):
         found = rows_of(match(records, keep_unmatched).select("user_id", "country_code"))
         assert Counter(found) == Counter(expected * n_copies)
+
+
+def test_the_core_jobs_read_the_staged_events_once(live, like_a_cluster):
+    users, n_records = users_with(live.spark, [1]), 3000
+    names = ("events", "messages", "alerts", "attributions", "rejects")
+    outputs = CoreOutputs(*map(live.table, names))
+
+    def start(app):
+        return start_core_jobs(app, users, outputs, CartRule(min_items=2))
+
+    live.send([(0, visit("1", event_name="page_view"))] * n_records)
+    # Each job reads the topic; fraud does so again for late records, and attribution for visits.
+    assert rows_read(live.spark, lambda: live.run(start)) // n_records == 6 + 1
+
+
+@pytest.mark.parametrize("counts", [False, True])
+def test_enrichment_stages_no_field_that_it_does_not_publish(live, like_a_cluster, counts):
+    users, counters = users_with(live.spark, [1]), live.table("counters") if counts else None
+
+    def start(app):
+        return start_enrichment(app, users, live.table("messages"), counters)
+
+    # A megabyte of item addresses and the broken payload are made up for the test.
+    adds = [add("1", random.Random(n).randbytes(5000).hex()) for n in range(100)]
+    live.send([(0, payload) for payload in (*adds, visit("2"), visit(None), b"{", None)])
+    stages = stages_of(live.spark, lambda: live.run(start))
+    assert 0 < sum(stage.outputBytes() for stage in stages) < 100_000
+    assert live.rows("messages", "seq bigint") == [(seq,) for seq in range(1, 101)]
+    outcomes = "n_unreadable bigint, n_no_user bigint, n_unmatched bigint, n_enriched bigint"
+    assert live.rows("counters", outcomes) == ([(2, 1, 1, 100)] if counts else [])

@@ -35,7 +35,9 @@ def start_enrichment(
     also reports how many of its records were enriched and why the others were not. With
     ``redact_pages``, e-mail addresses inside ``page`` are redacted as well.
     """
-    match_users = batch_matcher(users)
+    unpublished = ("item_url", "order_email", "channel")
+    uncounted = ("arrived_at", "readable") if counters is None else ()
+    match_users = batch_matcher(users, unused=(*unpublished, *uncounted))
 
     def messages(matched: DataFrame) -> DataFrame:
         return enriched_messages(redact_addresses(matched, ["page"]) if redact_pages else matched)
@@ -45,7 +47,7 @@ def start_enrichment(
 
     def publish_and_count(batch: Batch) -> None:
         everything = match_users(batch.rows, keep_unmatched=True)
-        events = materialize(everything.drop("item_url", "order_email", "channel"))
+        events = materialize(everything.drop(*unpublished))
         batch.send(messages(events.where("matched")), target)
         _report(batch, outcome_counts(events), counters)
 
