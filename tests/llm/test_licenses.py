@@ -1,6 +1,7 @@
 """License scans, by hand and against a comparison of every block with every template."""
 
 import random
+import string
 
 import pytest
 
@@ -8,6 +9,7 @@ from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, runs_python, with_clashing_columns
 from tillstream.llm.license_templates import Template
 from tillstream.llm.licenses import scan_licenses, template_matches
+from tillstream.workspace import materialize
 
 
 def test_phrases_and_notices_give_their_labels(spark):
@@ -58,6 +60,39 @@ def test_odd_rows_are_each_judged_alone(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
 
 
+def test_only_texts_with_enough_words_of_one_notice_are_cut_into_blocks(spark, monkeypatch):
+    stored = []
+
+    def store(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr("tillstream.llm.licenses.materialize", store)
+    texts = [
+        "this is the source of a public license " * 50,
+        f"released under {'x ' * 50} the MIT license",
+        "released under the MIT license",
+        "",
+        None,
+    ]
+    labels = rows_of(scan_licenses(documents(spark, texts)).select("doc_id", "labels"))
+    assert labels == [(0, ""), (1, ""), (2, "mit"), (3, ""), (4, "")]
+    assert rows_of(stored[0].where("size(blocks) > 0").select("doc_id")) == [(1,), (2,)]
+
+
+def test_only_ascii_separates_words_or_is_lowered(spark):
+    letters = string.ascii_letters + string.digits
+    codes = [*range(256), 0x2028, 0x1F6D2]
+    rows = [{"doc_id": code, "text": f"CC{chr(code)}BY"} for code in codes]
+    expected = [(c, 1, "") if c > 127 or chr(c) in letters else (c, 2, "cc-by") for c in codes]
+    scanned = scan_licenses(documents(spark, rows))
+    assert rows_of(scanned.select("doc_id", "n_words", "labels")) == expected
+
+    texts = ["LIBRE Été", "libre été", "OK", "O\N{KELVIN SIGN}"]
+    scanned = scan_licenses(documents(spark, texts), phrases={"libre Été": "fr", "ok": "ok"})
+    assert rows_of(scanned.select("doc_id", "labels")) == [(0, "fr"), (1, ""), (2, "ok"), (3, "")]
+
+
 def test_no_python_runs(sample_docs, monkeypatch):
     monkeypatch.setattr("tillstream.llm.licenses.materialize", lambda rows: rows)
     assert not runs_python(scan_licenses(sample_docs))

license_labels: make the one pass over the texts cheaper

Symptom: Labeling licenses took 569 CPU seconds a GB, although few texts hold a notice.
Evidence: The pass over 0.51 GB of texts took 261 of 284 JVM seconds. It lowered every character through a map, tested it against regex ranges, and cut every text into overlapping blocks.
Fix: List the word separators so that Java looks them up, lower ASCII texts with lower(), and cut only those texts into blocks that hold enough words of some notice. The containment join and the labels are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 310 -> 178 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.61 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2518 -> 702 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 6.58 -> 6.12 GB, longest task 53 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 193 -> 148 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.18 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -14,7 +14,9 @@ def text_or_empty() -> Column:
 
 
 def ascii_lower(text: Column) -> Column:
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    """``lower`` is much cheaper than ``translate``, but would change letters beyond ASCII too."""
+    translated = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(translated)
 
 
 def matches(text: Column, pattern: str) -> Column:

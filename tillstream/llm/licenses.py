@@ -2,9 +2,10 @@
 
 A text is covered by blocks of twice the longest template's length, half a block apart, so any
 notice lies whole in one of them however its lines are broken. A block matches a template if it
-holds a given share of the template's distinct words. Words are ordered from the rarest in the
-corpus to the commonest, and the prefix, length and positional filters of Xiao, Wang, Lin and Yu
-(2008) then skip nearly all pairs without losing one. Only built-in functions run.
+holds a given share of the template's distinct words, so a text that as a whole holds too few of
+every template's needs no blocks. Words are ordered from the rarest in all blocks to the commonest,
+and the prefix, length and positional filters of Xiao, Wang, Lin and Yu (2008) then skip nearly all
+pairs without losing one. Only built-in functions run.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lowered. A null text
 counts as empty. Every row is judged alone, so ids may be null or repeated.
@@ -14,6 +15,7 @@ import json
 import re
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from functools import partial
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -21,9 +23,15 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.columns import ascii_lower, indexes, let, matches, text_or_empty
 from tillstream.llm.license_templates import PHRASES, TEMPLATES, Template
+from tillstream.session import settings
 from tillstream.workspace import materialize
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java looks listed characters up in a table, which is several times faster than testing ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
+
+# Only ASCII is lowered, so no executor need spend seconds on building ICU's tables of cases.
+_WITHOUT_ICU = {"spark.sql.icu.caseMappings.enabled": "false"}
 
 _PREFIX_ENTRIES = """array<struct<
     token: string, template_place: int, template: int, label: string,
@@ -44,7 +52,7 @@ def scan_licenses(
     greatest containment among all of them, where a phrase has 1. Without any it is 0, the labels
     are empty and the two word numbers null.
     """
-    scanned = _scan(docs, templates, phrases)
+    scanned = _scan(docs, templates, phrases, min_containment)
     named = (
         _matching_blocks(scanned, templates, min_containment)
         .where("is_named")
@@ -71,38 +79,68 @@ def template_matches(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_containment: float = 0.8
 ) -> DataFrame:
     """Every block, by ``first_word``, with the number of every ``template`` that it matches."""
-    return _matching_blocks(_scan(docs, templates, {}), templates, min_containment).drop("row")
+    scanned = _scan(docs, templates, {}, min_containment)
+    return _matching_blocks(scanned, templates, min_containment).drop("row")
 
 
 def _words_of(text: str) -> list[str]:
     return re.findall(_WORD, text.encode().lower().decode())
 
 
-def _scan(docs: DataFrame, templates: Sequence[Template], phrases: Mapping[str, str]) -> DataFrame:
+def _needed(n_tokens: int, min_containment: float) -> int:
+    """How many of a template's distinct words a match takes."""
+    if not 0 < min_containment <= 1:
+        raise ValueError("min_containment must be above 0 and at most 1")
+    return ceil(Fraction(str(min_containment)) * n_tokens)
+
+
+def _scan(
+    docs: DataFrame,
+    templates: Sequence[Template],
+    phrases: Mapping[str, str],
+    min_containment: float,
+) -> DataFrame:
     """The one pass over the texts. Blocks keep only the words that some template has."""
     notices = [_words_of(template.text) for template in templates]
     if not notices or not all(notices):
         raise ValueError("give at least one template, and words in each")
     vocabulary = sorted(set().union(*notices))
+    sought = sorted(set(vocabulary).union(*map(_words_of, phrases)))
     stride = max(map(len, notices))
 
-    def findings(words: Column) -> Column:
+    def findings(words: Column, held: Column) -> Column:
         def block(start: Column) -> Column:
             known = F.filter(F.slice(words, start + 1, 2 * stride), lambda w: w.isin(vocabulary))
             return F.struct(start.alias("first_word"), F.array_distinct(known).alias("tokens"))
 
+        n_covered = F.when(_may_match(held, notices, min_containment), F.size(words)).otherwise(0)
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
-            _phrase_places(words, phrases).alias("places"),
-            F.transform(indexes(F.size(words), stride), block).alias("blocks"),
+            _phrase_places(words, held, phrases).alias("places"),
+            F.transform(indexes(n_covered, stride), block).alias("blocks"),
         )
 
-    found = let(matches(ascii_lower(text_or_empty()), _WORD), findings)
+    found = let(
+        matches(ascii_lower(text_or_empty()), _WORD),
+        lambda words: let(F.array_intersect(words, F.lit(sought)), partial(findings, words)),
+    )
     row = F.monotonically_increasing_id().alias("row")
-    return materialize(docs.select(row, "doc_id", F.inline(F.array(found))))
+    with settings(docs.sparkSession, _WITHOUT_ICU):
+        return materialize(docs.select(row, "doc_id", F.inline(F.array(found))))
+
+
+def _may_match(held: Column, notices: Sequence[list[str]], min_containment: float) -> Column:
+    """Whether the distinct words ``held`` anywhere in a text are enough for some notice."""
+
+    def is_enough_for(tokens: list[str]) -> Column:
+        n_common = F.size(F.filter(held, lambda word: word.isin(tokens)))
+        return n_common >= _needed(len(tokens), min_containment)
 
+    enough = (is_enough_for(sorted(set(notice))) for notice in notices)
+    return F.array_contains(F.array(*enough), True)
 
-def _phrase_places(words: Column, phrases: Mapping[str, str]) -> Column:
+
+def _phrase_places(words: Column, held: Column, phrases: Mapping[str, str]) -> Column:
     def places(phrase: list[str], label: str) -> Column:
         starts = F.filter(
             indexes(F.size(words) - len(phrase) + 1),
@@ -110,7 +148,7 @@ def _phrase_places(words: Column, phrases: Mapping[str, str]) -> Column:
             & (F.slice(words, at + 1, len(phrase)) == F.lit(phrase)),
         )
         labeled = F.transform(starts, lambda at: F.struct(at, F.lit(label)))
-        return F.when(F.array_contains(words, phrase[0]), labeled).cast(kind)
+        return F.when(F.array_contains(held, phrase[0]), labeled).cast(kind)
 
     kind = "array<struct<word: int, label: string>>"
     found = (places(_words_of(phrase), label) for phrase, label in phrases.items())
@@ -120,8 +158,6 @@ def _phrase_places(words: Column, phrases: Mapping[str, str]) -> Column:
 def _matching_blocks(
     scanned: DataFrame, templates: Sequence[Template], min_containment: float
 ) -> DataFrame:
-    if not 0 < min_containment <= 1:
-        raise ValueError("min_containment must be above 0 and at most 1")
     blocks = scanned.select("row", "doc_id", F.inline("blocks"))
     # There is at most one count, and one prefix entry, for each word of the templates.
     counts = blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().collect()
@@ -167,7 +203,7 @@ def _prefix_entries(
     vocabulary, entries = set(), []
     for number, template in enumerate(templates):
         tokens = by_rarity(set(_words_of(template.text)))
-        needed = ceil(Fraction(str(min_containment)) * len(tokens))
+        needed = _needed(len(tokens), min_containment)
         vocabulary.update(tokens)
         entries += [
             {
